@@ -1,0 +1,115 @@
+"""Water masses: found by clustering, or given as named types."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hydroprofile.models import kmeans
+from hydroprofile.models.centres import Centres
+from hydroprofile.models.scaling import Scaling, fit_scaling
+from hydroprofile.operators.charts import cluster_charts
+from hydroprofile.operators.cleaning import keep_finite
+from hydroprofile.runtime import persisted, small_table
+from hydroprofile.schema import MEASURES, SEED, prefixed
+
+CLUSTER = "cluster_id"
+TYPE_ID = "type_id"
+TYPE_NAME = "type_name"
+
+# Types are model parameters that travel with every task, so their number is checked.
+MAX_TYPES = 10_000
+
+
+@dataclass(frozen=True)
+class WaterTypes:
+    """Named centres in ascending order of id, so that a tie goes to the lowest."""
+
+    ids: list[int]
+    names: list[str]
+    points: list[list[float]]
+    scaling: Scaling
+
+    @classmethod
+    def from_table(cls, types: DataFrame, scaling: Scaling) -> "WaterTypes":
+        """The types whose measures are all finite, to be compared under ``scaling``."""
+        features = scaling.features
+        usable = keep_finite(types, features).select(TYPE_ID, TYPE_NAME, *features)
+        rows = usable.orderBy(TYPE_ID).take(MAX_TYPES + 1)
+        if len(rows) > MAX_TYPES:
+            raise ValueError(f"At most {MAX_TYPES} water types are supported")
+        ids, names = [row[TYPE_ID] for row in rows], [row[TYPE_NAME] for row in rows]
+        return cls(ids, names, [list(row[2:]) for row in rows], scaling)
+
+    @property
+    def centres(self) -> Centres:
+        """The types as cluster centres."""
+        shape = len(self.ids), len(self.scaling.features)
+        return Centres(self.scaling, np.array(self.points, dtype=float).reshape(shape))
+
+    def assign(self, readings: DataFrame) -> DataFrame:
+        """Add the nearest type's ``type_id`` and ``type_name``, and the ``distance`` to it."""
+        place = F.col("_type_place")
+        described = {
+            TYPE_ID: F.get(F.lit(self.ids).cast("array<bigint>"), place),
+            TYPE_NAME: F.get(F.lit(self.names).cast("array<string>"), place),
+        }
+        assigned = self.centres.assign(readings, "_type_place")
+        return assigned.withColumns(described).drop("_type_place")
+
+
+def assign_water_types(readings: DataFrame, types: DataFrame) -> DataFrame:
+    """Give each reading its nearest type, in units standardised by the readings themselves."""
+    return WaterTypes.from_table(types, fit_scaling(readings, MEASURES)).assign(readings)
+
+
+def refine_water_types(readings: DataFrame, types: DataFrame) -> DataFrame:
+    """Move given types to where k-means settles from them, keeping their ids and names."""
+    with persisted(kmeans.as_points(readings)) as points:
+        start = WaterTypes.from_table(types, fit_scaling(points, MEASURES))
+        result = kmeans.refine_centres(points, start.centres)
+    refined = zip(start.ids, start.names, result.sizes.tolist(), result.means.points.tolist())
+    rows = [(*described, *point, result.iterations) for *described, point in refined]
+    measures = ", ".join(f"{name} double" for name in MEASURES)
+    schema = f"{TYPE_ID} bigint, {TYPE_NAME} string, n_rows bigint, {measures}, rounds int"
+    return small_table(readings.sparkSession, rows, schema)
+
+
+def find_water_masses(
+    readings: DataFrame, k: int = kmeans.WATER_MASSES, seed: int = SEED
+) -> kmeans.Clustering:
+    """Cluster all readings by their standardised measures."""
+    with persisted(kmeans.as_points(readings)) as points:
+        return kmeans.fit_kmeans(points, k, seed=seed)
+
+
+def compare_cluster_counts(
+    readings: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED
+) -> DataFrame:
+    """How much of the readings' variation each number of water masses explains."""
+    with persisted(kmeans.as_points(readings)) as points:
+        sweep = kmeans.fit_kmeans_sweep(points, counts, seed=seed)
+    return kmeans.explained_variation(readings.sparkSession, sweep)
+
+
+def cluster_profile(assigned: DataFrame, cluster: str = CLUSTER) -> DataFrame:
+    """Each non-empty cluster's size and mean measures in original units. Also works on a stream."""
+    means = [F.avg(name).alias(prefixed("avg", name)) for name in MEASURES]
+    return assigned.groupBy(cluster).agg(F.count("*").alias("n_rows"), *means)
+
+
+def describe_water_masses(
+    readings: DataFrame, k: int = kmeans.WATER_MASSES, seed: int = SEED
+) -> dict[str, DataFrame]:
+    """Find the water masses and give their centres, their profile and the data of their charts."""
+    spark = readings.sparkSession
+    with persisted(kmeans.as_points(readings)) as points:
+        clustering = kmeans.fit_kmeans(points, k, seed=seed)
+        charts = cluster_charts(clustering.centres.assign(points, CLUSTER), CLUSTER)
+    return {
+        "cluster_centers": clustering.centre_table(spark),
+        "water_mass_profile": clustering.profile_table(spark),
+        **charts,
+    }

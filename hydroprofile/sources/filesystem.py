@@ -1,0 +1,82 @@
+"""Small operations on any file system that Spark can reach, through its Hadoop client."""
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def escape_glob(path: str) -> str:
+    """Protect the characters of a path that would otherwise be read as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, location = _locate(spark, path)
+    return fs.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, sorted."""
+    fs, location = _locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(location))
+    if not paths:
+        return []
+    # Joined in the JVM, the paths cross to Python in one call rather than several calls each.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
+
+
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match ``pattern``."""
+    fs, location = _locate(spark, pattern)
+    matches = fs.globStatus(location) or []
+    return sum(fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that does not exist yet, and have it removed when the application ends."""
+    fs, location = _locate(spark, path)
+    if fs.exists(location):
+        raise FileExistsError(path)
+    if not fs.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+    fs.deleteOnExit(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one already."""
+    fs, location = _locate(spark, path)
+    fs.createNewFile(location)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new small file. It appears under its name only once it is complete."""
+    fs, location = _locate(spark, path)
+    if fs.exists(location):
+        raise FileExistsError(path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(json.dumps(value, indent=2).encode())
+    finally:
+        stream.close()
+    if not fs.rename(draft, location):
+        raise OSError(f"Could not write {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file written by :func:`write_json`."""
+    fs, location = _locate(spark, path)
+    stream = fs.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
