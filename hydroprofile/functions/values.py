@@ -37,3 +37,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def sql_double(value: float) -> str:
     """Spell a number in Spark SQL without losing a bit of it."""
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def sql_fields(names: Iterable[str], values: Iterable[float]) -> str:
+    """Spell numbers as the named fields of a struct in Spark SQL."""
+    return ", ".join(f"{sql_double(value)} AS {name}" for name, value in zip(names, values))

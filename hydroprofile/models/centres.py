@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hydroprofile.functions.values import sql_double
+from hydroprofile.functions.values import sql_double, sql_fields
 from hydroprofile.models.scaling import Scaling
 
 SET = "_set"
@@ -64,7 +64,7 @@ def _nearest_unrolled(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
     coordinates = [[f"_centre_{j}_{name}" for name in scaling.features] for j in range(k)]
     fields = [name for centre in coordinates for name in centre]
     # A smaller set is padded with repeats of its centres, which lose every tie to the originals.
-    rows = [_named(fields, np.resize(centres.points, len(fields))) for centres in sets]
+    rows = [sql_fields(fields, np.resize(centres.points, len(fields))) for centres in sets]
     squares = [f"_squared_{j}" for j in range(k)]
     formulas = [f"{_squared_distance(scaling, c)} AS {s}" for c, s in zip(coordinates, squares)]
     least = f"least({', '.join(squares)})" if k > 1 else squares[0]
@@ -82,7 +82,7 @@ def _nearest_in_array(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
     scaling = sets[0].scaling
     rows = [
         "array({}) AS _centres".format(
-            ", ".join(f"struct({_named(scaling.features, point)})" for point in centres.points)
+            ", ".join(f"struct({sql_fields(scaling.features, point)})" for point in centres.points)
         )
         for centres in sets
     ]
@@ -101,10 +101,6 @@ def _once_per_set(df: DataFrame, fields_of_sets: Sequence[str]) -> DataFrame:
     return df.selectExpr("*", f"inline(array({', '.join(rows)}))")
 
 
-def _named(names: Sequence[str], values: Sequence[float]) -> str:
-    return ", ".join(f"{sql_double(value)} AS {name}" for name, value in zip(names, values))
-
-
 def _squared_distance(scaling: Scaling, centre: Sequence[str]) -> str:
     terms = [
         f"({name} - {at}) * ({name} - {at}) * {sql_double(scaling.factor(name) ** 2)}"

@@ -1,6 +1,6 @@
-"""Models that are linear in the standardised features: least squares and logistic regression.
+"""The linear temperature model.
 
-Both score with a plain column expression, which runs in generated code, on batches and streams.
+It scores with a plain column expression, which runs in generated code on batches and streams.
 """
 
 from collections.abc import Sequence
@@ -9,13 +9,12 @@ from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.models.scaling import Scaling
 from hydroprofile.runtime import small_table
-from hydroprofile.schema import LABEL, REGRESSION_FEATURES, TEMPERATURE
+from hydroprofile.schema import REGRESSION_FEATURES, TEMPERATURE
 from hydroprofile.sources import filesystem
 
 # Directions in which the standardised features vary less than this are taken to be redundant.
@@ -62,14 +61,6 @@ class LinearModel:
         return filesystem.exists(spark, f"{folder}/{_FILE}")
 
 
-class LogisticModel(LinearModel):
-    """A linear model of the log-odds of label 1.0."""
-
-    def prediction(self) -> Column:
-        """The probability of label 1.0."""
-        return 1 / (1 + F.exp(-super().prediction()))
-
-
 def fit_linear(
     train: DataFrame, features: Sequence[str] = REGRESSION_FEATURES, target: str = TEMPERATURE
 ) -> LinearModel:
@@ -87,26 +78,24 @@ def fit_linear(
 
     slopes = np.zeros(len(features))
     if scaling.n_rows > 1:
-        covariance = np.zeros((len(variables), len(variables)))
-        rows, columns = np.triu_indices(len(variables))
-        covariance[rows, columns] = covariance[columns, rows] = upper_triangle
+        covariance = symmetric(upper_triangle, len(variables))
         factors = np.array([scaling.factor(name) for name in features])
         used = np.flatnonzero(factors)
         correlation = covariance[np.ix_(used, used)] * np.outer(factors[used], factors[used])
-        with_target = covariance[used, -1] * factors[used]
-        slopes[used] = np.linalg.lstsq(correlation, with_target, rcond=COLLINEARITY)[0]
+        slopes[used] = solve(correlation, covariance[used, -1] * factors[used])
 
     intercept = scaling.mean[target] if scaling.n_rows else None
     return LinearModel(scaling.only(features), dict(zip(features, slopes.tolist())), intercept)
 
 
-def fit_logistic(
-    train: DataFrame, scaling: Scaling, label: str = LABEL, max_iterations: int = 10
-) -> LogisticModel:
-    """Unpenalised logistic regression on the features of ``scaling``, learnt from ``train``."""
-    if scaling.n_rows == 0:
-        return LogisticModel(scaling, dict.fromkeys(scaling.features, 0.0), None)
-    estimator = LogisticRegression(labelCol=label, family="binomial", maxIter=max_iterations)
-    fitted = estimator.fit(train.select(label, scaling.vector().alias("features")))
-    slopes = dict(zip(scaling.features, fitted.coefficients.toArray().tolist()))
-    return LogisticModel(scaling, slopes, fitted.intercept)
+def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    """The symmetric matrix with the given upper triangle, row by row."""
+    matrix = np.zeros((size, size))
+    rows, columns = np.triu_indices(size)
+    matrix[rows, columns] = matrix[columns, rows] = upper_triangle
+    return matrix
+
+
+def solve(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """The shortest solution of normal equations, which shares a slope among redundant features."""
+    return np.linalg.lstsq(matrix, right_side, rcond=COLLINEARITY)[0]

@@ -13,7 +13,8 @@ from hydroprofile.models.forest import (
     fit_forest_classifier,
     fit_forest_regressor,
 )
-from hydroprofile.models.linear import LinearModel, LogisticModel, fit_linear, fit_logistic
+from hydroprofile.models.linear import LinearModel, fit_linear
+from hydroprofile.models.logistic import LogisticModel, fit_logistic
 from hydroprofile.models.training import cached_model_input
 from hydroprofile.operators.derived import with_depth
 from hydroprofile.runtime import in_parallel

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import to_number
 from hydroprofile.operators.cleaning import is_clean
-from hydroprofile.runtime import join_side
+from hydroprofile.operators.membership import IdSet
 from hydroprofile.schema import (
     CLEAN_SCHEMA,
     CORE,
@@ -71,8 +71,7 @@ class CorrectedTable:
         """
         numbers = {name: to_number(name) for name in MEASURES}
         messages = feed.withColumns({"withdrawn": ~is_clean(feed), **numbers})
-        mentioned = join_side(feed.select(ID).distinct(), feed.count())
-        stored = self._copies.read().union(self._pending()).join(mentioned, ID, "left_semi")
+        stored = IdSet(feed).members(self._copies.read().union(self._pending()))
 
         state, new, old = F.struct(*_STATE), F.col("new"), F.col("old")
         changes = (
@@ -117,7 +116,7 @@ class CorrectedTable:
         if merges == 0:
             return copy
         pending = self._pending()
-        unchanged = copy.join(join_side(pending.select(ID), pending.count()), ID, "left_anti")
+        unchanged = IdSet(pending).others(copy)
         if merges > 1:
             latest = pending.groupBy(ID).agg(F.max(F.struct(*_STATE)).alias("state"))
             pending = latest.select(ID, "state.*")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hydroprofile.operators.cleaning import clean
-from hydroprofile.runtime import join_side
+from hydroprofile.operators.membership import IdSet
 from hydroprofile.schema import ID, MESSAGE_ID, SENT_AT
 
 
@@ -20,7 +20,6 @@ def new_messages(feed: DataFrame, archive: DataFrame, finite: bool = False) -> D
 
     The archive is first cut down to the ids in the feed, so it is not shuffled for a small feed.
     """
-    at_most = feed.count()
-    mentioned = join_side(feed.select(ID).distinct(), at_most)
-    known = archive.select(ID).join(mentioned, ID, "left_semi")
-    return clean_messages(feed.join(join_side(known, at_most), ID, "left_anti"), finite)
+    mentioned = IdSet(feed)
+    known = IdSet(mentioned.members(archive), mentioned.at_most)
+    return clean_messages(known.others(feed), finite)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.draws import uniform_draw
+from hydroprofile.operators.cleaning import clean
 from hydroprofile.schema import ID, SEED, SPLIT, TRAIN_SHARE
 
 # The default sizes, in rows, of a preview and of a random sample.
@@ -18,6 +19,23 @@ def preview_rows(df: DataFrame, n: int = PREVIEW_SIZE, order_by: str | None = ID
     return (df if order_by is None else df.orderBy(order_by)).limit(n)
 
 
+def first_clean_readings(raw: DataFrame, n: int = PREVIEW_SIZE) -> DataFrame:
+    """The ``n`` clean readings with the lowest ids.
+
+    A range of low ids is widened until it holds enough. It is pushed down to the scan, so most of
+    the table is never parsed, and few tasks have candidates to send to the one that merges them.
+    """
+    readings = clean(raw, keep=(ID,))
+    n_raw, lowest, highest = raw.agg(F.count("*"), F.min(ID), F.max(ID)).first()
+    share = 2 * max(n, 1) / max(n_raw, 1)
+    while share < 1:
+        head = readings.where(F.col(ID) <= lowest + int(share * (highest - lowest)))
+        if head.count() >= n:
+            return preview_rows(head, n)
+        share *= 16
+    return preview_rows(readings, n)
+
+
 def is_training(
     train_share: float = TRAIN_SHARE, seed: int = SEED, key: Sequence[str] = (ID,)
 ) -> Column:

@@ -4,7 +4,7 @@ Readings are reduced to monthly totals before anything else happens, so a crowde
 costs no more to shuffle than a quiet one, and windows see one row per month.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroprofile.functions import keys
@@ -47,14 +47,19 @@ def monthly_coverage(readings: DataFrame, degrees: float = 1.0) -> DataFrame:
 
 def seasonal_cycle(readings: DataFrame) -> DataFrame:
     """Temperature by depth band and calendar month, pooling the dated readings of all years."""
+    season = Window.partitionBy(BAND, "calendar_month")
+    pooled_mean = F.sum("total").over(season) / F.sum("n").over(season)
+    squares = F.col("n") * (F.col("variance") + (F.col("total") / F.col("n") - pooled_mean) ** 2)
     return (
-        readings.where(keys.is_dated())
-        .groupBy(keys.depth_band().alias(BAND), keys.calendar_month().alias("calendar_month"))
+        _dated_months(readings, {}, F.var_pop(TEMPERATURE).alias("variance"))
+        .withColumn("calendar_month", keys.calendar_month(MONTH))
+        .withColumn("squares", squares)
+        .groupBy(BAND, "calendar_month")
         .agg(
-            F.count("*").alias("measurement_count"),
-            F.count_distinct(keys.year_text()).alias("n_years"),
-            F.avg(TEMPERATURE).alias("avg_temp"),
-            F.stddev_samp(TEMPERATURE).alias("stddev_temp"),
+            F.sum("n").alias("measurement_count"),
+            F.count("*").alias("n_years"),
+            (F.sum("total") / F.sum("n")).alias("avg_temp"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum("n") - 1)).alias("stddev_temp"),
         )
     )
 
@@ -68,7 +73,7 @@ def monthly_anomalies(readings: DataFrame, degrees: float = 5.0) -> DataFrame:
     baseline = F.sum("total").over(season) / F.sum("n").over(season)
     anomaly = F.col("avg_temp") - F.col("baseline_temp")
     return (
-        _regional_months(readings, degrees)
+        _dated_months(readings, keys.map_cell(degrees))
         .withColumn("usual_total", F.col("n") * baseline)
         .groupBy(MONTH, BAND)
         .agg(
@@ -85,7 +90,7 @@ def temperature_trends(readings: DataFrame, degrees: float = 10.0) -> DataFrame:
     decades = (12 * keys.calendar_year(MONTH) + keys.calendar_month(MONTH)) / 120
     slope = F.regr_slope(F.col("total") / F.col("n"), decades)
     return (
-        _regional_months(readings, degrees)
+        _dated_months(readings, keys.map_cell(degrees))
         .groupBy("lat_bin", "lon_bin", BAND)
         .agg(
             F.sum("n").alias("measurement_count"),
@@ -95,11 +100,13 @@ def temperature_trends(readings: DataFrame, degrees: float = 10.0) -> DataFrame:
     )
 
 
-def _regional_months(readings: DataFrame, degrees: float) -> DataFrame:
-    """Count ``n`` and temperature ``total`` of the dated readings by map cell, band and month."""
-    groups = {**keys.map_cell(degrees), BAND: keys.depth_band(), MONTH: keys.year_month()}
+def _dated_months(readings: DataFrame, region: dict[str, Column], *extra: Column) -> DataFrame:
+    """Count ``n`` and temperature ``total`` of the dated readings by region, band and month."""
+    groups = {**region, BAND: keys.depth_band(), MONTH: keys.year_month()}
+    # Tied to the count, the date check stays above the aggregation and runs once per month.
+    dated_rows = F.when(keys.is_dated(MONTH), F.col("n"))
     return (
-        readings.where(keys.is_dated())
-        .groupBy(*[key.alias(name) for name, key in groups.items()])
-        .agg(F.count("*").alias("n"), F.sum(TEMPERATURE).alias("total"))
+        readings.groupBy(*[key.alias(name) for name, key in groups.items()])
+        .agg(F.count("*").alias("n"), F.sum(TEMPERATURE).alias("total"), *extra)
+        .where(dated_rows > 0)
     )

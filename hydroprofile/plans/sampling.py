@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydroprofile.operators import sampling
 from hydroprofile.plans import sql_fragments as sql
-from hydroprofile.plans.inputs import clean_archive
+from hydroprofile.plans.inputs import clean_archive, raw_archive
 from hydroprofile.schema import ID, PROFILE, SPLIT
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10,000 clean readings in load order, for a quick look."""
-    return sampling.preview_rows(clean_archive(spark, data_dir))
+    return sampling.first_clean_readings(raw_archive(spark, data_dir))
 
 
 PREVIEW_ROWS_SQL = f"""

@@ -11,7 +11,6 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,9 +18,6 @@ from hydroprofile.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A hash table of this many 64-bit ids takes roughly 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -67,14 +63,6 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def join_side(ids: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast a column of ids if its counted size allows, else have it sort-merge joined.
-
-    Spark's own estimate for one column of a wide compressed table can be far too low.
-    """
-    return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids.hint("merge")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Present model parameters or metrics as a table, without starting Python workers."""
     struct = StructType.fromDDL(schema)
