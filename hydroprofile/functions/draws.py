@@ -16,3 +16,10 @@ def uniform_draw(purpose: str, seed: int, key: Sequence[str]) -> Column:
     """
     bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+
+def below_share(draw: Column, share: float) -> Column:
+    """True for the given share of uniform draws."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"A share must lie between 0 and 1, not {share}")
+    return draw < share

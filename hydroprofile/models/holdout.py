@@ -5,13 +5,14 @@ group's training rows are the table's minus the group's own, so every fit is mad
 table of per-group moments, in parallel, however many groups there are.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydroprofile.functions.aggregates import varies
 from hydroprofile.functions.values import sql_double
 from hydroprofile.models.linear import COLLINEARITY
 from hydroprofile.runtime import checkpointed
@@ -25,60 +26,80 @@ def linear_holdout(
     target: str = TEMPERATURE,
 ) -> DataFrame:
     """For each group, the RMSE and R-squared on its rows of a fit on the rows of all the others."""
-    variables = [*features, target]
     y = len(features)
-    moments = checkpointed(
-        df.groupBy(group).agg(
-            F.count("*").alias("n_test"),
-            F.when(varies(target), F.var_pop(target)).alias("variance"),
-            *[F.avg(name).alias(f"mean_{i}") for i, name in enumerate(variables)],
-            *[
-                F.covar_pop(variables[i], variables[j]).alias(f"cov_{i}_{j}")
-                for i, j in _pairs(0, y)
-            ],
-        )
-    )
+    moments = checkpointed(_group_moments(df, group, [*features, target]))
+    whole = _Whole.of(moments, y)
     keep = [group, "n_train", "n_test", "variance"]
-    folds, scatter = _split_moments(moments, y, keep)
-    for feature in range(y):
-        folds = _partial_out(folds, feature, y, COLLINEARITY * scatter[feature, feature], keep)
+    folds = _fold_moments(moments, whole, y, keep)
+    for p in range(y):
+        negligible = COLLINEARITY * whole.scatter[p, p] if whole.varies[p] else math.inf
+        folds = _partial_out(folds, p, y, negligible, keep)
 
     error = F.when(F.col("n_train") > 0, F.greatest(f"test_{y}_{y}", F.lit(0.0)))
     metrics = {"rmse": F.sqrt(error), "r2": 1 - F.try_divide(error, "variance")}
     return folds.withColumns(metrics).select(group, "n_train", "n_test", *metrics)
 
 
+@dataclass(frozen=True)
+class _Whole:
+    """The whole table's moments. ``scatter`` holds sums of products around the means."""
+
+    n_rows: int
+    means: list[float]
+    varies: list[bool]
+    scatter: dict[tuple[int, int], float]
+
+    @classmethod
+    def of(cls, moments: DataFrame, last: int) -> "_Whole":
+        variables, pairs = range(last + 1), _pairs(0, last)
+        n_rows, means, varying = moments.select(
+            F.expr("coalesce(sum(n_test), 0)"),
+            _array(f"coalesce(sum(n_test * mean_{i}) / sum(n_test), 0)" for i in variables),
+            _array(f"min(min_{i}) < max(max_{i})" for i in variables),
+        ).first()
+        products = (f"cov_{i}_{j} + {_offsets(means, i, j)}" for i, j in pairs)
+        sums = _array(f"coalesce(sum(n_test * ({product})), 0)" for product in products)
+        return cls(n_rows, means, varying, dict(zip(pairs, moments.select(sums).first()[0])))
+
+
 def _pairs(first: int, last: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(first, last + 1), 2))
 
 
-def _split_moments(
-    moments: DataFrame, last: int, keep: list[str]
-) -> tuple[DataFrame, dict[tuple[int, int], float]]:
-    """Products of the variables around each fold's training means, and the whole table's scatter.
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
+def _offsets(means: Sequence[float], i: int, j: int) -> str:
+    """The product of how far a group's means of two variables lie from the table's."""
+    return f"(mean_{i} - {sql_double(means[i])}) * (mean_{j} - {sql_double(means[j])})"
+
+
+def _group_moments(df: DataFrame, group: str, variables: Sequence[str]) -> DataFrame:
+    """Each group's size, and its moments by variable number. The last variable is the target."""
+    y = len(variables) - 1
+    single = {"mean": F.avg, "min": F.min, "max": F.max}
+    moments = df.groupBy(group).agg(
+        F.count("*").alias("n_test"),
+        *[f(v).alias(f"{name}_{i}") for i, v in enumerate(variables) for name, f in single.items()],
+        *[F.covar_pop(variables[i], variables[j]).alias(f"cov_{i}_{j}") for i, j in _pairs(0, y)],
+    )
+    return moments.withColumn("variance", F.expr(f"IF(min_{y} < max_{y}, cov_{y}_{y}, NULL)"))
+
+
+def _fold_moments(moments: DataFrame, whole: _Whole, last: int, keep: list[str]) -> DataFrame:
+    """Products of the variables around each fold's training means.
 
     ``train_i_j`` is their sum over the training rows and ``test_i_j`` their mean over the group.
     """
-    variables, pairs = range(last + 1), _pairs(0, last)
-    n_rows, *means = moments.selectExpr(
-        "coalesce(sum(n_test), 0)",
-        *[f"coalesce(sum(n_test * mean_{i}) / sum(n_test), 0)" for i in variables],
-    ).first()
-    offsets = [f"(mean_{i} - {sql_double(mean)})" for i, mean in enumerate(means)]
-    between = {(i, j): f"{offsets[i]} * {offsets[j]}" for i, j in pairs}
-    sums = [f"coalesce(sum(n_test * (cov_{i}_{j} + {between[i, j]})), 0)" for i, j in pairs]
-    scatter = dict(zip(pairs, moments.selectExpr(*sums).first()))
-
     # A group's mean is this many times further from the others' mean than from the table's.
-    leverage = f"try_divide({n_rows}L, n_train)"
-    train = [
-        f"{sql_double(scatter[i, j])} - n_test * (cov_{i}_{j} + {leverage} * {between[i, j]})"
-        f" AS train_{i}_{j}"
-        for i, j in pairs
-    ]
-    test = [f"cov_{i}_{j} + pow({leverage}, 2) * {between[i, j]} AS test_{i}_{j}" for i, j in pairs]
-    sized = moments.withColumn("n_train", n_rows - F.col("n_test"))
-    return sized.selectExpr(*keep, *train, *test), scatter
+    leverage = f"try_divide({whole.n_rows}L, n_train)"
+    columns = []
+    for (i, j), total in whole.scatter.items():
+        own, apart = f"cov_{i}_{j}", f"{leverage} * {_offsets(whole.means, i, j)}"
+        columns.append(f"{sql_double(total)} - n_test * ({own} + {apart}) AS train_{i}_{j}")
+        columns.append(f"{own} + {leverage} * {apart} AS test_{i}_{j}")
+    return moments.withColumn("n_train", whole.n_rows - F.col("n_test")).selectExpr(*keep, *columns)
 
 
 def _partial_out(

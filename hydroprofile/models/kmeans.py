@@ -62,11 +62,6 @@ class Clustering:
         return small_table(spark, rows, f"cluster_id int, n_rows bigint, {axes}")
 
 
-def as_points(readings: DataFrame, features: Sequence[str] = MEASURES) -> DataFrame:
-    """Just the features of finite rows, typed as never null so that scans skip the null checks."""
-    return readings.select(*features).fillna(0.0)
-
-
 def fit_kmeans(
     points: DataFrame,
     k: int = WATER_MASSES,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hydroprofile.functions import aggregates
-from hydroprofile.schema import prefixed
+from hydroprofile.schema import MEASURES, prefixed
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,11 @@ class Scaling:
         return cls(n_rows, mean, spreads.asDict())
 
 
+def as_points(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Just some columns of finite rows, typed as never null so that scans skip the null checks."""
+    return df.select(*columns).fillna(0.0)
+
+
 def fit_scaling(df: DataFrame, features: Sequence[str]) -> Scaling:
     """Learn the scaling of ``features`` from all rows of ``df``."""
     return Scaling.from_statistics(df.agg(Scaling.statistics(features)).first()[0])

@@ -4,12 +4,12 @@ from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import all_of, is_finite
 from hydroprofile.models.forest import (
     ForestClassifier,
     ForestRegressor,
+    Growth,
     fit_forest_classifier,
     fit_forest_regressor,
 )
@@ -18,7 +18,7 @@ from hydroprofile.models.logistic import LogisticModel, fit_logistic
 from hydroprofile.models.training import cached_model_input
 from hydroprofile.operators.derived import with_depth
 from hydroprofile.runtime import in_parallel
-from hydroprofile.schema import DEPTH, REGRESSION_FEATURES, SEED
+from hydroprofile.schema import DEPTH, REGRESSION_FEATURES
 from hydroprofile.sources.versioned import VersionedFolder
 
 
@@ -32,16 +32,16 @@ class ModelSuite:
     forest_warm: ForestClassifier
 
     @classmethod
-    def fit(cls, readings: DataFrame, seed: int = SEED) -> "ModelSuite":
+    def fit(cls, readings: DataFrame, growth: Growth = Growth()) -> "ModelSuite":
         """Train on all of the finite readings."""
-        with cached_model_input(readings, training=F.lit(True)) as data:
+        with cached_model_input(readings, train_share=1.0) as data:
             train, scaling = data.train, data.scaling
             models = in_parallel(
                 readings.sparkSession,
                 lambda: fit_linear(train),
-                lambda: fit_forest_regressor(train, scaling.only(REGRESSION_FEATURES), seed=seed),
+                lambda: fit_forest_regressor(train, scaling.only(REGRESSION_FEATURES), growth=growth),
                 lambda: fit_logistic(train, scaling),
-                lambda: fit_forest_classifier(train, scaling, seed=seed),
+                lambda: fit_forest_classifier(train, scaling, growth=growth),
             )
         return cls(*models)
 

@@ -133,7 +133,7 @@ class CorrectedTable:
 class RunningMeans:
     """Stored counts and mean temperatures per group of a corrected table.
 
-    After the first refresh, only the groups of changed readings are updated, from the changes alone.
+    A refresh updates only the groups of changed readings, and reads only the changes.
     """
 
     def __init__(self, table: CorrectedTable, folder: str, name: str, group: Column):
@@ -143,20 +143,18 @@ class RunningMeans:
         schema = f"{name} string, outsized double, n bigint, total double"
         self._totals = VersionedTable(table.spark, folder, schema)
 
+    def create(self) -> None:
+        """Store the totals of the whole table, unless there are totals already."""
+        if self._totals.latest() is None:
+            self._store(self._contributions(self._table.read().withColumn("sign", F.lit(1))))
+
     def refresh(self) -> None:
-        """Catch up with the table. Totals are stored under its version, so none is applied twice."""
-        stored, current = self._totals.latest(), self._table.version
-        if stored == current:
-            return
-        if stored is None:
-            parts = self._contributions(self._table.read().withColumn("sign", F.lit(1)))
-        else:
+        """Catch up with the merges that the table has had since the totals were stored."""
+        self.create()
+        stored = self._totals.latest()
+        if stored < self._table.version:
             differences = self._table.differences_since(stored)
-            parts = self._totals.read().union(self._contributions(differences))
-        totals = parts.groupBy(self._name, "outsized").agg(
-            F.sum("n").alias("n"), F.sum("total").alias("total")
-        )
-        self._totals.write(totals.where(F.col("n") > 0), current)
+            self._store(self._totals.read().union(self._contributions(differences)))
 
     def read(self) -> DataFrame:
         """Each group's ``measurement_count`` and ``avg_temp``, as of the last refresh."""
@@ -167,6 +165,13 @@ class RunningMeans:
             .agg(F.sum("n").alias("measurement_count"), (F.sum(total) / F.sum("n")).alias("avg_temp"))
         )
 
+    def _store(self, parts: DataFrame) -> None:
+        """Store summed totals under the table's version, so that no merge is applied twice."""
+        totals = parts.groupBy(self._name, "outsized").agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total")
+        )
+        self._totals.write(totals.where(F.col("n") > 0), self._table.version)
+
     def _contributions(self, signed: DataFrame) -> DataFrame:
         temperature = F.col(TEMPERATURE)
         outsized = F.abs(temperature) >= _OUTSIZED

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydroprofile.functions.draws import uniform_draw
+from hydroprofile.functions.draws import below_share, uniform_draw
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.schema import ID, SEED, SPLIT, TRAIN_SHARE
 
@@ -36,13 +36,16 @@ def first_clean_readings(raw: DataFrame, n: int = PREVIEW_SIZE) -> DataFrame:
     return preview_rows(readings, n)
 
 
+def split_draw(seed: int = SEED, key: Sequence[str] = (ID,)) -> Column:
+    """The number that decides a key's side: training if it is below the training share."""
+    return uniform_draw("split", seed, key)
+
+
 def is_training(
     train_share: float = TRAIN_SHARE, seed: int = SEED, key: Sequence[str] = (ID,)
 ) -> Column:
     """True for a random ``train_share`` of the keys."""
-    if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
-    return uniform_draw("split", seed, key) < train_share
+    return below_share(split_draw(seed, key), train_share)
 
 
 def split_name(training: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hydroprofile.models import kmeans
 from hydroprofile.models.centres import Centres
-from hydroprofile.models.scaling import Scaling, fit_scaling
+from hydroprofile.models.scaling import Scaling, as_points, fit_scaling
 from hydroprofile.operators.charts import cluster_charts
 from hydroprofile.operators.cleaning import keep_finite
 from hydroprofile.runtime import persisted, small_table
@@ -67,7 +67,7 @@ def assign_water_types(readings: DataFrame, types: DataFrame) -> DataFrame:
 
 def refine_water_types(readings: DataFrame, types: DataFrame) -> DataFrame:
     """Move given types to where k-means settles from them, keeping their ids and names."""
-    with persisted(kmeans.as_points(readings)) as points:
+    with persisted(as_points(readings)) as points:
         start = WaterTypes.from_table(types, fit_scaling(points, MEASURES))
         result = kmeans.refine_centres(points, start.centres)
     refined = zip(start.ids, start.names, result.sizes.tolist(), result.means.points.tolist())
@@ -81,7 +81,7 @@ def find_water_masses(
     readings: DataFrame, k: int = kmeans.WATER_MASSES, seed: int = SEED
 ) -> kmeans.Clustering:
     """Cluster all readings by their standardised measures."""
-    with persisted(kmeans.as_points(readings)) as points:
+    with persisted(as_points(readings)) as points:
         return kmeans.fit_kmeans(points, k, seed=seed)
 
 
@@ -89,7 +89,7 @@ def compare_cluster_counts(
     readings: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED
 ) -> DataFrame:
     """How much of the readings' variation each number of water masses explains."""
-    with persisted(kmeans.as_points(readings)) as points:
+    with persisted(as_points(readings)) as points:
         sweep = kmeans.fit_kmeans_sweep(points, counts, seed=seed)
     return kmeans.explained_variation(readings.sparkSession, sweep)
 
@@ -105,7 +105,7 @@ def describe_water_masses(
 ) -> dict[str, DataFrame]:
     """Find the water masses and give their centres, their profile and the data of their charts."""
     spark = readings.sparkSession
-    with persisted(kmeans.as_points(readings)) as points:
+    with persisted(as_points(readings)) as points:
         clustering = kmeans.fit_kmeans(points, k, seed=seed)
         charts = cluster_charts(clustering.centres.assign(points, CLUSTER), CLUSTER)
     return {

@@ -36,7 +36,7 @@ def refresh_monthly_series(
     output = output or scratch_folder(spark, "series")
     table = _stored_readings(spark, data_dir, output)
     series = RunningMeans(table, f"{output}/monthly_totals", MONTH, year_month())
-    series.refresh()
+    series.create()
     before = series.read().select(MONTH, F.col("measurement_count").alias("previous_count"))
 
     table.merge(read_table(spark, data_dir, FEED))

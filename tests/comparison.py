@@ -1,5 +1,7 @@
-"""Comparing a job's result with what DuckDB gives for its SQL statement."""
+"""Looking at results and comparing them with each other or with what DuckDB gives."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,3 +36,21 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(ours, theirs, rtol=1e-8, atol=1e-8, err_msg=field.name)
         else:
             assert ours.equals(theirs), field.name
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    """The rows of a small result as plain tuples, in its own order."""
+    return [tuple(row) for row in df.collect()]
+
+
+def matrix(df: DataFrame, *columns: str, order_by: str = "obs_id") -> np.ndarray:
+    """Numeric columns of a small result as an array, with one row per result row."""
+    table = df.select(order_by, *[c for c in columns if c != order_by]).toArrow().sort_by(order_by)
+    return np.column_stack([table[name].to_numpy() for name in columns])
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
