@@ -17,7 +17,7 @@ SET = "_set"
 NEAREST = "_nearest"
 SQUARED_DISTANCE = "_squared_distance"
 
-# With more centres than this, one formula per centre outgrows what the JVM compiles to machine code.
+# With more centres than this, a formula for each outgrows what the JVM compiles to machine code.
 MAX_UNROLLED = 8
 
 

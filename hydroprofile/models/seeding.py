@@ -56,7 +56,7 @@ def _grid_summary(points: DataFrame, scaling: Scaling) -> tuple[Centres, np.ndar
 
 
 def _add_farthest(points: DataFrame, centres: Centres, k: int) -> np.ndarray:
-    """Top up to ``k`` centres. It is needed when outliers squeeze all other points into few cells."""
+    """Top up to ``k`` centres, for when outliers squeeze all other points into a few cells."""
     features = centres.scaling.features
     while len(centres) < k:
         assigned = centres.assign(points.select(features))

@@ -39,7 +39,7 @@ class ModelSuite:
             models = in_parallel(
                 readings.sparkSession,
                 lambda: fit_linear(train),
-                lambda: fit_forest_regressor(train, scaling.only(REGRESSION_FEATURES), growth=growth),
+                lambda: fit_forest_regressor(train, data.regression_scaling, growth=growth),
                 lambda: fit_logistic(train, scaling),
                 lambda: fit_forest_classifier(train, scaling, growth=growth),
             )
@@ -62,7 +62,7 @@ class ModelSuite:
         return cls(*in_parallel(spark, *loads))
 
     def predict(self, points: DataFrame) -> DataFrame:
-        """Add the four outputs. They are null where a position or pressure is null or not finite."""
+        """Add the four outputs, with null where a position or pressure is null or not finite."""
         usable = all_of(is_finite(name) for name in REGRESSION_FEATURES).eqNullSafe(True)
         scored = with_depth(points.where(usable))
         for name, model in vars(self).items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hydroprofile.functions.values import is_missing, is_number, to_number
 from hydroprofile.operators import sampling
 from hydroprofile.operators.cleaning import clean, flags_pass, has_flags, is_clean, passes_quality
-from hydroprofile.schema import FLAGS, ID, MEASURES, PLATFORM, TIME
+from hydroprofile.schema import CORE, FLAGS, ID, MEASURES, PLATFORM, TIME
 
 VALUE_CLASSES_SCHEMA = (
     "measure string, n_rows bigint,"
@@ -107,3 +107,9 @@ def rejected_readings(raw: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     ]
     first = F.coalesce(*[F.when(fault["reason"].isNotNull(), fault) for fault in faults])
     return raw.where(~is_clean(raw)).select(*keep, first.alias("fault")).select(*keep, "fault.*")
+
+
+def repeated_readings(readings: DataFrame) -> DataFrame:
+    """Each clean reading that was loaded more than once, with its lowest id and how often."""
+    copies = readings.groupBy(*CORE).agg(F.min(ID).alias(ID), F.count("*").alias("n_copies"))
+    return copies.where(F.col("n_copies") > 1).select(ID, *CORE, "n_copies")

@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 from hydroprofile.functions.values import to_number
 from hydroprofile.operators.cleaning import is_clean
 from hydroprofile.operators.membership import IdSet
-from hydroprofile.schema import (
-    CLEAN_SCHEMA,
-    CORE,
-    ID,
-    MEASURES,
-    MESSAGE_ID,
-    SENT_AT,
-    TEMPERATURE,
-    TIME,
-)
+from hydroprofile.schema import CLEAN_SCHEMA, CORE, ID, MEASURES, MESSAGE_ID, SENT_AT, TEMPERATURE
 from hydroprofile.sources.versioned import VersionedTable
 
 # A new full copy is due after this many merges, or once changes exceed this share of the last one.
@@ -158,12 +149,9 @@ class RunningMeans:
 
     def read(self) -> DataFrame:
         """Each group's ``measurement_count`` and ``avg_temp``, as of the last refresh."""
-        total = F.coalesce(F.col("outsized") * F.col("n"), "total")
-        return (
-            self._totals.read()
-            .groupBy(self._name)
-            .agg(F.sum("n").alias("measurement_count"), (F.sum(total) / F.sum("n")).alias("avg_temp"))
-        )
+        n, total = F.sum("n"), F.sum(F.coalesce(F.col("outsized") * F.col("n"), "total"))
+        groups = self._totals.read().groupBy(self._name)
+        return groups.agg(n.alias("measurement_count"), (total / n).alias("avg_temp"))
 
     def _store(self, parts: DataFrame) -> None:
         """Store summed totals under the table's version, so that no merge is applied twice."""

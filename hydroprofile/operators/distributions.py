@@ -16,7 +16,7 @@ from hydroprofile.schema import TEMPERATURE
 MAX_BINS = 1000
 
 # For the density, values are merged into slices this much narrower than the bandwidth, and a slice
-# reaches this many bandwidths to each side. Together they move the curve by under 0.02% of its peak.
+# reaches this many bandwidths to each side. That moves the curve by under 0.02% of its peak.
 _SLICES_PER_BANDWIDTH = 256
 _KERNEL_REACH = 10
 

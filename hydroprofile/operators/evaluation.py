@@ -87,13 +87,29 @@ def roc_curve(scored: DataFrame, score: str, label: str = LABEL, points: int = 1
         F.col("n_scores_below") if total["n_scores"] <= points else score_steps,
     ]
     lowest = F.struct(F.min("score"), 1 - F.min(below["n_cold"]), 1 - F.min(below["n_warm"]))
-    curve = sorted(row.point for row in ranked.groupBy(segment).agg(lowest.alias("point")).collect())
+    curve = sorted(row[-1] for row in ranked.groupBy(segment).agg(lowest).collect())
 
     _, fpr, tpr = np.array([*curve, (np.inf, 0.0, 0.0)]).T
     area = float(-np.diff(fpr) @ (tpr[:-1] + tpr[1:]) / 2)
     return small_table(spark, [(*point, area) for point in curve], schema)
 
 
+def calibration(
+    scored: DataFrame, scores: Mapping[str, str], label: str = LABEL, bins: int = 10
+) -> DataFrame:
+    """For equal ranges of each probability, its mean beside the share of rows that are warm."""
+    place = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("bin")
+    return (
+        _stacked(scored, scores, label)
+        .groupBy("name", place)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("score").alias("mean_probability"),
+            (F.count_if("warm") / F.count("*")).alias("warm_share"),
+        )
+    )
+
+
 def regression_metrics(
     scored: DataFrame, predictions: Mapping[str, str], target: str = TEMPERATURE
 ) -> DataFrame:

@@ -1,10 +1,30 @@
-"""Vertical profiles: the readings that share a time and a position."""
+"""Vertical profiles: the readings that share a time and a position.
 
-from pyspark.sql import DataFrame
+Nothing limits the size of a profile: a mooring with a stuck clock makes one of all its readings. So
+readings are first reduced to a bounded number of levels per profile, and windows run over those.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydroprofile.functions.values import sql_double
 from hydroprofile.schema import ID, LATITUDE, LONGITUDE, PRESSURE, PROFILE, TEMPERATURE, TIME
 
+# The pressures in dbar at which profiles are customarily compared.
+STANDARD_LEVELS = (10, 20, 30, 50, 75, 100, 150, 200, 300, 400, 500, 750, 1000, 1500, 2000)
+
+# The customary spike test for floats: the degrees by which a level may stand out from both of its
+# neighbours in the upper ocean and below it, and the pressure in dbar that divides the two.
+UPPER_SPIKE_LIMIT = 6.0
+LOWER_SPIKE_LIMIT = 2.0
+UPPER_OCEAN = 500.0
+
+# Pressure sensors resolve a tenth of a dbar, and no sea lies outside these pressures.
+LEVELS_PER_DBAR = 10
+SEA_PRESSURES = (-10.0, 12_000.0)
+
 # With a number first, Spark can sort these keys by prefix instead of comparing whole times.
 _GROUPING = (LATITUDE, LONGITUDE, TIME)
 
@@ -27,3 +47,68 @@ def profile_summary(readings: DataFrame) -> DataFrame:
         .agg(*[statistic.alias(name) for name, statistic in statistics.items()])
         .select(*PROFILE, *statistics)
     )
+
+
+def at_standard_levels(readings: DataFrame, levels: Sequence[float] = STANDARD_LEVELS) -> DataFrame:
+    """Each profile's ``temperature`` at each ``level`` that it spans, interpolated linearly.
+
+    Among readings at the same pressure, the lowest ``obs_id`` gives the temperature.
+    """
+    levels = sorted({float(level) for level in levels})
+    layers = " ".join(f"WHEN {PRESSURE} < {sql_double(p)} THEN {i}" for i, p in enumerate(levels))
+    layer = F.expr(f"CASE {layers} ELSE {len(levels)} END").alias("layer")
+    ends = readings.groupBy(*_GROUPING, layer).agg(
+        F.min(F.struct(PRESSURE, ID, TEMPERATURE)).alias("top"),
+        F.min(F.struct((-F.col(PRESSURE)).alias("height"), ID, TEMPERATURE)).alias("bottom"),
+    )
+    # Levels lie on the borders of layers, so between one layer's last reading and the next's first.
+    downward = Window.partitionBy(*_GROUPING).orderBy("layer")
+    gaps = ends.withColumn("previous", F.lag("bottom").over(downward))
+    above, below = -F.col("previous.height"), F.col(f"top.{PRESSURE}")
+    spanned = F.filter(F.lit(levels), lambda p: (p == below) | ((above < p) & (p < below)))
+    upper, lower = F.col(f"previous.{TEMPERATURE}"), F.col(f"top.{TEMPERATURE}")
+    change = (upper - lower) * (below - F.col("level")) / (below - above)
+    return gaps.withColumn("level", F.explode(spanned)).select(
+        *PROFILE, "level", (lower + F.coalesce(change, F.lit(0.0))).alias("temperature")
+    )
+
+
+def thermoclines(readings: DataFrame, levels: Sequence[float] = STANDARD_LEVELS) -> DataFrame:
+    """For each profile, the two neighbouring standard levels between which it cools the fastest.
+
+    Rates are compared to nine decimals and the shallowest wins a tie. A profile that cools nowhere
+    between its levels has no thermocline and no row.
+    """
+    downward = Window.partitionBy(*_GROUPING).orderBy("level")
+    bottom = F.lead("level").over(downward)
+    drop = F.col("temperature") - F.lead("temperature").over(downward)
+    steps = at_standard_levels(readings, levels).select(
+        *PROFILE,
+        F.col("level").alias("top_pres"),
+        bottom.alias("bottom_pres"),
+        (drop / (bottom - F.col("level"))).alias("cooling_per_dbar"),
+    )
+    rate = F.floor(F.col("cooling_per_dbar") * 1e9 + 0.5)
+    step = F.struct("top_pres", "bottom_pres", "cooling_per_dbar")
+    steepest = F.max_by(step, F.struct(rate, -F.col("top_pres"))).alias("steepest")
+    return steps.where(rate > 0).groupBy(*_GROUPING).agg(steepest).select(*PROFILE, "steepest.*")
+
+
+def temperature_spikes(readings: DataFrame) -> DataFrame:
+    """The levels whose temperature stands out too far from the levels above and below.
+
+    Readings at the same tenth of a dbar form one level with their mean temperature, and those at
+    impossible pressures one at each end. ``excess`` is how far a level lies outside the range of
+    its two neighbours.
+    """
+    lowest, highest = map(F.lit, SEA_PRESSURES)
+    level = F.floor(F.least(F.greatest(PRESSURE, lowest), highest) * LEVELS_PER_DBAR + 0.5)
+    levels = readings.groupBy(*_GROUPING, level.alias("level")).agg(
+        F.min(ID).alias(ID), F.min(PRESSURE).alias(PRESSURE), F.avg(TEMPERATURE).alias(TEMPERATURE)
+    )
+    downward = Window.partitionBy(*_GROUPING).orderBy("level")
+    above, below = F.lag(TEMPERATURE).over(downward), F.lead(TEMPERATURE).over(downward)
+    excess = F.abs(F.col(TEMPERATURE) - (above + below) / 2) - F.abs(above - below) / 2
+    limit = F.when(F.col(PRESSURE) < UPPER_OCEAN, UPPER_SPIKE_LIMIT).otherwise(LOWER_SPIKE_LIMIT)
+    tested = levels.select(ID, *PROFILE, PRESSURE, TEMPERATURE, excess.alias("excess"))
+    return tested.where(F.col("excess") > limit)

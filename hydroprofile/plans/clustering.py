@@ -33,7 +33,7 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much variation two to eight water masses explain, to judge whether four is right."""
+    """How much variation two to eight water masses explain, to see whether four is right."""
     return water_masses.compare_cluster_counts(finite_archive(spark, data_dir))
 
 

@@ -32,7 +32,7 @@ FROM ({sql.cleaned(sql.CURRENT_MESSAGES)})
 def refresh_monthly_series(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Update the stored monthly series from the feed, showing each month's count before and after."""
+    """Update the stored monthly series from the feed, with each month's count before and after."""
     output = output or scratch_folder(spark, "series")
     table = _stored_readings(spark, data_dir, output)
     series = RunningMeans(table, f"{output}/monthly_totals", MONTH, year_month())

@@ -35,7 +35,9 @@ def ingest_exports(exports: CsvExports, output: str) -> DataFrame:
     return publish(output, tables)["clean_readings"]
 
 
-def analyze_exports(exports: CsvExports, output: str, cluster_sample: int | None = None) -> DataFrame:
+def analyze_exports(
+    exports: CsvExports, output: str, cluster_sample: int | None = None
+) -> DataFrame:
     """Run the whole analysis, store every table of it in ``output`` and return the findings.
 
     The exports are parsed once, into Parquet. Statistics, charts, models and water masses are then
@@ -61,7 +63,12 @@ def analyze_exports(exports: CsvExports, output: str, cluster_sample: int | None
     )
     sizes = [row.n_rows for row in masses["cluster_centers"].collect()]
     data = classifiers.data
-    later_stages = {"train": data.n_train, "test": data.n_test, "clustered": sum(sizes)}
+    later_stages = {
+        "finite": data.n_rows,
+        "train": data.n_train,
+        "test": data.n_test,
+        "clustered": sum(sizes),
+    }
     results = {
         **_audit_tables(unusable, data.n_rows, later_stages),
         "invalid_exports": exports.invalid(),
@@ -100,7 +107,7 @@ def _audit_tables(
     spark = unusable.sparkSession
     found = unusable.agg(audit.value_classes(), *audit.survivor_counts(unusable)).first()
     classes = small_table(spark, found.value_classes, audit.VALUE_CLASSES_SCHEMA)
-    dropped = {"raw": found.n_raw, "good flags": found.n_quality, "clean": found.n_clean, "finite": 0}
+    dropped = {"raw": found.n_raw, "good flags": found.n_quality, "clean": found.n_clean}
     stages = {stage: n_usable + count for stage, count in dropped.items()} | later_stages
     return {
         "measure_audit": classes.withColumns(
@@ -125,7 +132,10 @@ def _compare_models(readings: DataFrame) -> list:
 
 
 def _findings(
-    overview: Row, classifiers: ClassifierComparison, regressors: RegressorComparison, n_clusters: int
+    overview: Row,
+    classifiers: ClassifierComparison,
+    regressors: RegressorComparison,
+    n_clusters: int,
 ) -> DataFrame:
     findings = {
         "n_rows bigint": overview.n_rows,

@@ -21,3 +21,63 @@ SELECT time, latitude, longitude, count(*) AS n_readings,
     avg(temp_adjusted) AS avg_temp
 FROM clean GROUP BY time, latitude, longitude
 """
+
+
+def standard_level_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolate each profile to the standard pressures, so that profiles can be compared."""
+    return profiles.at_standard_levels(finite_archive(spark, data_dir))
+
+
+STANDARD_LEVEL_TEMPERATURES_SQL = f"""
+WITH {sql.FINITE}, points AS (
+    SELECT time, latitude, longitude, pres_adjusted AS p, first(temp_adjusted ORDER BY obs_id) AS t
+    FROM clean GROUP BY ALL
+), brackets AS (
+    SELECT time, latitude, longitude, level,
+        max(p) FILTER (p <= level) AS p0, arg_max(t, p) FILTER (p <= level) AS t0,
+        min(p) FILTER (p >= level) AS p1, arg_min(t, p) FILTER (p >= level) AS t1
+    FROM points, unnest({list(profiles.STANDARD_LEVELS)}::DOUBLE[]) AS levels(level) GROUP BY ALL
+)
+SELECT time, latitude, longitude, level,
+    CASE WHEN p0 = p1 THEN t0 ELSE t0 + (t1 - t0) * (level - p0) / (p1 - p0) END AS temperature
+FROM brackets WHERE p0 <= p1
+"""
+
+
+def thermocline_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each profile's thermocline: the layer in which temperature falls the fastest."""
+    return profiles.thermoclines(finite_archive(spark, data_dir))
+
+
+THERMOCLINE_DEPTHS_SQL = f"""
+WITH steps AS (
+    SELECT time, latitude, longitude, level AS top_pres, lead(level) OVER downward AS bottom_pres,
+        (temperature - lead(temperature) OVER downward) / (bottom_pres - level) AS cooling_per_dbar,
+        floor(cooling_per_dbar * 1e9 + 0.5) AS rate
+    FROM ({STANDARD_LEVEL_TEMPERATURES_SQL})
+    WINDOW downward AS (PARTITION BY time, latitude, longitude ORDER BY level)
+)
+SELECT * EXCLUDE (rate) FROM steps WHERE rate > 0
+QUALIFY row_number() OVER (PARTITION BY time, latitude, longitude ORDER BY rate DESC, top_pres) = 1
+"""
+
+
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find spikes that the quality flags missed: levels far warmer or colder than both sides."""
+    return profiles.temperature_spikes(finite_archive(spark, data_dir))
+
+
+TEMPERATURE_SPIKES_SQL = f"""
+WITH {sql.FINITE}, levels AS (
+    SELECT min(obs_id) AS obs_id, time, latitude, longitude, min(pres_adjusted) AS p,
+        avg(temp_adjusted) AS t
+    FROM clean
+    GROUP BY time, latitude, longitude, floor(least(greatest(pres_adjusted, -10), 12000) * 10 + 0.5)
+), flanked AS (
+    SELECT *, lag(t) OVER downward AS above, lead(t) OVER downward AS below
+    FROM levels WINDOW downward AS (PARTITION BY time, latitude, longitude ORDER BY p)
+)
+SELECT obs_id, time, latitude, longitude, p AS pres_adjusted, t AS temp_adjusted,
+    abs(t - (above + below) / 2) - abs(above - below) / 2 AS excess
+FROM flanked WHERE excess > CASE WHEN p < 500 THEN 6 ELSE 2 END
+"""

@@ -120,3 +120,16 @@ SELECT platform_number, count(*) AS n_raw, count(*) FILTER ({sql.FLAGS_PASS}) AS
     n_clean / n_raw AS clean_share
 FROM float_readings GROUP BY platform_number
 """
+
+
+def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the readings that were loaded more than once, and so weigh extra in every analysis."""
+    return audit.repeated_readings(clean_archive(spark, data_dir))
+
+
+REPEATED_READINGS_SQL = f"""
+WITH {sql.CLEAN}
+SELECT min(obs_id) AS obs_id, time, latitude, longitude, pres_adjusted, temp_adjusted,
+    count(*) AS n_copies
+FROM clean GROUP BY ALL HAVING n_copies > 1
+"""

@@ -46,14 +46,14 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_regressor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the temperature forest on the training rows and predict every reading."""
     with cached_model_input(finite_archive(spark, data_dir)) as data:
-        model = fit_forest_regressor(data.train, data.scaling.only(REGRESSION_FEATURES))
+        model = fit_forest_regressor(data.train, data.regression_scaling)
     return model.score(data.rows).select(*_PREDICTIONS)
 
 
 def regressor_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their importance in the temperature forest."""
     with cached_model_input(finite_archive(spark, data_dir)) as data:
-        model = fit_forest_regressor(data.train, data.scaling.only(REGRESSION_FEATURES))
+        model = fit_forest_regressor(data.train, data.regression_scaling)
     return model.importances(spark)
 
 

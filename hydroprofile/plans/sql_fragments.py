@@ -13,8 +13,8 @@ DEPTH_RANGE = """CASE WHEN pres_adjusted < 100 THEN 'Surface (<100)'
 
 def number(column: str) -> str:
     """The value of text in decimal or exponent notation, or naming NaN or an infinity."""
-    value = f"regexp_extract({column}, '{_NUMBER}', 1)"
-    return f"CASE WHEN regexp_full_match({column}, '{_NUMBER}') THEN TRY_CAST({value} AS DOUBLE) END"
+    value = f"TRY_CAST(regexp_extract({column}, '{_NUMBER}', 1) AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({column}, '{_NUMBER}') THEN {value} END"
 
 
 def map_cell(degrees: int) -> str:
@@ -67,7 +67,7 @@ def nearest_type(table: str, key: str) -> str:
         f"CASE WHEN min({name}) < max({name}) THEN stddev_samp({name}) END AS {name}"
         for name in MEASURES
     )
-    squares = " + ".join(f"coalesce(((r.{name} - t.{name}) / s.{name}) ^ 2, 0)" for name in MEASURES)
+    squares = " + ".join(f"coalesce(((r.{m} - t.{m}) / s.{m}) ^ 2, 0)" for m in MEASURES)
     usable = " AND ".join(f"isfinite(t.{name})" for name in MEASURES)
     return f"""
     SELECT r.*, type_id, type_name, sqrt({squares}) AS distance

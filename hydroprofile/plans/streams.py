@@ -16,7 +16,8 @@ from hydroprofile.streaming import readings as jobs
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each clean message of the live feed to a table exactly once."""
-    return jobs.clean_ingest_job(_feed(spark, data_dir), _folder(spark, output, "ingest")).catch_up()
+    job = jobs.clean_ingest_job(_feed(spark, data_dir), _folder(spark, output, "ingest"))
+    return job.catch_up()
 
 
 CLEAN_MESSAGES_SQL = f"""
@@ -34,7 +35,9 @@ def stream_monthly_series(
     return job.catch_up().orderBy(MONTH)
 
 
-def stream_depth_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_depth_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the feed's depth profile current while corrections replace or withdraw readings."""
     job = jobs.DepthProfileJob(_feed(spark, data_dir), _folder(spark, output, "depth_profile"))
     return job.catch_up()

@@ -42,7 +42,7 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, version: int | None = None) -> Iterator[str]:
-        """Give a folder to fill. It becomes the given version, or the next, if the block succeeds."""
+        """Give a folder to fill. If the block succeeds, it becomes the given or next version."""
         if version is None:
             version = (self.latest() or 0) + 1
         folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"

@@ -31,7 +31,7 @@ def monthly_series_job(archive: DataFrame, folder: str) -> StreamJob:
 
 
 def quality_monitor_job(feed: DataFrame, folder: str) -> StreamJob:
-    """Count every delivered row, under the day it was sent, as badly flagged, incomplete or clean."""
+    """Count every delivered row, by the day it was sent, as badly flagged, incomplete or clean."""
     daily = feed.groupBy(F.col(SENT_AT).cast("date").alias("sent_day")).agg(*survivor_counts(feed))
     counts = daily.select(
         "sent_day",

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from hydroprofile import cli
+from hydroprofile.models.comparison import FOREST, LINEAR, LOGISTIC
 from hydroprofile.operators import audit, statistics
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.plans.exports import analyze_exports
@@ -54,8 +55,8 @@ def test_findings_summarise_the_readings_and_the_stored_comparisons(stored):
 
     auc = dict(rows_of(stored("classifiers").select("model", "auc")))
     r2 = dict(rows_of(stored("regressors").select("model", "r2")))
-    assert auc == {"Logistic Regression": findings.logistic_auc, "Random Forest": findings.forest_auc}
-    assert r2 == {"Linear Regression": findings.linear_r2, "Random Forest": findings.forest_r2}
+    assert auc == {LOGISTIC: findings.logistic_auc, FOREST: findings.forest_auc}
+    assert r2 == {LINEAR: findings.linear_r2, FOREST: findings.forest_r2}
     assert min(auc.values()) > 0.95 and 0.6 < findings.linear_r2 < findings.forest_r2
     assert findings.best_classifier == max(auc, key=auc.get)
     assert findings.best_regressor == "Random Forest"
@@ -121,8 +122,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_can_be_shown_or_saved(spark, constant_dir, tmp_path, capsys):
-    command = ["run", "sql_over_readings", constant_dir, "--statement", "SELECT count(*) FROM readings"]
-    cli.main(command, spark)
+    statement = "SELECT count(*) FROM readings"
+    cli.main(["run", "sql_over_readings", constant_dir, "--statement", statement], spark)
     assert "|30 " in capsys.readouterr().out
     cli.main(["run", "depth_profile", constant_dir, "--save", str(tmp_path / "result")], spark)
     assert spark.read.parquet(str(tmp_path / "result")).first().measurement_count == 30

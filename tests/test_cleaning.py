@@ -22,7 +22,7 @@ def ids(df):
 def test_text_is_read_leniently(spark, setting, ansi):
     numbers = {" 1.5\t": 1.5, "+2": 2.0, "9954E-1": 995.4, "-inf": -math.inf, "+Infinity": math.inf}
     expected = numbers | dict.fromkeys(["", " ", "abc", "1,5", "−1", "5 °C", "٣", None])
-    texts = small_table(spark, [(text, text) for text in [*expected, "nAn"]], "raw string, x string")
+    texts = small_table(spark, [(t, t) for t in [*expected, "nAn"]], "raw string, x string")
     with setting("spark.sql.ansi.enabled", ansi):
         found = dict(rows_of(cleaning.coerce_numeric(texts, ["x"])))
     assert math.isnan(found.pop("nAn"))
@@ -44,7 +44,8 @@ def test_each_step_drops_its_own_rows(spark):
 
 @pytest.mark.parametrize("flag", FLAGS)
 def test_quality_filter_is_skipped_and_reported_without_both_flags(spark, caplog, flag):
-    for raw in (edge_archive(spark).drop(flag), edge_archive(spark).withColumnRenamed(flag, flag.upper())):
+    flagged = edge_archive(spark)
+    for raw in (flagged.drop(flag), flagged.withColumnRenamed(flag, flag.upper())):
         caplog.clear()
         assert ids(cleaning.clean(raw, keep=[ID])) == [*range(1, 8), 12, 13, 14]
         assert "Quality filter skipped" in caplog.text

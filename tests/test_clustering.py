@@ -106,7 +106,8 @@ def test_refined_types_follow_plain_lloyd_iterations(spark, request, folder):
     measures = matrix(finite_archive(spark, data_dir), *MEASURES)
     given = matrix(read_table(spark, data_dir, WATER_TYPES), *MEASURES, order_by="type_id")
     start = brute_force.standardise(given[np.isfinite(given).all(axis=1)], like=measures)
-    centres, owner, iterations = brute_force.lloyd(brute_force.standardise(measures, measures), start)
+    scores = brute_force.standardise(measures, like=measures)
+    centres, owner, iterations = brute_force.lloyd(scores, start)
 
     refined = clustering.refine_water_types(spark, data_dir)
     found = matrix(refined, *MEASURES, "n_rows", "rounds", order_by="type_id")
@@ -118,7 +119,10 @@ def test_refined_types_follow_plain_lloyd_iterations(spark, request, folder):
 def test_a_type_without_members_stays_where_it_is(spark):
     table = readings(spark, [[1, 5, 10, 2], [3, 5, 30, 4]])
     refined = water_masses.refine_water_types(table, types(spark, [[0, 0, 0, 0], [90, 9, 900, 90]]))
-    assert rows_of(refined) == [(0, "type 0", 2, 2, 5, 20, 3, 2), (1, "type 1", 0, 90, 9, 900, 90, 2)]
+    assert rows_of(refined) == [
+        (0, "type 0", 2, 2, 5, 20, 3, 2),
+        (1, "type 1", 0, 90, 9, 900, 90, 2),
+    ]
 
 
 def test_without_usable_types_readings_stay_unassigned(spark):

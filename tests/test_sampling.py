@@ -33,7 +33,7 @@ def test_every_stretch_of_ids_is_split_in_proportion(numbered):
 def test_draws_do_not_depend_on_partitioning(numbered):
     shuffled = numbered.repartition(5)
     assert_same_table(sampling.split_train_test(shuffled), sampling.split_train_test(numbered))
-    assert_same_table(sampling.sample_to_size(shuffled, 900), sampling.sample_to_size(numbered, 900))
+    assert_same_table(*[sampling.sample_to_size(table, 900) for table in (shuffled, numbered)])
 
 
 def test_another_seed_gives_an_independent_split(numbered):
@@ -70,7 +70,8 @@ def test_a_preview_is_the_lowest_clean_ids_however_many_before_them_are_bad(
     spark, awkward_dir, n, spoiled_below
 ):
     flag = F.when(F.col("obs_id") < spoiled_below, "4").otherwise(F.col("temp_adjusted_qc"))
-    raw = raw_archive(spark, awkward_dir).where("obs_id < 10000").withColumn("temp_adjusted_qc", flag)
+    evenly_numbered = raw_archive(spark, awkward_dir).where("obs_id < 10000")
+    raw = evenly_numbered.withColumn("temp_adjusted_qc", flag)
     expected = sorted(rows_of(clean(raw, keep=["obs_id"])))[:n]
     assert rows_of(sampling.first_clean_readings(raw, n)) == expected
 

@@ -57,7 +57,8 @@ def test_a_constant_temperature_is_all_cold(spark, constant_dir):
 
 
 def test_constant_measures_have_no_correlation(spark, constant_dir):
-    assert {row.correlation for row in jobs.measure_correlations(spark, constant_dir).collect()} == {None}
+    pairs = jobs.measure_correlations(spark, constant_dir).collect()
+    assert [pair.correlation for pair in pairs] == [None] * 6
 
 
 def test_one_row_has_no_deviation_and_infinities_propagate(spark):
