@@ -54,10 +54,9 @@ class ModelSuite:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelSuite":
         """Read the models last stored by :meth:`save`."""
-        versions = VersionedFolder(spark, folder).versions()
-        if not versions:
+        newest = VersionedFolder(spark, folder).folder()
+        if newest is None:
             raise FileNotFoundError(f"No complete set of models in {folder}")
-        newest = versions[max(versions)]
         loads = [partial(field.type.load, spark, f"{newest}/{field.name}") for field in fields(cls)]
         return cls(*in_parallel(spark, *loads))
 

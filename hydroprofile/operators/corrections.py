@@ -47,7 +47,7 @@ class CorrectedTable:
 
     def create(self, readings: DataFrame) -> None:
         """Store the clean archive as the starting content, unless the table has been started."""
-        if self._copies.latest() is None and self.version == 0:
+        if not self._is_started():
             unsent = {
                 SENT_AT: F.lit(None).cast("timestamp_ntz"),
                 MESSAGE_ID: F.lit(None).cast("bigint"),
@@ -62,7 +62,9 @@ class CorrectedTable:
         """
         numbers = {name: to_number(name) for name in MEASURES}
         messages = feed.withColumns({"withdrawn": ~is_clean(feed), **numbers})
-        stored = IdSet(feed).members(self._copies.read().union(self._pending()))
+        stored = self._copies.read().union(self._pending())
+        if self._is_started():
+            stored = IdSet.of(feed).members(stored)
 
         state, new, old = F.struct(*_STATE), F.col("new"), F.col("old")
         changes = (
@@ -98,6 +100,9 @@ class CorrectedTable:
     def _copied_version(self) -> int:
         return self._copies.latest() or 0
 
+    def _is_started(self) -> bool:
+        return self._copies.latest() is not None or self._changes.latest() is not None
+
     def _pending(self) -> DataFrame:
         return self._changes.read_since(self._copied_version).drop("replaced")
 
@@ -107,7 +112,7 @@ class CorrectedTable:
         if merges == 0:
             return copy
         pending = self._pending()
-        unchanged = IdSet(pending).others(copy)
+        unchanged = IdSet.of(pending).others(copy)
         if merges > 1:
             latest = pending.groupBy(ID).agg(F.max(F.struct(*_STATE)).alias("state"))
             pending = latest.select(ID, "state.*")

@@ -49,7 +49,7 @@ def probability_auc(
         "bin", F.width_bucket("score", F.lit(0.0), F.lit(1.0), _PROBABILITY_BINS)
     )
     bins = _class_counts(binned, "bin", varies("score").alias("mixed")).withColumn("wins", _ties())
-    doubtful = F.sum(F.when(F.col("mixed"), F.col("wins")).otherwise(0.0)).alias("doubtful")
+    doubtful = F.sum(F.when(F.col("mixed"), _ties()).otherwise(0.0)).alias("doubtful")
     rows = (
         _merge_ordered(bins, "bin", extra=doubtful)
         .select("name", _share_of_pairs("wins").alias("auc"), _share_of_pairs("doubtful"))

@@ -7,19 +7,11 @@ from hydroprofile.operators.membership import IdSet
 from hydroprofile.schema import ID, MESSAGE_ID, SENT_AT
 
 
-def clean_messages(feed: DataFrame, finite: bool = False) -> DataFrame:
-    """Each clean message once.
-
-    On a stream this remembers every message id, because a redelivery may come any time later.
-    """
-    return clean(feed, (MESSAGE_ID, ID, SENT_AT), finite).dropDuplicates([MESSAGE_ID])
-
-
 def new_messages(feed: DataFrame, archive: DataFrame, finite: bool = False) -> DataFrame:
     """Each clean message about a reading that is nowhere in the archive, once.
 
     The archive is first cut down to the ids in the feed, so it is not shuffled for a small feed.
     """
-    mentioned = IdSet(feed)
-    known = IdSet(mentioned.members(archive), mentioned.at_most)
-    return clean_messages(known.others(feed), finite)
+    known = IdSet.of(feed).also_in(archive)
+    messages = clean(known.others(feed), (MESSAGE_ID, ID, SENT_AT), finite)
+    return messages.dropDuplicates([MESSAGE_ID])

@@ -1,40 +1,69 @@
-"""Filtering a large table by a set of ids, if possible without shuffling it."""
+"""Sets of ids as bitmaps, for filtering a large table without shuffling it.
+
+A bitmap has one row per occupied ``word`` of 64 consecutive ids, with the ``bits`` that are set.
+Ids are handed out in sequence, so there are usually far fewer words than ids.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.schema import ID
 
+BITMAP_SCHEMA = "word bigint, bits bigint"
+
 # A hash table of this many words takes roughly 100 MB.
 MAX_BROADCAST_WORDS = 2_000_000
 
 
+def bitmap_of(df: DataFrame, column: str) -> DataFrame:
+    """The bitmap of a column of ids."""
+    single = f"shiftright({column}, 6) AS word", f"shiftleft(1L, int({column} & 63)) AS bits"
+    return merged(df.selectExpr(*single))
+
+
+def merged(bitmaps: DataFrame) -> DataFrame:
+    """One bitmap from the rows of several."""
+    return bitmaps.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+
 class IdSet:
-    """The ids of a table, held as a bitmap with one row per occupied word of 64 bits.
+    """A bitmap of ``at_most`` words, for filtering tables by their ``column``.
 
-    The readings of a profile have consecutive ids, so there are far fewer words than ids. The words
-    are broadcast if their counted number allows, and sort-merge joined otherwise. Spark's own size
-    estimate is not used: for one column of a wide, compressed table it is far too low.
+    It is broadcast if that bound allows, and sort-merge joined otherwise. Spark's own size estimate
+    is not used: for one column of a wide, compressed table it is far too low.
     """
 
-    def __init__(self, df: DataFrame, at_most: int | None = None):
-        """``at_most`` is a bound on the number of words, for callers that know one."""
-        words = df.groupBy(F.shiftright(ID, 6).alias("_word")).agg(
-            F.expr(f"bit_or(shiftleft(1L, int({ID} & 63))) AS _bits")
+    def __init__(self, bitmap: DataFrame, at_most: int, column: str = ID):
+        self.at_most = at_most
+        self.column = column
+        self._bitmap = bitmap.toDF("_word", "_bits").hint(
+            "broadcast" if at_most <= MAX_BROADCAST_WORDS else "merge"
         )
-        self.at_most = df.count() if at_most is None else at_most
-        if self.at_most > MAX_BROADCAST_WORDS and at_most is None:
-            self.at_most = words.count()
-        self._words = words.hint("broadcast" if self.at_most <= MAX_BROADCAST_WORDS else "merge")
+
+    @classmethod
+    def of(cls, df: DataFrame, column: str = ID) -> "IdSet":
+        """The ids of a table. Its words are counted only if it has too many rows to be sure."""
+        bitmap, n_rows = bitmap_of(df, column), df.count()
+        return cls(bitmap, n_rows if n_rows <= MAX_BROADCAST_WORDS else bitmap.count(), column)
 
     def members(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose id is in the set."""
-        return self._join(df, "left_semi")
+        return self._filter(df, "left_semi")
 
     def others(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose id is not in the set."""
-        return self._join(df, "left_anti")
+        return self._filter(df, "left_anti")
+
+    def also_in(self, df: DataFrame) -> "IdSet":
+        """The part of this set that occurs in a table of any size."""
+        return IdSet(bitmap_of(self.members(df), self.column), self.at_most, self.column)
+
+    def also_in_bitmaps(self, bitmaps: DataFrame) -> "IdSet":
+        """The part of this set that occurs in bitmaps of any size."""
+        matched = bitmaps.join(self._bitmap, F.col("word") == F.col("_word"))
+        shared = matched.selectExpr("word", "bits & _bits AS bits")
+        return IdSet(merged(shared), self.at_most, self.column)
 
-    def _join(self, df: DataFrame, how: str) -> DataFrame:
-        is_member = f"shiftright({ID}, 6) = _word AND bit_get(_bits, int({ID} & 63)) = 1"
-        return df.join(self._words, F.expr(is_member), how)
+    def _filter(self, df: DataFrame, how: str) -> DataFrame:
+        word, bit = f"shiftright({self.column}, 6)", f"int({self.column} & 63)"
+        return df.join(self._bitmap, F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1"), how)

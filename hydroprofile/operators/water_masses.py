@@ -95,11 +95,19 @@ def compare_cluster_counts(
 
 
 def cluster_profile(assigned: DataFrame, cluster: str = CLUSTER) -> DataFrame:
-    """Each non-empty cluster's size and mean measures in original units. Also works on a stream."""
+    """Each non-empty cluster's size and mean measures in original units."""
     means = [F.avg(name).alias(prefixed("avg", name)) for name in MEASURES]
     return assigned.groupBy(cluster).agg(F.count("*").alias("n_rows"), *means)
 
 
+def pooled_profile(profiles: DataFrame, cluster: str = CLUSTER) -> DataFrame:
+    """The profile of all readings, given the rows of :func:`cluster_profile` for parts of them."""
+    n_rows = F.sum("n_rows")
+    columns = [prefixed("avg", name) for name in MEASURES]
+    means = [(F.sum(F.col("n_rows") * F.col(name)) / n_rows).alias(name) for name in columns]
+    return profiles.groupBy(cluster).agg(n_rows.alias("n_rows"), *means)
+
+
 def describe_water_masses(
     readings: DataFrame, k: int = kmeans.WATER_MASSES, seed: int = SEED
 ) -> dict[str, DataFrame]:

@@ -25,4 +25,7 @@ def build_session(
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)
         )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if local_cores:
+        spark.sparkContext.setLogLevel("ERROR")
+    return spark

@@ -6,6 +6,7 @@ result in place, and a job can read the version that it is replacing. Nothing is
 old versions is left to the storage's retention rules. A table takes one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -20,7 +21,7 @@ from hydroprofile.runtime import in_parallel
 from hydroprofile.sources import filesystem
 
 _MARKER = "_SUCCESS"
-_COMPLETE = re.compile(rf"/(v(\d+)-[0-9a-f]+)/{_MARKER}$")
+_ATTEMPT = re.compile(r"/(v(\d+)-[0-9a-f]+)$")
 
 
 class VersionedFolder:
@@ -30,15 +31,28 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version."""
-        markers = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/v*/{_MARKER}")
-        matches = filter(None, map(_COMPLETE.search, markers))
-        return {int(match[2]): f"{self.path}/{match[1]}" for match in matches}
+    def versions(self, after: int = -1, up_to: float = math.inf) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete version in a range, newest first."""
+        listed = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/v*")
+        attempts = [(int(found[2]), found[1]) for found in map(_ATTEMPT.search, listed) if found]
+        for number, name in sorted(attempts, reverse=True):
+            folder = f"{self.path}/{name}"
+            if after < number <= up_to and filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+                yield number, folder
+                up_to = number - 1
 
     def latest(self) -> int | None:
         """The number of the newest complete version, if there is one."""
-        return max(self.versions(), default=None)
+        return next((number for number, _ in self.versions()), None)
+
+    def folder(self, version: int | None = None) -> str | None:
+        """The folder of the given version, or of the newest, if it is complete."""
+        found = self.versions() if version is None else self.versions(version - 1, version)
+        return next((folder for _, folder in found), None)
+
+    def has(self, version: int) -> bool:
+        """Whether the given version is complete."""
+        return self.folder(version) is not None
 
     @contextmanager
     def new_version(self, version: int | None = None) -> Iterator[str]:
@@ -63,14 +77,14 @@ class VersionedTable(VersionedFolder):
             df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(filesystem.escape_glob(folder))
 
-    def read(self) -> DataFrame:
-        """The newest version: the content of a table whose versions replace each other."""
-        versions = self.versions()
-        return self._read([versions[max(versions)]] if versions else [])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The given version or the newest: the content of a table whose versions replace others."""
+        folder = self.folder(version)
+        return self._read([folder] if folder else [])
 
     def read_since(self, version: int = -1) -> DataFrame:
         """All versions after the given one: the content of a table whose versions add up."""
-        return self._read([path for number, path in self.versions().items() if number > version])
+        return self._read([folder for _, folder in self.versions(after=version)])
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:

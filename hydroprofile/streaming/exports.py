@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.schema import CLEAN_SCHEMA
@@ -41,18 +40,15 @@ class ExportIngestJob(StreamJob):
         self._file_id = F.col("path") if file_id is None else file_id
         id_type = self.stream.select(self._file_id).dtypes[0][1]
         schema = f"{FILE_ID} {id_type}, {CLEAN_SCHEMA}"
-        self._table = VersionedTable(spark, f"{folder}/table", schema)
+        self._batches = VersionedTable(spark, f"{folder}/batches", schema)
 
     def read(self) -> DataFrame:
-        return self._table.read_since()
+        return self._batches.read_since()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._load)
-
-    def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        files = arrivals.collect()
-        if not files or batch_id in self._table.versions():
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        files = batch.collect()
+        if not files or self._batches.has(batch_id):
             return
         paths, size = [escape_glob(file.path) for file in files], sum(f.length for f in files)
         raw = CsvExports(self.spark, paths, self._file_id, size).raw_readings()
-        self._table.write(clean(raw, keep=(FILE_ID,)), version=batch_id)
+        self._batches.write(clean(raw, keep=(FILE_ID,)), version=batch_id)

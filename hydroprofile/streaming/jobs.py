@@ -5,44 +5,38 @@ folder resumes where the last one stopped, losing no row and counting none twice
 watermark, because floats deliver data years late and none of it may be dropped.
 """
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from hydroprofile.sources.filesystem import escape_glob
+from hydroprofile.operators.membership import BITMAP_SCHEMA, IdSet, bitmap_of, merged
+from hydroprofile.schema import MESSAGE_ID
 from hydroprofile.sources.versioned import VersionedTable
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = threading.Lock()
+# The bitmaps of stored ids are merged into one after this many batches.
+BATCHES_PER_BITMAP = 32
 
 
 class StreamJob(ABC):
-    """A stream and the folder that its result is kept in.
+    """A stream and the folder that its result is kept in."""
 
-    Set ``large_state`` if the state grows with the data; it is then kept off the heap, in RocksDB.
-    """
+    output_mode = "append"
 
-    def __init__(self, stream: DataFrame, folder: str, large_state: bool = False):
+    def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = folder
-        self.large_state = large_state
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a Spark trigger; by default it looks for new data once a minute."""
-        writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, _STATE_ON_DISK if self.large_state else {}):
-            return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        return (
+            self.stream.writeStream.foreachBatch(self.store)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start()
+        )
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -54,50 +48,57 @@ class StreamJob(ABC):
         return self.read()
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as of the last completed batch. It can be read while the job runs."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. After a crash, Spark calls this again with the same batch."""
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream's sink."""
-
-
-class AppendJob(StreamJob):
-    """Appends the stream's rows to a Parquet table, exactly once."""
-
     def read(self) -> DataFrame:
-        table = escape_glob(f"{self.folder}/table")
-        return self.spark.read.schema(self.stream.schema).parquet(table)
-
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        """The result as of the last stored batch. It can be read while the job runs."""
 
 
 class SnapshotJob(StreamJob):
     """Publishes a small streaming aggregate in full after every batch."""
 
+    output_mode = "complete"
+
+    def __init__(self, aggregate: DataFrame, folder: str):
+        super().__init__(aggregate, folder)
+        self._table = VersionedTable(self.spark, f"{folder}/table", aggregate.schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.write(batch)
+
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/table", self.stream.schema)
 
-    def _writer(self) -> DataStreamWriter:
-        def publish(result: DataFrame, _batch_id: int) -> None:
-            self._table().write(result)
+class AppendOnceJob(StreamJob):
+    """Appends each message to a table once, however often and however late it is delivered.
 
-        return self.stream.writeStream.outputMode("complete").foreachBatch(publish)
+    Spark's streaming de-duplication would keep a state entry per message for ever, and would send
+    all copies of a message to one task. Here copies are combined before the shuffle, and the ids
+    stored so far are remembered as bitmaps, at as little as one bit each.
+    """
 
+    def __init__(self, messages: DataFrame, folder: str):
+        super().__init__(messages, folder)
+        self.batches = VersionedTable(self.spark, f"{folder}/batches", messages.schema)
+        self._ids = VersionedTable(self.spark, f"{folder}/ids", BITMAP_SCHEMA)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._ids.has(batch_id):
+            return
+        last_merged = (batch_id - 1) // BATCHES_PER_BITMAP * BATCHES_PER_BITMAP
+        stored_ids = self._ids.read_since(last_merged - 1)
+        if not self.batches.has(batch_id):
+            new = batch.dropDuplicates([MESSAGE_ID])
+            if batch_id > 0:
+                new = IdSet.of(batch, MESSAGE_ID).also_in_bitmaps(stored_ids).others(new)
+            self.batches.write(new, batch_id)
+
+        ids = bitmap_of(self.batches.read(batch_id), MESSAGE_ID)
+        is_due = batch_id % BATCHES_PER_BITMAP == 0
+        self._ids.write(merged(ids.union(stored_ids)) if is_due else ids, batch_id)
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts, which is when it takes its copy of them."""
-    with _starting:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    def read(self) -> DataFrame:
+        return self.batches.read_since()

@@ -4,7 +4,6 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hydroprofile.functions.keys import band_order, depth_band
 from hydroprofile.models.linear import LinearModel, fit_linear
@@ -12,17 +11,17 @@ from hydroprofile.models.scaling import Scaling, fit_scaling
 from hydroprofile.operators.audit import survivor_counts
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.operators.corrections import CorrectedTable, RunningMeans
-from hydroprofile.operators.feed import clean_messages
 from hydroprofile.operators.timeseries import monthly_means
-from hydroprofile.operators.water_masses import TYPE_ID, WaterTypes, cluster_profile
+from hydroprofile.operators.water_masses import TYPE_ID, WaterTypes, cluster_profile, pooled_profile
 from hydroprofile.schema import BAND, ID, MEASURES, MESSAGE_ID, SENT_AT, TEMPERATURE
 from hydroprofile.sources import filesystem
-from hydroprofile.streaming.jobs import AppendJob, SnapshotJob, StreamJob
+from hydroprofile.sources.versioned import VersionedTable
+from hydroprofile.streaming.jobs import AppendOnceJob, SnapshotJob, StreamJob
 
 
 def clean_ingest_job(feed: DataFrame, folder: str) -> StreamJob:
     """Append each clean message of the feed to a table once."""
-    return AppendJob(clean_messages(feed), folder, large_state=True)
+    return AppendOnceJob(clean(feed, keep=(MESSAGE_ID, ID, SENT_AT)), folder)
 
 
 def monthly_series_job(archive: DataFrame, folder: str) -> StreamJob:
@@ -51,9 +50,9 @@ def scoring_job(feed: DataFrame, readings: DataFrame, folder: str) -> StreamJob:
     spark, model_folder = feed.sparkSession, f"{folder}/model"
     if not LinearModel.is_saved(spark, model_folder):
         fit_linear(readings).save(spark, model_folder)
-    scored = LinearModel.load(spark, model_folder).score(clean_messages(feed, finite=True))
-    columns = MESSAGE_ID, ID, TEMPERATURE, "prediction"
-    return AppendJob(scored.select(*columns), folder, large_state=True)
+    model = LinearModel.load(spark, model_folder)
+    scored = model.score(clean(feed, keep=(MESSAGE_ID, ID), finite=True))
+    return AppendOnceJob(scored.select(MESSAGE_ID, ID, TEMPERATURE, "prediction"), folder)
 
 
 def water_type_profile_job(
@@ -69,9 +68,27 @@ def water_type_profile_job(
         filesystem.write_json(spark, path, asdict(chosen))
     stored = filesystem.read_json(spark, path)
     fixed = WaterTypes(**stored | {"scaling": Scaling(**stored["scaling"])})
-    assigned = fixed.assign(clean_messages(feed, finite=True))
-    profile = cluster_profile(assigned, TYPE_ID)
-    return SnapshotJob(profile, folder, large_state=True)
+    assigned = fixed.assign(clean(feed, keep=(MESSAGE_ID,), finite=True))
+    return _TypeProfileJob(assigned.select(MESSAGE_ID, TYPE_ID, *MEASURES), folder)
+
+
+class _TypeProfileJob(AppendOnceJob):
+    """Stores each assigned message once, and folds every batch's new ones into the profile."""
+
+    def __init__(self, assigned: DataFrame, folder: str):
+        super().__init__(assigned, folder)
+        schema = cluster_profile(assigned, TYPE_ID).schema
+        self._profile = VersionedTable(self.spark, f"{folder}/profile", schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(batch, batch_id)
+        if not self._profile.has(batch_id):
+            added = cluster_profile(self.batches.read(batch_id), TYPE_ID)
+            both = self._profile.read().union(added)
+            self._profile.write(pooled_profile(both, TYPE_ID), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._profile.read()
 
 
 class DepthProfileJob(StreamJob):
@@ -90,9 +107,6 @@ class DepthProfileJob(StreamJob):
         profile = self._bands.read().select(BAND, "avg_temp", "measurement_count")
         return profile.orderBy(band_order())
 
-    def _writer(self) -> DataStreamWriter:
-        def apply(messages: DataFrame, _batch_id: int) -> None:
-            self._readings.merge(messages)
-            self._bands.refresh()
-
-        return self.stream.writeStream.foreachBatch(apply)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._readings.merge(batch)
+        self._bands.refresh()

@@ -11,9 +11,7 @@ from tests import builders
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(8, {"spark.driver.memory": "4g"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return build_session(8, {"spark.driver.memory": "4g"})
 
 
 @pytest.fixture(scope="session")

@@ -91,7 +91,7 @@ def test_id_sets_are_exact_and_broadcast_only_when_small(spark, monkeypatch, lim
     monkeypatch.setattr(membership, "MAX_BROADCAST_WORDS", limit)
     inside = [-(2**63), -65, -1, 0, 31, 32, 63, 64, 2**63 - 1]
     outside = [1 - 2**63, -64, -2, 1, 62, 65, 128, 2**63 - 2]
-    ids = IdSet(small_table(spark, [(i,) for i in inside * 2], "obs_id bigint"))
+    ids = IdSet.of(small_table(spark, [(i,) for i in inside * 2], "obs_id bigint"))
     everything = small_table(spark, [(i,) for i in inside + outside], "obs_id bigint")
     assert sorted(row.obs_id for row in ids.members(everything).collect()) == inside
     assert sorted(row.obs_id for row in ids.others(everything).collect()) == outside

@@ -38,11 +38,17 @@ def test_a_job_resumes_without_losing_or_repeating_rows(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_depth_profile, streams.stream_water_type_profile], ids=name
+    "job, writes",
+    [
+        (streams.stream_quality_monitor, 1),
+        (streams.stream_depth_profile, 1),
+        (streams.stream_water_type_profile, 3),
+    ],
 )
-def test_a_batch_replayed_after_a_crash_counts_once(spark, awkward_dir, tmp_path, job):
-    with crash_after(VersionedTable, "write"):
-        job(spark, awkward_dir, str(tmp_path))
+def test_a_batch_replayed_after_crashes_counts_once(spark, awkward_dir, tmp_path, job, writes):
+    for _ in range(writes):
+        with crash_after(VersionedTable, "write"):
+            job(spark, awkward_dir, str(tmp_path))
     assert_same_table(job(spark, awkward_dir, str(tmp_path)), run_sql(ALL_JOBS[job], awkward_dir))
 
 
@@ -75,15 +81,15 @@ def test_scoring_resumes_with_the_model_it_started_with(spark, tmp_path):
     assert first.prediction == second.prediction
 
 
-def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    feed = stream_table(spark, awkward_dir, FEED, FEED_SCHEMA, batch_bytes=1)
-    job = jobs.clean_ingest_job(feed, str(tmp_path))
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-
-    assert len(query.recentProgress) == 3
-    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert spark.conf.get(provider, None) == before
-    assert_same_table(job.read(), run_sql(streams.CLEAN_MESSAGES_SQL, awkward_dir))
+def test_redeliveries_are_recognised_before_and_after_the_stored_ids_are_merged(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("hydroprofile.streaming.jobs.BATCHES_PER_BITMAP", 3)
+    deliveries = [[1, 1, -70], [2, 1], [], [3, 2], [4, -70], [5, 1, 2, 3, 4, 2**62]]
+    for message_ids in deliveries:
+        write_part(tmp_path, FEED, [message(number, 1, 1, "10") for number in message_ids])
+    feed = stream_table(spark, str(tmp_path), FEED, FEED_SCHEMA, batch_bytes=1)
+    job = jobs.clean_ingest_job(feed, str(tmp_path / "job"))
+    stored = sorted(row.message_id for row in job.catch_up().collect())
+    assert job.batches.latest() == len(deliveries) - 1
+    assert stored == [-70, 1, 2, 3, 4, 5, 2**62]
