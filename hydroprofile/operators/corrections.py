@@ -14,7 +14,7 @@ from hydroprofile.operators.membership import IdSet
 from hydroprofile.schema import CLEAN_SCHEMA, CORE, ID, MEASURES, MESSAGE_ID, SENT_AT, TEMPERATURE
 from hydroprofile.sources.versioned import VersionedTable
 
-# A new full copy is due after this many merges, or once changes exceed this share of the last one.
+# A new full copy is due after this many merges, or once several have changed this share of it.
 MAX_PENDING_MERGES = 32
 MAX_PENDING_SHARE = 0.25
 
@@ -26,10 +26,9 @@ _OUTSIZED = 1000.0
 # highest message id, with the archive's nulls lowest. A withdrawn reading keeps its row, so that
 # an older message which arrives later cannot bring it back.
 _STATE = (SENT_AT, MESSAGE_ID, "withdrawn", *CORE)
-_ROW_SCHEMA = (
+_SCHEMA = (
     f"{ID} bigint, {SENT_AT} timestamp_ntz, {MESSAGE_ID} bigint, withdrawn boolean, {CLEAN_SCHEMA}"
 )
-_CHANGE_SCHEMA = f"{_ROW_SCHEMA}, replaced struct<{CLEAN_SCHEMA}>"
 
 
 class CorrectedTable:
@@ -37,17 +36,17 @@ class CorrectedTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._copies = VersionedTable(spark, f"{folder}/copies", _ROW_SCHEMA)
-        self._changes = VersionedTable(spark, f"{folder}/changes", _CHANGE_SCHEMA)
+        self._copies = VersionedTable(spark, f"{folder}/copies", _SCHEMA)
+        self._changes = VersionedTable(spark, f"{folder}/changes", _SCHEMA)
 
     @property
     def version(self) -> int:
         """The number of merges so far."""
-        return max(self._changes.latest() or 0, self._copied_version)
+        return self._changes.latest() or 0
 
     def create(self, readings: DataFrame) -> None:
-        """Store the clean archive as the starting content, unless the table has been started."""
-        if not self._is_started():
+        """Store the clean archive as the starting content, unless the table has any already."""
+        if self.version == 0 and not self._copies.has(0):
             unsent = {
                 SENT_AT: F.lit(None).cast("timestamp_ntz"),
                 MESSAGE_ID: F.lit(None).cast("bigint"),
@@ -60,70 +59,64 @@ class CorrectedTable:
 
         Messages that the table has seen, or that a stored one outranks, change nothing.
         """
+        version = self.version
         numbers = {name: to_number(name) for name in MEASURES}
-        messages = feed.withColumns({"withdrawn": ~is_clean(feed), **numbers})
-        stored = self._copies.read().union(self._pending())
-        if self._is_started():
-            stored = IdSet.of(feed).members(stored)
-
-        state, new, old = F.struct(*_STATE), F.col("new"), F.col("old")
-        changes = (
-            messages.select(ID, state.alias("new"))
-            .unionByName(stored.select(ID, state.alias("old")), allowMissingColumns=True)
-            .groupBy(ID)
-            .agg(F.max(new).alias("new"), F.max(old).alias("old"))
-            .where(old.isNull() | (new > old))
-            .withColumn("replaced", F.when(~old["withdrawn"], old.dropFields(*_STATE[:3])))
-            .select(ID, "new.*", "replaced")
-        )
-        self._changes.write(changes, self.version + 1)
-        if self._is_copy_due():
+        changes = _current(feed.withColumns({"withdrawn": ~is_clean(feed), **numbers}))
+        if version > 0:
+            rivals = self._stored_for(feed, version, F.col(MESSAGE_ID).isNotNull())
+            rank, rival = F.struct(SENT_AT, MESSAGE_ID), F.col("rival")
+            ranks = rivals.select(ID, rank.alias("rival"))
+            contested = changes.join(ranks.hint("merge"), ID, "left")
+            changes = contested.where(rival.isNull() | (rank > rival)).drop("rival")
+        self._changes.write(changes, version + 1)
+        if self._is_copy_due(version + 1):
             self.compact()
 
     def compact(self) -> None:
         """Write a full copy with all changes applied, so that reading needs no join."""
-        if self.version > self._copied_version:
-            self._copies.write(self._states(), self.version)
+        version = self.version
+        if version > 0 and not self._copies.has(version):
+            self._copies.write(self._states(version), version)
 
     def read(self) -> DataFrame:
         """The current readings, each with the ``message_id`` that supplied it, if any did."""
-        return self._states().where(~F.col("withdrawn")).select(ID, *CORE, MESSAGE_ID)
+        return self._states(self.version).where("NOT withdrawn").select(ID, *CORE, MESSAGE_ID)
 
     def differences_since(self, version: int) -> DataFrame:
         """The readings that later merges added (``sign`` 1) and took away (``sign`` -1)."""
         changes = self._changes.read_since(version)
-        added = changes.where(~F.col("withdrawn")).select(*CORE, F.lit(1).alias("sign"))
-        removed = changes.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1))
-        return added.union(removed)
-
-    @property
-    def _copied_version(self) -> int:
-        return self._copies.latest() or 0
-
-    def _is_started(self) -> bool:
-        return self._copies.latest() is not None or self._changes.latest() is not None
+        added = _current(changes).withColumn("sign", F.lit(1))
+        replaced = self._stored_for(changes, version).withColumn("sign", F.lit(-1))
+        return added.union(replaced).where("NOT withdrawn").select(*CORE, "sign")
 
-    def _pending(self) -> DataFrame:
-        return self._changes.read_since(self._copied_version).drop("replaced")
+    def _parts(self, version: int) -> tuple[DataFrame, DataFrame, int]:
+        """As of a version: the last full copy, the changes since, and how many merges made them."""
+        copied = self._copies.latest(up_to=version) or 0
+        pending = self._changes.read_since(copied, up_to=version)
+        return self._copies.read(copied), pending, version - copied
 
-    def _states(self) -> DataFrame:
+    def _states(self, version: int) -> DataFrame:
         """One row per reading, withdrawn or not."""
-        copy, merges = self._copies.read(), self.version - self._copied_version
+        copy, pending, merges = self._parts(version)
         if merges == 0:
             return copy
-        pending = self._pending()
-        unchanged = IdSet.of(pending).others(copy)
-        if merges > 1:
-            latest = pending.groupBy(ID).agg(F.max(F.struct(*_STATE)).alias("state"))
-            pending = latest.select(ID, "state.*")
-        return unchanged.union(pending)
-
-    def _is_copy_due(self) -> bool:
-        if self.version - self._copied_version >= MAX_PENDING_MERGES:
+        return IdSet.of(pending).others(copy).union(_current(pending) if merges > 1 else pending)
+
+    def _stored_for(self, ids: DataFrame, version: int, where: Column | str = "true") -> DataFrame:
+        """The states of just some readings, found without shuffling the others."""
+        copy, pending, _ = self._parts(version)
+        return _current(IdSet.of(ids).members(copy.union(pending).where(where)))
+
+    def _is_copy_due(self, version: int) -> bool:
+        copy, pending, merges = self._parts(version)
+        if merges >= MAX_PENDING_MERGES:
             return True
-        if self._copies.latest() is None:
-            return False
-        return self._pending().count() > MAX_PENDING_SHARE * self._copies.read().count()
+        return merges > 1 and pending.count() > MAX_PENDING_SHARE * copy.count()
+
+
+def _current(states: DataFrame) -> DataFrame:
+    """Each reading's highest state. A busy reading is thinned out before the shuffle."""
+    return states.groupBy(ID).agg(F.max(F.struct(*_STATE)).alias("state")).select(ID, "state.*")
 
 
 class RunningMeans:

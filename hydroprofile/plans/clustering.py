@@ -51,6 +51,19 @@ def assign_water_types(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSIGN_WATER_TYPES_SQL = f"WITH {_TYPED} SELECT obs_id, type_id, type_name, distance FROM typed"
 
 
+def water_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each water type's size and mean measures in the archive, to set beside those in the feed."""
+    return water_masses.cluster_profile(_typed_readings(spark, data_dir), TYPE_ID)
+
+
+WATER_TYPE_PROFILE_SQL = f"""
+WITH {_TYPED}
+SELECT type_id, count(*) AS n_rows, avg(latitude) AS avg_latitude, avg(longitude) AS avg_longitude,
+    avg(pres_adjusted) AS avg_pres, avg(temp_adjusted) AS avg_temp
+FROM typed GROUP BY ALL
+"""
+
+
 def water_type_geographic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where each water type is found, on a one-degree grid."""
     return charts.geographic_grid(_typed_readings(spark, data_dir), by=[TYPE_ID])

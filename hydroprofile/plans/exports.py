@@ -1,9 +1,9 @@
-"""Jobs that start from a folder of CSV exports: loading them, and the whole analysis."""
+"""Jobs that start from a folder of CSV exports: loading them, and the whole analysis.
 
-from collections.abc import Callable
-from functools import partial
+``location`` and ``file_id`` are as in :class:`~hydroprofile.sources.csv_exports.CsvExports`.
+"""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import to_number
@@ -16,8 +16,8 @@ from hydroprofile.models.comparison import (
     compare_classifiers,
     compare_regressors,
 )
-from hydroprofile.models.training import model_input
-from hydroprofile.operators import audit, charts, statistics, timeseries, water_masses
+from hydroprofile.models.training import ModelInput, cached_model_input
+from hydroprofile.operators import audit, charts, statistics, water_masses
 from hydroprofile.operators.cleaning import clean, is_clean
 from hydroprofile.operators.sampling import sample_to_size
 from hydroprofile.runtime import in_parallel, small_table
@@ -25,9 +25,29 @@ from hydroprofile.schema import CORE, FLAGS, ID, MEASURES, TIME
 from hydroprofile.sources.csv_exports import FILE_ID, CsvExports
 from hydroprofile.sources.versioned import VersionedTable, publish
 
+# The tables of an analysis that are meant for reading rather than charting, in reading order.
+REPORT_TABLES = (
+    "invalid_exports",
+    "measure_audit",
+    "stage_counts",
+    "summary_stats",
+    "depth_profile",
+    "monthly_series",
+    "classifiers",
+    "classifier_importances",
+    "regressors",
+    "linear_coefficients",
+    "regressor_importances",
+    "cluster_centers",
+    "water_mass_profile",
+)
+
 
-def ingest_exports(exports: CsvExports, output: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, location: str, output: str, file_id: Column | None = None
+) -> DataFrame:
     """Store the exports' clean readings and return them; also store which exports were unusable."""
+    exports = CsvExports(spark, location, file_id)
     tables = {
         "clean_readings": clean(exports.raw_readings(), keep=(FILE_ID,)),
         "invalid_exports": exports.invalid(),
@@ -36,7 +56,11 @@ def ingest_exports(exports: CsvExports, output: str) -> DataFrame:
 
 
 def analyze_exports(
-    exports: CsvExports, output: str, cluster_sample: int | None = None
+    spark: SparkSession,
+    location: str,
+    output: str,
+    file_id: Column | None = None,
+    cluster_sample: int | None = None,
 ) -> DataFrame:
     """Run the whole analysis, store every table of it in ``output`` and return the findings.
 
@@ -44,45 +68,26 @@ def analyze_exports(
     worked out side by side, from the readings that are clean and finite. The water masses are
     those of all readings, or with ``cluster_sample`` those of a sample of about that many.
     """
-    spark = exports.spark
-    readings, unusable = _load(exports, output)
-    clustered = readings
-    if cluster_sample is not None:
-        clustered = sample_to_size(readings, cluster_sample)
-
-    def store(make: Callable[[DataFrame], dict[str, DataFrame]], rows: DataFrame):
-        return publish(output, make(rows))
-
-    (classifiers, regressors), masses, overview, *_ = in_parallel(
+    exports = CsvExports(spark, location, file_id)
+    readings, unusable = _parse(exports, output)
+    clustered = readings if cluster_sample is None else sample_to_size(readings, cluster_sample)
+    (classifiers, regressors), cluster_sizes, overview, faults, _ = in_parallel(
         spark,
-        partial(_compare_models, readings),
-        partial(store, water_masses.describe_water_masses, clustered),
-        statistics.temperature_overview(readings).first,
-        partial(store, charts.exploratory_charts, readings),
-        partial(store, _descriptive_tables, readings),
+        lambda: _store_models(readings, output),
+        lambda: _store_water_masses(clustered, output),
+        lambda: statistics.temperature_overview(readings).first(),
+        lambda: unusable.agg(audit.value_classes(), *audit.survivor_counts(unusable)).first(),
+        lambda: _store_statistics_and_charts(readings, output),
     )
-    sizes = [row.n_rows for row in masses["cluster_centers"].collect()]
-    data = classifiers.data
-    later_stages = {
-        "finite": data.n_rows,
-        "train": data.n_train,
-        "test": data.n_test,
-        "clustered": sum(sizes),
-    }
-    results = {
-        **_audit_tables(unusable, data.n_rows, later_stages),
+    summary = {
         "invalid_exports": exports.invalid(),
-        "classifiers": classifiers.table(),
-        "classifier_importances": classifiers.forest.importances(spark),
-        "regressors": regressors.table(),
-        "regressor_importances": regressors.forest.importances(spark),
-        "linear_coefficients": regressors.linear.coefficients(spark),
-        "findings": _findings(overview, classifiers, regressors, n_clusters=len(sizes)),
+        **_audit_tables(spark, faults, classifiers.data, n_clustered=sum(cluster_sizes)),
+        "findings": _findings(spark, overview, classifiers, regressors, len(cluster_sizes)),
     }
-    return publish(output, results)["findings"]
+    return publish(output, summary)["findings"]
 
 
-def _load(exports: CsvExports, output: str) -> tuple[DataFrame, DataFrame]:
+def _parse(exports: CsvExports, output: str) -> tuple[DataFrame, DataFrame]:
     """Store every record under a new id, and return the usable readings and the other records.
 
     The latter keep their raw text, so the exports can be audited without being parsed again.
@@ -100,38 +105,82 @@ def _load(exports: CsvExports, output: str) -> tuple[DataFrame, DataFrame]:
     return stored.where("usable").select(ID, *CORE), stored.where("NOT usable").select("raw.*")
 
 
-def _audit_tables(
-    unusable: DataFrame, n_usable: int, later_stages: dict[str, int]
-) -> dict[str, DataFrame]:
-    """The audit of all records. Each usable one passed every stage and has four numeric values."""
-    spark = unusable.sparkSession
-    found = unusable.agg(audit.value_classes(), *audit.survivor_counts(unusable)).first()
-    classes = small_table(spark, found.value_classes, audit.VALUE_CLASSES_SCHEMA)
-    dropped = {"raw": found.n_raw, "good flags": found.n_quality, "clean": found.n_clean}
-    stages = {stage: n_usable + count for stage, count in dropped.items()} | later_stages
-    return {
-        "measure_audit": classes.withColumns(
-            {name: F.col(name) + n_usable for name in ("n_rows", "n_numeric")}
-        ),
-        "stage_counts": small_table(spark, stages.items(), "stage string, n_rows bigint"),
+def _store_statistics_and_charts(readings: DataFrame, output: str) -> None:
+    drawn = charts.exploratory_charts(readings)
+    described = {
+        "summary_stats": statistics.summary_stats(readings),
+        "depth_profile": statistics.depth_profile(readings),
+        "monthly_series": drawn["temp_time_series"].withColumnRenamed("n", "measurement_count"),
     }
+    publish(output, described | drawn)
 
 
-def _descriptive_tables(readings: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "summary_stats": statistics.summary_stats(readings),
-        "depth_profile": statistics.depth_profile(readings),
-        "monthly_series": timeseries.monthly_series(readings),
+def _store_water_masses(readings: DataFrame, output: str) -> list[int]:
+    """Store the centres, profile and charts of the water masses, and return their sizes."""
+    tables = water_masses.describe_water_masses(readings)
+    publish(output, tables)
+    return [centre.n_rows for centre in tables["cluster_centers"].collect()]
+
+
+def _store_models(readings: DataFrame, output: str) -> list:
+    """Run both supervised tasks on one split of the readings."""
+    with cached_model_input(readings) as data:
+        return in_parallel(
+            readings.sparkSession,
+            lambda: _store_classifiers(data, output),
+            lambda: _store_regressors(data, output),
+        )
+
+
+def _store_classifiers(data: ModelInput, output: str) -> ClassifierComparison:
+    spark, result = data.rows.sparkSession, compare_classifiers(data)
+    tables = {
+        "classifiers": result.table(),
+        "classifier_importances": result.forest.importances(spark),
+    }
+    publish(output, tables)
+    return result
+
+
+def _store_regressors(data: ModelInput, output: str) -> RegressorComparison:
+    spark, result = data.rows.sparkSession, compare_regressors(data)
+    tables = {
+        "regressors": result.table(),
+        "linear_coefficients": result.linear.coefficients(spark),
+        "regressor_importances": result.forest.importances(spark),
     }
+    publish(output, tables)
+    return result
 
 
-def _compare_models(readings: DataFrame) -> list:
-    data = model_input(readings)
-    tasks = partial(compare_classifiers, data), partial(compare_regressors, data)
-    return in_parallel(readings.sparkSession, *tasks)
+def _audit_tables(
+    spark: SparkSession, faults: Row, data: ModelInput, n_clustered: int
+) -> dict[str, DataFrame]:
+    """The audit of all records, from the ``faults`` of the unusable ones.
+
+    Every other record has four numeric values and has passed each stage of cleaning.
+    """
+    classes = [
+        (measure, n_rows + data.n_rows, n_missing, n_nan, n_numeric + data.n_rows, n_unparseable)
+        for measure, n_rows, n_missing, n_nan, n_numeric, n_unparseable in faults.value_classes
+    ]
+    stages = {
+        "raw": data.n_rows + faults.n_raw,
+        "good flags": data.n_rows + faults.n_quality,
+        "clean": data.n_rows + faults.n_clean,
+        "finite": data.n_rows,
+        "train": data.n_train,
+        "test": data.n_test,
+        "clustered": n_clustered,
+    }
+    return {
+        "measure_audit": small_table(spark, classes, audit.VALUE_CLASSES_SCHEMA),
+        "stage_counts": small_table(spark, stages.items(), "stage string, n_rows bigint"),
+    }
 
 
 def _findings(
+    spark: SparkSession,
     overview: Row,
     classifiers: ClassifierComparison,
     regressors: RegressorComparison,
@@ -152,4 +201,4 @@ def _findings(
         "best_regressor string": regressors.best,
         "n_clusters int": n_clusters,
     }
-    return small_table(classifiers.data.rows.sparkSession, [findings.values()], ", ".join(findings))
+    return small_table(spark, [findings.values()], ", ".join(findings))

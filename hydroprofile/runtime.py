@@ -1,7 +1,8 @@
-"""How jobs use the cluster: shared storage, caching, broadcasts and concurrent actions."""
+"""How jobs use the cluster: shared storage, caching, settings and concurrent actions."""
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,8 @@ from hydroprofile.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_changing_settings = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -63,6 +66,21 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    with _changing_settings:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Present model parameters or metrics as a table, without starting Python workers."""
     struct = StructType.fromDDL(schema)

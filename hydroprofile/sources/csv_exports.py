@@ -102,26 +102,31 @@ class CsvExports:
     def _records(self, columns: Sequence[str]) -> DataFrame:
         places = {f"place_{i}": F.array_position("names", name) for i, name in enumerate(columns)}
         layouts = self._headers.withColumns(places)
-        row_bytes = F.octet_length(F.concat_ws("", "path", FILE_ID)) + 8 * (len(columns) + 8)
-        lacking = F.col("missing_columns") != ""
-        overview = layouts.agg(
-            *[F.array_remove(F.collect_set(place), 0).alias(place) for place in places],
-            F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"),
-            F.count_if(lacking).alias("n_invalid"),
-            F.min(F.when(lacking, F.struct("path", "missing_columns"))).alias("example"),
-        ).first()
-        if overview.n_invalid:
-            message = "%d CSV files lack a required column; for example, %s lacks %s"
-            log.warning(message, overview.n_invalid, *overview.example)
-
-        layouts = layouts.select("path", FILE_ID, "has_flags", *places)
+        in_use, size = _inspect(layouts, list(places))
+
         # A spare field keeps column pruning on, under which ragged lines take no slow error path.
-        width = max((number for place in places for number in overview[place]), default=0) + 1
+        width = max((number for numbers in in_use.values() for number in numbers), default=0) + 1
         fields = self._fields(width).select("*", file_path())
         # Beyond the broadcast limit, adaptive execution splits the partitions of very large files.
-        strategy = "broadcast" if overview.bytes <= MAX_BROADCAST_BYTES else "merge"
-        values = [_field_at(place, overview[place]).alias(c) for place, c in zip(places, columns)]
-        return fields.join(layouts.hint(strategy), "path").select(FILE_ID, *values, "has_flags")
+        strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+        lookup = layouts.select("path", FILE_ID, "has_flags", *places).hint(strategy)
+        values = [_field_at(place, in_use[place]).alias(c) for place, c in zip(places, columns)]
+        return fields.join(lookup, "path").select(FILE_ID, *values, "has_flags")
+
+
+def _inspect(layouts: DataFrame, places: Sequence[str]) -> tuple[dict[str, list[int]], int]:
+    """The field numbers that occur in each place, and the layouts' size. Logs unusable files."""
+    row_bytes = F.octet_length(F.concat_ws("", "path", FILE_ID)) + 8 * (len(places) + 8)
+    lacking = F.col("missing_columns") != ""
+    in_use, size, n_lacking, example = layouts.agg(
+        F.struct(*[F.array_remove(F.collect_set(place), 0).alias(place) for place in places]),
+        F.sum(row_bytes),
+        F.count_if(lacking),
+        F.min(F.when(lacking, F.struct("path", "missing_columns"))),
+    ).first()
+    if n_lacking:
+        log.warning("%d CSV files lack a required column; %s lacks %s", n_lacking, *example)
+    return in_use.asDict(), size or 0
 
 
 def _field_at(place: str, candidates: Sequence[int]) -> Column:

@@ -41,9 +41,9 @@ class VersionedFolder:
                 yield number, folder
                 up_to = number - 1
 
-    def latest(self) -> int | None:
+    def latest(self, up_to: float = math.inf) -> int | None:
         """The number of the newest complete version, if there is one."""
-        return next((number for number, _ in self.versions()), None)
+        return next((number for number, _ in self.versions(up_to=up_to)), None)
 
     def folder(self, version: int | None = None) -> str | None:
         """The folder of the given version, or of the newest, if it is complete."""
@@ -74,7 +74,8 @@ class VersionedTable(VersionedFolder):
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as the given version, or the next, and return the stored rows."""
         with self.new_version(version) as folder:
-            df.write.parquet(folder)
+            # Metrics and model parameters are a few local rows; one file keeps them in order.
+            (df.coalesce(1) if df.isLocal() else df).write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(filesystem.escape_glob(folder))
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -82,9 +83,9 @@ class VersionedTable(VersionedFolder):
         folder = self.folder(version)
         return self._read([folder] if folder else [])
 
-    def read_since(self, version: int = -1) -> DataFrame:
+    def read_since(self, version: int = -1, up_to: float = math.inf) -> DataFrame:
         """All versions after the given one: the content of a table whose versions add up."""
-        return self._read([folder for _, folder in self.versions(after=version)])
+        return self._read([folder for _, folder in self.versions(version, up_to)])
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hydroprofile.operators.membership import BITMAP_SCHEMA, IdSet, bitmap_of, merged
+from hydroprofile.runtime import setting
 from hydroprofile.schema import MESSAGE_ID
 from hydroprofile.sources.versioned import VersionedTable
 
 # The bitmaps of stored ids are merged into one after this many batches.
 BATCHES_PER_BITMAP = 32
 
+# A small aggregate needs few state partitions, and each costs a file in every batch.
+STATE_PARTITIONS = 4
+
 
 class StreamJob(ABC):
     """A stream and the folder that its result is kept in."""
@@ -65,6 +69,11 @@ class SnapshotJob(StreamJob):
         super().__init__(aggregate, folder)
         self._table = VersionedTable(self.spark, f"{folder}/table", aggregate.schema)
 
+    def start(self, **trigger) -> StreamingQuery:
+        # A query copies the session's settings as it starts, and sizes its state by this one.
+        with setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super().start(**trigger)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._table.write(batch)
 

@@ -1,10 +1,10 @@
 """Fixtures shared by all tests."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
+from hydroprofile.runtime import setting
 from hydroprofile.session import build_session
 from tests import builders
 
@@ -53,27 +53,8 @@ def constant_dir(tmp_path_factory):
     return builders.write_tables(tmp_path_factory.mktemp("constant"), tables)
 
 
-@pytest.fixture(scope="session")
-def setting(spark):
-    """A context manager that changes a session setting for the length of a block."""
-
-    @contextmanager
-    def changed(key, value):
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
-
-    return changed
-
-
 @pytest.fixture
-def many_partitions(setting):
+def many_partitions(spark):
     """Keep shuffles of tiny tables in several partitions, as they would be for large ones."""
-    with setting("spark.sql.adaptive.coalescePartitions.enabled", False):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         yield

@@ -101,7 +101,7 @@ def test_models_and_water_masses_are_reported(stored):
 
 
 def test_water_masses_can_be_found_in_a_sample(spark, location, tmp_path):
-    analyze_exports(CsvExports(spark, location), str(tmp_path), cluster_sample=500)
+    analyze_exports(spark, location, str(tmp_path), cluster_sample=500)
     stages = dict(rows_of(read_published(spark, str(tmp_path), "stage_counts")))
     assert 420 < stages["clustered"] < 580
 
@@ -109,7 +109,7 @@ def test_water_masses_can_be_found_in_a_sample(spark, location, tmp_path):
 def test_exports_without_usable_readings_still_get_their_audit(spark, tmp_path):
     (tmp_path / "a.csv").write_text("time,latitude\nnow,north\n")
     output = str(tmp_path / "output")
-    findings = analyze_exports(CsvExports(spark, str(tmp_path / "a.csv")), output).first()
+    findings = analyze_exports(spark, str(tmp_path / "a.csv"), output).first()
     assert (findings.n_rows, findings.forest_auc, findings.linear_r2) == (0, None, None)
     assert ("latitude", 1, 0, 0, 0, 1) in rows_of(read_published(spark, output, "measure_audit"))
 

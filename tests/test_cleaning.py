@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hydroprofile.operators import audit, cleaning
 from hydroprofile.plans import quality, sampling
 from hydroprofile.plans.inputs import raw_archive
-from hydroprofile.runtime import small_table
+from hydroprofile.runtime import setting, small_table
 from hydroprofile.schema import CORE, FLAGS, ID
 from tests.builders import edge_archive
 from tests.comparison import assert_same_table, rows_of
@@ -19,11 +19,11 @@ def ids(df):
 
 
 @pytest.mark.parametrize("ansi", [True, False])
-def test_text_is_read_leniently(spark, setting, ansi):
+def test_text_is_read_leniently(spark, ansi):
     numbers = {" 1.5\t": 1.5, "+2": 2.0, "9954E-1": 995.4, "-inf": -math.inf, "+Infinity": math.inf}
     expected = numbers | dict.fromkeys(["", " ", "abc", "1,5", "−1", "5 °C", "٣", None])
     texts = small_table(spark, [(t, t) for t in [*expected, "nAn"]], "raw string, x string")
-    with setting("spark.sql.ansi.enabled", ansi):
+    with setting(spark, "spark.sql.ansi.enabled", ansi):
         found = dict(rows_of(cleaning.coerce_numeric(texts, ["x"])))
     assert math.isnan(found.pop("nAn"))
     assert found == expected

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydroprofile.plans.exports import ingest_exports
+from hydroprofile.runtime import setting
 from hydroprofile.sources import csv_exports, csv_headers
 from hydroprofile.sources.csv_exports import CsvExports, read_observations
 from hydroprofile.sources.versioned import VersionedTable, read_published
@@ -108,8 +109,8 @@ def test_validation_describes_every_file(exports):
     ]
 
 
-def test_ingest_stores_clean_readings_and_reports_unusable_files(spark, exports, tmp_path, caplog):
-    assert sorted(rows_of(ingest_exports(exports, str(tmp_path)))) == CLEAN
+def test_ingest_stores_clean_readings_and_reports_unusable_files(spark, location, tmp_path, caplog):
+    assert sorted(rows_of(ingest_exports(spark, location, str(tmp_path), short_name()))) == CLEAN
     assert sorted(rows_of(read_published(spark, str(tmp_path), "clean_readings"))) == CLEAN
     invalid = dict(rows_of(read_published(spark, str(tmp_path), "invalid_exports")))
     assert invalid == {"blank": CORE_HEADER, "lacking": "time,pres_adjusted,temp_adjusted"}
@@ -129,10 +130,10 @@ def test_too_many_files_to_broadcast_give_the_same_records(exports, monkeypatch)
     assert_same_table(exports.records(), expected)
 
 
-def test_a_file_split_across_tasks_loses_only_its_header(spark, setting, tmp_path):
+def test_a_file_split_across_tasks_loses_only_its_header(spark, tmp_path):
     lines = ["latitude,time", *(f"1,{number}" for number in range(2000))]
     location = write(tmp_path, {"long.csv": lines})
-    with setting("spark.sql.files.maxPartitionBytes", 1000):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
         records = CsvExports(spark, location).records(["time"])
         assert sorted(int(row.time) for row in records.collect()) == list(range(2000))
 
@@ -167,3 +168,8 @@ def test_a_batch_that_crashes_after_storing_is_not_stored_again(spark, location,
     with crash_after(VersionedTable, "write"):
         job.catch_up()
     assert sorted(rows_of(job.catch_up())) == CLEAN
+
+
+def test_the_stream_never_holds_a_whole_file_in_memory(spark, location, tmp_path):
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", 1):
+        assert ExportIngestJob(spark, location, str(tmp_path)).catch_up().count() == len(CLEAN)

@@ -9,7 +9,7 @@ from hydroprofile.operators import charts, distributions, ranking
 from hydroprofile.operators.timeseries import monthly_series
 from hydroprofile.plans import charts as jobs
 from hydroprofile.plans.inputs import finite_archive
-from hydroprofile.runtime import small_table
+from hydroprofile.runtime import setting, small_table
 from hydroprofile.sources.versioned import read_published
 from tests import brute_force
 from tests.comparison import assert_same_table, matrix, rows_of
@@ -30,9 +30,9 @@ def temperatures(spark, values):
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(values=st.lists(st.integers(-20, 20).map(lambda v: v / 4), min_size=1, max_size=200))
-def test_running_totals_and_quantiles_span_blocks(spark, setting, values):
+def test_running_totals_and_quantiles_span_blocks(spark, values):
     counts = distributions.value_counts(temperatures(spark, values))
-    with setting("spark.sql.adaptive.coalescePartitions.enabled", False):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         ranked, totals = ranking.with_running_totals(counts, "value", ["n"])
     assert totals == {"n": len(values)}
     assert all(row.n_below == sum(v < row.value for v in values) for row in ranked.collect())

@@ -3,10 +3,12 @@
 import pytest
 
 from hydroprofile.plans import streams, timeseries
+from hydroprofile.runtime import setting
 from hydroprofile.schema import FEED_SCHEMA
 from hydroprofile.sources.tables import FEED, stream_table
 from hydroprofile.sources.versioned import VersionedTable
 from hydroprofile.streaming import readings as jobs
+from hydroprofile.streaming.jobs import STATE_PARTITIONS
 from tests.builders import awkward_tables, message, ocean, readings, write_part, write_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.faults import crash_after
@@ -93,3 +95,10 @@ def test_redeliveries_are_recognised_before_and_after_the_stored_ids_are_merged(
     stored = sorted(row.message_id for row in job.catch_up().collect())
     assert job.batches.latest() == len(deliveries) - 1
     assert stored == [-70, 1, 2, 3, 4, 5, 2**62]
+
+
+def test_a_small_aggregate_keeps_little_state_whatever_the_session(spark, awkward_dir, tmp_path):
+    with setting(spark, "spark.sql.shuffle.partitions", 5000):
+        streams.stream_quality_monitor(spark, awkward_dir, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
