@@ -21,7 +21,7 @@ from hydroprofile.operators import audit, charts, statistics, water_masses
 from hydroprofile.operators.cleaning import clean, is_clean
 from hydroprofile.operators.sampling import sample_to_size
 from hydroprofile.runtime import in_parallel, small_table
-from hydroprofile.schema import CORE, FLAGS, ID, MEASURES, TIME
+from hydroprofile.schema import CORE, FLAGS, MEASURES, TIME
 from hydroprofile.sources.csv_exports import FILE_ID, CsvExports
 from hydroprofile.sources.versioned import VersionedTable, publish
 
@@ -70,7 +70,7 @@ def analyze_exports(
     """
     exports = CsvExports(spark, location, file_id)
     readings, unusable = _parse(exports, output)
-    clustered = readings if cluster_sample is None else sample_to_size(readings, cluster_sample)
+    clustered = sample_to_size(readings, cluster_sample, key=CORE) if cluster_sample else readings
     (classifiers, regressors), cluster_sizes, overview, faults, _ = in_parallel(
         spark,
         lambda: _store_models(readings, output),
@@ -88,21 +88,20 @@ def analyze_exports(
 
 
 def _parse(exports: CsvExports, output: str) -> tuple[DataFrame, DataFrame]:
-    """Store every record under a new id, and return the usable readings and the other records.
+    """Store every record, and return the usable readings and the other records.
 
     The latter keep their raw text, so the exports can be audited without being parsed again.
     """
     raw = exports.raw_readings()
     usable = is_clean(raw, finite=True)
     parsed = raw.select(
-        F.monotonically_increasing_id().alias(ID),
         TIME,
         *[to_number(name).alias(name) for name in MEASURES],
         usable.alias("usable"),
         F.when(~usable, F.struct(FILE_ID, *CORE, *FLAGS)).alias("raw"),
     )
     stored = VersionedTable(exports.spark, f"{output}/records").write(parsed)
-    return stored.where("usable").select(ID, *CORE), stored.where("NOT usable").select("raw.*")
+    return stored.where("usable").select(*CORE), stored.where("NOT usable").select("raw.*")
 
 
 def _store_statistics_and_charts(readings: DataFrame, output: str) -> None:
@@ -123,8 +122,12 @@ def _store_water_masses(readings: DataFrame, output: str) -> list[int]:
 
 
 def _store_models(readings: DataFrame, output: str) -> list:
-    """Run both supervised tasks on one split of the readings."""
-    with cached_model_input(readings) as data:
+    """Run both supervised tasks on one split of the readings.
+
+    Records have no id, so they are split by their values. That gives the same split on any cluster,
+    and no test row has a copy among the training rows.
+    """
+    with cached_model_input(readings, key=CORE) as data:
         return in_parallel(
             readings.sparkSession,
             lambda: _store_classifiers(data, output),

@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 # Up to this size, scanning the files is quicker than starting Python workers to open them.
 MAX_SCANNED_BYTES = 2 * 2**30
 
+# Compressed files that only Hadoop's codecs can open.
+_HADOOP_FORMATS = r"\.(deflate|gzip|lz4|lzo|snappy|zstd)$"
+
 # Spark's CSV reader takes a line of only these characters to be blank.
 _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -60,6 +63,7 @@ def _split_fields(line: Column) -> Column:
 
 
 def _scan_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """Read the files as text. A task sees a file's first split in order, so a counter ranks it."""
     filled = F.btrim("value", F.lit(_BLANK)) != ""
     starts_filled = F.ascii("value") > ord(" ")
     place = F.when(starts_filled | filled, F.monotonically_increasing_id())
@@ -74,7 +78,7 @@ def _scan_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
 
 
 def _peek_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame | None:
-    """Open each file with Arrow and stop at its header. None if Arrow cannot reach the storage."""
+    """Open each file with Arrow and stop at its header. None if Arrow cannot open them all."""
 
     # These are nested so that they are shipped by value: executors need not have this package.
     def first_line(uri: str) -> str | None:
@@ -90,6 +94,8 @@ def _peek_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame | N
             yield batch.append_column("line", pa.array(lines, pa.string()))
 
     files = file_reader(spark).format("binaryFile").load(patterns).select(file_path())
+    if not files.where(F.col("path").rlike(_HADOOP_FORMATS)).isEmpty():
+        return None
     try:
         for probe in files.take(1):
             first_line(probe.path)

@@ -10,6 +10,7 @@ from hydroprofile.models.comparison import FOREST, LINEAR, LOGISTIC
 from hydroprofile.operators import audit, statistics
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.plans.exports import analyze_exports
+from hydroprofile.runtime import setting
 from hydroprofile.schema import CORE, FLAGS
 from hydroprofile.sources.csv_exports import CsvExports
 from hydroprofile.sources.versioned import read_published
@@ -100,8 +101,12 @@ def test_models_and_water_masses_are_reported(stored):
     assert {name: stored(name).count() for name in sizes} == sizes
 
 
-def test_water_masses_can_be_found_in_a_sample(spark, location, tmp_path):
-    analyze_exports(spark, location, str(tmp_path), cluster_sample=500)
+def test_findings_depend_on_neither_file_splits_nor_the_cluster_sample(
+    spark, location, stored, tmp_path
+):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 30_000):
+        findings = analyze_exports(spark, location, str(tmp_path), cluster_sample=500)
+    assert_same_table(findings, stored("findings"))
     stages = dict(rows_of(read_published(spark, str(tmp_path), "stage_counts")))
     assert 420 < stages["clustered"] < 580
 

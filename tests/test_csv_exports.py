@@ -2,7 +2,9 @@
 
 import gzip
 import os
+import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +125,14 @@ def test_peeking_at_large_inputs_finds_the_same_headers_as_scanning(spark, locat
     assert dict(rows_of(peeked)) == dict(rows_of(csv_headers.read_headers(spark, location)))
 
 
+def test_files_that_arrow_cannot_open_are_scanned_however_large(spark, location, tmp_path):
+    large = csv_headers.MAX_SCANNED_BYTES + 1
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(b"time,latitude\n"))
+    assert csv_headers.read_headers(spark, str(tmp_path), large).first().names[0] == "time"
+    with patch.object(csv_headers, "FileSystem", **{"from_uri.side_effect": OSError("no access")}):
+        assert csv_headers.read_headers(spark, location, large).count() == len(FILES)
+
+
 def test_too_many_files_to_broadcast_give_the_same_records(exports, monkeypatch):
     expected = exports.records()
     monkeypatch.setattr(csv_exports, "MAX_BROADCAST_BYTES", 0)
