@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
 
 
-def size_in_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or below the paths that match ``pattern``."""
+def sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """The bytes at or below each path that matches ``pattern``, measured as they are asked for."""
     fs, location = _locate(spark, pattern)
-    matches = fs.globStatus(location) or []
-    return sum(fs.getContentSummary(match.getPath()).getLength() for match in matches)
+    for match in fs.globStatus(location) or []:
+        yield fs.getContentSummary(match.getPath()).getLength()
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

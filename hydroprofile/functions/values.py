@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 
 def to_number(column: str) -> Column:
-    """The column as a double. Text that is not a number gives null, whatever the ANSI mode."""
+    """The column as a double. Text that is not a number gives null, whatever the ANSI mode.
+
+    These are Spark's rules, which also take Java's spellings, such as ``1.5f`` and ``0x1p3``.
+    """
     return F.col(column).try_cast("double")
 
 

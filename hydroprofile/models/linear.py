@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydroprofile import filesystem
 from hydroprofile.models.scaling import Scaling
 from hydroprofile.runtime import small_table
 from hydroprofile.schema import REGRESSION_FEATURES, TEMPERATURE
-from hydroprofile.sources import filesystem
 
 # Directions in which the standardised features vary less than this are taken to be redundant.
 COLLINEARITY = 1e-12

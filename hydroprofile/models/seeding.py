@@ -8,16 +8,16 @@ avoids poor local optima and lies so near the answer that few iterations over th
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.models.centres import Centres
 from hydroprofile.models.scaling import Scaling
 
-# The grid has at most this many cells. It spans this many standard deviations to each side of the
-# mean, and one open cell at each end of an axis takes the rest.
-MAX_CELLS = 40_000
-_GRID_REACH = 3.0
+# Cells are this many standard deviations wide near the mean and grow towards the tails, so that
+# outliers of different sizes stay apart. A grid with too many occupied cells is made coarser.
+_CELL_WIDTH = 0.5
+MAX_CELLS = 20_000
 
 _STARTS = 8
 _SUMMARY_ITERATIONS = 30
@@ -42,19 +42,24 @@ def starting_centres(
     ]
 
 
-def _grid_summary(points: DataFrame, scaling: Scaling) -> tuple[Centres, np.ndarray]:
+def _grid_summary(
+    points: DataFrame, scaling: Scaling, width: float = _CELL_WIDTH
+) -> tuple[Centres, np.ndarray]:
     """The mean and the number of the points in each occupied cell."""
     features = scaling.features
-    inner_cells = int(MAX_CELLS ** (1 / len(features))) - 2
-    if inner_cells < 1:
-        raise ValueError(f"Too many features to summarise on a grid: {len(features)}")
-    span = F.lit(-_GRID_REACH), F.lit(_GRID_REACH)
-    cell = [F.width_bucket(scaling.z(name), *span, inner_cells) for name in features]
-    rows = points.groupBy(*cell).agg(F.count("*"), *map(F.avg, features)).collect()
+    cell = [F.floor(_with_short_tails(scaling.z(name)) / width + 0.5) for name in features]
+    rows = points.groupBy(*cell).agg(F.count("*"), *map(F.avg, features)).take(MAX_CELLS + 1)
+    if len(rows) > MAX_CELLS:
+        return _grid_summary(points, scaling, 2 * width)
     summary = np.array(sorted(rows), dtype=float).reshape(len(rows), 2 * len(features) + 1)
     return Centres(scaling, summary[:, -len(features) :]), summary[:, len(features)]
 
 
+def _with_short_tails(z: Column) -> Column:
+    """Unchanged up to 4 in size, and logarithmic beyond."""
+    return F.when(F.abs(z) < 4, z).otherwise(F.signum(z) * (2 + F.log2(F.abs(z))))
+
+
 def _add_farthest(points: DataFrame, centres: Centres, k: int) -> np.ndarray:
     """Top up to ``k`` centres, for when outliers squeeze all other points into a few cells."""
     features = centres.scaling.features

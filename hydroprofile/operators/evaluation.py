@@ -1,119 +1,22 @@
-"""How good scores and predictions are.
-
-Several score columns are evaluated in the same scan. They are passed as a mapping from the name to
-report to the column that holds the score. Rows without a score are left out.
-"""
+"""How good predictions of a number are, and which of several models is best."""
 
 from collections.abc import Mapping
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.aggregates import varies
 from hydroprofile.functions.keys import depth_band, map_cell
-from hydroprofile.operators.ranking import BLOCK, in_sorted_blocks, with_running_totals
-from hydroprofile.runtime import small_table
-from hydroprofile.schema import BAND, LABEL, TEMPERATURE
-
-_PROBABILITY_BINS = 2**14
-
-
-def roc_auc(scored: DataFrame, scores: Mapping[str, str], label: str = LABEL) -> DataFrame:
-    """The exact area under the ROC curve of each score: ``name, n_warm, n_cold, auc``.
-
-    It is the share of warm-cold pairs in which the warm row scores higher, ties counting half, and
-    null if a class is empty. Equal scores are merged, then neighbouring scores within each sorted
-    block, then the blocks, so no task sees more than one block.
-    """
-    by_score = _class_counts(_stacked(scored, scores, label), "score").withColumn("wins", _ties())
-    blocks = _merge_ordered(in_sorted_blocks(by_score, "name", "score"), "score", BLOCK)
-    found = _merge_ordered(blocks, BLOCK)
-    names = small_table(scored.sparkSession, [(name,) for name in scores], "name string")
-    return (
-        names.join(found, "name", "left")
-        .select("name", "n_warm", "n_cold", _share_of_pairs("wins").alias("auc"))
-        .fillna(0, ["n_warm", "n_cold"])
-    )
-
-
-def probability_auc(
-    scored: DataFrame, scores: Mapping[str, str], label: str = LABEL, tolerance: float = 1e-4
-) -> dict[str, float | None]:
-    """The AUC of each probability column, guaranteed to within ``tolerance``.
-
-    Probabilities are counted in narrow bins, which shuffles next to nothing. Only pairs inside one
-    bin can be misjudged; if there are too many of them, the exact AUC is computed instead.
-    """
-    binned = _stacked(scored, scores, label).withColumn(
-        "bin", F.width_bucket("score", F.lit(0.0), F.lit(1.0), _PROBABILITY_BINS)
-    )
-    bins = _class_counts(binned, "bin", varies("score").alias("mixed")).withColumn("wins", _ties())
-    doubtful = F.sum(F.when(F.col("mixed"), _ties()).otherwise(0.0)).alias("doubtful")
-    rows = (
-        _merge_ordered(bins, "bin", extra=doubtful)
-        .select("name", _share_of_pairs("wins").alias("auc"), _share_of_pairs("doubtful"))
-        .collect()
-    )
-    if any(error is not None and error > tolerance for *_, error in rows):
-        rows = roc_auc(scored, scores, label).collect()
-    return dict.fromkeys(scores) | {row["name"]: row["auc"] for row in rows}
-
-
-def roc_curve(scored: DataFrame, score: str, label: str = LABEL, points: int = 1000) -> DataFrame:
-    """About ``points`` exact points of the ROC curve, and the trapezoid area under them.
-
-    Thresholds are spread both along the curve and over the distinct scores, and a heavily tied
-    score gets a segment of its own. That keeps the area within ``1 / points`` of the exact one.
-    There are no rows if a class is empty.
-    """
-    spark, schema = scored.sparkSession, "threshold double, fpr double, tpr double, auc double"
-    by_score = _class_counts(_stacked(scored, {score: score}, label), "score")
-    counts = ["n_warm", "n_cold", "n_scores"]
-    ranked, total = with_running_totals(by_score.withColumn("n_scores", F.lit(1)), "score", counts)
-    if total["n_warm"] == 0 or total["n_cold"] == 0:
-        return small_table(spark, [], schema)
-
-    own = {name: F.col(name) / total[name] for name in counts}
-    below = {name: F.col(f"{name}_below") / total[name] for name in counts}
-    # The curve is 2 long. A segment of several scores spans under one step plus a fifth of one.
-    steps_per_unit = 0.3 * points
-    start = (below["n_warm"] + below["n_cold"]) * steps_per_unit
-    overhang = start % 1 + (own["n_warm"] + own["n_cold"]) * steps_per_unit - 1
-    score_steps = F.floor(below["n_scores"] * (points / 2))
-    segment = [
-        F.floor(start),
-        overhang >= 0.2,
-        F.col("n_scores_below") if total["n_scores"] <= points else score_steps,
-    ]
-    lowest = F.struct(F.min("score"), 1 - F.min(below["n_cold"]), 1 - F.min(below["n_warm"]))
-    curve = sorted(row[-1] for row in ranked.groupBy(segment).agg(lowest).collect())
-
-    _, fpr, tpr = np.array([*curve, (np.inf, 0.0, 0.0)]).T
-    area = float(-np.diff(fpr) @ (tpr[:-1] + tpr[1:]) / 2)
-    return small_table(spark, [(*point, area) for point in curve], schema)
-
-
-def calibration(
-    scored: DataFrame, scores: Mapping[str, str], label: str = LABEL, bins: int = 10
-) -> DataFrame:
-    """For equal ranges of each probability, its mean beside the share of rows that are warm."""
-    place = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("bin")
-    return (
-        _stacked(scored, scores, label)
-        .groupBy("name", place)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("score").alias("mean_probability"),
-            (F.count_if("warm") / F.count("*")).alias("warm_share"),
-        )
-    )
+from hydroprofile.schema import BAND, TEMPERATURE
 
 
 def regression_metrics(
     scored: DataFrame, predictions: Mapping[str, str], target: str = TEMPERATURE
 ) -> DataFrame:
-    """One row per prediction: ``name, n_rows, rmse, r2``. For a constant target, r2 is null."""
+    """One row per prediction: ``name, n_rows, rmse, r2``. For a constant target, r2 is null.
+
+    ``predictions`` maps the name to report to the column that holds the prediction.
+    """
     variance = F.when(varies(target), F.var_pop(target))
 
     def metrics(name: str, prediction: str) -> Column:
@@ -153,43 +56,3 @@ def residual_map(
         F.avg(residual).alias("mean_residual"),
         F.sqrt(F.avg(residual * residual)).alias("rmse"),
     )
-
-
-def _stacked(scored: DataFrame, scores: Mapping[str, str], label: str) -> DataFrame:
-    """One row per input row and score: ``warm, name, score``."""
-    pairs = [
-        F.struct(F.lit(name).alias("name"), F.col(column).cast("double").alias("score"))
-        for name, column in scores.items()
-    ]
-    stacked = scored.select((F.col(label) == 1).alias("warm"), F.inline(F.array(*pairs)))
-    return stacked.where(F.col("score").isNotNull())
-
-
-def _class_counts(stacked: DataFrame, level: str, *extra: Column) -> DataFrame:
-    return stacked.groupBy("name", level).agg(
-        F.count_if("warm").alias("n_warm"), F.count_if(~F.col("warm")).alias("n_cold"), *extra
-    )
-
-
-def _ties() -> Column:
-    """Half of a group's warm-cold pairs. Pairs are counted in doubles, as they overflow a long."""
-    return F.col("n_warm") / 2 * F.col("n_cold")
-
-
-def _share_of_pairs(pairs: str) -> Column:
-    return F.try_divide(pairs, F.col("n_warm").cast("double") * F.col("n_cold"))
-
-
-def _merge_ordered(
-    groups: DataFrame, order: str, *within: str, extra: Column | None = None
-) -> DataFrame:
-    """Merge groups of ascending scores. A warm row wins against the cold rows of lower groups."""
-    lower = Window.partitionBy("name", *within).orderBy(order)
-    cold_below = F.sum("n_cold").over(lower.rowsBetween(Window.unboundedPreceding, -1))
-    across = F.col("n_warm").cast("double") * F.coalesce(cold_below, F.lit(0))
-    totals = [F.sum(name).alias(name) for name in ("n_warm", "n_cold", "wins")]
-    return (
-        groups.withColumn("wins", F.col("wins") + across)
-        .groupBy("name", *within)
-        .agg(*totals, *([] if extra is None else [extra]))
-    )

@@ -24,6 +24,11 @@ def in_sorted_blocks(df: DataFrame, *order: str) -> DataFrame:
     return checkpointed(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def one_block_per_task(blocks: DataFrame) -> DataFrame:
+    """Lay the blocks out for a window. Hashing their numbers would pile several into one task."""
+    return blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
+
+
 def with_running_totals(
     df: DataFrame, order: str, counts: Sequence[str]
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -44,7 +49,7 @@ def with_running_totals(
         offset = F.expr(f"array({offsets})[{BLOCK}]")
         running[f"{name}_below"] = offset + F.sum(name).over(so_far) - F.col(name)
         totals[name] = int(sizes.sum())
-    return blocks.withColumns(running).drop(BLOCK), totals
+    return one_block_per_task(blocks).withColumns(running).drop(BLOCK), totals
 
 
 def exact_quantiles(ranked: DataFrame, total: int, fractions: Sequence[float]) -> list[float]:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroprofile.operators import charts, water_masses
-from hydroprofile.operators.water_masses import CLUSTER, TYPE_ID, TYPE_NAME
+from hydroprofile.models import water_masses
+from hydroprofile.models.water_masses import CLUSTER, TYPE_ID, TYPE_NAME
+from hydroprofile.operators import charts
 from hydroprofile.plans import sql_fragments as sql
 from hydroprofile.plans.inputs import finite_archive
 from hydroprofile.runtime import scratch_folder

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import to_number
+from hydroprofile.models import water_masses
 from hydroprofile.models.comparison import (
     FOREST,
     LINEAR,
@@ -17,7 +18,7 @@ from hydroprofile.models.comparison import (
     compare_regressors,
 )
 from hydroprofile.models.training import ModelInput, cached_model_input
-from hydroprofile.operators import audit, charts, statistics, water_masses
+from hydroprofile.operators import audit, charts, statistics
 from hydroprofile.operators.cleaning import clean, is_clean
 from hydroprofile.operators.sampling import sample_to_size
 from hydroprofile.runtime import in_parallel, small_table

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hydroprofile.sources import filesystem
+from hydroprofile import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

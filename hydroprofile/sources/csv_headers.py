@@ -3,6 +3,9 @@
 import io
 import logging
 import re
+from collections.abc import Iterator
+from functools import cache
+from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
-from hydroprofile.sources import filesystem
+from hydroprofile import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +38,10 @@ def read_headers(
     callers that know it already.
     """
     patterns = [location] if isinstance(location, str) else location
-    if size is None:
-        size = sum(filesystem.size_in_bytes(spark, pattern) for pattern in patterns)
-    lines = _peek_first_lines(spark, patterns) if size > MAX_SCANNED_BYTES else None
+    measured = (n_bytes for pattern in patterns for n_bytes in filesystem.sizes(spark, pattern))
+    so_far = accumulate(measured) if size is None else [size]
+    is_large = any(total > MAX_SCANNED_BYTES for total in so_far)
+    lines = _peek_first_lines(spark, patterns) if is_large else None
     if lines is None:
         lines = _scan_first_lines(spark, patterns)
     return lines.select("path", _split_fields(F.col("line")).alias("names"))
@@ -81,24 +85,25 @@ def _peek_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame | N
     """Open each file with Arrow and stop at its header. None if Arrow cannot open them all."""
 
     # These are nested so that they are shipped by value: executors need not have this package.
-    def first_line(uri: str) -> str | None:
-        storage, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", uri).groups()
-        fs, root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", storage) + "/")
-        with fs.open_input_stream(root.rstrip("/") + unquote(path)) as stream:
-            text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
-            return next((line.rstrip("\n") for line in text if line.strip(_BLANK)), None)
-
-    def with_first_lines(batches):
+    def first_lines(uris: list[str]) -> Iterator[str | None]:
+        connect = cache(FileSystem.from_uri)
+        for uri in uris:
+            storage, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", uri).groups()
+            fs, root = connect(re.sub("^s3[an]:", "s3:", storage) + "/")
+            with fs.open_input_stream(root.rstrip("/") + unquote(path)) as stream:
+                text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
+                yield next((line.rstrip("\n") for line in text if line.strip(_BLANK)), None)
+
+    def with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [first_line(uri) for uri in batch["path"].to_pylist()]
+            lines = list(first_lines(batch["path"].to_pylist()))
             yield batch.append_column("line", pa.array(lines, pa.string()))
 
     files = file_reader(spark).format("binaryFile").load(patterns).select(file_path())
     if not files.where(F.col("path").rlike(_HADOOP_FORMATS)).isEmpty():
         return None
     try:
-        for probe in files.take(1):
-            first_line(probe.path)
+        list(first_lines([probe.path for probe in files.take(1)]))
     except (OSError, pa.ArrowException) as error:
         log.warning("Scanning the exports for their headers, as Arrow cannot open them: %s", error)
         return None

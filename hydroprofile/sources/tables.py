@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from hydroprofile.sources.filesystem import escape_glob
+from hydroprofile.filesystem import escape_glob
 
 ARCHIVE = "float_readings"
 FEED = "reading_feed"

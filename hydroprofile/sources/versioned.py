@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hydroprofile import filesystem
 from hydroprofile.runtime import in_parallel
-from hydroprofile.sources import filesystem
 
 _MARKER = "_SUCCESS"
 _ATTEMPT = re.compile(r"/(v(\d+)-[0-9a-f]+)$")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydroprofile.filesystem import escape_glob
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.schema import CLEAN_SCHEMA
 from hydroprofile.sources.csv_exports import FILE_ID, CsvExports
-from hydroprofile.sources.filesystem import escape_glob
 from hydroprofile.sources.tables import take_old_files
 from hydroprofile.sources.versioned import VersionedTable
 from hydroprofile.streaming.jobs import StreamJob

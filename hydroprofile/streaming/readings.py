@@ -5,16 +5,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydroprofile import filesystem
 from hydroprofile.functions.keys import band_order, depth_band
 from hydroprofile.models.linear import LinearModel, fit_linear
 from hydroprofile.models.scaling import Scaling, fit_scaling
+from hydroprofile.models.water_masses import TYPE_ID, WaterTypes, cluster_profile, pooled_profile
 from hydroprofile.operators.audit import survivor_counts
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.operators.corrections import CorrectedTable, RunningMeans
 from hydroprofile.operators.timeseries import monthly_means
-from hydroprofile.operators.water_masses import TYPE_ID, WaterTypes, cluster_profile, pooled_profile
 from hydroprofile.schema import BAND, ID, MEASURES, MESSAGE_ID, SENT_AT, TEMPERATURE
-from hydroprofile.sources import filesystem
 from hydroprofile.sources.versioned import VersionedTable
 from hydroprofile.streaming.jobs import AppendOnceJob, SnapshotJob, StreamJob
 

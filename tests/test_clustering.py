@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from hydroprofile.models import kmeans
+from hydroprofile.models import kmeans, seeding, water_masses
 from hydroprofile.models.centres import Centres
 from hydroprofile.models.scaling import fit_scaling
-from hydroprofile.operators import charts, water_masses
+from hydroprofile.operators import charts
 from hydroprofile.plans import clustering
 from hydroprofile.plans.inputs import finite_archive
 from hydroprofile.runtime import small_table
@@ -65,6 +65,18 @@ def test_a_fill_value_that_squeezes_all_others_together_still_leaves_four_cluste
     assert fitted.sizes.min() == 1
 
 
+def test_fill_values_of_different_sizes_get_clusters_of_their_own(spark):
+    fills = [[10, 10, 10, 99999], [10, 10, 10, 40000]]
+    fitted = kmeans.fit_kmeans(readings(spark, [*ocean(900), *fills]), 3, ["temp_adjusted"])
+    assert sorted(fitted.sizes) == [1, 1, 900]
+
+
+def test_a_summary_with_too_many_cells_is_made_coarser_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "MAX_CELLS", 50)
+    fitted = kmeans.fit_kmeans(readings(spark, ocean(500)), max_iterations=1)
+    assert (len(fitted.sizes), fitted.sizes.sum()) == (4, 500)
+
+
 def test_reported_sizes_are_those_of_the_reported_centres(spark, sample_dir, sample_scores):
     table = clustering.cluster_centers(spark, sample_dir)
     centres = matrix(table, *AXES, order_by="cluster_id")
