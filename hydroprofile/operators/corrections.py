@@ -5,11 +5,13 @@ them. A merge therefore stores only what changed, reads apply those changes to t
 and a new full copy is written once enough changes have piled up.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import to_number
-from hydroprofile.operators.cleaning import is_clean
+from hydroprofile.operators.cleaning import clean, is_clean
 from hydroprofile.operators.membership import IdSet
 from hydroprofile.schema import CLEAN_SCHEMA, CORE, ID, MEASURES, MESSAGE_ID, SENT_AT, TEMPERATURE
 from hydroprofile.sources.versioned import VersionedTable
@@ -32,10 +34,15 @@ _SCHEMA = (
 
 
 class CorrectedTable:
-    """Clean readings by ``obs_id``. Each step commits atomically and can safely be run again."""
+    """Clean readings by ``obs_id``. Each step commits atomically and can safely be run again.
+
+    The table starts as the clean rows of the raw ``archive``, or empty. Until a copy has been
+    stored, the archive is read where it lies and must not change.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, archive: DataFrame | None = None):
         self.spark = spark
+        self._archive = archive
         self._copies = VersionedTable(spark, f"{folder}/copies", _SCHEMA)
         self._changes = VersionedTable(spark, f"{folder}/changes", _SCHEMA)
 
@@ -44,15 +51,15 @@ class CorrectedTable:
         """The number of merges so far."""
         return self._changes.latest() or 0
 
-    def create(self, readings: DataFrame) -> None:
-        """Store the clean archive as the starting content, unless the table has any already."""
-        if self.version == 0 and not self._copies.has(0):
-            unsent = {
-                SENT_AT: F.lit(None).cast("timestamp_ntz"),
-                MESSAGE_ID: F.lit(None).cast("bigint"),
-                "withdrawn": F.lit(False),
-            }
-            self._copies.write(readings.withColumns(unsent).select(ID, *_STATE), version=0)
+    def has_copy(self) -> bool:
+        """Whether the table is stored in full, and so no longer needs the archive."""
+        return self._copies.latest() is not None
+
+    def store_copy(self) -> None:
+        """Write a full copy with all changes applied, so that reading needs no join."""
+        version = self.version
+        if not self._copies.has(version):
+            self._copies.write(self._states(version), version)
 
     def merge(self, feed: DataFrame) -> None:
         """Let each reading's current message insert or replace it if clean, else remove it.
@@ -63,20 +70,14 @@ class CorrectedTable:
         numbers = {name: to_number(name) for name in MEASURES}
         changes = _current(feed.withColumns({"withdrawn": ~is_clean(feed), **numbers}))
         if version > 0:
-            rivals = self._stored_for(feed, version, F.col(MESSAGE_ID).isNotNull())
+            rivals = self._states_of(IdSet.of(feed), version).where(F.col(MESSAGE_ID).isNotNull())
             rank, rival = F.struct(SENT_AT, MESSAGE_ID), F.col("rival")
             ranks = rivals.select(ID, rank.alias("rival"))
             contested = changes.join(ranks.hint("merge"), ID, "left")
             changes = contested.where(rival.isNull() | (rank > rival)).drop("rival")
         self._changes.write(changes, version + 1)
         if self._is_copy_due(version + 1):
-            self.compact()
-
-    def compact(self) -> None:
-        """Write a full copy with all changes applied, so that reading needs no join."""
-        version = self.version
-        if version > 0 and not self._copies.has(version):
-            self._copies.write(self._states(version), version)
+            self.store_copy()
 
     def read(self) -> DataFrame:
         """The current readings, each with the ``message_id`` that supplied it, if any did."""
@@ -85,15 +86,10 @@ class CorrectedTable:
     def differences_since(self, version: int) -> DataFrame:
         """The readings that later merges added (``sign`` 1) and took away (``sign`` -1)."""
         changes = self._changes.read_since(version)
-        added = _current(changes).withColumn("sign", F.lit(1))
-        replaced = self._stored_for(changes, version).withColumn("sign", F.lit(-1))
-        return added.union(replaced).where("NOT withdrawn").select(*CORE, "sign")
-
-    def _parts(self, version: int) -> tuple[DataFrame, DataFrame, int]:
-        """As of a version: the last full copy, the changes since, and how many merges made them."""
-        copied = self._copies.latest(up_to=version) or 0
-        pending = self._changes.read_since(copied, up_to=version)
-        return self._copies.read(copied), pending, version - copied
+        added = _current(changes) if self.version > version + 1 else changes
+        replaced = self._states_of(IdSet.of(changes), version)
+        signed = added.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+        return signed.where("NOT withdrawn").select(*CORE, "sign")
 
     def _states(self, version: int) -> DataFrame:
         """One row per reading, withdrawn or not."""
@@ -102,16 +98,37 @@ class CorrectedTable:
             return copy
         return IdSet.of(pending).others(copy).union(_current(pending) if merges > 1 else pending)
 
-    def _stored_for(self, ids: DataFrame, version: int, where: Column | str = "true") -> DataFrame:
-        """The states of just some readings, found without shuffling the others."""
-        copy, pending, _ = self._parts(version)
-        return _current(IdSet.of(ids).members(copy.union(pending).where(where)))
+    def _states_of(self, ids: IdSet, version: int) -> DataFrame:
+        """The states of just some readings, found without parsing or shuffling the others."""
+        copy, pending, merges = self._parts(version, ids.members)
+        return _current(copy.union(pending)) if merges else copy
+
+    def _parts(
+        self, version: int, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[DataFrame, DataFrame, int]:
+        """As of a version: the last full copy, the changes since, and how many merges made them."""
+        copied = self._copies.latest(up_to=version) or 0
+        if self._archive is None or self._copies.has(copied):
+            copy = select(self._copies.read(copied))
+        else:
+            copy = _as_states(clean(select(self._archive), keep=(ID,)))
+        return copy, select(self._changes.read_since(copied, up_to=version)), version - copied
 
     def _is_copy_due(self, version: int) -> bool:
-        copy, pending, merges = self._parts(version)
-        if merges >= MAX_PENDING_MERGES:
-            return True
-        return merges > 1 and pending.count() > MAX_PENDING_SHARE * copy.count()
+        merges = version - (self._copies.latest() or 0)
+        if merges == 1 or merges >= MAX_PENDING_MERGES:
+            return merges > 1
+        copy, pending, _ = self._parts(version)
+        return pending.count() > MAX_PENDING_SHARE * copy.count()
+
+
+def _as_states(readings: DataFrame) -> DataFrame:
+    unsent = {
+        SENT_AT: F.lit(None).cast("timestamp_ntz"),
+        MESSAGE_ID: F.lit(None).cast("bigint"),
+        "withdrawn": F.lit(False),
+    }
+    return readings.withColumns(unsent).select(ID, *_STATE)
 
 
 def _current(states: DataFrame) -> DataFrame:

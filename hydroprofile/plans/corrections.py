@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hydroprofile.functions.keys import year_month
 from hydroprofile.operators.corrections import CorrectedTable, RunningMeans
 from hydroprofile.plans import sql_fragments as sql
-from hydroprofile.plans.inputs import clean_archive
+from hydroprofile.plans.inputs import raw_archive
 from hydroprofile.runtime import scratch_folder
 from hydroprofile.schema import MONTH
 from hydroprofile.sources.tables import FEED, read_table
@@ -14,7 +14,10 @@ from hydroprofile.sources.tables import FEED, read_table
 
 def upsert_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed's new, corrected and withdrawn readings into the stored clean table."""
-    table = _stored_readings(spark, data_dir, output or scratch_folder(spark, "corrections"))
+    output = output or scratch_folder(spark, "corrections")
+    table = CorrectedTable(spark, f"{output}/readings", raw_archive(spark, data_dir))
+    if not table.has_copy():
+        table.store_copy()
     table.merge(read_table(spark, data_dir, FEED))
     return table.read()
 
@@ -34,7 +37,7 @@ def refresh_monthly_series(
 ) -> DataFrame:
     """Update the stored monthly series from the feed, with each month's count before and after."""
     output = output or scratch_folder(spark, "series")
-    table = _stored_readings(spark, data_dir, output)
+    table = CorrectedTable(spark, f"{output}/readings", raw_archive(spark, data_dir))
     series = RunningMeans(table, f"{output}/monthly_totals", MONTH, year_month())
     series.create()
     before = series.read().select(MONTH, F.col("measurement_count").alias("previous_count"))
@@ -55,10 +58,3 @@ WITH {sql.CLEAN}, stored AS (
 SELECT recomputed.*, coalesce(n, 0) AS previous_count
 FROM recomputed LEFT JOIN stored USING (year_month)
 """
-
-
-def _stored_readings(spark: SparkSession, data_dir: str, output: str) -> CorrectedTable:
-    """The clean table in ``output``. Only the first run there has to read the archive."""
-    table = CorrectedTable(spark, f"{output}/readings")
-    table.create(clean_archive(spark, data_dir))
-    return table

@@ -9,10 +9,11 @@ from hydroprofile.operators import corrections, membership
 from hydroprofile.operators.corrections import CorrectedTable, RunningMeans
 from hydroprofile.operators.membership import IdSet
 from hydroprofile.plans import corrections as jobs
-from hydroprofile.plans.inputs import clean_archive
+from hydroprofile.plans.inputs import raw_archive
 from hydroprofile.runtime import small_table
-from hydroprofile.schema import FEED_SCHEMA
-from tests.builders import awkward_tables, message, readings
+from hydroprofile.schema import ARCHIVE_SCHEMA, FEED_SCHEMA
+from hydroprofile.sources.versioned import VersionedTable
+from tests.builders import awkward_tables, message
 from tests.comparison import assert_same_table, plan_of, rows_of, run_sql
 from tests.faults import crash_after
 
@@ -20,10 +21,9 @@ from tests.faults import crash_after
 @pytest.fixture
 def table(spark, tmp_path):
     """Readings 0 and 1 in January at 10 and 20 degrees, and reading 2 in February at 30."""
-    stored = CorrectedTable(spark, str(tmp_path / "table"))
-    measures = [[0, 0, 0, temperature] for temperature in (10, 20, 30)]
-    stored.create(readings(spark, measures, ["2020-01", "2020-01", "2020-02"]))
-    return stored
+    values = enumerate([("2020-01", "10"), ("2020-01", "20"), ("2020-02", "30")])
+    rows = [(i, month, "0", "0", "0", degrees, "1", "1") for i, (month, degrees) in values]
+    return CorrectedTable(spark, str(tmp_path / "table"), small_table(spark, rows, ARCHIVE_SCHEMA))
 
 
 def merge(table, *messages):
@@ -34,9 +34,9 @@ def temperatures(table):
     return dict(rows_of(table.read().select("obs_id", "temp_adjusted")))
 
 
-def test_an_older_message_never_stands_in_even_after_compaction(table):
+def test_an_older_message_never_stands_in_even_after_a_new_copy(table):
     merge(table, message(5, 0, 9, "11"), message(6, 1, 9, "21", flag="4"), message(7, 8, 9, "x"))
-    table.compact()
+    table.store_copy()
     merge(table, message(8, 0, 2, "12"), message(9, 1, 2, "22"), message(4, 8, 9, "82"))
     assert temperatures(table) == {0: 11, 2: 30}
     merge(table, message(10, 1, 9, "23"), message(11, 8, 10, "83"))
@@ -64,8 +64,7 @@ def test_merging_in_pieces_equals_merging_at_once(
 ):
     monkeypatch.setattr(corrections, "MAX_PENDING_MERGES", max_pending)
     monkeypatch.setattr(corrections, "MAX_PENDING_SHARE", 100)
-    stored = CorrectedTable(spark, str(tmp_path))
-    stored.create(clean_archive(spark, awkward_dir))
+    stored = CorrectedTable(spark, str(tmp_path), raw_archive(spark, awkward_dir))
     feed = awkward_tables()["reading_feed"]
     for piece in range(3):
         merge(stored, *feed[piece::3])
@@ -86,6 +85,17 @@ def test_a_refresh_that_is_stopped_and_run_again_ends_in_the_same_series(
     assert_same_table(merged, run_sql(jobs.UPSERT_CORRECTIONS_SQL, awkward_dir))
 
 
+def test_a_merge_that_is_stopped_after_each_write_ends_in_the_same_stored_table(
+    spark, awkward_dir, tmp_path
+):
+    for _ in range(2):
+        with crash_after(VersionedTable, "write"):
+            jobs.upsert_corrections(spark, awkward_dir, str(tmp_path))
+    jobs.upsert_corrections(spark, awkward_dir, str(tmp_path))
+    without_archive = CorrectedTable(spark, str(tmp_path / "readings")).read()
+    assert_same_table(without_archive, run_sql(jobs.UPSERT_CORRECTIONS_SQL, awkward_dir))
+
+
 @pytest.mark.parametrize("limit, join", [(100, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_id_sets_are_exact_and_broadcast_only_when_small(spark, monkeypatch, limit, join):
     monkeypatch.setattr(membership, "MAX_BROADCAST_WORDS", limit)
