@@ -85,28 +85,23 @@ def rejected_readings(raw: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
 
     Flags are looked at first, then the time, then the measures.
     """
-    reasons = {
-        flag: F.when(~flags_pass([flag]).eqNullSafe(True), "flag")
-        for flag in (FLAGS if has_flags(raw) else ())
-    }
-    reasons[TIME] = F.when(F.col(TIME).isNull(), "missing")
-    for name in MEASURES:
-        reasons[name] = (
-            F.when(is_number(to_number(name)), None)
-            .when(is_missing(name), "missing")
-            .when(F.isnan(to_number(name)), "nan")
-            .otherwise("unparseable")
-        )
-    faults = [
-        F.struct(
-            F.lit(name).alias("failed_column"),
-            reason.alias("reason"),
-            F.col(name).cast("string").alias("raw_value"),
-        )
-        for name, reason in reasons.items()
-    ]
-    first = F.coalesce(*[F.when(fault["reason"].isNotNull(), fault) for fault in faults])
-    return raw.where(~is_clean(raw)).select(*keep, first.alias("fault")).select(*keep, "fault.*")
+    checks = {flag: flags_pass([flag]) for flag in FLAGS if has_flags(raw)}
+    checks[TIME] = F.col(TIME).isNotNull()
+    checks |= {name: is_number(to_number(name)) for name in MEASURES}
+
+    def fault(name: str) -> Column:
+        text = F.col(name).cast("string").alias("raw_value")
+        return F.struct(F.lit(name).alias("failed_column"), text)
+
+    first = F.coalesce(*[F.when(ok, None).otherwise(fault(name)) for name, ok in checks.items()])
+    reason = (
+        F.when(F.col("failed_column").isin(*FLAGS), "flag")
+        .when(is_missing("raw_value"), "missing")
+        .when(F.isnan(to_number("raw_value")), "nan")
+        .otherwise("unparseable")
+    )
+    faults = raw.select(*keep, F.inline(F.array(first))).where(F.col("failed_column").isNotNull())
+    return faults.select(*keep, "failed_column", reason.alias("reason"), "raw_value")
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
