@@ -29,17 +29,18 @@ _SAME_POINT = 1e-9
 def starting_centres(
     points: DataFrame, scaling: Scaling, counts: Sequence[int], seed: int
 ) -> list[Centres]:
-    """A set of centres for each count; smaller only if there are fewer distinct points."""
+    """A set of centres for each count; smaller only if there are fewer distinct points.
+
+    Centres are numbered in ascending order of the last feature, whichever start found them.
+    """
     if min(counts) < 1:
         raise ValueError("A cluster count must be at least 1")
     cells, weights = _grid_summary(points, scaling)
     if len(cells) == 0:
         return [cells for _ in counts]
     spread = _add_farthest(points, cells, max(counts))
-    return [
-        _best_start(cells, weights, k, seed) if k < len(cells) else Centres(scaling, spread[:k])
-        for k in counts
-    ]
+    sets = [_best_start(cells, weights, k, seed) if k < len(cells) else spread[:k] for k in counts]
+    return [Centres(scaling, centres[np.lexsort(centres.T)]) for centres in sets]
 
 
 def _grid_summary(
@@ -72,13 +73,13 @@ def _add_farthest(points: DataFrame, centres: Centres, k: int) -> np.ndarray:
     return centres.points
 
 
-def _best_start(cells: Centres, weights: np.ndarray, k: int, seed: int) -> Centres:
+def _best_start(cells: Centres, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     random, z = np.random.default_rng([seed, k]), cells.standardised
     tried = [_settle(z, weights, _draw_centres(z, weights, k, random)) for _ in range(_STARTS)]
     best = min(tried, key=lambda centres: weights @ _squared_distances(z, centres).min(axis=1))
     scaling = cells.scaling
     spreads = [scaling.stddev[name] if scaling.factor(name) else 0.0 for name in scaling.features]
-    return Centres(scaling, best * spreads + list(scaling.mean.values()))
+    return best * spreads + list(scaling.mean.values())
 
 
 def _draw_centres(

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,7 +49,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it on shared storage, safe from the loss of executors."""
     folder = shared_folder(df.sparkSession)
     context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return df.checkpoint()
 

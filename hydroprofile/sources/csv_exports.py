@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 
 FILE_ID = "file_id"
 
-# Quotes inside a quoted field are doubled, and a junk line may hold a great many commas.
-CSV_OPTIONS = {"header": True, "escape": '"', "maxColumns": 2**17}
+# The only escape is a doubled quote, and a junk line may hold a great many commas.
+CSV_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": 2**17}
 
 # The table of column positions is broadcast up to this size and shuffled beyond it.
 MAX_BROADCAST_BYTES = 256 * 2**20

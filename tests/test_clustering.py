@@ -82,6 +82,7 @@ def test_reported_sizes_are_those_of_the_reported_centres(spark, sample_dir, sam
     centres = matrix(table, *AXES, order_by="cluster_id")
     owner = brute_force.squared_distances(sample_scores, centres).argmin(axis=1)
     assert [row.n_rows for row in table.collect()] == np.bincount(owner).tolist()
+    assert list(centres[:, 3]) == sorted(centres[:, 3])
     assigned = clustering.water_mass_assignments(spark, sample_dir)
     np.testing.assert_array_equal(matrix(assigned, "cluster_id")[:, 0], owner)
 
