@@ -106,6 +106,15 @@ def test_logistic_scores_match_a_converged_mllib_fit_on_the_training_rows(spark,
     np.testing.assert_array_equal(found[:, 1], found[:, 0] > 0.5)
 
 
+def test_starting_from_a_sample_ends_at_the_fit_of_all_rows(spark, sample_dir, monkeypatch):
+    data = model_input(finite_archive(spark, sample_dir))
+    direct = fit_logistic(data.train, data.scaling)
+    monkeypatch.setattr("hydroprofile.models.logistic.START_ROWS", 350)
+    started = fit_logistic(data.train, data.scaling)
+    assert started != direct
+    assert started.slopes == pytest.approx(direct.slopes, abs=1e-3)
+
+
 def test_logistic_regression_separates_separable_classes(spark):
     table = with_label(readings(spark, ocean(400)), 500.0, "pres_adjusted")
     model = fit_logistic(table, fit_scaling(table, REGRESSION_FEATURES))
