@@ -1,7 +1,7 @@
 """Temperature over time.
 
-Readings are reduced to monthly totals before anything else happens, so a crowded place or month
-costs no more to shuffle than a quiet one, and windows see one row per month.
+Readings are reduced to totals before anything else happens, so a crowded place or month costs
+no more to shuffle than a quiet one, and windows see one row per month.
 """
 
 from pyspark.sql import Column, DataFrame, Window

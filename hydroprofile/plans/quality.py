@@ -46,6 +46,26 @@ FROM float_readings
 """
 
 
+def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each measure's null or empty values: a quick check that parses nothing."""
+    return audit.missing_counts(raw_archive(spark, data_dir))
+
+
+MISSING_COUNTS_SQL = "SELECT {} FROM float_readings".format(
+    ", ".join(f"count(*) FILTER (coalesce({name}, '') = '') AS {name}" for name in MEASURES)
+)
+
+
+def nan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each measure's values that read as NaN, as those of unadjusted profiles do."""
+    return audit.nan_counts(raw_archive(spark, data_dir))
+
+
+NAN_COUNTS_SQL = "SELECT {} FROM float_readings".format(
+    ", ".join(f"count(*) FILTER (isnan({sql.number(name)})) AS {name}" for name in MEASURES)
+)
+
+
 def audit_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each measure's missing, NaN, numeric and unparseable values before any filtering."""
     return audit.audit_measures(raw_archive(spark, data_dir))

@@ -73,6 +73,8 @@ class VersionedTable(VersionedFolder):
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as the given version, or the next, and return the stored rows."""
+        if self.schema:
+            df = df.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         with self.new_version(version) as folder:
             # Metrics and model parameters are a few local rows; one file keeps them in order.
             (df.coalesce(1) if df.isLocal() else df).write.parquet(folder)

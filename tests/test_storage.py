@@ -1,5 +1,6 @@
 """Versioned output, shared folders and caching."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -42,6 +43,12 @@ def test_writing_leaves_other_files_alone(spark, tmp_path):
     assert notes.read_text() == "mine"
 
 
+def test_rows_are_stored_in_the_declared_order_and_types(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, sent timestamp_ntz")
+    table.write(spark.sql("SELECT timestamp'2026-01-02 03:04:05' AS sent, 7 AS id"))
+    assert rows_of(table.read()) == [(7, datetime(2026, 1, 2, 3, 4, 5))]
+
+
 def test_an_unwritten_table_is_empty_if_its_schema_is_declared(spark, tmp_path):
     declared = VersionedTable(spark, str(tmp_path), "a bigint, b struct<c string>").read()
     assert (declared.columns, rows_of(declared)) == (["a", "b"], [])
