@@ -42,14 +42,14 @@ def sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
         yield fs.getContentSummary(match.getPath()).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that does not exist yet, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new name. It alone is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     fs, location = _locate(spark, path)
-    if fs.exists(location):
-        raise FileExistsError(path)
-    if not fs.mkdirs(location):
+    if fs.exists(location) or not fs.mkdirs(location):
         raise OSError(f"Could not create {path}")
     fs.deleteOnExit(location)
+    return path
 
 
 def touch(spark: SparkSession, path: str) -> None:

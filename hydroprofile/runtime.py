@@ -3,7 +3,6 @@
 import re
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,9 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage that is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
