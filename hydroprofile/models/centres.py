@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import sql_double, sql_fields
 from hydroprofile.models.scaling import Scaling
@@ -51,26 +53,31 @@ class Centres:
 def nearest_in_each(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
     """Each row once per set of centres, with the set's number and the nearest of its centres.
 
-    The sets share one scaling. Their coordinates enter as data rather than as constants of the
-    formula, so every k-means iteration reuses the code compiled for the first.
+    The sets share one scaling.
     """
     if max(map(len, sets)) <= MAX_UNROLLED:
         return _nearest_unrolled(df, sets)
-    return _nearest_in_array(df, sets)
+    return _nearest_in_numpy(df, sets)
 
 
 def _nearest_unrolled(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
+    """One formula per centre, in generated code.
+
+    The coordinates enter as data rather than as constants of the formulas, so every k-means
+    iteration reuses the code compiled for the first.
+    """
     scaling, k = sets[0].scaling, max(map(len, sets))
     coordinates = [[f"_centre_{j}_{name}" for name in scaling.features] for j in range(k)]
     fields = [name for centre in coordinates for name in centre]
     # A smaller set is padded with repeats of its centres, which lose every tie to the originals.
-    rows = [sql_fields(fields, np.resize(centres.points, len(fields))) for centres in sets]
+    padded = [sql_fields(fields, np.resize(centres.points, len(fields))) for centres in sets]
+    rows = ", ".join(f"struct({number} AS {SET}, {values})" for number, values in enumerate(padded))
     squares = [f"_squared_{j}" for j in range(k)]
     formulas = [f"{_squared_distance(scaling, c)} AS {s}" for c, s in zip(coordinates, squares)]
     least = f"least({', '.join(squares)})" if k > 1 else squares[0]
     cases = " ".join(f"WHEN {square} THEN {j}" for j, square in enumerate(squares))
     return (
-        _once_per_set(df, rows)
+        df.selectExpr("*", f"inline(array({rows}))")
         .selectExpr("*", *formulas)
         .selectExpr("*", f"{least} AS {SQUARED_DISTANCE}")
         .selectExpr("*", f"CASE {SQUARED_DISTANCE} {cases} ELSE 0 END AS {NEAREST}")
@@ -78,27 +85,28 @@ def _nearest_unrolled(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
     )
 
 
-def _nearest_in_array(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
-    scaling = sets[0].scaling
-    rows = [
-        "array({}) AS _centres".format(
-            ", ".join(f"struct({sql_fields(scaling.features, point)})" for point in centres.points)
-        )
-        for centres in sets
-    ]
-    squared = _squared_distance(scaling, [f"centre.{name}" for name in scaling.features])
-    best = f"array_min(transform(_centres, (centre, j) -> struct({squared} AS squared, j AS j)))"
-    return (
-        _once_per_set(df, rows)
-        .selectExpr("*", f"{best} AS _best")
-        .selectExpr("*", f"_best.squared AS {SQUARED_DISTANCE}", f"_best.j AS {NEAREST}")
-        .drop("_centres", "_best")
-    )
-
-
-def _once_per_set(df: DataFrame, fields_of_sets: Sequence[str]) -> DataFrame:
-    rows = [f"struct({number} AS {SET}, {fields})" for number, fields in enumerate(fields_of_sets)]
-    return df.selectExpr("*", f"inline(array({', '.join(rows)}))")
+def _nearest_in_numpy(df: DataFrame, sets: Sequence[Centres]) -> DataFrame:
+    """For many centres: a batch of rows against one centre at a time, in bounded memory."""
+    features = sets[0].scaling.features
+    weights = np.array([sets[0].scaling.factor(name) ** 2 for name in features])[:, None]
+    points_of_sets = [centres.points for centres in sets]
+
+    @F.pandas_udf(f"{SQUARED_DISTANCE} double, {NEAREST} int")
+    def nearest(set_numbers: pd.Series, rows: pd.DataFrame) -> pd.DataFrame:
+        least, owner = np.zeros(len(rows)), np.zeros(len(rows), dtype=np.int32)
+        for number, points in enumerate(points_of_sets):
+            members = np.flatnonzero(set_numbers == number)
+            values, best = rows.to_numpy().T[:, members], np.full(len(members), np.inf)
+            for j, point in enumerate(points):
+                squared = ((values - point[:, None]) ** 2 * weights).sum(axis=0)
+                owner[members[squared < best]] = j
+                best = np.minimum(best, squared)
+            least[members] = best
+        return pd.DataFrame({SQUARED_DISTANCE: least, NEAREST: owner})
+
+    repeated = df.selectExpr("*", f"explode(sequence(0, {len(sets) - 1})) AS {SET}")
+    found = repeated.withColumn("_found", nearest(SET, F.struct(*features)))
+    return found.select("*", "_found.*").drop("_found")
 
 
 def _squared_distance(scaling: Scaling, centre: Sequence[str]) -> str:

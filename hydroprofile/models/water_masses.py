@@ -1,5 +1,6 @@
 """Water masses: found by clustering, or given as named types."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,8 +54,8 @@ class WaterTypes:
         """Add the nearest type's ``type_id`` and ``type_name``, and the ``distance`` to it."""
         place = F.col("_type_place")
         described = {
-            TYPE_ID: F.get(F.lit(self.ids).cast("array<bigint>"), place),
-            TYPE_NAME: F.get(F.lit(self.names).cast("array<string>"), place),
+            TYPE_ID: F.get(F.from_json(F.lit(json.dumps(self.ids)), "array<bigint>"), place),
+            TYPE_NAME: F.get(F.from_json(F.lit(json.dumps(self.names)), "array<string>"), place),
         }
         assigned = self.centres.assign(readings, "_type_place")
         return assigned.withColumns(described).drop("_type_place")

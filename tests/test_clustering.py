@@ -54,6 +54,14 @@ def test_planted_groups_are_recovered(spark, k):
     assert len(set(zip(truth, found))) == len(set(found)) == k
 
 
+def test_fitting_counts_together_equals_fitting_each_alone(spark):
+    table = readings(spark, ocean(300))
+    together = kmeans.fit_kmeans_sweep(table, [3, 12], max_iterations=2)
+    for k, fitted in together.items():
+        alone = kmeans.fit_kmeans(table, k, max_iterations=2)
+        np.testing.assert_allclose(fitted.means.points, alone.means.points)
+
+
 def test_fewer_distinct_points_give_fewer_clusters(spark):
     table = readings(spark, [[0.1, 2, 3, 4]] * 9 + [[0.7, 2, 3, 5]] * 3)
     assert sorted(kmeans.fit_kmeans(table).sizes) == [3, 9]
