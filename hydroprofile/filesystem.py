@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name. It alone is removed when the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        fs, location = _locate(spark, path)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one already."""
     fs, location = _locate(spark, path)

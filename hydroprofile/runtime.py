@@ -3,7 +3,7 @@
 import re
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -79,6 +79,16 @@ def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[
                 spark.conf.set(key, before)
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table, to be run in a copy of its session, so the caller's settings stay put."""
+    spark = df.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    for key, value in settings.items():
+        copy.conf().set(key, value)
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, df._jdf.logicalPlan())
+    return DataFrame(moved, spark)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Present model parameters or metrics as a table, without starting Python workers."""
     struct = StructType.fromDDL(schema)
