@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydroprofile.llm.skew import salted_lookup
 from hydroprofile.llm.workspace import Store
+from hydroprofile.operators.skew import salted_lookup
 
 LINKS_PER_TASK = 1_000_000
 

@@ -31,8 +31,8 @@ from hydroprofile.llm import arrays
 from hydroprofile.llm.frames import doc_id, whole_text
 from hydroprofile.llm.maxent import END_SLOT, MaxEnt
 from hydroprofile.llm.sharing import Shared
-from hydroprofile.llm.skew import salted_lookup
 from hydroprofile.llm.workspace import workspace
+from hydroprofile.operators.skew import salted_lookup
 from hydroprofile.runtime import checkpointed
 from hydroprofile.schema import SEED
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hydroprofile.llm.frames import one_row_per_id, unused_name
-from hydroprofile.llm.skew import each_below, salted_lookup
+from hydroprofile.operators.skew import each_below, salted_lookup
 from hydroprofile.runtime import checkpointed
 from hydroprofile.schema import SEED
 

@@ -31,8 +31,8 @@ from hydroprofile.llm import arrays
 from hydroprofile.llm.components import connected_components
 from hydroprofile.llm.frames import doc_id, one_row_per_id, whole_text
 from hydroprofile.llm.order_minhash import OrderMinHash, hash_words, labelled
-from hydroprofile.llm.skew import each_below, salted_lookup
 from hydroprofile.llm.workspace import Store, workspace
+from hydroprofile.operators.skew import each_below, salted_lookup
 from hydroprofile.runtime import checkpointed
 
 TILE_NODES = 128

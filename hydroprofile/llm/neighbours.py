@@ -28,7 +28,6 @@ from hydroprofile.llm import arrays
 from hydroprofile.llm.centroid_graph import CentroidGraph, unit
 from hydroprofile.llm.frames import bounded_sample
 from hydroprofile.llm.sharing import Shared
-from hydroprofile.llm.skew import each_below, shuffle_partitions
 from hydroprofile.llm.vector_scan import (
     HIT_LISTS,
     Hits,
@@ -38,6 +37,7 @@ from hydroprofile.llm.vector_scan import (
     scan,
     usable_vectors,
 )
+from hydroprofile.operators.skew import each_below, shuffle_partitions
 from hydroprofile.runtime import checkpointed
 from hydroprofile.schema import SEED
 

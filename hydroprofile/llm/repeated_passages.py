@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from hydroprofile.llm import arrays, suffix_array
 from hydroprofile.llm.frames import doc_id
-from hydroprofile.llm.skew import each_below, salted_lookup
 from hydroprofile.llm.workspace import workspace
+from hydroprofile.operators.skew import each_below, salted_lookup
 from hydroprofile.runtime import checkpointed
 
 _DOC = "doc struct<doc_id: long, variant: long>"
@@ -81,8 +81,12 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
         .select("doc", "data", "n_rows", F.inline("segments"))
         .withColumn("data", content)
     )
-    marks = _sorted_repeats(segments.where("NOT crowded"), matching).unionByName(
-        _crowded_repeats(segments.where("crowded"), matching)
+    # Windows of crowded anchors are taken to repeat, unless they turn out to occur just once.
+    presumed = suspects.select("doc", F.inline("segments")).where("crowded")
+    marks = (
+        _sorted_repeats(segments.where("NOT crowded"), matching)
+        .unionByName(presumed.selectExpr("doc", "start", "windows", "1 AS sign"))
+        .unionByName(_single_windows(segments.where("crowded"), matching))
     )
     mark = F.struct("start", "windows", "sign")
     marked = texts.join(marks.groupBy("doc").agg(F.collect_list(mark).alias("marks")), "doc", "left")
@@ -206,17 +210,14 @@ def _repeats_in_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["doc", "start", "windows"])
 
 
-def _crowded_repeats(segments: DataFrame, matching: Matching) -> DataFrame:
-    """Mark all windows of crowded anchors, and unmark those that occur once.
-
-    A window that occurs once has just one place, so nothing is joined back on a hot key.
-    """
+def _single_windows(segments: DataFrame, matching: Matching) -> DataFrame:
+    """Unmark the windows that occur once. Each has one place, so no hot key is joined back."""
     tally = [
         F.sum("n_rows").alias("n_rows"),
         *[F.min(name).alias(name) for name in ("doc_id", "variant", "start")],
     ]
     window = F.substring("data", F.col("shift").cast("int") + 1, F.lit(matching.length))
-    single = (
+    return (
         segments.select("doc.*", "start", "n_rows", "data")
         .groupBy("data")
         .agg(*tally)
@@ -227,7 +228,6 @@ def _crowded_repeats(segments: DataFrame, matching: Matching) -> DataFrame:
         .where("n_rows = 1")
         .selectExpr("struct(doc_id, variant) AS doc", "start", "1 AS windows", "-1 AS sign")
     )
-    return segments.selectExpr("doc", "start", "windows", "1 AS sign").unionByName(single)
 
 
 def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
