@@ -26,21 +26,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, sorted."""
-    fs, location = _locate(spark, pattern)
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(location))
-    if not paths:
-        return []
-    # Joined in the JVM, the paths cross to Python in one call rather than several calls each.
-    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at or below ``path``."""
+    fs, location = _locate(spark, path)
+    return fs.getContentSummary(location).getLength()
 
 
-def sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
-    """The bytes at or below each path that matches ``pattern``, measured as they are asked for."""
-    fs, location = _locate(spark, pattern)
-    for match in fs.globStatus(location) or []:
-        yield fs.getContentSummary(match.getPath()).getLength()
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The URI, size and modification time of each file that Spark wrote into a folder."""
+    fs, pattern = _locate(spark, f"{escape_glob(folder)}/part-*")
+    return [
+        (file.getPath().toUri().toString(), file.getLen(), file.getModificationTime())
+        for file in fs.globStatus(pattern)
+    ]
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -65,13 +63,12 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         fs.cancelDeleteOnExit(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless there is one already."""
-    fs, location = _locate(spark, path)
-    fs.createNewFile(location)
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a value as a new JSON file, like :func:`write_text`."""
+    write_text(spark, path, json.dumps(value, indent=2))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file. It appears under its name only once it is complete."""
     fs, location = _locate(spark, path)
     if fs.exists(location):
@@ -79,7 +76,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     if not fs.rename(draft, location):

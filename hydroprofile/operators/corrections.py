@@ -2,7 +2,8 @@
 
 Corrections land all over the archive, so rewriting the files that they touch would rewrite all of
 them. A merge therefore stores only what changed, reads apply those changes to the last full copy,
-and a new full copy is written once enough changes have piled up.
+and a new full copy is written once the changes amount to a good share of it. Both are stored in id
+order, so a merge or a refresh reads only the ranges of ids that it touches.
 """
 
 from collections.abc import Callable
@@ -14,10 +15,9 @@ from hydroprofile.functions.values import to_number
 from hydroprofile.operators.cleaning import clean, is_clean
 from hydroprofile.operators.membership import IdSet
 from hydroprofile.schema import CLEAN_SCHEMA, CORE, ID, MEASURES, MESSAGE_ID, SENT_AT, TEMPERATURE
-from hydroprofile.sources.versioned import VersionedTable
+from hydroprofile.sources.versioned import AppendedTable, VersionedTable
 
-# A new full copy is due after this many merges, or once several have changed this share of it.
-MAX_PENDING_MERGES = 32
+# A new full copy is due once several merges have changed this share of the last.
 MAX_PENDING_SHARE = 0.25
 
 # Temperatures of at least this size are fill values or infinities. In a running sum they would
@@ -44,7 +44,7 @@ class CorrectedTable:
         self.spark = spark
         self._archive = archive
         self._copies = VersionedTable(spark, f"{folder}/copies", _SCHEMA)
-        self._changes = VersionedTable(spark, f"{folder}/changes", _SCHEMA)
+        self._changes = AppendedTable(spark, f"{folder}/changes", _SCHEMA)
 
     @property
     def version(self) -> int:
@@ -59,7 +59,7 @@ class CorrectedTable:
         """Write a full copy with all changes applied, so that reading needs no join."""
         version = self.version
         if not self._copies.has(version):
-            self._copies.write(self._states(version), version)
+            self._copies.write(self._states(version).sortWithinPartitions(ID), version)
 
     def merge(self, feed: DataFrame) -> None:
         """Let each reading's current message insert or replace it if clean, else remove it.
@@ -75,7 +75,7 @@ class CorrectedTable:
             ranks = rivals.select(ID, rank.alias("rival"))
             contested = changes.join(ranks.hint("merge"), ID, "left")
             changes = contested.where(rival.isNull() | (rank > rival)).drop("rival")
-        self._changes.write(changes, version + 1)
+        self._changes.write(changes.sortWithinPartitions(ID), version + 1)
         if self._is_copy_due(version + 1):
             self.store_copy()
 
@@ -115,11 +115,8 @@ class CorrectedTable:
         return copy, select(self._changes.read_since(copied, up_to=version)), version - copied
 
     def _is_copy_due(self, version: int) -> bool:
-        merges = version - (self._copies.latest() or 0)
-        if merges == 1 or merges >= MAX_PENDING_MERGES:
-            return merges > 1
-        copy, pending, _ = self._parts(version)
-        return pending.count() > MAX_PENDING_SHARE * copy.count()
+        copy, pending, merges = self._parts(version)
+        return merges > 1 and pending.count() > MAX_PENDING_SHARE * copy.count()
 
 
 def _as_states(readings: DataFrame) -> DataFrame:
@@ -139,7 +136,7 @@ def _current(states: DataFrame) -> DataFrame:
 class RunningMeans:
     """Stored counts and mean temperatures per group of a corrected table.
 
-    A refresh updates only the groups of changed readings, and reads only the changes.
+    A refresh reads the changes, and the ranges of the table that hold the readings they replace.
     """
 
     def __init__(self, table: CorrectedTable, folder: str, name: str, group: Column):

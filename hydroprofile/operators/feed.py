@@ -11,7 +11,8 @@ def new_messages(feed: DataFrame, archive: DataFrame, finite: bool = False) -> D
     """Each clean message about a reading that is nowhere in the archive, once.
 
     The archive is first cut down to the ids in the feed, so it is not shuffled for a small feed.
+    Redeliveries are combined first, so a message that is sent over and over is no hot key.
     """
     known = IdSet.of(feed).also_in(archive)
-    messages = clean(known.others(feed), (MESSAGE_ID, ID, SENT_AT), finite)
-    return messages.dropDuplicates([MESSAGE_ID])
+    messages = clean(feed, (MESSAGE_ID, ID, SENT_AT), finite).dropDuplicates([MESSAGE_ID])
+    return known.others(messages)

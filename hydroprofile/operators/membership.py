@@ -1,9 +1,15 @@
 """Sets of ids as bitmaps, for filtering a large table without shuffling it.
 
 A bitmap has one row per occupied ``word`` of 64 consecutive ids, with the ``bits`` that are set.
-Ids are handed out in sequence, so there are usually far fewer words than ids.
+Ids are handed out in sequence, so there are usually far fewer words than ids. For the same
+reason tables are stored roughly in id order, and a few ranges around a set's ids let a scan skip
+most files and pages.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +20,9 @@ BITMAP_SCHEMA = "word bigint, bits bigint"
 # A hash table of this many words takes roughly 100 MB.
 MAX_BROADCAST_WORDS = 2_000_000
 
+# The span of a set's ids is cut into about 2 to this power ranges, of which the occupied are read.
+_RANGE_BITS = 6
+
 
 def bitmap_of(df: DataFrame, column: str) -> DataFrame:
     """The bitmap of a column of ids."""
@@ -33,22 +42,26 @@ class IdSet:
     is not used: for one column of a wide, compressed table it is far too low.
     """
 
-    def __init__(self, bitmap: DataFrame, at_most: int, column: str = ID):
+    def __init__(
+        self, bitmap: DataFrame, at_most: int, column: str = ID, span: tuple[int, int] | None = None
+    ):
         self.at_most = at_most
         self.column = column
-        self._bitmap = bitmap.toDF("_word", "_bits").hint(
-            "broadcast" if at_most <= MAX_BROADCAST_WORDS else "merge"
-        )
+        self._span = span
+        self._words = bitmap.toDF("_word", "_bits")
+        self._bitmap = self._words.hint("broadcast" if at_most <= MAX_BROADCAST_WORDS else "merge")
 
     @classmethod
     def of(cls, df: DataFrame, column: str = ID) -> "IdSet":
         """The ids of a table. Its words are counted only if it has too many rows to be sure."""
-        bitmap, n_rows = bitmap_of(df, column), df.count()
-        return cls(bitmap, n_rows if n_rows <= MAX_BROADCAST_WORDS else bitmap.count(), column)
+        bitmap = bitmap_of(df, column)
+        n_rows, lowest, highest = df.agg(F.count("*"), F.min(column), F.max(column)).first()
+        at_most = n_rows if n_rows <= MAX_BROADCAST_WORDS else bitmap.count()
+        return cls(bitmap, at_most, column, (lowest or 0, highest or 0))
 
     def members(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` whose id is in the set."""
-        return self._filter(df, "left_semi")
+        """The rows of ``df`` whose id is in the set. Only its ranges of ids are read."""
+        return self._filter(df.where(self._in_ranges) if self._span else df, "left_semi")
 
     def others(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose id is not in the set."""
@@ -64,6 +77,23 @@ class IdSet:
         shared = matched.selectExpr("word", "bits & _bits AS bits")
         return IdSet(merged(shared), self.at_most, self.column)
 
+    @cached_property
+    def _in_ranges(self) -> str:
+        lowest, highest = (end >> 6 for end in self._span)
+        coarse = F.shiftright("_word", max((highest - lowest).bit_length() - _RANGE_BITS, 0))
+        occupied = self._words.groupBy(coarse).agg(F.min("_word"), F.max("_word")).collect()
+        ranges = [(first << 6, last << 6 | 63) for _, first, last in sorted(occupied)]
+        return _in_any(self.column, ranges) if ranges else "false"
+
     def _filter(self, df: DataFrame, how: str) -> DataFrame:
         word, bit = f"shiftright({self.column}, 6)", f"int({self.column} & 63)"
         return df.join(self._bitmap, F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1"), how)
+
+
+def _in_any(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """A test for ascending ranges that Parquet can take over, nested so that a row needs few steps."""
+    within = f"{column} >= {ranges[0][0]}L AND {column} <= {ranges[-1][1]}L"
+    if all(low == high + 1 for (_, high), (low, _) in pairwise(ranges)):
+        return f"({within})"
+    half = len(ranges) // 2
+    return f"({within} AND ({_in_any(column, ranges[:half])} OR {_in_any(column, ranges[half:])}))"

@@ -79,14 +79,20 @@ def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[
                 spark.conf.set(key, before)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, so that those of the caller's stay as they are."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same table, to be run in a copy of its session, so the caller's settings stay put."""
-    spark = df.sparkSession
-    copy = spark._jsparkSession.cloneSession()
-    for key, value in settings.items():
-        copy.conf().set(key, value)
-    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, df._jdf.logicalPlan())
-    return DataFrame(moved, spark)
+    """The same table, to be run under other settings. Its files are split as they were."""
+    return from_plan(session_with(df.sparkSession, settings), df._jdf.logicalPlan())
+
+
+def from_plan(spark: SparkSession, plan) -> DataFrame:
+    """The table of a JVM logical plan, to be run in the given session."""
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession, plan), spark)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

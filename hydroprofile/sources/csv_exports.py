@@ -1,6 +1,6 @@
 """CSV exports whose headers differ from file to file.
 
-Spark's CSV reader applies one header to all files. Here it reads fields by position instead, and
+Spark's CSV reader applies one header to all files. Here it reads whole lines instead, and
 each record is joined to its file's row in a table of column positions. That is a single scan
 however many layouts there are, and large files are still split across tasks.
 
@@ -16,40 +16,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import all_of
-from hydroprofile.runtime import checkpointed
+from hydroprofile.operators.skew import each_below
 from hydroprofile.schema import CORE, FLAGS, GOOD_FLAGS
-from hydroprofile.sources.csv_headers import file_path, file_reader, read_headers
+from hydroprofile.sources.csv_headers import read_headers, read_records, split_fields, unquoted
 
 log = logging.getLogger(__name__)
 
 FILE_ID = "file_id"
 
-# The only escape is a doubled quote, and a junk line may hold a great many commas.
-CSV_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": 2**17}
-
 # The table of column positions is broadcast up to this size and shuffled beyond it.
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# Records are joined by file and by slice of this size, so that no large file is a hot key.
+SLICE_BYTES = 2**30
+
 
 def read_observations(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files that share one header, with all of their columns, as text."""
-    return spark.read.options(**CSV_OPTIONS).csv(location)
+    """Read CSV files as text, with all the columns that the first one with a header names."""
+    exports = CsvExports(spark, location)
+    names = exports.first_header()
+    if not names:
+        raise FileNotFoundError(f"No CSV file with a header in {location}")
+    records = exports.records(names)
+    numbered = records.toDF(*map(str, range(len(records.columns))))
+    return numbered.drop("0").toDF(*names)
 
 
 class CsvExports:
     """The CSV files under a location, as they were when their headers were first read."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str | list[str],
-        file_id: Column | None = None,
-        size: int | None = None,
+        self, spark: SparkSession, location: str | list[str], file_id: Column | None = None
     ):
         self.spark = spark
         self.location = location
         self._file_id = (F.col("path") if file_id is None else file_id).alias(FILE_ID)
-        self._size = size
+
+    def first_header(self) -> list[str]:
+        """The column names of the first file, by path, that has any."""
+        named = self._headers.where(F.size("names") > 0)
+        return named.agg(F.min_by("names", "path")).first()[0] or []
 
     def records(self, columns: Sequence[str] = (*CORE, *FLAGS)) -> DataFrame:
         """Every record as text: ``file_id`` and ``columns``, null where its header lacks one."""
@@ -66,10 +72,9 @@ class CsvExports:
 
     def validate(self) -> DataFrame:
         """One row per export: its size, the required columns it lacks and whether it has flags."""
-        counts = self._fields(1).groupBy(file_path()).count()
+        counts = read_records(self.spark, self.location).groupBy("path").count()
         return (
-            self._described_headers()
-            .join(counts, "path", "left")
+            self._headers.join(counts, "path", "left")
             .groupBy(FILE_ID, F.size("names").alias("n_columns"), "missing_columns", "has_flags")
             .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_records"))
             .withColumn("is_valid", F.col("missing_columns") == "")
@@ -81,57 +86,54 @@ class CsvExports:
         lacking = self._headers.where(F.col("missing_columns") != "")
         return lacking.select(FILE_ID, "missing_columns").distinct()
 
-    def _described_headers(self) -> DataFrame:
+    @cached_property
+    def _headers(self) -> DataFrame:
         missing = F.array_except(F.lit(list(CORE)), "names")
-        return read_headers(self.spark, self.location, self._size).select(
+        return read_headers(self.spark, self.location).select(
             "path",
+            "size",
             "names",
             self._file_id,
             F.array_join(missing, ",").alias("missing_columns"),
             all_of(F.array_contains("names", flag) for flag in FLAGS).alias("has_flags"),
         )
 
-    @cached_property
-    def _headers(self) -> DataFrame:
-        return checkpointed(self._described_headers())
-
-    def _fields(self, width: int) -> DataFrame:
-        schema = ", ".join(f"field_{place} string" for place in range(1, width + 1))
-        return file_reader(self.spark).options(**CSV_OPTIONS).schema(schema).csv(self.location)
-
     def _records(self, columns: Sequence[str]) -> DataFrame:
         places = {f"place_{i}": F.array_position("names", name) for i, name in enumerate(columns)}
         layouts = self._headers.withColumns(places)
-        in_use, size = _inspect(layouts, list(places))
+        width, size = _inspect(layouts, list(places))
+        slices = each_below(_n_slices()).alias("slice")
+        lookup = layouts.select("path", slices, FILE_ID, "has_flags", *places)
+        lookup = lookup.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+        # Only the start of a line is split, unless quotes there may hide commas.
+        quoted = F.col("start").contains('"')
+        fields = F.when(quoted, split_fields(F.col("line"))).otherwise(F.split("start", ","))
+        values = [F.get("fields", F.col(place).cast("int") - 1) for place in places]
+        texts = [F.when(~value.isin("", '""'), unquoted(value)) for value in values]
+        return (
+            read_records(self.spark, self.location)
+            .withColumn("start", F.substring_index("line", ",", width))
+            .withColumns({"fields": fields, "slice": F.floor(F.col("split_start") / SLICE_BYTES)})
+            .join(lookup, ["path", "slice"])
+            .select(FILE_ID, *[text.alias(name) for text, name in zip(texts, columns)], "has_flags")
+        )
 
-        # A spare field keeps column pruning on, under which ragged lines take no slow error path.
-        width = max((number for numbers in in_use.values() for number in numbers), default=0) + 1
-        fields = self._fields(width).select("*", file_path())
-        # Beyond the broadcast limit, adaptive execution splits the partitions of very large files.
-        strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
-        lookup = layouts.select("path", FILE_ID, "has_flags", *places).hint(strategy)
-        values = [_field_at(place, in_use[place]).alias(c) for place, c in zip(places, columns)]
-        return fields.join(lookup, "path").select(FILE_ID, *values, "has_flags")
 
+def _n_slices() -> Column:
+    return F.floor(F.col("size") / SLICE_BYTES) + 1
 
-def _inspect(layouts: DataFrame, places: Sequence[str]) -> tuple[dict[str, list[int]], int]:
-    """The field numbers that occur in each place, and the layouts' size. Logs unusable files."""
+
+def _inspect(layouts: DataFrame, places: Sequence[str]) -> tuple[int, int]:
+    """The highest field number in use, and the layouts' size in bytes. Logs unusable files."""
     row_bytes = F.octet_length(F.concat_ws("", "path", FILE_ID)) + 8 * (len(places) + 8)
     lacking = F.col("missing_columns") != ""
-    in_use, size, n_lacking, example = layouts.agg(
-        F.struct(*[F.array_remove(F.collect_set(place), 0).alias(place) for place in places]),
-        F.sum(row_bytes),
+    width, size, n_lacking, example = layouts.agg(
+        F.max(F.array_max(F.array(*places))),
+        F.sum(row_bytes * _n_slices()),
         F.count_if(lacking),
         F.min(F.when(lacking, F.struct("path", "missing_columns"))),
     ).first()
     if n_lacking:
         log.warning("%d CSV files lack a required column; %s lacks %s", n_lacking, *example)
-    return in_use.asDict(), size or 0
-
-
-def _field_at(place: str, candidates: Sequence[int]) -> Column:
-    """The field whose number is in ``place``. Fields that are no candidate are never parsed."""
-    if not candidates:
-        return F.lit(None).cast("string")
-    cases = " ".join(f"WHEN {number} THEN field_{number}" for number in sorted(candidates))
-    return F.expr(f"CASE {place} {cases} END")
+    return width or 1, size or 0

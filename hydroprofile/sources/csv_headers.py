@@ -1,110 +1,77 @@
-"""The header of every CSV file under a location, found by the executors."""
-
-import io
-import logging
-import re
-from collections.abc import Iterator
-from functools import cache
-from itertools import accumulate
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
+"""The lines and fields of CSV files, and the header of each, found by the executors."""
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
-from hydroprofile import filesystem
-
-log = logging.getLogger(__name__)
-
-# Up to this size, scanning the files is quicker than starting Python workers to open them.
-MAX_SCANNED_BYTES = 2 * 2**30
-
-# Compressed files that only Hadoop's codecs can open.
-_HADOOP_FORMATS = r"\.(deflate|gzip|lz4|lzo|snappy|zstd)$"
+from hydroprofile.runtime import checkpointed, from_plan, session_with
 
 # Spark's CSV reader takes a line of only these characters to be blank.
 _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# When opening a file counts as dearer than reading any, each file is one task and is not split.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "16t",
+    "spark.sql.files.openCostInBytes": "16t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
-def read_headers(
-    spark: SparkSession, location: str | list[str], size: int | None = None
-) -> DataFrame:
-    """One row per non-empty file: its ``path`` and the ``names`` on its first non-blank line.
+def read_headers(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """One row per file: its ``path``, its ``size`` and the ``names`` on its first non-blank line.
 
-    Large inputs have only the start of each file read. ``size`` is their total in bytes, for
-    callers that know it already.
+    A task stops reading at that line. Blank and zero-byte files have no names.
     """
-    patterns = [location] if isinstance(location, str) else location
-    measured = (n_bytes for pattern in patterns for n_bytes in filesystem.sizes(spark, pattern))
-    so_far = accumulate(measured) if size is None else [size]
-    is_large = any(total > MAX_SCANNED_BYTES for total in so_far)
-    lines = _peek_first_lines(spark, patterns) if is_large else None
-    if lines is None:
-        lines = _scan_first_lines(spark, patterns)
-    return lines.select("path", _split_fields(F.col("line")).alias("names"))
-
-
-def file_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that takes in the files of all subfolders."""
-    return spark.read.option("recursiveFileLookup", True)
+    lines = _file_reader(session_with(spark, _ONE_FILE_PER_TASK)).text(location)
+    filled = lines.where(F.btrim("value", F.lit(_BLANK)) != "")
+    described = filled.select(_file_path(), "value", F.col("_metadata.file_size").alias("size"))
+    names = F.transform(split_fields(F.max("value")), unquoted)
+    headers = (
+        _first_row_of_each_task(described)
+        .unionByName(_listing(lines), allowMissingColumns=True)
+        .groupBy("path")
+        .agg(F.zeroifnull(F.max("size")).alias("size"), F.coalesce(names, F.array()).alias("names"))
+    )
+    return from_plan(spark, checkpointed(headers)._jdf.logicalPlan())
 
 
-def file_path() -> Column:
-    """The URI of the file that a row was read from."""
-    return F.col("_metadata.file_path").alias("path")
+def read_records(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Each non-blank ``line`` after a header, with its file's ``path`` and its ``split_start``."""
+    # No line holds a carriage return, so the CSV reader only skips headers and cuts no field.
+    whole_lines = dict.fromkeys(("sep", "quote", "escape"), "\r")
+    lines = _file_reader(spark).csv(location, "line string", header=True, **whole_lines)
+    return lines.select("line", _file_path(), F.col("_metadata.file_block_start").alias("split_start"))
 
 
-def _split_fields(line: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_extract(field, '^"(.*)"$', 1)
-        return F.when(field.rlike('^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes, which protect commas."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.coalesce(F.transform(fields, unquoted), F.array())
 
+def unquoted(field: Column) -> Column:
+    """A field without its enclosing quotes. The only escape is a doubled quote."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-def _scan_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    """Read the files as text. A task sees a file's first split in order, so a counter ranks it."""
-    filled = F.btrim("value", F.lit(_BLANK)) != ""
-    starts_filled = F.ascii("value") > ord(" ")
-    place = F.when(starts_filled | filled, F.monotonically_increasing_id())
-    return (
-        file_reader(spark)
-        .text(patterns)
-        .where("_metadata.file_block_start = 0")
-        .select(file_path(), "value", place.alias("place"))
-        .groupBy("path")
-        .agg(F.min_by("value", "place").alias("line"))
-    )
+
+def _file_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _file_path() -> Column:
+    return F.col("_metadata.file_path").alias("path")
+
+
+def _first_row_of_each_task(df: DataFrame) -> DataFrame:
+    """A limit is one per partition and then one overall. This is the former alone."""
+    return from_plan(df.sparkSession, df.limit(1)._jdf.logicalPlan().child())
 
 
-def _peek_first_lines(spark: SparkSession, patterns: list[str]) -> DataFrame | None:
-    """Open each file with Arrow and stop at its header. None if Arrow cannot open them all."""
-
-    # These are nested so that they are shipped by value: executors need not have this package.
-    def first_lines(uris: list[str]) -> Iterator[str | None]:
-        connect = cache(FileSystem.from_uri)
-        for uri in uris:
-            storage, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", uri).groups()
-            fs, root = connect(re.sub("^s3[an]:", "s3:", storage) + "/")
-            with fs.open_input_stream(root.rstrip("/") + unquote(path)) as stream:
-                text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
-                yield next((line.rstrip("\n") for line in text if line.strip(_BLANK)), None)
-
-    def with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = list(first_lines(batch["path"].to_pylist()))
-            yield batch.append_column("line", pa.array(lines, pa.string()))
-
-    files = file_reader(spark).format("binaryFile").load(patterns).select(file_path())
-    if not files.where(F.col("path").rlike(_HADOOP_FORMATS)).isEmpty():
-        return None
-    try:
-        list(first_lines([probe.path for probe in files.take(1)]))
-    except (OSError, pa.ArrowException) as error:
-        log.warning("Scanning the exports for their headers, as Arrow cannot open them: %s", error)
-        return None
-    return files.mapInArrow(with_first_lines, "path string, line string")
+def _listing(df: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a table, including the empty ones that no scan opens."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    paths = jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    as_in_scans = F.regexp_replace("value", r"^(\w+):///", "$1:/")
+    return DataFrame(listed.toDF(), spark).select(as_in_scans.alias("path"))

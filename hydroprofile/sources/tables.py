@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from hydroprofile.filesystem import escape_glob
 
@@ -23,11 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Read a table as a stream of the files that it has and gains, with a declared schema."""
+    """Read a table, partitioned or not, as a stream of the files that it has and gains."""
     # The file source rejects the path of a single file but accepts a pattern that matches it.
     pattern = escape_glob(f"{data_dir}/{name}") + "[.]parquet"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return take_old_files(reader).parquet(pattern)
+    reader = take_old_files(spark.readStream).option("maxBytesPerTrigger", batch_bytes)
+    declared = StructType.fromDDL(schema).names
+    # Read with a schema of no real column, a table has just those that its folder names hold.
+    in_folder_names = spark.read.schema("_nothing int").parquet(pattern).columns
+    if set(declared).isdisjoint(in_folder_names):
+        return reader.schema(schema).parquet(pattern, recursiveFileLookup=True)
+    with_partitions = spark.read.schema(schema).parquet(pattern).schema
+    return reader.schema(with_partitions).parquet(f"{data_dir}/{name}.parquet").select(declared)
 
 
 def take_old_files(reader: DataStreamReader) -> DataStreamReader:

@@ -1,14 +1,16 @@
 """Output that is replaced or extended atomically.
 
-Every write goes to a new folder, ``v<number>-<attempt>``, and counts only once it holds a
-``_SUCCESS`` marker. So readers never see half a result, a failed job leaves the previous
-result in place, and a job can read the version that it is replacing. Nothing is deleted: expiring
-old versions is left to the storage's retention rules. A table takes one writer at a time.
+Every write goes to a new folder, ``version=<number>-<attempt>``, and counts only once a manifest in
+``_commits`` names it. So readers never see half a result, a failed job leaves the previous result
+in place, and a job can read the version that it is replacing. Manifests are numbered without gaps,
+so the newest is found by bisection and versions are never listed. Nothing is deleted: expiring old
+versions is left to the storage's retention rules. A table takes one writer at a time.
 """
 
+import json
 import math
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -20,35 +22,29 @@ from pyspark.sql.types import StructType
 from hydroprofile import filesystem
 from hydroprofile.runtime import in_parallel
 
-_MARKER = "_SUCCESS"
-_ATTEMPT = re.compile(r"/(v(\d+)-[0-9a-f]+)$")
+# Every so many batches are summarised together, then every so many of those, and so on. A summary
+# of folders that are small in total is a compacted copy; any other just lists them.
+BATCHES_PER_SPAN = 16
+MAX_COMPACTED_BYTES = 2**30
 
 
 class VersionedFolder:
-    """A folder of numbered versions of anything."""
+    """A folder of numbered versions of anything. Their numbers rise but may skip."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-
-    def versions(self, after: int = -1, up_to: float = math.inf) -> Iterator[tuple[int, str]]:
-        """The number and folder of each complete version in a range, newest first."""
-        listed = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/v*")
-        attempts = [(int(found[2]), found[1]) for found in map(_ATTEMPT.search, listed) if found]
-        for number, name in sorted(attempts, reverse=True):
-            folder = f"{self.path}/{name}"
-            if after < number <= up_to and filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
-                yield number, folder
-                up_to = number - 1
+        self._n_commits = 0
 
     def latest(self, up_to: float = math.inf) -> int | None:
         """The number of the newest complete version, if there is one."""
-        return next((number for number, _ in self.versions(up_to=up_to)), None)
+        return self._newest(up_to).get("version")
 
     def folder(self, version: int | None = None) -> str | None:
         """The folder of the given version, or of the newest, if it is complete."""
-        found = self.versions() if version is None else self.versions(version - 1, version)
-        return next((folder for _, folder in found), None)
+        commit = self._newest(math.inf if version is None else version)
+        found = commit and version in (None, commit["version"])
+        return f"{self.path}/{commit['folder']}" if found else None
 
     def has(self, version: int) -> bool:
         """Whether the given version is complete."""
@@ -57,11 +53,38 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, version: int | None = None) -> Iterator[str]:
         """Give a folder to fill. If the block succeeds, it becomes the given or next version."""
-        if version is None:
-            version = (self.latest() or 0) + 1
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        latest, number = self.latest(), self._n_commits + 1
+        version = (latest or 0) + 1 if version is None else version
+        if latest is not None and version <= latest:
+            raise ValueError(f"{self.path} already has version {latest}")
+        name = _new_name("version", version)
+        yield f"{self.path}/{name}"
+        commit = self._describe(number, version, name)
+        filesystem.write_json(self.spark, self._manifest(number), commit)
+        self._n_commits = number
+
+    def _describe(self, number: int, version: int, name: str) -> dict:
+        return {"version": version, "folder": name}
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def _count_commits(self) -> int:
+        def is_absent(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest(number))
+
+        known, step = self._n_commits, 1
+        while not is_absent(known + step):
+            known, step = known + step, 2 * step
+        self._n_commits = known + bisect_left(range(known + 1, known + step), True, key=is_absent)
+        return self._n_commits
+
+    def _newest(self, up_to: float) -> dict:
+        for number in range(self._count_commits(), 0, -1):
+            commit = filesystem.read_json(self.spark, self._manifest(number))
+            if commit["version"] <= up_to:
+                return commit
+        return {}
 
 
 class VersionedTable(VersionedFolder):
@@ -81,14 +104,10 @@ class VersionedTable(VersionedFolder):
         return self.spark.read.schema(df.schema).parquet(filesystem.escape_glob(folder))
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The given version or the newest: the content of a table whose versions replace others."""
+        """The rows of the given version, or of the newest."""
         folder = self.folder(version)
         return self._read([folder] if folder else [])
 
-    def read_since(self, version: int = -1, up_to: float = math.inf) -> DataFrame:
-        """All versions after the given one: the content of a table whose versions add up."""
-        return self._read([folder for _, folder in self.versions(version, up_to)])
-
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -99,15 +118,83 @@ class VersionedTable(VersionedFolder):
         return self.spark.range(1).select(columns).limit(0)
 
 
+class AppendedTable(VersionedTable):
+    """A table whose versions are batches that add up.
+
+    A manifest also describes *spans* of the batches that end with its own, so the number of
+    manifests and small folders to read grows only with the logarithm of the number of batches.
+    """
+
+    def read_since(self, version: int = -1, up_to: float = math.inf) -> DataFrame:
+        """The rows of all versions after the given one."""
+        names, number = [], self._count_commits()
+        while number > 0:
+            commit = filesystem.read_json(self.spark, self._manifest(number))
+            if commit["version"] <= version:
+                break
+            if commit["version"] > up_to:
+                number -= 1
+                continue
+            widest = [span for span in commit["spans"] if span["first_version"] > version][-1]
+            names += widest["folders"]
+            number -= widest["batches"]
+        return self._read([f"{self.path}/{name}" for name in names])
+
+    def _describe(self, number: int, version: int, name: str) -> dict:
+        spans = [{"first_version": version, "batches": 1, "folders": [name]}]
+        while number % (BATCHES_PER_SPAN * (width := spans[-1]["batches"])) == 0:
+            earlier = range(number - (BATCHES_PER_SPAN - 1) * width, number, width)
+            commits = [filesystem.read_json(self.spark, self._manifest(n)) for n in earlier]
+            spans.append(self._joined([*(commit["spans"][-1] for commit in commits), spans[-1]]))
+        return super()._describe(number, version, name) | {"spans": spans}
+
+    def _joined(self, spans: list[dict]) -> dict:
+        first, names = spans[0]["first_version"], [n for span in spans for n in span["folders"]]
+        folders = [f"{self.path}/{name}" for name in names]
+        sizes = map(partial(filesystem.size, self.spark), folders)
+        if len(names) == len(spans) and sum(sizes) <= MAX_COMPACTED_BYTES:
+            names = [_new_name("since", first)]
+            self._read(folders).coalesce(1).write.parquet(f"{self.path}/{names[0]}")
+        batches = sum(span["batches"] for span in spans)
+        return {"first_version": first, "batches": batches, "folders": names}
+
+
 def publish(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store each table under its name, in place of earlier output, and return the stored rows."""
+    """Store each table under its name, in place of earlier output, and return the stored rows.
+
+    Afterwards ``spark.read.parquet(f"{folder}/{name}")`` gives just the new rows in any session,
+    with the name of their folder as a further column ``version``.
+    """
     spark = next(iter(tables.values())).sparkSession
-    writes = [
-        partial(VersionedTable(spark, f"{folder}/{name}").write, df) for name, df in tables.items()
-    ]
-    return dict(zip(tables, in_parallel(spark, *writes)))
+
+    def store(name: str) -> DataFrame:
+        table = VersionedTable(spark, f"{folder}/{name}")
+        stored = table.write(tables[name])
+        _point_readers_at_newest(table)
+        return stored
+
+    return dict(zip(tables, in_parallel(spark, *[partial(store, name) for name in tables])))
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current content of a table stored by :func:`publish`."""
+    """The current content of a table stored by :func:`publish`, even after the folder has moved."""
     return VersionedTable(spark, f"{folder}/{name}").read()
+
+
+def _point_readers_at_newest(table: VersionedTable) -> None:
+    """List the newest version's files in the log format of Spark's file sink.
+
+    Spark's readers take a folder's files from such a log if it has one. Every tenth entry of the
+    log supersedes all before it, so only those are written.
+    """
+    added = {"action": "add", "isDir": False, "blockReplication": 1, "blockSize": 2**27}
+    files = [
+        {"path": uri, "size": size, "modificationTime": modified, **added}
+        for uri, size, modified in filesystem.data_files(table.spark, table.folder())
+    ]
+    entry = f"{table.path}/_spark_metadata/{10 * table.latest() - 1}.compact"
+    filesystem.write_text(table.spark, entry, "\n".join(["v1", *map(json.dumps, files)]))
+
+
+def _new_name(prefix: str, version: int) -> str:
+    return f"{prefix}={version:08d}-{uuid.uuid4().hex[:8]}"

@@ -8,7 +8,7 @@ from hydroprofile.operators.cleaning import clean
 from hydroprofile.schema import CLEAN_SCHEMA
 from hydroprofile.sources.csv_exports import FILE_ID, CsvExports
 from hydroprofile.sources.tables import take_old_files
-from hydroprofile.sources.versioned import VersionedTable
+from hydroprofile.sources.versioned import AppendedTable
 from hydroprofile.streaming.jobs import StreamJob
 
 FILES_PER_BATCH = 1000
@@ -36,11 +36,11 @@ class ExportIngestJob(StreamJob):
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             .load(location)
         )
-        super().__init__(arrivals.select("path", "length"), folder)
+        super().__init__(arrivals.select("path"), folder)
         self._file_id = F.col("path") if file_id is None else file_id
         id_type = self.stream.select(self._file_id).dtypes[0][1]
         schema = f"{FILE_ID} {id_type}, {CLEAN_SCHEMA}"
-        self._batches = VersionedTable(spark, f"{folder}/batches", schema)
+        self._batches = AppendedTable(spark, f"{folder}/batches", schema)
 
     def read(self) -> DataFrame:
         return self._batches.read_since()
@@ -49,6 +49,6 @@ class ExportIngestJob(StreamJob):
         files = batch.collect()
         if not files or self._batches.has(batch_id):
             return
-        paths, size = [escape_glob(file.path) for file in files], sum(f.length for f in files)
-        raw = CsvExports(self.spark, paths, self._file_id, size).raw_readings()
+        paths = [escape_glob(file.path) for file in files]
+        raw = CsvExports(self.spark, paths, self._file_id).raw_readings()
         self._batches.write(clean(raw, keep=(FILE_ID,)), version=batch_id)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hydroprofile.operators.membership import BITMAP_SCHEMA, IdSet, bitmap_of, merged
-from hydroprofile.runtime import setting
+from hydroprofile.runtime import with_settings
 from hydroprofile.schema import MESSAGE_ID
-from hydroprofile.sources.versioned import VersionedTable
+from hydroprofile.sources.versioned import AppendedTable, VersionedTable
 
 # The bitmaps of stored ids are merged into one after this many batches.
 BATCHES_PER_BITMAP = 32
@@ -67,13 +67,11 @@ class SnapshotJob(StreamJob):
 
     def __init__(self, aggregate: DataFrame, folder: str):
         super().__init__(aggregate, folder)
+        # A query sizes its state by this setting when it first starts.
+        small_state = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        self.stream = with_settings(aggregate, small_state)
         self._table = VersionedTable(self.spark, f"{folder}/table", aggregate.schema)
 
-    def start(self, **trigger) -> StreamingQuery:
-        # A query copies the session's settings as it starts, and sizes its state by this one.
-        with setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-            return super().start(**trigger)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._table.write(batch)
 
@@ -91,8 +89,8 @@ class AppendOnceJob(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str):
         super().__init__(messages, folder)
-        self.batches = VersionedTable(self.spark, f"{folder}/batches", messages.schema)
-        self._ids = VersionedTable(self.spark, f"{folder}/ids", BITMAP_SCHEMA)
+        self.batches = AppendedTable(self.spark, f"{folder}/batches", messages.schema)
+        self._ids = AppendedTable(self.spark, f"{folder}/ids", BITMAP_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._ids.has(batch_id):

@@ -1,6 +1,7 @@
 """Merging the feed into stored readings and stored means."""
 
 import math
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from hydroprofile.operators.corrections import CorrectedTable, RunningMeans
 from hydroprofile.operators.membership import IdSet
 from hydroprofile.plans import corrections as jobs
 from hydroprofile.plans.inputs import raw_archive
-from hydroprofile.runtime import small_table
+from hydroprofile.runtime import setting, small_table
 from hydroprofile.schema import ARCHIVE_SCHEMA, FEED_SCHEMA
 from hydroprofile.sources.versioned import VersionedTable
 from tests.builders import awkward_tables, message
@@ -58,12 +59,11 @@ def test_means_follow_moved_readings_and_recover_from_outsized_ones(table, tmp_p
     assert refreshed() == refreshed() == [("2020-01", 2, 10.25), ("2020-03", 1, 7)]
 
 
-@pytest.mark.parametrize("max_pending", [2, 100])
+@pytest.mark.parametrize("max_pending", [0.2, 100])
 def test_merging_in_pieces_equals_merging_at_once(
     spark, awkward_dir, tmp_path, monkeypatch, max_pending
 ):
-    monkeypatch.setattr(corrections, "MAX_PENDING_MERGES", max_pending)
-    monkeypatch.setattr(corrections, "MAX_PENDING_SHARE", 100)
+    monkeypatch.setattr(corrections, "MAX_PENDING_SHARE", max_pending)
     stored = CorrectedTable(spark, str(tmp_path), raw_archive(spark, awkward_dir))
     feed = awkward_tables()["reading_feed"]
     for piece in range(3):
@@ -71,6 +71,18 @@ def test_merging_in_pieces_equals_merging_at_once(
     assert_same_table(stored.read(), run_sql(jobs.UPSERT_CORRECTIONS_SQL, awkward_dir))
 
 
+@pytest.mark.parametrize("from_copy", [False, True])
+def test_a_small_merge_reads_only_its_ranges_of_the_table(spark, awkward_dir, tmp_path, from_copy):
+    stored = CorrectedTable(spark, str(tmp_path), raw_archive(spark, awkward_dir))
+    if from_copy:
+        stored.store_copy()
+    merge(stored, message(1, 650, 1, "10"), message(2, 6250, 1, "10"))
+    with setting(spark, "spark.sql.maxMetadataStringLength", 5000):
+        pushed = " ".join(re.findall("PushedFilters: .*", plan_of(stored.differences_since(0))))
+    for low, high in ((640, 703), (6208, 6271)):
+        assert f"GreaterThanOrEqual(obs_id,{low}),LessThanOrEqual(obs_id,{high})" in pushed
+
+
 def test_a_refresh_that_is_stopped_and_run_again_ends_in_the_same_series(
     spark, awkward_dir, tmp_path
 ):

@@ -4,7 +4,6 @@ import gzip
 import os
 import zlib
 from collections import Counter
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ FILES = {
         "t2,1,2,3,4, 1,1",
         f"{CORE_HEADER},pres_adjusted_qc,temp_adjusted_qc",
         "t3,1,2",
-        "t4,1,2,3,5,1,1" + ",surplus" * 30_000,
+        "t4,1,2,3,5,1,1" + ",surplus" * 140_000,
     ],
     "year=2020/re ordered [100%].csv": [
         '"temp_adjusted","a,""b""",longitude,latitude,pres_adjusted,"time"',
@@ -119,18 +118,19 @@ def test_ingest_stores_clean_readings_and_reports_unusable_files(spark, location
     assert "2 CSV files lack a required column" in caplog.text
 
 
-def test_peeking_at_large_inputs_finds_the_same_headers_as_scanning(spark, location):
-    peeked = csv_headers.read_headers(spark, location, size=csv_headers.MAX_SCANNED_BYTES + 1)
-    assert "MapInArrow" in plan_of(peeked)
-    assert dict(rows_of(peeked)) == dict(rows_of(csv_headers.read_headers(spark, location)))
+def test_only_the_start_of_a_file_is_read_for_its_header(spark, tmp_path):
+    # The file is cut off on purpose, so reading it to its end would fail.
+    content = b"\n \ntime,latitude\n" + b"".join(b"%d,1\n" % n for n in range(300_000))
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content)[:-1000])
+    (tmp_path / "b.csv.deflate").write_bytes(zlib.compress(b"time\n"))
+    headers = csv_headers.read_headers(spark, str(tmp_path)).orderBy("path")
+    assert [row.names for row in headers.collect()] == [["time", "latitude"], ["time"]]
 
 
-def test_files_that_arrow_cannot_open_are_scanned_however_large(spark, location, tmp_path):
-    large = csv_headers.MAX_SCANNED_BYTES + 1
-    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(b"time,latitude\n"))
-    assert csv_headers.read_headers(spark, str(tmp_path), large).first().names[0] == "time"
-    with patch.object(csv_headers, "FileSystem", **{"from_uri.side_effect": OSError("no access")}):
-        assert csv_headers.read_headers(spark, location, large).count() == len(FILES)
+def test_a_zero_byte_file_is_reported_as_invalid(spark, tmp_path):
+    exports = CsvExports(spark, write(tmp_path, {"a.csv": [], "b.csv": [CORE_HEADER]}), short_name())
+    assert min(rows_of(exports.validate())) == ("a", 0, 0, CORE_HEADER, False, False)
+    assert rows_of(exports.invalid()) == [("a", CORE_HEADER)]
 
 
 def test_too_many_files_to_broadcast_give_the_same_records(exports, monkeypatch):
@@ -140,7 +140,8 @@ def test_too_many_files_to_broadcast_give_the_same_records(exports, monkeypatch)
     assert_same_table(exports.records(), expected)
 
 
-def test_a_file_split_across_tasks_loses_only_its_header(spark, tmp_path):
+def test_a_file_split_across_tasks_loses_only_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exports, "SLICE_BYTES", 2500)
     lines = ["latitude,time", *(f"1,{number}" for number in range(2000))]
     location = write(tmp_path, {"long.csv": lines})
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):

@@ -3,12 +3,15 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from hydroprofile import runtime
-from hydroprofile.sources.versioned import VersionedTable
+from hydroprofile import filesystem, runtime
+from hydroprofile.plans.charts import export_chart_tables
+from hydroprofile.sources import versioned
+from hydroprofile.sources.versioned import AppendedTable, VersionedTable
 from tests.comparison import rows_of
 
 
@@ -17,7 +20,7 @@ def ids(df):
 
 
 def test_versions_replace_or_extend_a_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "odd [name], {really}"))
+    table = AppendedTable(spark, str(tmp_path / "odd [name], {really}"))
     assert table.latest() is None
     first = table.write(spark.range(2))
     table.write(first.withColumn("id", F.col("id") + 10))
@@ -26,6 +29,34 @@ def test_versions_replace_or_extend_a_table(spark, tmp_path):
     assert (ids(table.read_since()), ids(table.read_since(1))) == ([0, 1, 10, 11], [10, 11])
 
 
+@pytest.mark.parametrize("compacted_bytes, n_files", [(2**20, 2), (0, 10)])
+def test_reading_batches_takes_no_call_for_each(
+    spark, tmp_path, monkeypatch, compacted_bytes, n_files
+):
+    monkeypatch.setattr(versioned, "BATCHES_PER_SPAN", 3)
+    monkeypatch.setattr(versioned, "MAX_COMPACTED_BYTES", compacted_bytes)
+    for version in range(0, 20, 2):
+        AppendedTable(spark, tmp_path).write(spark.range(version, version + 1, 1, 1), version)
+    table = AppendedTable(spark, tmp_path, "id bigint")
+    with patch.object(filesystem, "read_json", wraps=filesystem.read_json) as read_json:
+        everything = table.read_since()
+    assert (read_json.call_count, len(everything.inputFiles())) == (2, n_files)
+    assert ids(everything) == list(range(0, 20, 2))
+    assert ids(table.read_since(2, up_to=13)) == [4, 6, 8, 10, 12]
+    assert (table.has(6), table.has(7), table.latest(up_to=7)) == (True, False, 6)
+    with pytest.raises(ValueError, match="already has version 18"):
+        table.write(spark.range(1), 18)
+
+
+def test_plain_spark_reads_only_the_newest_run_of_each_chart(spark, awkward_dir, tmp_path):
+    output = f"{tmp_path}/two runs"
+    for _ in range(2):
+        listed = export_chart_tables(spark, awkward_dir, output).collect()
+        for chart, n_rows, n_readings in listed:
+            counts = [row.n for row in spark.read.parquet(f"{output}/{chart}").collect()]
+            assert (len(counts), sum(counts)) == (n_rows, n_readings)
+
+
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(spark.range(1))

@@ -1,5 +1,7 @@
 """Continuous jobs: batch boundaries, arrival order and restarts must not change their results."""
 
+from unittest.mock import patch
+
 import pytest
 
 from hydroprofile.plans import streams, timeseries
@@ -39,6 +41,23 @@ def test_a_job_resumes_without_losing_or_repeating_rows(spark, tmp_path, job):
     assert_same_table(job(spark, data_dir, output), run_sql(ALL_JOBS[job], data_dir))
 
 
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory):
+    """The archive is partitioned by a column that no stream reads, and the feed also by a flag."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    layouts = {"float_readings": ["load"], FEED: ["load", "temp_adjusted_qc"], "water_types": []}
+    for table, columns in layouts.items():
+        rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet")
+        loads = rows.selectExpr("*", "pmod(hash(latitude), 2) AS load").coalesce(1)
+        loads.write.partitionBy(*columns).parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=name)
+def test_partitioned_tables_give_the_result_of_flat_ones(spark, awkward_dir, partitioned_dir, job):
+    assert_same_table(job(spark, partitioned_dir), run_sql(ALL_JOBS[job], awkward_dir))
+
+
 @pytest.mark.parametrize(
     "job, writes",
     [
@@ -99,6 +118,7 @@ def test_redeliveries_are_recognised_before_and_after_the_stored_ids_are_merged(
 
 def test_a_small_aggregate_keeps_little_state_whatever_the_session(spark, awkward_dir, tmp_path):
     with setting(spark, "spark.sql.shuffle.partitions", 5000):
-        streams.stream_quality_monitor(spark, awkward_dir, str(tmp_path))
+        with patch.object(type(spark.conf), "set", side_effect=AssertionError("a setting changed")):
+            streams.stream_quality_monitor(spark, awkward_dir, str(tmp_path))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
