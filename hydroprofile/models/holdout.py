@@ -1,8 +1,10 @@
 """Leave-one-group-out validation of the linear model, for all groups in a single scan.
 
-A least-squares fit and its test error depend only on counts, means and covariances. Those of a
-group's training rows are the table's minus the group's own, so every fit is made on one row of a
-table of per-group moments, in parallel, however many groups there are.
+A least-squares fit and its test error depend only on counts, means and covariances, so every fit is
+made on one row of a table of per-group moments, in parallel, however many groups there are. The
+moments of a group's training rows are the table's minus its own. Where the group accounts for most
+of some variable's scatter, which only a few groups can, that difference would be mostly rounding
+error, and the other groups' moments are merged instead.
 """
 
 import math
@@ -18,6 +20,8 @@ from hydroprofile.models.linear import COLLINEARITY
 from hydroprofile.runtime import checkpointed
 from hydroprofile.schema import REGRESSION_FEATURES, TEMPERATURE
 
+_DOMINANT_SHARE = 0.9
+
 
 def linear_holdout(
     df: DataFrame,
@@ -29,11 +33,15 @@ def linear_holdout(
     y = len(features)
     moments = checkpointed(_group_moments(df, group, [*features, target]))
     whole = _Whole.of(moments, y)
-    keep = [group, "n_train", "n_test", "variance"]
-    folds = _fold_moments(moments, whole, y, keep)
+    moments = moments.withColumn("n_train", whole.n_rows - F.col("n_test"))
+    folds = _by_difference(moments.where(~whole.is_dominated()), whole)
+    for (name,) in moments.where(whole.is_dominated()).select(group).collect():
+        own = F.col(group).eqNullSafe(name)
+        folds = folds.union(_by_merging(moments.where(own), _Whole.of(moments.where(~own), y)))
+
+    keep = [group, "n_train", "n_test", "variance", *(f"negligible_{p}" for p in range(y))]
     for p in range(y):
-        negligible = COLLINEARITY * whole.scatter[p, p] if whole.varies[p] else math.inf
-        folds = _partial_out(folds, p, y, negligible, keep)
+        folds = _partial_out(folds, p, y, keep)
 
     error = F.when(F.col("n_train") > 0, F.greatest(f"test_{y}_{y}", F.lit(0.0)))
     metrics = {"rmse": F.sqrt(error), "r2": 1 - F.try_divide(error, "variance")}
@@ -42,7 +50,7 @@ def linear_holdout(
 
 @dataclass(frozen=True)
 class _Whole:
-    """The whole table's moments. ``scatter`` holds sums of products around the means."""
+    """The moments of some groups together. ``scatter`` holds sums of products around the means."""
 
     n_rows: int
     means: list[float]
@@ -61,6 +69,24 @@ class _Whole:
         sums = _array(f"coalesce(sum(n_test * ({product})), 0)" for product in products)
         return cls(n_rows, means, varying, dict(zip(pairs, moments.select(sums).first()[0])))
 
+    @property
+    def leverage(self) -> str:
+        """How many times further a group's mean is from the others' mean than from this one."""
+        return f"try_divide({self.n_rows}L, n_train)"
+
+    def owed_to_group(self, i: int, j: int) -> str:
+        """The part of the scatter that goes away with a group."""
+        return f"n_test * (cov_{i}_{j} + {self.leverage} * {_offsets(self.means, i, j)})"
+
+    def is_dominated(self) -> Column:
+        """Whether most of some variable's scatter goes away with a group."""
+        tests = [
+            f"{self.owed_to_group(i, i)} > {sql_double(_DOMINANT_SHARE * self.scatter[i, i])}"
+            for i, varies in enumerate(self.varies)
+            if varies
+        ]
+        return F.expr(" OR ".join([*tests, "false"])).eqNullSafe(True)
+
 
 def _pairs(first: int, last: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(first, last + 1), 2))
@@ -87,24 +113,39 @@ def _group_moments(df: DataFrame, group: str, variables: Sequence[str]) -> DataF
     return moments.withColumn("variance", F.expr(f"IF(min_{y} < max_{y}, cov_{y}_{y}, NULL)"))
 
 
-def _fold_moments(moments: DataFrame, whole: _Whole, last: int, keep: list[str]) -> DataFrame:
+def _by_difference(groups: DataFrame, whole: _Whole) -> DataFrame:
     """Products of the variables around each fold's training means.
 
     ``train_i_j`` is their sum over the training rows and ``test_i_j`` their mean over the group.
     """
-    # A group's mean is this many times further from the others' mean than from the table's.
-    leverage = f"try_divide({whole.n_rows}L, n_train)"
     columns = []
     for (i, j), total in whole.scatter.items():
-        own, apart = f"cov_{i}_{j}", f"{leverage} * {_offsets(whole.means, i, j)}"
-        columns.append(f"{sql_double(total)} - n_test * ({own} + {apart}) AS train_{i}_{j}")
-        columns.append(f"{own} + {leverage} * {apart} AS test_{i}_{j}")
-    return moments.withColumn("n_train", whole.n_rows - F.col("n_test")).selectExpr(*keep, *columns)
+        apart = f"pow({whole.leverage}, 2) * {_offsets(whole.means, i, j)}"
+        columns.append(f"{sql_double(total)} - {whole.owed_to_group(i, j)} AS train_{i}_{j}")
+        columns.append(f"cov_{i}_{j} + {apart} AS test_{i}_{j}")
+    return _with_tolerances(groups.selectExpr("*", *columns), whole)
 
 
-def _partial_out(
-    folds: DataFrame, p: int, last: int, negligible: float, keep: list[str]
-) -> DataFrame:
+def _by_merging(group: DataFrame, others: _Whole) -> DataFrame:
+    """The same products for one group, from the merged moments of the others."""
+    columns = []
+    for (i, j), total in others.scatter.items():
+        columns.append(f"{sql_double(total)} AS train_{i}_{j}")
+        columns.append(f"cov_{i}_{j} + {_offsets(others.means, i, j)} AS test_{i}_{j}")
+    return _with_tolerances(group.selectExpr("*", *columns), others)
+
+
+def _with_tolerances(folds: DataFrame, whole: _Whole) -> DataFrame:
+    """Add the scatter below which what is left of a variable counts as nothing in a fold."""
+    return folds.withColumns(
+        {
+            f"negligible_{p}": COLLINEARITY * F.col(f"train_{p}_{p}") if varies else F.lit(math.inf)
+            for p, varies in enumerate(whole.varies)
+        }
+    )
+
+
+def _partial_out(folds: DataFrame, p: int, last: int, keep: list[str]) -> DataFrame:
     """Replace each variable after ``p`` by its residual from a training fit on variable ``p``.
 
     Once all features are partialled out, what is left of the target is the model's residual
@@ -112,7 +153,7 @@ def _partial_out(
     """
     pivot = f"train_{p}_{p}"
     slopes = [
-        f"IF({pivot} > {sql_double(negligible)}, train_{p}_{i} / {pivot}, 0) AS slope_{i}"
+        f"IF({pivot} > negligible_{p}, train_{p}_{i} / {pivot}, 0) AS slope_{i}"
         for i in range(p + 1, last + 1)
     ]
     pairs = _pairs(p + 1, last)

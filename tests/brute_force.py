@@ -18,6 +18,15 @@ def least_squares(features: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(with_intercept(features), target)[0]
 
 
+def logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slopes followed by the intercept, after many Newton steps."""
+    inputs, weights = with_intercept(features), np.zeros(features.shape[1] + 1)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-inputs @ weights))
+        weights += np.linalg.solve((inputs.T * p * (1 - p)) @ inputs, inputs.T @ (labels - p))
+    return weights
+
+
 def auc(scores: np.ndarray, labels: np.ndarray) -> float:
     """The share of all warm-cold pairs that the scores put in the right order."""
     warm, cold = scores[labels == 1, None], scores[labels == 0]

@@ -65,15 +65,18 @@ def test_a_saved_model_is_read_back_exactly_and_never_overwritten(spark, tmp_pat
         model.save(spark, str(tmp_path))
 
 
-def test_holdout_equals_refitting_without_each_group(spark):
+@pytest.mark.parametrize("pressure", [700, 1e12])
+def test_holdout_equals_refitting_without_each_group(spark, pressure):
     measures = ocean(300)
+    measures[250, 2] = pressure
     groups = np.array(["a"] * 200 + ["b"] * 70 + ["c"] * 29 + ["d"])
     found = linear_holdout(readings(spark, measures, groups.tolist()), "time").collect()
     assert len(found) == 4
     for row in found:
         held, rest = measures[groups == row.time], measures[groups != row.time]
-        weights = brute_force.least_squares(rest[:, :3], rest[:, 3])
-        error = np.mean((brute_force.with_intercept(held[:, :3]) @ weights - held[:, 3]) ** 2)
+        train, test = (brute_force.standardise(rows[:, :3], rest[:, :3]) for rows in (rest, held))
+        weights = brute_force.least_squares(train, rest[:, 3])
+        error = np.mean((brute_force.with_intercept(test) @ weights - held[:, 3]) ** 2)
         assert (row.n_train, row.n_test) == (len(rest), len(held))
         assert row.rmse == pytest.approx(np.sqrt(error))
         assert row.r2 == (pytest.approx(1 - error / held[:, 3].var()) if len(held) > 1 else None)
@@ -106,13 +109,25 @@ def test_logistic_scores_match_a_converged_mllib_fit_on_the_training_rows(spark,
     np.testing.assert_array_equal(found[:, 1], found[:, 0] > 0.5)
 
 
-def test_starting_from_a_sample_ends_at_the_fit_of_all_rows(spark, sample_dir, monkeypatch):
-    data = model_input(finite_archive(spark, sample_dir))
-    direct = fit_logistic(data.train, data.scaling)
-    monkeypatch.setattr("hydroprofile.models.logistic.START_ROWS", 350)
-    started = fit_logistic(data.train, data.scaling)
-    assert started != direct
-    assert started.slopes == pytest.approx(direct.slopes, abs=1e-3)
+@pytest.mark.parametrize("pressure", [99999, 1e7, 1e10])
+def test_one_extreme_row_does_not_keep_the_fit_from_the_least_loss(spark, pressure):
+    measures = ocean(3000, noise=3)
+    ordinary = with_label(readings(spark, measures), 6.0)
+    table = with_label(readings(spark, [*measures, [10, 10, pressure, 2]]), 6.0)
+
+    def loss_of_fit_on(train):
+        model = fit_logistic(train, fit_scaling(train, REGRESSION_FEATURES))
+        return brute_force.log_loss(*matrix(model.score(table), "prediction", "label").T)
+
+    # The extreme row is deep and cold, so it adds nothing to the loss of the others' best fit.
+    assert loss_of_fit_on(table) == pytest.approx(loss_of_fit_on(ordinary), abs=1e-3)
+
+
+def test_a_single_iteration_keeps_its_step_and_warns(spark, caplog):
+    table = with_label(readings(spark, ocean(500, noise=3)), 6.0)
+    model = fit_logistic(table, fit_scaling(table, REGRESSION_FEATURES), max_iterations=1)
+    assert brute_force.log_loss(*matrix(model.score(table), "prediction", "label").T) < 0.6
+    assert "has not converged" in caplog.text
 
 
 def test_logistic_regression_separates_separable_classes(spark):
