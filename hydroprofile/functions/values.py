@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 def to_number(column: str) -> Column:
     """The column as a double. Text that is not a number gives null, whatever the ANSI mode.
 
-    These are Spark's rules, which also take Java's spellings, such as ``1.5f`` and ``0x1p3``.
+    Spark's cast would take the F of ``54.5F`` for Java's type suffix, and so let a unit pass.
     """
-    return F.col(column).try_cast("double")
+    value, text = F.col(column), F.col(column).cast("string")
+    # Nearly all text ends in a digit and is spared the pattern.
+    plain = (F.typeof(value) != "string") | F.ascii(F.substring(text, -1, 1)).between(48, 57)
+    return F.when(plain | ~text.rlike("[0-9.][dDfF]"), value).try_cast("double")
 
 
 def is_missing(column: str) -> Column:

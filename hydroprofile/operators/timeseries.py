@@ -13,6 +13,8 @@ from hydroprofile.schema import BAND, MONTH, PLATFORM, PROFILE, TEMPERATURE
 # An anomaly below this many degrees is floating-point noise and is reported as 0.
 NEGLIGIBLE_ANOMALY = 1e-7
 
+_SKETCH_BITS = 14
+
 
 def monthly_means(readings: DataFrame) -> DataFrame:
     """Number of readings and mean temperature per month, unordered. Also works on a stream."""
@@ -34,14 +36,19 @@ def earliest_months(series: DataFrame, n: int = 5) -> DataFrame:
 def monthly_coverage(readings: DataFrame, degrees: float = 1.0) -> DataFrame:
     """How many readings, floats, profiles and map cells each month has.
 
-    The distinct counts are exact and are taken over one row per profile and float, not per reading.
+    The distinct counts come from HyperLogLog sketches, so there is one small shuffle. They are as
+    good as exact up to about a thousand, and have a standard error of 0.8% beyond.
     """
-    profiles = readings.groupBy(*PROFILE, PLATFORM).count()
-    return profiles.groupBy(keys.year_month().alias(MONTH)).agg(
-        F.sum("count").alias("measurement_count"),
-        F.count_distinct(PLATFORM).alias("n_floats"),
-        F.count_distinct(*PROFILE).alias("n_profiles"),
-        F.count_distinct(*keys.map_cell(degrees).values()).alias("n_cells"),
+
+    def distinct(*values: Column | str) -> Column:
+        hashed = F.when(F.isnotnull(values[0]), F.xxhash64(*values))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+
+    return readings.groupBy(keys.year_month().alias(MONTH)).agg(
+        F.count("*").alias("measurement_count"),
+        distinct(PLATFORM).alias("n_floats"),
+        distinct(*PROFILE).alias("n_profiles"),
+        distinct(*keys.map_cell(degrees).values()).alias("n_cells"),
     )
 
 
