@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from hydroprofile.models.centres import Centres
 from hydroprofile.models.scaling import Scaling
 
-# Cells are this many standard deviations wide near the mean and grow towards the tails, so that
-# outliers of different sizes stay apart. A grid with too many occupied cells is made coarser.
-_CELL_WIDTH = 0.5
-MAX_CELLS = 20_000
+# The grid reaches this many standard deviations from the mean. Its cells per axis depend only on
+# the number of features, and are so few that it has at most ``MAX_CELLS`` in all.
+_GRID_REACH = 4.25
+_FINEST_AXIS = 17
+MAX_CELLS = 100_000
 
 _STARTS = 8
 _SUMMARY_ITERATIONS = 30
@@ -43,22 +44,28 @@ def starting_centres(
     return [Centres(scaling, centres[np.lexsort(centres.T)]) for centres in sets]
 
 
-def _grid_summary(
-    points: DataFrame, scaling: Scaling, width: float = _CELL_WIDTH
-) -> tuple[Centres, np.ndarray]:
+def _grid_summary(points: DataFrame, scaling: Scaling) -> tuple[Centres, np.ndarray]:
     """The mean and the number of the points in each occupied cell."""
     features = scaling.features
-    cell = [F.floor(_with_short_tails(scaling.z(name)) / width + 0.5) for name in features]
-    rows = points.groupBy(*cell).agg(F.count("*"), *map(F.avg, features)).take(MAX_CELLS + 1)
-    if len(rows) > MAX_CELLS:
-        return _grid_summary(points, scaling, 2 * width)
-    summary = np.array(sorted(rows), dtype=float).reshape(len(rows), 2 * len(features) + 1)
-    return Centres(scaling, summary[:, -len(features) :]), summary[:, len(features)]
+    rows = points.groupBy(_cell(scaling)).agg(F.count("*"), *map(F.avg, features)).collect()
+    summary = np.array(sorted(rows), dtype=float).reshape(len(rows), len(features) + 2)
+    return Centres(scaling, summary[:, 2:]), summary[:, 1]
 
 
-def _with_short_tails(z: Column) -> Column:
-    """Unchanged up to 4 in size, and logarithmic beyond."""
-    return F.when(F.abs(z) < 4, z).otherwise(F.signum(z) * (2 + F.log2(F.abs(z))))
+def _cell(scaling: Scaling) -> Column:
+    """The number of a point's cell; negative for a point beyond the grid.
+
+    Those are grouped by an axis along which they leave it and by the logarithm of how far. That
+    keeps outliers of different sizes apart in under 256 further cells per axis.
+    """
+    scores = [scaling.z(name) for name in scaling.features]
+    per_axis = min(int(MAX_CELLS ** (1 / len(scores))), _FINEST_AXIS)
+    inside, beyond = F.lit(0), []
+    for axis, z in enumerate(scores):
+        inside = inside * per_axis + F.floor((z / _GRID_REACH + 1) * per_axis / 2)
+        distance = F.floor(F.signum(z) * 2 * F.log2(F.abs(z)))
+        beyond.append(F.when(F.abs(z) >= _GRID_REACH, distance - 256 * axis - 128))
+    return F.coalesce(*beyond, inside)
 
 
 def _add_farthest(points: DataFrame, centres: Centres, k: int) -> np.ndarray:

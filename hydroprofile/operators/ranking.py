@@ -52,15 +52,19 @@ def with_running_totals(
     return one_block_per_task(blocks).withColumns(running).drop(BLOCK), totals
 
 
+def values_at_ranks(ranked: DataFrame, ranks: Sequence[int]) -> dict:
+    """The value at each rank from 0, given the columns ``value``, ``n`` and ``n_below``."""
+    wanted = ", ".join(f"{rank}L" for rank in ranks)
+    holds = f"exists(array({wanted}), rank -> n_below <= rank AND rank < n_below + n)"
+    found = ranked.where(holds).select("value", "n", "n_below").collect()
+    return {rank: value for value, n, below in found for rank in ranks if 0 <= rank - below < n}
+
+
 def exact_quantiles(ranked: DataFrame, total: int, fractions: Sequence[float]) -> list[float]:
     """Linearly interpolated quantiles, given the columns ``value``, ``n`` and ``n_below``."""
     positions = [fraction * (total - 1) for fraction in fractions]
     ranks = sorted({edge(position) for position in positions for edge in (math.floor, math.ceil)})
-    holds = " OR ".join(f"(n_below <= {rank} AND {rank} < n_below + n)" for rank in ranks)
-    found = ranked.where(holds).collect()
-    value_at = {
-        rank: row.value for row in found for rank in ranks if 0 <= rank - row.n_below < row.n
-    }
+    value_at = values_at_ranks(ranked, ranks)
 
     def interpolate(position: float) -> float:
         low, high = value_at[math.floor(position)], value_at[math.ceil(position)]

@@ -79,9 +79,12 @@ def test_fill_values_of_different_sizes_get_clusters_of_their_own(spark):
     assert sorted(fitted.sizes) == [1, 1, 900]
 
 
-def test_a_summary_with_too_many_cells_is_made_coarser_and_loses_no_row(spark, monkeypatch):
+def test_the_seed_grid_is_bounded_whatever_the_points_and_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(seeding, "MAX_CELLS", 50)
-    fitted = kmeans.fit_kmeans(readings(spark, ocean(500)), max_iterations=1)
+    points = readings(spark, ocean(500))
+    cells, weights = seeding._grid_summary(points, fit_scaling(points, MEASURES))
+    assert len(cells) <= 50 and weights.sum() == 500
+    fitted = kmeans.fit_kmeans(points, max_iterations=1)
     assert (len(fitted.sizes), fitted.sizes.sum()) == (4, 500)
 
 
