@@ -110,13 +110,11 @@ def pooled_profile(profiles: DataFrame, cluster: str = CLUSTER) -> DataFrame:
 
 
 def describe_water_masses(
-    readings: DataFrame, k: int = kmeans.WATER_MASSES, seed: int = SEED
+    points: DataFrame, k: int = kmeans.WATER_MASSES, seed: int = SEED
 ) -> dict[str, DataFrame]:
-    """Find the water masses and give their centres, their profile and the data of their charts."""
-    spark = readings.sparkSession
-    with persisted(as_points(readings)) as points:
-        clustering = kmeans.fit_kmeans(points, k, seed=seed)
-        charts = cluster_charts(clustering.centres.assign(points, CLUSTER), CLUSTER)
+    """The centres, profile and chart data of the water masses of points that the caller caches."""
+    spark, clustering = points.sparkSession, kmeans.fit_kmeans(points, k, seed=seed)
+    charts = cluster_charts(clustering.centres.assign(points, CLUSTER), CLUSTER)
     return {
         "cluster_centers": clustering.centre_table(spark),
         "water_mass_profile": clustering.profile_table(spark),

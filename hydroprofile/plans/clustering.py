@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroprofile.models import water_masses
+from hydroprofile.models.scaling import as_points
 from hydroprofile.models.water_masses import CLUSTER, TYPE_ID, TYPE_NAME
 from hydroprofile.operators import charts
 from hydroprofile.plans import sql_fragments as sql
 from hydroprofile.plans.inputs import finite_archive
-from hydroprofile.runtime import scratch_folder
+from hydroprofile.runtime import persisted, scratch_folder
 from hydroprofile.schema import ID, MEASURES
 from hydroprofile.sources.tables import WATER_TYPES, read_table
 from hydroprofile.sources.versioned import publish
@@ -17,7 +18,8 @@ _TYPED = f"{sql.FINITE}, typed AS ({sql.nearest_type('clean', 'obs_id')})"
 
 def water_mass_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find four water masses and describe each; also store their centres and chart data."""
-    tables = water_masses.describe_water_masses(finite_archive(spark, data_dir))
+    with persisted(as_points(finite_archive(spark, data_dir))) as points:
+        tables = water_masses.describe_water_masses(points)
     return publish(output or scratch_folder(spark, "water-masses"), tables)["water_mass_profile"]
 
 

@@ -17,12 +17,12 @@ from hydroprofile.models.comparison import (
     compare_classifiers,
     compare_regressors,
 )
-from hydroprofile.models.training import ModelInput, cached_model_input
+from hydroprofile.models.training import DRAW, ModelInput, cached_model_input
 from hydroprofile.operators import audit, charts, statistics
 from hydroprofile.operators.cleaning import clean, is_clean
 from hydroprofile.operators.sampling import sample_to_size
 from hydroprofile.runtime import in_parallel, small_table
-from hydroprofile.schema import CORE, FLAGS, MEASURES, TIME
+from hydroprofile.schema import CORE, FLAGS, ID, MEASURES, TEMPERATURE, TIME
 from hydroprofile.sources.csv_exports import FILE_ID, CsvExports
 from hydroprofile.sources.versioned import VersionedTable, publish
 
@@ -71,14 +71,11 @@ def analyze_exports(
     """
     exports = CsvExports(spark, location, file_id)
     readings, unusable = _parse(exports, output)
-    clustered = sample_to_size(readings, cluster_sample, key=CORE) if cluster_sample else readings
-    (classifiers, regressors), cluster_sizes, overview, faults, _ = in_parallel(
+    (classifiers, regressors, cluster_sizes), overview, faults = in_parallel(
         spark,
-        lambda: _store_models(readings, output),
-        lambda: _store_water_masses(clustered, output),
-        lambda: statistics.temperature_overview(readings).first(),
-        lambda: unusable.agg(audit.value_classes(), *audit.survivor_counts(unusable)).first(),
+        lambda: _store_models(readings, output, cluster_sample),
         lambda: _store_statistics_and_charts(readings, output),
+        lambda: unusable.agg(audit.value_classes(), *audit.survivor_counts(unusable)).first(),
     )
     summary = {
         "invalid_exports": exports.invalid(),
@@ -91,48 +88,52 @@ def analyze_exports(
 def _parse(exports: CsvExports, output: str) -> tuple[DataFrame, DataFrame]:
     """Store every record, and return the usable readings and the other records.
 
-    The latter keep their raw text, so the exports can be audited without being parsed again.
+    The latter keep their raw text, so the exports can be audited without being parsed again. Each
+    record is numbered by its place in its task's input. The numbers are stored with it, so they
+    hold when a later task is run again, and copies of a record get different ones.
     """
     raw = exports.raw_readings()
     usable = is_clean(raw, finite=True)
     parsed = raw.select(
+        F.monotonically_increasing_id().alias(ID),
         TIME,
         *[to_number(name).alias(name) for name in MEASURES],
         usable.alias("usable"),
         F.when(~usable, F.struct(FILE_ID, *CORE, *FLAGS)).alias("raw"),
     )
     stored = VersionedTable(exports.spark, f"{output}/records").write(parsed)
-    return stored.where("usable").select(*CORE), stored.where("NOT usable").select("raw.*")
+    return stored.where("usable").select(ID, *CORE), stored.where("NOT usable").select("raw.*")
 
 
-def _store_statistics_and_charts(readings: DataFrame, output: str) -> None:
+def _store_statistics_and_charts(readings: DataFrame, output: str) -> Row:
+    """Also give the summary statistics of temperature."""
     drawn = charts.exploratory_charts(readings)
     described = {
         "summary_stats": statistics.summary_stats(readings),
         "depth_profile": statistics.depth_profile(readings),
         "monthly_series": drawn["temp_time_series"].withColumnRenamed("n", "measurement_count"),
     }
-    publish(output, described | drawn)
+    summary = publish(output, described | drawn)["summary_stats"]
+    return summary.where(F.col("column_name") == TEMPERATURE).first()
 
 
-def _store_water_masses(readings: DataFrame, output: str) -> list[int]:
+def _store_water_masses(points: DataFrame, output: str) -> list[int]:
     """Store the centres, profile and charts of the water masses, and return their sizes."""
-    tables = water_masses.describe_water_masses(readings)
+    tables = water_masses.describe_water_masses(points.select(*MEASURES))
     publish(output, tables)
     return [centre.n_rows for centre in tables["cluster_centers"].collect()]
 
 
-def _store_models(readings: DataFrame, output: str) -> list:
-    """Run both supervised tasks on one split of the readings.
-
-    Records have no id, so they are split by their values. That gives the same split on any cluster,
-    and no test row has a copy among the training rows.
-    """
-    with cached_model_input(readings, key=CORE) as data:
+def _store_models(readings: DataFrame, output: str, cluster_sample: int | None) -> list:
+    """Run both supervised tasks on one split of the records, and cluster them, from one cache."""
+    with cached_model_input(readings) as data:
+        size = cluster_sample or data.n_rows
+        clustered = sample_to_size(data.points, size, key=[DRAW], size=data.n_rows)
         return in_parallel(
             readings.sparkSession,
             lambda: _store_classifiers(data, output),
             lambda: _store_regressors(data, output),
+            lambda: _store_water_masses(clustered, output),
         )
 
 
@@ -191,10 +192,10 @@ def _findings(
     n_clusters: int,
 ) -> DataFrame:
     findings = {
-        "n_rows bigint": overview.n_rows,
-        "min_temp double": overview.min_temp,
-        "max_temp double": overview.max_temp,
-        "mean_temp double": overview.mean_temp,
+        "n_rows bigint": overview.n,
+        "min_temp double": overview.min_value,
+        "max_temp double": overview.max_value,
+        "mean_temp double": overview.mean,
         "logistic_auc double": classifiers.auc[LOGISTIC],
         "forest_auc double": classifiers.auc[FOREST],
         "best_classifier string": classifiers.best,

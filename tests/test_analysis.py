@@ -10,7 +10,6 @@ from hydroprofile.models.comparison import FOREST, LINEAR, LOGISTIC
 from hydroprofile.operators import audit, statistics
 from hydroprofile.operators.cleaning import clean
 from hydroprofile.plans.exports import analyze_exports
-from hydroprofile.runtime import setting
 from hydroprofile.schema import CORE, FLAGS
 from hydroprofile.sources.csv_exports import CsvExports
 from hydroprofile.sources.versioned import read_published
@@ -101,11 +100,20 @@ def test_models_and_water_masses_are_reported(stored):
     assert {name: stored(name).count() for name in sizes} == sizes
 
 
-def test_findings_depend_on_neither_file_splits_nor_the_cluster_sample(
+def test_copies_of_a_record_are_split_and_sampled_one_by_one(spark, tmp_path):
+    records = [("2021-06-01", *row) for row in [*ocean(4000).tolist(), *[(1, 2, 3, 25)] * 2000]]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([CORE, *records])
+    analyze_exports(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), cluster_sample=3000)
+    stages = dict(rows_of(read_published(spark, str(tmp_path / "out"), "stage_counts")))
+    assert abs(stages["train"] - 0.7 * 6000) < 5 * (0.21 * 6000) ** 0.5
+    assert abs(stages["clustered"] - 3000) < 5 * (0.25 * 6000) ** 0.5
+
+
+def test_a_rerun_gives_the_same_findings_whatever_the_cluster_sample(
     spark, location, stored, tmp_path
 ):
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 30_000):
-        findings = analyze_exports(spark, location, str(tmp_path), cluster_sample=500)
+    findings = analyze_exports(spark, location, str(tmp_path), cluster_sample=500)
     assert_same_table(findings, stored("findings"))
     stages = dict(rows_of(read_published(spark, str(tmp_path), "stage_counts")))
     assert 420 < stages["clustered"] < 580
