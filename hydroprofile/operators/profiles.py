@@ -1,12 +1,12 @@
 """Vertical profiles: the readings that share a time and a position.
 
 Nothing limits the size of a profile: a mooring with a stuck clock makes one of all its readings. So
-readings are first reduced to a bounded number of levels per profile, and windows run over those.
+no window runs over a whole profile's readings, only over a block of them or a bounded summary.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import sql_double
@@ -21,9 +21,9 @@ UPPER_SPIKE_LIMIT = 6.0
 LOWER_SPIKE_LIMIT = 2.0
 UPPER_OCEAN = 500.0
 
-# Pressure sensors resolve a tenth of a dbar, and no sea lies outside these pressures.
-LEVELS_PER_DBAR = 10
-SEA_PRESSURES = (-10.0, 12_000.0)
+# Profiles are worked on in blocks of this many dbar. Pressures that no sea has share the end blocks.
+BLOCK_DBAR = 50.0
+SEA_PRESSURES = (0.0, 12_000.0)
 
 # With a number first, Spark can sort these keys by prefix instead of comparing whole times.
 _GROUPING = (LATITUDE, LONGITUDE, TIME)
@@ -94,21 +94,83 @@ def thermoclines(readings: DataFrame, levels: Sequence[float] = STANDARD_LEVELS)
     return steps.where(rate > 0).groupBy(*_GROUPING).agg(steepest).select(*PROFILE, "steepest.*")
 
 
-def temperature_spikes(readings: DataFrame) -> DataFrame:
-    """The levels whose temperature stands out too far from the levels above and below.
+def temperature_spikes(readings: DataFrame, block_dbar: float = BLOCK_DBAR) -> DataFrame:
+    """The readings whose temperature stands out too far from the levels above and below.
 
-    Readings at the same tenth of a dbar form one level with their mean temperature, and those at
-    impossible pressures one at each end. ``excess`` is how far a level lies outside the range of
-    its two neighbours.
+    Readings at equal pressure form a level, whose warmest and coldest are each tested; among equal
+    ones the lowest ``obs_id`` is reported. ``excess`` is how far a reading lies outside the range
+    of all those at the two neighbouring levels.
     """
-    lowest, highest = map(F.lit, SEA_PRESSURES)
-    level = F.floor(F.least(F.greatest(PRESSURE, lowest), highest) * LEVELS_PER_DBAR + 0.5)
-    levels = readings.groupBy(*_GROUPING, level.alias("level")).agg(
-        F.min(ID).alias(ID), F.min(PRESSURE).alias(PRESSURE), F.avg(TEMPERATURE).alias(TEMPERATURE)
-    )
-    downward = Window.partitionBy(*_GROUPING).orderBy("level")
-    above, below = F.lag(TEMPERATURE).over(downward), F.lead(TEMPERATURE).over(downward)
-    excess = F.abs(F.col(TEMPERATURE) - (above + below) / 2) - F.abs(above - below) / 2
+    extremes = {
+        "warmest": F.max(F.struct(TEMPERATURE, F.bitwise_not(ID), ID)),
+        "coldest": F.min(F.struct(TEMPERATURE, ID)),
+    }
+    levels = _levels(readings, F.struct(*[c.alias(n) for n, c in extremes.items()]), block_dbar)
+
+    def tested(end: str, sign: int) -> Column:
+        own, *others = (sign * F.col(f"{of}.{end}.{TEMPERATURE}") for of in ("level", *sides))
+        excess = F.when(is_flanked, own - F.greatest(*others)).alias("excess")
+        return F.struct(f"level.{end}.{ID}", f"level.{end}.{TEMPERATURE}", excess)
+
+    sides = {"above": F.lag("level"), "below": F.lead("level")}
+    is_flanked = F.col("above").isNotNull() & F.col("below").isNotNull()
+    ends = tested("warmest", 1), tested("coldest", -1)
     limit = F.when(F.col(PRESSURE) < UPPER_OCEAN, UPPER_SPIKE_LIMIT).otherwise(LOWER_SPIKE_LIMIT)
-    tested = levels.select(ID, *PROFILE, PRESSURE, TEMPERATURE, excess.alias("excess"))
-    return tested.where(F.col("excess") > limit)
+
+    in_block = Window.partitionBy(*_GROUPING, "block").orderBy(PRESSURE)
+    # Only the first and last level of each block go on to meet those of the other blocks.
+    across = Window.partitionBy(*_GROUPING, "settled_in").orderBy(PRESSURE)
+    return (
+        levels.withColumns({name: side.over(in_block) for name, side in sides.items()})
+        .where(~is_flanked | (F.greatest(*[end["excess"] for end in ends]) > limit))
+        .withColumn("settled_in", F.when(is_flanked, F.col("block")))
+        .withColumns({name: F.coalesce(name, side.over(across)) for name, side in sides.items()})
+        .select(*PROFILE, PRESSURE, F.inline(F.array(*ends)))
+        .where(F.col("excess") > limit)
+        .select(ID, *PROFILE, PRESSURE, TEMPERATURE, "excess")
+    )
+
+
+def temperature_integrals(
+    readings: DataFrame, top: float, bottom: float, block_dbar: float = BLOCK_DBAR
+) -> DataFrame:
+    """The ``integral`` of temperature over pressure between two levels, for profiles that span them.
+
+    Readings at equal pressure are averaged, and temperature is linear across any gap.
+    """
+    point = F.struct(F.min(PRESSURE).alias("p"), F.avg(TEMPERATURE).alias("t"))
+
+    def between(upper: Column, lower: Column) -> Column:
+        start, end = F.greatest(upper.p, F.lit(top)), F.least(lower.p, F.lit(bottom))
+        share = ((start + end) / 2 - upper.p) / (lower.p - upper.p)
+        return F.when(start < end, (end - start) * (upper.t + share * (lower.t - upper.t)))
+
+    in_block = Window.partitionBy(*_GROUPING, "block").orderBy(PRESSURE)
+    across = Window.partitionBy(*_GROUPING).orderBy("block")
+    within, gaps = F.sum("within"), F.sum(between(F.col("last"), F.col("next")))
+    return (
+        _levels(readings, point, block_dbar)
+        .withColumn("next", F.lead("level").over(in_block))
+        .groupBy(*_GROUPING, "block")
+        .agg(
+            F.min("level").alias("first"),
+            F.max("level").alias("last"),
+            F.sum(between(F.col("level"), F.col("next"))).alias("within"),
+        )
+        .withColumn("next", F.lead("first").over(across))
+        .groupBy(*_GROUPING)
+        .agg(
+            ((F.min("first.p") <= top) & (F.max("last.p") >= bottom)).alias("spans"),
+            (F.zeroifnull(within) + F.zeroifnull(gaps)).alias("integral"),
+        )
+        .where("spans")
+        .select(*PROFILE, "integral")
+    )
+
+
+def _levels(readings: DataFrame, summary: Column, block_dbar: float) -> DataFrame:
+    """One row per profile and pressure, with the summary as ``level`` and its ``block``."""
+    lowest, highest = map(F.lit, SEA_PRESSURES)
+    block = F.floor(F.least(F.greatest(PRESSURE, lowest), highest) / block_dbar)
+    levels = readings.groupBy(*_GROUPING, PRESSURE).agg(summary.alias("level"))
+    return levels.withColumn("block", block)

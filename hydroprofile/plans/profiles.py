@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroprofile.operators import profiles
+from hydroprofile.operators import heat, profiles
 from hydroprofile.plans import sql_fragments as sql
 from hydroprofile.plans.inputs import finite_archive
+from hydroprofile.runtime import scratch_folder
+from hydroprofile.sources.versioned import publish
 
 
 def vertical_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,21 +65,57 @@ QUALIFY row_number() OVER (PARTITION BY time, latitude, longitude ORDER BY rate
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spikes that the quality flags missed: levels far warmer or colder than both sides."""
+    """Find spikes that the quality flags missed: readings far warmer or colder than both sides."""
     return profiles.temperature_spikes(finite_archive(spark, data_dir))
 
 
 TEMPERATURE_SPIKES_SQL = f"""
 WITH {sql.FINITE}, levels AS (
-    SELECT min(obs_id) AS obs_id, time, latitude, longitude, min(pres_adjusted) AS p,
-        avg(temp_adjusted) AS t
-    FROM clean
-    GROUP BY time, latitude, longitude, floor(least(greatest(pres_adjusted, -10), 12000) * 10 + 0.5)
+    SELECT time, latitude, longitude, pres_adjusted, min(temp_adjusted) AS low,
+        max(temp_adjusted) AS high
+    FROM clean GROUP BY ALL
 ), flanked AS (
-    SELECT *, lag(t) OVER downward AS above, lead(t) OVER downward AS below
-    FROM levels WINDOW downward AS (PARTITION BY time, latitude, longitude ORDER BY p)
+    SELECT *, min(low) OVER sides AS lowest, max(high) OVER sides AS highest FROM levels
+    WINDOW sides AS (
+        PARTITION BY time, latitude, longitude ORDER BY pres_adjusted
+        ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING EXCLUDE CURRENT ROW
+    )
+    QUALIFY count(*) OVER sides = 2
+)
+SELECT min(obs_id) AS obs_id, time, latitude, longitude, pres_adjusted, temp_adjusted,
+    greatest(temp_adjusted - highest, lowest - temp_adjusted) AS excess
+FROM clean JOIN flanked USING (time, latitude, longitude, pres_adjusted)
+WHERE CASE WHEN temp_adjusted > highest THEN high ELSE low END = temp_adjusted
+    AND excess > CASE WHEN pres_adjusted < 500 THEN 6 ELSE 2 END
+GROUP BY ALL
+"""
+
+
+def ocean_heat_content(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store yearly maps of the upper ocean's heat per square metre, and give their yearly means."""
+    maps = {"heat_maps": heat.heat_maps(finite_archive(spark, data_dir))}
+    return heat.heat_series(publish(output or scratch_folder(spark, "heat"), maps)["heat_maps"])
+
+
+OCEAN_HEAT_CONTENT_SQL = f"""
+WITH {sql.FINITE}, points AS (
+    SELECT time, latitude, longitude, pres_adjusted AS p, avg(temp_adjusted) AS t FROM clean
+    WHERE latitude >= -90 AND latitude < 90 AND regexp_matches(time, '^[0-9]{{4}}-(0[1-9]|1[0-2])')
+    GROUP BY ALL
+), steps AS (
+    SELECT *, (lead(t) OVER downward - t) / (lead(p) OVER downward - p) AS slope,
+        greatest(p, 10) - p AS a, least(lead(p) OVER downward, 700) - p AS b
+    FROM points WINDOW downward AS (PARTITION BY time, latitude, longitude ORDER BY p)
+), dives AS (
+    SELECT left(time, 4)::INTEGER AS year, {sql.map_cell(5)},
+        0.00407 * sum(t * (b - a) + slope * (b * b - a * a) / 2) FILTER (a < b) AS heat
+    FROM steps GROUP BY time, latitude, longitude HAVING min(p) <= 10 AND max(p) >= 700
+), cells AS (
+    SELECT year, count(*) AS n, avg(heat) AS mean, cos(radians(5 * lat_bin + 2.5)) AS area,
+        mean - avg(mean) OVER (PARTITION BY lat_bin, lon_bin) AS anomaly
+    FROM dives GROUP BY year, lat_bin, lon_bin
 )
-SELECT obs_id, time, latitude, longitude, p AS pres_adjusted, t AS temp_adjusted,
-    abs(t - (above + below) / 2) - abs(above - below) / 2 AS excess
-FROM flanked WHERE excess > CASE WHEN p < 500 THEN 6 ELSE 2 END
+SELECT year, sum(n)::BIGINT AS n_profiles, count(*) AS n_cells,
+    sum(area * mean) / sum(area) AS heat_content, sum(area * anomaly) / sum(area) AS heat_anomaly
+FROM cells GROUP BY year
 """

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroprofile.functions.keys import year_text
-from hydroprofile.models import comparison
+from hydroprofile.models import comparison, tuning
 from hydroprofile.models.forest import fit_forest_regressor
 from hydroprofile.models.holdout import linear_holdout
 from hydroprofile.models.linear import fit_linear
 from hydroprofile.models.suite import ModelSuite
 from hydroprofile.models.training import cached_model_input
-from hydroprofile.operators import evaluation
+from hydroprofile.operators import evaluation, nearby
 from hydroprofile.operators.feed import new_messages
 from hydroprofile.operators.sampling import is_training, split_train_test
 from hydroprofile.plans import sql_fragments as sql
@@ -17,6 +17,7 @@ from hydroprofile.plans.inputs import finite_archive, raw_archive
 from hydroprofile.runtime import scratch_folder
 from hydroprofile.schema import ID, REGRESSION_FEATURES, SPLIT, TEMPERATURE
 from hydroprofile.sources.tables import FEED, TARGET_POINTS, read_table
+from hydroprofile.sources.versioned import VersionedFolder
 
 _PREDICTIONS = (ID, SPLIT, TEMPERATURE, "prediction")
 
@@ -31,6 +32,22 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         return comparison.compare_regressors(data).table()
 
 
+def compare_regressors_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test both temperature models on unseen profiles, and show how a split by row flatters them."""
+    return comparison.compare_regressors_by_profile(finite_archive(spark, data_dir))
+
+
+def tune_forest_regressor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Choose the forest's depth by cross-validation over profiles; retrain, test and store it."""
+    tuned = tuning.tune_forest_depth(finite_archive(spark, data_dir))
+    models = VersionedFolder(spark, f"{output or scratch_folder(spark, 'tuning')}/tuned_forest")
+    with models.new_version() as folder:
+        tuned.forest.save(spark, folder)
+    return tuned.table(spark)
+
+
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear temperature model on the training rows and predict every reading."""
     readings = finite_archive(spark, data_dir)
@@ -65,6 +82,28 @@ def predict_at_points(spark: SparkSession, data_dir: str, output: str | None = N
     return ModelSuite.load(spark, folder).predict(points).drop(*REGRESSION_FEATURES)
 
 
+def readings_near_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was measured within 50 km and 25 dbar of each target point, if anything."""
+    points = read_table(spark, data_dir, TARGET_POINTS)
+    return nearby.readings_near(points, finite_archive(spark, data_dir))
+
+
+READINGS_NEAR_POINTS_SQL = f"""
+WITH {sql.FINITE}, matches AS (
+    SELECT point_id, temp_adjusted, 2 * 6371 * asin(sqrt(least(1,
+        sin(radians(r.latitude - p.latitude) / 2) ^ 2 + cos(radians(r.latitude))
+        * cos(radians(p.latitude)) * sin(radians(r.longitude - p.longitude) / 2) ^ 2))) AS km
+    FROM (FROM clean WHERE abs(latitude) <= 90 AND abs(longitude) <= 360) r
+    JOIN (FROM target_points WHERE abs(latitude) <= 90 AND abs(longitude) <= 360) p
+        ON abs(r.pres_adjusted - p.pres_adjusted) <= 25
+    WHERE km <= 50
+)
+SELECT point_id, count(km) AS n_readings, avg(temp_adjusted) AS avg_temp,
+    min(temp_adjusted) AS min_temp, max(temp_adjusted) AS max_temp, min(km) AS nearest_km
+FROM target_points LEFT JOIN matches USING (point_id) GROUP BY point_id
+"""
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R-squared of the archive's linear model on readings that are new in the feed."""
     model = fit_linear(finite_archive(spark, data_dir))

@@ -1,8 +1,10 @@
 """Vertical profiles, on one small profile each."""
 
+import math
+
 import pytest
 
-from hydroprofile.operators import profiles
+from hydroprofile.operators import heat, profiles
 from tests.builders import readings
 from tests.comparison import rows_of
 
@@ -45,3 +47,39 @@ def test_a_spike_stands_out_from_both_sides_and_needs_less_in_deep_water(spark):
     bumps = (100, 15), (200, 11), (300, 2), (400, 9), (600, 8), (700, 11), (800, 7), (900, 6.5)
     found = profiles.temperature_spikes(profile(spark, *steep_step, *bumps))
     assert values(found) == [(6, 300, 2, 7), (9, 700, 11, 3)]
+
+
+@pytest.mark.parametrize("block_dbar", [1, 25, 1000])
+@pytest.mark.parametrize("spike", [20, 40, -1])
+def test_a_spike_beside_a_good_reading_is_reported_as_itself(spark, spike, block_dbar):
+    table = profile(spark, (0, 30), (10, 10), (20, 10), (20, spike), (20, spike), (30, 10), (40, 10))
+    found = profiles.temperature_spikes(table, block_dbar)
+    assert values(found) == [(3, 20, spike, abs(spike - 10))]
+
+
+def test_close_and_impossible_pressures_are_levels_of_their_own(spark):
+    close, deep = [(5.01, 9), (5.02, 19), (5.03, 9)], [(2e4, 9), (3e4, 12), (1e300, 9)]
+    found = profiles.temperature_spikes(profile(spark, *close, *deep))
+    assert values(found) == [(1, 5.02, 19, 10), (4, 3e4, 12, 3)]
+
+
+@pytest.mark.parametrize("block_dbar", [10, 5000])
+def test_the_integral_is_cut_at_both_levels_and_averages_equal_pressures(spark, block_dbar):
+    table = profile(spark, (0, 21), (100, 10), (100, 12), (900, 3), (950, 50))
+    # From 20 degrees at 10 dbar to 11 at 100, and on to 5 at 700.
+    expected = 90 * 15.5 + 600 * 8
+    assert values(profiles.temperature_integrals(table, 10, 700, block_dbar)) == [(expected,)]
+    assert profiles.temperature_integrals(table, 10, 951, block_dbar).isEmpty()
+
+
+def test_heat_is_averaged_by_profile_then_by_cell_area(spark):
+    dives = [("2020-01", 1, 8), ("2020-02", 2, 12), ("2021-01", 1, 14), ("2021-01", 61, 4)]
+    dives += [("undated", 1, 99), ("2021-01", 90, 99)]
+    measures = [(latitude, 0, p, degrees) for _, latitude, degrees in dives for p in (10, 700)]
+    table = readings(spark, measures, [time for time, *_ in dives for _ in range(2)])
+    per_degree, tropic, polar = 0.00407 * 690, *(math.cos(math.radians(d)) for d in (2.5, 62.5))
+    share = tropic / (tropic + polar)
+    assert rows_of(heat.heat_series(heat.heat_maps(table))) == [
+        pytest.approx((2020, 2, 1, 10 * per_degree, -2 * per_degree)),
+        pytest.approx((2021, 2, 2, (4 + 10 * share) * per_degree, 2 * share * per_degree)),
+    ]
