@@ -42,6 +42,7 @@ _SEPARATOR = re.compile(rf"(?=[ _\[({{<][ ad.@\[({{<])(?:(?P<dot>{_DOT})|(?P<at>
 _DISGUISED_DOMAIN = re.compile(rf"(?!(?:the|a|this|that) )[a-z0-9.-]++{_DOT}\w")
 _PLAIN_DOMAIN = re.compile(r"[a-z0-9-]++\.[a-z]")
 _MAILBOX_END = re.compile(r"[a-z][._]?[0-9]+\Z|[a-z]_[a-z]+\Z")
+_LONGEST_MAILBOX = 64
 
 
 class Alignment:
@@ -99,10 +100,10 @@ def plain_characters(text: str) -> Iterator[Edit]:
 
 
 def spelled_numbers(text: str) -> Iterator[Edit]:
-    """Write out phrases such as ``plus one five five``. A lone digit's name is ordinary prose."""
+    """Write out phrases such as ``plus one five five``. One name, even repeated, is just prose."""
     for phrase in _NUMBER_PHRASE.finditer(text):
         words = list(_WORD_WITH_GAPS.finditer(text, *phrase.span()))
-        if len(words) > 1 or phrase[0].startswith("plus"):
+        if len({word[2] for word in words}) > 1 or phrase[0].startswith("plus"):
             for word in words:
                 yield word.start(), word.start(2), ""
                 yield *word.span(2), _NUMBER_WORDS[word[2]]
@@ -117,11 +118,12 @@ def spelled_separators(text: str) -> Iterator[Edit]:
     """
     for found in _SEPARATOR.finditer(text):
         start, end = found.span()
+        name = text[max(start - _LONGEST_MAILBOX, 0) : start]
         if found["dot"]:
             yield start, end, "."
         elif found["at"] or _DISGUISED_DOMAIN.match(text, end):
             yield start, end, "@"
-        elif _PLAIN_DOMAIN.match(text, end) and _MAILBOX_END.search(text, max(start - 64, 0), start):
+        elif _PLAIN_DOMAIN.match(text, end) and _MAILBOX_END.search(name):
             yield start, end, "@"
 
 

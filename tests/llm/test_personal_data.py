@@ -23,14 +23,14 @@ def match_plainly(text):
     def digits(found):
         return [int(digit) for digit in re.findall("[0-9]", found)]
 
-    def luhn(found):
+    def is_card(found):
         doubled = [d * (1 + place % 2) for place, d in enumerate(reversed(digits(found)))]
-        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+        return 16 <= len(doubled) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
     patterns = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     }
     return [
@@ -81,6 +81,7 @@ def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, written
         "One, two, three, go! Version 10.400.2.1 came on 2024-03-01.",
         "Это обычный текст о погоде.",
         "4111 1111 1111 1112",
+        "un " * 10,
     ],
 )
 def test_ordinary_text_is_left_alone(text):
