@@ -7,8 +7,7 @@ slots by their last letters. So the softmax has a fixed size while every word ke
 
 Training reads every training text once, in several steps. In each, tasks run AdaGrad on their own
 texts from the same weights, and their updates are averaged through a shuffle. The vocabulary stays
-distributed: only its most frequent words are broadcast, and the rare ones, none of which can be a
-hot key, are joined.
+distributed: a bounded number of short, frequent words is broadcast, and the others are joined.
 
 A null or empty text is its end token alone. Every row is counted and scored, repeats and null ids
 included; other columns are ignored. With nothing to learn from, all slots are equally likely. An
@@ -39,6 +38,7 @@ from hydroprofile.schema import SEED
 # No word is empty, so the empty string can stand for the end token.
 END = ""
 
+_LONGEST_BROADCAST_WORD = 64
 _WEIGHT_BLOCKS = 64
 _UPDATES_PER_MERGE = 256
 _UPDATE = "block long, task long, tokens long, change binary"
@@ -92,7 +92,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` holds the ``word`` and count ``n`` of every training token."""
+    """A trained model. ``vocabulary`` holds every training ``word`` with its count ``n``."""
 
     vocabulary: DataFrame
     lexicon: Shared[Lexicon]
@@ -108,7 +108,8 @@ class LanguageModel:
         """
         with workspace(docs.sparkSession, "scoring") as store:
             # Rows are numbered as they are stored, so the numbers hold when a later task is rerun.
-            partly = store(self._score_frequent(docs).withColumn("row", F.monotonically_increasing_id()))
+            number = F.monotonically_increasing_id()
+            partly = store(self._score_frequent(docs).withColumn("row", number))
             rare = partly.select("row", F.explode("rare_words").alias("word"))
             found = store(
                 salted_lookup(rare, self.vocabulary, "word", "row")
@@ -218,9 +219,10 @@ def _level() -> Column:
 
 
 def _frequent_words(counted: DataFrame, types_by_level: np.ndarray, settings: Settings) -> Lexicon:
-    """The words of as many top levels as hold at most ``broadcast_words``, after the end token."""
+    """The end token and the short words of as many top levels as hold ``broadcast_words``."""
     lowest = int((types_by_level[::-1].cumsum() > settings.broadcast_words).sum())
-    top = counted.where((_level() >= lowest) | (F.col("word") == END)).select("word", "n").toArrow()
+    frequent = (_level() >= lowest) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    top = counted.where(frequent | (F.col("word") == END)).select("word", "n").toArrow()
     is_end = pc.equal(top["word"], END)
     words = top.filter(pc.invert(is_end)).sort_by([("n", "descending"), ("word", "ascending")])
     return Lexicon(
@@ -278,6 +280,6 @@ def _average(updates: pa.Table) -> pa.Table:
     """The mean of some tasks' changes to one block of weights, by their numbers of tokens."""
     rows = updates.to_pylist()
     tokens = sum(row["tokens"] for row in rows)
-    total = sum(np.frombuffer(row["change"], np.float16).astype(float) * row["tokens"] for row in rows)
-    mean = (total / tokens).astype(np.float16)
+    changes = np.array([np.frombuffer(row["change"], np.float16) for row in rows])
+    mean = np.average(changes, axis=0, weights=updates["tokens"].to_numpy()).astype(np.float16)
     return pa.Table.from_pylist([rows[0] | {"tokens": tokens, "change": mean.tobytes()}])

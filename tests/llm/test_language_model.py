@@ -32,7 +32,8 @@ def unigram_scores(counts, text):
 def test_the_job_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, larger_dir):
     docs = pq.read_table(f"{larger_dir}/documents.parquet").to_pylist()
     held_out = {doc["doc_id"]: zlib.crc32(b"%d" % doc["doc_id"]) % 7 == 2 for doc in docs}
-    counts = Counter(t for doc in docs if not held_out[doc["doc_id"]] for t in tokens_of(doc["text"]))
+    train = [doc["text"] for doc in docs if not held_out[doc["doc_id"]]]
+    counts = Counter(token for text in train for token in tokens_of(text))
     scores = {row.doc_id: row for row in jobs.language_model_scores(spark, larger_dir).collect()}
     for doc in docs:
         row = scores[doc["doc_id"]]
@@ -43,7 +44,7 @@ def test_the_job_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, larg
 
 
 def test_odd_rows_and_rare_words_are_scored_exactly(spark):
-    train = [(1, prose(1, 40_000)), (2, None), (3, "É é A\xa0a\x0ba\x1f "), (3, "É é A\xa0a\x0ba\x1f ")]
+    train = [(1, prose(1, 40_000)), (2, None), *[(3, "É é A\xa0a\x0ba\x1f " + "z" * 99)] * 900]
     rows = [*train, (4, ""), (5, " \n"), (None, "never seen É"), (7, prose(7, 300))]
     model = fit_language_model(documents(spark, train), SMALL)
     docs = with_clashing_columns(documents(spark, rows), "row", "word", "score", "n")
@@ -65,7 +66,8 @@ def test_slot_probabilities_add_up_to_one_and_do_not_cross_texts():
     network.learn(draw.integers(16, size=5000), np.ones(512, dtype=np.float32), rate=0.5)
     last = [network.log10_probabilities(np.array([3, 9, 5, slot]))[-1] for slot in range(16)]
     assert np.sum(10.0 ** np.array(last)) == pytest.approx(1, abs=1e-5)
-    alone, second = (network.log10_probabilities(np.array(s)) for s in ([4, 2, 0], [7, 8, 0, 4, 2, 0]))
+    two_texts = np.array([7, 8, 0, 4, 2, 0])
+    alone, second = map(network.log10_probabilities, (two_texts[3:], two_texts))
     np.testing.assert_allclose(alone, second[3:], rtol=1e-5)
 
 
@@ -81,7 +83,7 @@ def test_tasks_together_learn_what_only_a_skip_feature_shows(spark, monkeypatch)
 
 def test_without_training_texts_nothing_is_known(spark):
     model = fit_language_model(documents(spark, []), SMALL)
-    ((_, n_tokens, n_known, base_score, score),) = rows_of(model.score(documents(spark, [(1, "a b")])))
+    _, n_tokens, n_known, base_score, score = model.score(documents(spark, [(1, "a b")])).first()
     assert (model.train_tokens, n_tokens, n_known, base_score) == (0, 3, 0, 0)
     assert score == pytest.approx(3 * math.log10(1 / 19))
     assert model.score(documents(spark, [])).collect() == []
