@@ -5,6 +5,8 @@ on all that the stage before it kept, and all but the last give back the columns
 modules of the operators say what becomes of nulls, repeated rows and other odd input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from hydroprofile.llm.personal_data import mask_personal_data
 from hydroprofile.llm.quality_classifier import fit_rule_ensemble
 from hydroprofile.llm.tokenizing import token_count
 from hydroprofile.runtime import scratch_folder
+from hydroprofile.session import build_session
 from hydroprofile.sources.tables import read_table
 
 
@@ -69,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(escape_glob(f"{output}/{name}"))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--cores", type=int, help="run on this many local cores, not on a cluster")
+    args = parser.parse_args()
+    pieces = run(build_session(args.cores), args.data_dir, args.output)
+    pieces.selectExpr("count_if(offset = 0) AS sequences", "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
