@@ -51,7 +51,7 @@ class CentroidGraph:
             yield flags
 
     def probes(self, points: np.ndarray, ratio: float, fewest: int) -> Iterator[np.ndarray]:
-        """Flag the lists within ``ratio`` of the nearest one's distance, but at least ``fewest``."""
+        """Flag the lists within ``ratio`` of the least distance, but at least ``fewest``."""
         for part in _parts(points, len(self.centroids)):
             distances = self.search(part, ratio, max(fewest, _BEAM))
             yield distances <= _reach(distances, ratio, fewest)
@@ -105,7 +105,9 @@ def _parts(points: np.ndarray, n_centroids: int) -> list[np.ndarray]:
     return [points[start : start + step] for start in range(0, len(points), step)]
 
 
-def _equal_clusters(points: np.ndarray, n: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+def _equal_clusters(
+    points: np.ndarray, n: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
     """The centroids of ``n`` clusters, by two-means splits that are cut where sizes are even."""
     if n == 1:
         yield unit(points.mean(axis=0))

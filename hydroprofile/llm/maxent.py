@@ -66,8 +66,10 @@ class MaxEnt:
                 cells = (row * len(columns))[:, None] + columns
                 np.add.at(pairs, cells.ravel(), change.view(np.complex64).ravel())
 
-    def _predict(self, slots: np.ndarray, places: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
-        """The weight rows, outcomes and distributions of all class decisions, then all member ones."""
+    def _predict(
+        self, slots: np.ndarray, places: np.ndarray
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Weight rows, outcomes and distributions: of the class decisions, then the others."""
         n_rows, classes = self.weights.shape
         of_class, member = np.divmod(slots[places], classes)
         decisions = np.concatenate([np.full(len(places), classes), of_class])

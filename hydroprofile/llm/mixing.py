@@ -51,7 +51,7 @@ def document_sizes(docs: DataFrame, tokens: Column) -> DataFrame:
 
 
 def source_weights(sizes: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Each source's ``n_docs``, ``source_tokens``, ``weight``, token ``budget`` and ``exponent``."""
+    """Each source's ``n_docs``, ``source_tokens``, ``weight``, ``budget`` and ``exponent``."""
     totals = F.count("*").alias("n_docs"), F.sum("n_tokens").alias("source_tokens")
     sources = checkpointed(sizes.where("n_tokens > 0").groupBy("source").agg(*totals))
     # However many sources there are, T tokens allow fewer than sqrt(2 T) different sizes.

@@ -86,7 +86,7 @@ def near_duplicate_classes(
 
         classes = nodes.join(roots, "node", "left")
         classes = classes.select("digest", "copies", F.coalesce("root", "node").alias("class_id"))
-        named = salted_lookup(sketches.select("doc_id", "digest"), classes, "digest", "doc_id", "copies")
+        named = salted_lookup(sketches, classes, "digest", "doc_id", size="copies")
         return checkpointed(named.select("doc_id", "class_id"))
 
 
@@ -111,7 +111,8 @@ def _sketch(method: OrderMinHash, batches: Iterable[pa.RecordBatch]) -> Iterator
             lengths.append(len(kmers))
             keys.append(method.sketch(kmers).view(np.int64))
         lists = arrays.list_array(np.full(len(batch), method.vectors), np.concatenate(keys))
-        yield pa.record_batch([batch["doc_id"], batch["variant"], digests, lengths, lists], _SKETCHES)
+        columns = [batch["doc_id"], batch["variant"], digests, lengths, lists]
+        yield pa.record_batch(columns, _SKETCHES)
 
 
 def _choose_buckets(nodes: DataFrame, method: OrderMinHash, store: Store) -> DataFrame:
@@ -146,7 +147,7 @@ def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _with_pivots(suspects: DataFrame) -> DataFrame:
     """Each bucket's members but the shortest, which they get as ``pivot``, and its ``size``."""
-    members = suspects.select("node", "length", "chosen", F.posexplode("keys").alias("vector", "key"))
+    members = suspects.select("*", F.posexplode("keys").alias("vector", "key"))
     members = members.where(F.getbit("chosen", "vector") == 1)
     pivot = F.min(F.struct("length", "node"))["node"].alias("pivot")
     buckets = members.groupBy("key").agg(pivot, F.count("*").alias("size")).where("size > 1")
@@ -187,13 +188,13 @@ def _propose_outsiders(
     members = undecided.join(suspects, "node")
     rows, columns = (F.ceil(F.col(name) / tile_nodes) for name in ("outsiders", "size"))
     draw = F.xxhash64("node")
-    outsiders = members.where("root != largest").select(
-        "*", F.pmod(draw, rows).alias("row"), each_below(columns).alias("column")
+    outsiders = members.where("root != largest").withColumns(
+        {"asks": F.lit(True), "row": F.pmod(draw, rows), "column": each_below(columns)}
     )
-    everyone = members.select(
-        "*", each_below(rows).alias("row"), F.pmod(draw, columns).alias("column")
+    everyone = members.withColumns(
+        {"asks": F.lit(False), "row": each_below(rows), "column": F.pmod(draw, columns)}
     )
-    sides = outsiders.withColumn("asks", F.lit(True)).union(everyone.withColumn("asks", F.lit(False)))
+    sides = outsiders.unionByName(everyone)
     tiles = sides.withColumn("tile", F.xxhash64("key", "row", "column")).groupBy("key", "tile")
     return tiles.applyInArrow(lambda tile: _screen(method, tile), from_arrow_schema(_PROPOSALS))
 
@@ -220,7 +221,7 @@ def _screen(method: OrderMinHash, tile: pa.Table) -> pa.Table:
     i, j = i[promising], j[promising]
 
     (asking, counts), asked = np.unique(i, return_counts=True), np.unique(j)
-    nodes, roots = (np.concatenate([a[field][asking], b[field][asked]]) for field in ("node", "root"))
+    nodes, roots = (np.append(a[field][asking], b[field][asked]) for field in ("node", "root"))
     partners = arrays.list_array(np.pad(counts, (0, len(asked))), b["node"][j])
     return pa.table([np.full(len(nodes), name), nodes, roots, partners], schema=_PROPOSALS)
 

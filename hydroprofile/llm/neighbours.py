@@ -103,7 +103,8 @@ class PostingIndex:
         truth = checkpointed(exact_neighbours(sample, self.postings, k))
         homes = self.postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
         ratios = dict(zip(sample.ids, self.graph.value.ratios(_as_query(sample.matrix))))
-        needed = [ratios[query][lists].min() for query, _, lists in homes.agg(F.min("lists")).collect()]
+        pairs = homes.agg(F.min("lists")).collect()
+        needed = [ratios[query][lists].min() for query, _, lists in pairs]
         if not needed:
             return 1.0
         ratio = float(np.quantile(needed, recall, method="higher")) + 1e-9

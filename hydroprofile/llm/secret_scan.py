@@ -49,7 +49,7 @@ _SETTINGS_PATHS = r"config|settings|deploy|secret|credential|\.(env|ini|ya?ml|pr
 
 @dataclass(frozen=True)
 class Training:
-    """How the forest is grown. At most ``max_labelled`` findings, drawn by hash, are learnt from."""
+    """How the forest is grown. It learns from at most ``max_labelled`` findings, drawn by hash."""
 
     max_labelled: int = 10_000
     trees: int = 24
@@ -92,10 +92,11 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         matched, {"gap": F.split("text", _CANDIDATE), "variant": F.xxhash64("text")}
     )
     next_gaps = F.slice("gap", 2, F.size("found")).alias("next_gap")
+    between_gaps = F.arrays_zip("found", "gap", next_gaps)
     document = "doc_id", "path", "variant"
     lead = F.regexp_extract("piece.found", f"^{_ASSIGNMENT}", 0)
     found = (
-        pieces.select(*document, F.posexplode(F.arrays_zip("found", "gap", next_gaps)).alias("n", "piece"))
+        pieces.select(*document, F.posexplode(between_gaps).alias("n", "piece"))
         .where(F.col("piece.found").isNotNull())
         .select(
             *document,

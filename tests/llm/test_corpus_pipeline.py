@@ -18,7 +18,8 @@ def run_on(spark, folder: Path, rows, labels):
     small_table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     stages = {name: pq.read_table(folder / "out" / name) for name, _ in corpus_pipeline.STAGES}
-    assert [table.column_names for table in stages.values()] == [docs.columns] * 4 + [result.columns]
+    columns = [table.column_names for table in stages.values()]
+    assert columns == [docs.columns] * 4 + [result.columns]
     return {name: table.to_pylist() for name, table in stages.items()}
 
 

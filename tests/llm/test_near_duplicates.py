@@ -44,7 +44,8 @@ def classes_of_all_pairs(texts):
 
     kmers = [shingles(text) for text in texts]
     pairs = combinations(range(len(texts)), 2)
-    return lowest_connected(range(len(texts)), (p for p in pairs if are_similar(*(kmers[n] for n in p))))
+    links = [(a, b) for a, b in pairs if are_similar(kmers[a], kmers[b])]
+    return lowest_connected(range(len(texts)), links)
 
 
 def edited(text_words, edits, draw):

@@ -35,7 +35,8 @@ def recall_of(result, matrix, queries, k):
 
 def clustered(n, seed=0):
     random = np.random.default_rng(seed)
-    return random.normal(size=(40, 12))[random.integers(40, size=n)] + random.normal(0, 0.3, (n, 12))
+    centres = random.normal(size=(40, 12))
+    return centres[random.integers(40, size=n)] + random.normal(0, 0.3, (n, 12))
 
 
 def test_the_job_reaches_its_recall(spark, data_root):

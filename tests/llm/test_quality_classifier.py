@@ -1,6 +1,7 @@
 """The rule ensemble. The junk texts are made up for the test."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -64,14 +65,16 @@ def test_a_score_at_the_threshold_is_accepted(spark):
 def test_training_ignores_partitioning_repeats_and_unusable_labels(spark):
     rows = [(n, prose(n, 80).upper() if n % 3 == 0 else prose(n, 80)) for n in range(60)]
     labels = [(n, int(n % 3 > 0)) for n in range(60)]
-    training = Training(trees=8)
-    plain = fit_rule_ensemble(documents(spark, rows), small_table(spark, labels, LABELS), training=training)
-    odd_docs = documents(spark, [*rows, *rows[:9], (None, "x"), (70, "y"), (71, "z")]).repartition(3)
+    fit = partial(fit_rule_ensemble, training=Training(trees=8))
+    plain = fit(documents(spark, rows), small_table(spark, labels, LABELS))
+    odd_docs = documents(spark, [*rows, *rows[:9], (None, "x"), (70, "y"), (71, "z")])
     odd_labels = small_table(spark, [*labels, (None, 1), (70, None), (71, 5), (99, 0)], LABELS)
-    assert plain.rules and plain == fit_rule_ensemble(odd_docs, odd_labels, training=training)
+    assert plain.rules and plain == fit(odd_docs.repartition(3), odd_labels)
 
 
-@pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 1)], 0.7, 1), ([(1, 0)], 0, 0.3)])
+@pytest.mark.parametrize(
+    "labels, low, high", [([], 0.5, 0.5), ([(1, 1)], 0.7, 1), ([(1, 0)], 0, 0.3)]
+)
 def test_too_few_labels_give_a_constant(spark, labels, low, high):
     docs = documents(spark, [(1, "a b")])
     model = fit_rule_ensemble(docs, small_table(spark, labels, LABELS), training=Training(trees=2))

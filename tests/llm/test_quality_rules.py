@@ -20,14 +20,14 @@ def count_plainly(text):
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
 def test_measurements_equal_plain_counting_on_odd_and_long_texts(spark):
     draw = random.Random(0)
-    noise = ["".join(draw.choices("ab#😀\xa0  \n\t\r\x0b", k=draw.randrange(90))) for _ in range(150)]
+    noise = ["".join(draw.choices("ab#😀\xa0  \n\t\r\x0b", k=n % 90)) for n in range(150)]
     texts = [None, "", " \n ", "a a a a", "x y z x y z", prose(1, 60_000), "la " * 50_000, *noise]
     rows = [*enumerate(texts), (None, "a b"), (3, "a a a a")]
     docs = with_clashing_columns(documents(spark, rows), "n_words", "failures", "_words")

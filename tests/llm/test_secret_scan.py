@@ -57,11 +57,11 @@ def test_a_scan_keeps_secrets_only_and_runs_no_python(spark, trained):
 
 
 def test_candidates_have_their_places_in_odd_rows(spark):
-    token, blob = "Zk3" * 8, "Qx7" * 100_000
+    token, padded, blob = "Zk3" * 8, "Zk3" * 8 + "==", "Qx7" * 100_000
     texts = {
         1: (None, []),
         2: ("", []),
-        3: (f"{token} pwd=a!b#c$d%, x: 'éééééééééé' y={token}==\n", [token, "a!b#c$d%", f"{token}=="]),
+        3: (f"{token} pwd=a!b#c$d%, x: 'éééééééééé' y={padded}\n", [token, "a!b#c$d%", padded]),
         4: (f"{prose(4, 30_000)} {blob} {token}", [blob, token]),
         5: (f"ñ {token} " * 3000, [token] * 3000),
         None: (f"key: {token}", [token]),

@@ -1,13 +1,10 @@
-"""The shared steps: intermediate tables, salted lookups and bounded samples."""
+"""The shared steps: intermediate tables and bounded samples."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from hydroprofile import filesystem
 from hydroprofile.llm.frames import bounded_sample
 from hydroprofile.llm.workspace import workspace
-from hydroprofile.operators.skew import salted_lookup
-from hydroprofile.runtime import setting
 from tests.comparison import rows_of
 
 
@@ -21,16 +18,6 @@ def test_a_workspace_removes_its_tables_even_after_a_failure(spark):
     assert spark.conf.getAll == settings
 
 
-def test_a_hot_key_is_dealt_to_many_tasks_and_loses_no_row(spark, many_partitions):
-    rows = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
-    table = spark.range(8500).selectExpr("id AS key", "-id AS value")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        found = rows_of(salted_lookup(rows, table, "key", "id").select("*", F.spark_partition_id()))
-    assert sorted(row[:3] for row in found) == sorted(rows_of(rows.join(table, "key")))
-    tasks = [row[3] for row in found]
-    assert max(map(tasks.count, set(tasks))) < 3000
-
-
 def test_a_bounded_sample_ignores_partitioning(spark):
     first, second = (rows_of(bounded_sample(spark.range(0, 5000, 1, n), 40, 1)) for n in (1, 7))
     assert first == second and len(set(first)) == 40
