@@ -63,12 +63,12 @@ def histogram(counts: DataFrame, bins: int | None = None) -> DataFrame:
 def density(counts: DataFrame, points: int = 200, bandwidth: float | None = None) -> DataFrame:
     """A Gaussian kernel density at evenly spaced points from the least to the greatest value.
 
-    The default bandwidth follows Scott (1992). If all values are equal, there is no density.
+    The default bandwidth follows Scott (1992). If all values are equal, there is no density. The
+    counts are read three times, so callers should checkpoint them.
     """
     if points < 2 or (bandwidth is not None and bandwidth <= 0):
         raise ValueError("A density needs at least two points and a positive bandwidth")
     spark = counts.sparkSession
-    counts = checkpointed(counts)
     value, weight = F.col("value"), F.col("n")
     n, low, high, total = counts.agg(
         F.sum(weight), F.min(value), F.max(value), F.sum(weight * value)
@@ -105,7 +105,7 @@ def temperature_density(
     readings: DataFrame, points: int = 200, bandwidth: float | None = None
 ) -> DataFrame:
     """The density of all temperatures. Times row count and bin width, it overlays the histogram."""
-    return density(value_counts(readings), points, bandwidth)
+    return density(checkpointed(value_counts(readings)), points, bandwidth)
 
 
 def _slices_near_points(

@@ -91,7 +91,7 @@ class IdSet:
 
 
 def _in_any(column: str, ranges: Sequence[tuple[int, int]]) -> str:
-    """A test for ascending ranges that Parquet can take over, nested so that a row needs few steps."""
+    """A test for ascending ranges that Parquet can take over, nested as a binary search."""
     within = f"{column} >= {ranges[0][0]}L AND {column} <= {ranges[-1][1]}L"
     if all(low == high + 1 for (_, high), (low, _) in pairwise(ranges)):
         return f"({within})"

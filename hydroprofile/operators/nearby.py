@@ -2,7 +2,7 @@
 
 Positions become vectors in space, where the date line and the poles are nothing special, and meet
 through a grid of cubes and pressure layers. Both sides are first reduced to their distinct places,
-and crowded grid cells are salted, so a mooring that is also the most requested place is no hot spot.
+and crowded grid cells are salted, so even a mooring that everyone asks about is no hot spot.
 """
 
 import math

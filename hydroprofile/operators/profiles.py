@@ -21,7 +21,7 @@ UPPER_SPIKE_LIMIT = 6.0
 LOWER_SPIKE_LIMIT = 2.0
 UPPER_OCEAN = 500.0
 
-# Profiles are worked on in blocks of this many dbar. Pressures that no sea has share the end blocks.
+# Profiles are worked on in blocks of this many dbar. Impossible pressures share the end blocks.
 BLOCK_DBAR = 50.0
 SEA_PRESSURES = (0.0, 12_000.0)
 
@@ -134,7 +134,7 @@ def temperature_spikes(readings: DataFrame, block_dbar: float = BLOCK_DBAR) -> D
 def temperature_integrals(
     readings: DataFrame, top: float, bottom: float, block_dbar: float = BLOCK_DBAR
 ) -> DataFrame:
-    """The ``integral`` of temperature over pressure between two levels, for profiles that span them.
+    """The ``integral`` of temperature over pressure between two levels that a profile spans.
 
     Readings at equal pressure are averaged, and temperature is linear across any gap.
     """

@@ -33,7 +33,7 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_regressors_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test both temperature models on unseen profiles, and show how a split by row flatters them."""
+    """Test both temperature models on unseen profiles, and show how a row split flatters them."""
     return comparison.compare_regressors_by_profile(finite_archive(spark, data_dir))
 
 

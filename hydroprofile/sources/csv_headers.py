@@ -41,7 +41,8 @@ def read_records(spark: SparkSession, location: str | list[str]) -> DataFrame:
     # No line holds a carriage return, so the CSV reader only skips headers and cuts no field.
     whole_lines = dict.fromkeys(("sep", "quote", "escape"), "\r")
     lines = _file_reader(spark).csv(location, "line string", header=True, **whole_lines)
-    return lines.select("line", _file_path(), F.col("_metadata.file_block_start").alias("split_start"))
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return lines.select("line", _file_path(), split_start)
 
 
 def split_fields(line: Column) -> Column:

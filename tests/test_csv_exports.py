@@ -128,7 +128,8 @@ def test_only_the_start_of_a_file_is_read_for_its_header(spark, tmp_path):
 
 
 def test_a_zero_byte_file_is_reported_as_invalid(spark, tmp_path):
-    exports = CsvExports(spark, write(tmp_path, {"a.csv": [], "b.csv": [CORE_HEADER]}), short_name())
+    location = write(tmp_path, {"a.csv": [], "b.csv": [CORE_HEADER]})
+    exports = CsvExports(spark, location, short_name())
     assert min(rows_of(exports.validate())) == ("a", 0, 0, CORE_HEADER, False, False)
     assert rows_of(exports.invalid()) == [("a", CORE_HEADER)]
 

@@ -15,7 +15,7 @@ NOTHING = (0, None, None, None, None)
 
 
 def test_matches_cross_the_date_line_and_the_pole_and_count_every_copy(spark):
-    date_line = [(0, -179.9, 125, 10), (0, 179.6, 75, 20), (0, 179.9, 125.1, 99), (0, 179.4, 100, 99)]
+    date_line = [(0, -179.9, 125, 10), (0, 179.6, 75, 20), (0, 179.9, 125.1, 99), (0, 179.4, 99, 9)]
     others = [(89.9, 180, 5, -1), (90.1, 0, 5, 99), (10, 359.9, 1e300, 7)]
     mooring = [(40, 40, 100 + n / 100, 5 + n % 2) for n in range(1000)] * 2
     cases = {

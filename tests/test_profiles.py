@@ -52,7 +52,7 @@ def test_a_spike_stands_out_from_both_sides_and_needs_less_in_deep_water(spark):
 @pytest.mark.parametrize("block_dbar", [1, 25, 1000])
 @pytest.mark.parametrize("spike", [20, 40, -1])
 def test_a_spike_beside_a_good_reading_is_reported_as_itself(spark, spike, block_dbar):
-    table = profile(spark, (0, 30), (10, 10), (20, 10), (20, spike), (20, spike), (30, 10), (40, 10))
+    table = profile(spark, (0, 30), (10, 10), (20, 10), *[(20, spike)] * 2, (30, 10), (40, 10))
     found = profiles.temperature_spikes(table, block_dbar)
     assert values(found) == [(3, 20, spike, abs(spike - 10))]
 

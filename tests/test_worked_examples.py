@@ -120,6 +120,7 @@ def test_large_coverage_counts_are_close_and_take_one_shuffle(crowded_month):
 
 
 def test_thinned_quantiles_keep_their_ranks_around_a_very_common_value(crowded_month):
-    found = statistics.depth_band_quantiles(crowded_month, (5, 25, 35, 65, 95), accuracy=100).first()
+    percents = 5, 25, 35, 65, 95
+    found = statistics.depth_band_quantiles(crowded_month, percents, accuracy=100).first()
     assert found[1:] == pytest.approx((90_000, 4500, 22_500, 30_000, 30_000, 85_500), abs=900)
     assert found.p35 == found.p65 == 30_000
