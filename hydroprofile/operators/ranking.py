@@ -1,4 +1,4 @@
-"""Running totals and exact quantiles without bringing a sorted table into one task.
+"""Running totals and quantiles without bringing a sorted table into one task.
 
 The rows are cut into blocks that follow each other in sort order. Windows then run inside blocks,
 and only one total per block is needed to place a block among the others.
@@ -15,6 +15,8 @@ from hydroprofile.runtime import checkpointed
 
 BLOCK = "_block"
 
+_QUANTILE_SHARES = 256
+
 
 def in_sorted_blocks(df: DataFrame, *order: str) -> DataFrame:
     """Number the range partitions of ``df``, which should have one row per value of ``order``.
@@ -52,22 +54,51 @@ def with_running_totals(
     return one_block_per_task(blocks).withColumns(running).drop(BLOCK), totals
 
 
-def values_at_ranks(ranked: DataFrame, ranks: Sequence[int]) -> dict:
-    """The value at each rank from 0, given the columns ``value``, ``n`` and ``n_below``."""
-    wanted = ", ".join(f"{rank}L" for rank in ranks)
-    holds = f"exists(array({wanted}), rank -> n_below <= rank AND rank < n_below + n)"
-    found = ranked.where(holds).select("value", "n", "n_below").collect()
-    return {rank: value for value, n, below in found for rank in ranks if 0 <= rank - below < n}
-
-
 def exact_quantiles(ranked: DataFrame, total: int, fractions: Sequence[float]) -> list[float]:
     """Linearly interpolated quantiles, given the columns ``value``, ``n`` and ``n_below``."""
     positions = [fraction * (total - 1) for fraction in fractions]
     ranks = sorted({edge(position) for position in positions for edge in (math.floor, math.ceil)})
-    value_at = values_at_ranks(ranked, ranks)
+    holds = " OR ".join(f"(n_below <= {rank} AND {rank} < n_below + n)" for rank in ranks)
+    found = ranked.where(holds).collect()
+    value_at = {
+        rank: row.value for row in found for rank in ranks if 0 <= rank - row.n_below < row.n
+    }
 
     def interpolate(position: float) -> float:
         low, high = value_at[math.floor(position)], value_at[math.ceil(position)]
         return low + (high - low) * (position % 1)
 
     return [interpolate(position) for position in positions]
+
+
+def grouped_quantiles(
+    values: DataFrame, group: str, fractions: Sequence[float], accuracy: int
+) -> DataFrame:
+    """Each group's size ``n`` and the ``quantiles`` of its ``value``, within 1/accuracy in rank.
+
+    All rows are counted by value. Each of a fixed number of shares of the values is then thinned
+    to ``accuracy`` weighted ones, so the last step's input grows with neither rows nor files.
+    Unlike that of a sketch, the result does not depend on partitioning.
+    """
+
+    def ranked(counts: DataFrame, *within: str) -> DataFrame:
+        ascending = Window.partitionBy(*within).orderBy("value")
+        up_to, total = (
+            F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, last))
+            for last in (Window.currentRow, Window.unboundedFollowing)
+        )
+        return counts.withColumn("below", (up_to - F.col("n")) / total)
+
+    counts = (
+        values.groupBy(group, "value")
+        .agg(F.count("*").alias("n"))
+        .withColumn("share", F.pmod(F.xxhash64("value"), F.lit(_QUANTILE_SHARES)))
+    )
+    thinned = (
+        ranked(counts, group, "share")
+        .groupBy(group, "share", F.floor(F.col("below") * accuracy))
+        .agg(F.max("value").alias("value"), F.sum("n").alias("n"))
+    )
+    chosen = ", ".join(f"max(value) FILTER (WHERE below = 0 OR below < {q}D)" for q in fractions)
+    totals = F.sum("n").alias("n"), F.expr(f"array({chosen})").alias("quantiles")
+    return ranked(thinned, group).groupBy(group).agg(*totals)

@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hydroprofile.functions.aggregates import spread
 from hydroprofile.functions.keys import band_order, depth_band
+from hydroprofile.operators.ranking import grouped_quantiles
 from hydroprofile.schema import BAND, BAND_EDGES, BAND_LABELS, CORE, MEASURES, PRESSURE, TEMPERATURE
 
-_QUANTILE_SHARES = 256
-
 
 def summary_stats(df: DataFrame, columns: Sequence[str] = CORE) -> DataFrame:
     """One row per column: count, mean, sample deviation and range, or for text only its range."""
@@ -55,35 +54,11 @@ def depth_profile(
 def depth_band_quantiles(
     readings: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 4000
 ) -> DataFrame:
-    """Temperature percentiles per band: measured values, off by under 1/accuracy in rank.
-
-    Readings are counted by value. Each of a fixed number of shares of the values is then thinned
-    to ``accuracy`` weighted ones, so the last step's input grows with neither rows nor files.
-    """
-
-    def ranked(counts: DataFrame, *group: str) -> DataFrame:
-        ascending = Window.partitionBy(*group).orderBy("value")
-        up_to, total = (
-            F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, last))
-            for last in (Window.currentRow, Window.unboundedFollowing)
-        )
-        return counts.withColumn("below", (up_to - F.col("n")) / total)
-
-    counts = (
-        readings.groupBy(depth_band().alias(BAND), F.col(TEMPERATURE).alias("value"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("share", F.pmod(F.xxhash64("value"), F.lit(_QUANTILE_SHARES)))
-    )
-    thinned = (
-        ranked(counts, BAND, "share")
-        .groupBy(BAND, "share", F.floor(F.col("below") * accuracy))
-        .agg(F.max("value").alias("value"), F.sum("n").alias("n"))
-    )
-    columns = [
-        F.max(F.when(F.col("below") <= percent / 100, F.col("value"))).alias(f"p{percent:02d}")
-        for percent in percents
-    ]
-    return ranked(thinned, BAND).groupBy(BAND).agg(F.sum("n").alias("measurement_count"), *columns)
+    """Temperature percentiles per band: measured values, off by under 1/accuracy in rank."""
+    values = readings.select(depth_band().alias(BAND), F.col(TEMPERATURE).alias("value"))
+    found = grouped_quantiles(values, BAND, [percent / 100 for percent in percents], accuracy)
+    columns = [F.col("quantiles")[i].alias(f"p{percent:02d}") for i, percent in enumerate(percents)]
+    return found.select(BAND, F.col("n").alias("measurement_count"), *columns)
 
 
 def correlations(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
