@@ -7,28 +7,31 @@ fit anywhere, so they are dealt out such that equal windows always meet:
    Neighbouring windows mostly share it and travel together as a *segment*.
 2. Anchors are counted. A segment whose anchor occurs nowhere else cannot repeat and stays home.
 3. The other segments are shuffled by anchor. Each task sorts their suffixes block by block, and a
-   window repeats if it has a common prefix of ``length`` with its neighbour in the suffix array.
-4. An anchor too crowded for a block, such as that of a licence line, is split exactly: its equal
-   segments are folded into one, and their windows are counted under 128-bit fingerprints.
+   window is cleared if it has no common prefix of ``length`` with a neighbour in the suffix array.
+4. Under an anchor too crowded for a block, such as that of a licence line, equal segments are
+   folded into one. What remains is dealt out again by longer anchors, until nothing is crowded.
+
+Hashes only decide where windows meet, so the result is exact. And since a window that is cleared
+has just one place, nothing is ever joined back to the many copies of a passage.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.llm import arrays, suffix_array
 from hydroprofile.llm.frames import doc_id
-from hydroprofile.llm.workspace import workspace
-from hydroprofile.operators.skew import each_below, salted_lookup
+from hydroprofile.llm.workspace import Store, workspace
+from hydroprofile.operators.skew import salted_lookup
 from hydroprofile.runtime import checkpointed
 
-_DOC = "doc struct<doc_id: long, variant: long>"
+_SEGMENT_FIELDS = ["anchor", "start", "windows", "weight"]
 _WINDOWS_PER_SCAN = 2**14
 _BLOCK_BYTES = 2**19
 
@@ -48,14 +51,18 @@ class Matching:
     crowd: int = 512
 
     def __post_init__(self):
-        if not 8 <= self.anchor_length <= self.length:
-            raise ValueError("anchor_length must lie between 8 and length")
+        if not 8 <= self.anchor_length <= self.length or self.crowd < 2:
+            raise ValueError("anchor_length must lie between 8 and length, and crowd above 1")
 
     @property
     def choices(self) -> int:
         """How many substrings of a window could be its anchor."""
         return self.length - self.anchor_length + 1
 
+    def finer(self) -> "Matching":
+        """The same with anchors that leave out a fifth as much of a window, and in the end none."""
+        return replace(self, anchor_length=self.length - (self.choices - 1) // 5)
+
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Remove each byte that lies in a window which also starts anywhere else in the input.
@@ -71,66 +78,95 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     doc = F.struct(doc_id(), F.xxhash64(data).alias("variant"))
     rows = docs.select(doc.alias("doc"), data.alias("data"))
-    suspects = _segments_that_may_repeat(rows, matching)
-
-    # All uses of this table read the same shuffle, so the texts cross the network once.
     texts = rows.groupBy("doc").agg(F.first("data").alias("data"), F.count("*").alias("n_rows"))
-    content = F.substring("data", F.col("start") + 1, F.col("windows") + matching.length - 1)
-    segments = (
-        texts.join(suspects.hint("shuffle_hash"), "doc")
-        .select("doc", "data", "n_rows", F.inline("segments"))
-        .withColumn("data", content)
-    )
-    # Windows of crowded anchors are taken to repeat, unless they turn out to occur just once.
-    presumed = suspects.select("doc", F.inline("segments")).where("crowded")
-    marks = (
-        _sorted_repeats(segments.where("NOT crowded"), matching)
-        .unionByName(presumed.selectExpr("doc", "start", "windows", "1 AS sign"))
-        .unionByName(_single_windows(segments.where("crowded"), matching))
-    )
-    mark = F.struct("start", "windows", "sign")
-    marked = texts.join(marks.groupBy("doc").agg(F.collect_list(mark).alias("marks")), "doc", "left")
-    return marked.select("doc.doc_id", "n_rows", "data", "marks").mapInArrow(
+
+    with workspace(docs.sparkSession, "passages") as store:
+        suspects = store(_suspect_segments(rows, matching, store))
+        segments = (
+            texts.join(suspects, "doc")
+            .select("doc", "n_rows", "data", F.inline("segments"))
+            .withColumn("data", _content(matching))
+        )
+        cleared = reduce(DataFrame.union, _cleared_windows(segments, matching, store))
+        listed = F.collect_list(F.struct("start", "windows")).alias("cleared")
+        places = F.expr("transform(segments, s -> struct(s.start, s.windows)) AS suspected")
+        by_document = cleared.groupBy("doc").agg(listed)
+        verdicts = checkpointed(suspects.select("doc", places).join(by_document, "doc", "left"))
+
+    marked = texts.join(verdicts, "doc", "left")
+    return marked.select("doc.doc_id", "n_rows", "data", "suspected", "cleared").mapInArrow(
         partial(_cut_out, matching.length),
         "doc_id long, n_rows long, n_bytes long, "
         "removed array<struct<start: long, end: long>>, kept binary",
     )
 
 
-def _segments_that_may_repeat(rows: DataFrame, matching: Matching) -> DataFrame:
+def _suspect_segments(rows: DataFrame, matching: Matching, store: Store) -> DataFrame:
     """For each document, the places of its segments whose anchor occurs more than once."""
-    with workspace(rows.sparkSession, "passages") as store:
-        schema = f"{_DOC}, anchor long, start int, windows int, weight int"
-        segments = store(rows.mapInArrow(partial(_find_segments, matching), schema))
-        loads = segments.groupBy("anchor").agg(F.sum("weight").alias("load"))
-        shared = store(loads.where("load > 1"))
-        place = F.struct("doc", "start")
-        found = salted_lookup(segments.drop("weight"), shared, "anchor", place, size="load")
-        crowded = (F.col("load") > matching.crowd).alias("crowded")
-        listed = F.collect_set(F.struct("anchor", "start", "windows", crowded)).alias("segments")
-        return checkpointed(store(found.groupBy("doc").agg(listed)))
-
-
-def _find_segments(
-    matching: Matching, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for row, value in enumerate(batch["data"]):
+    segments = store(rows.select("doc", _segments(matching)))
+    shared = store(_loads(segments).where("load > 1"))
+    place = F.struct("doc", "start")
+    found = salted_lookup(segments.drop("weight"), shared, "anchor", place, size="load")
+    listed = F.collect_set(F.struct("anchor", "start", "windows", "load"))
+    return found.groupBy("doc").agg(listed.alias("segments"))
+
+
+def _cleared_windows(segments: DataFrame, matching: Matching, store: Store) -> Iterator[DataFrame]:
+    """Tables of the runs of windows that occur just once, one for each length of anchor."""
+    while True:
+        crowded = (F.col("load") > matching.crowd) & F.lit(matching.choices > 1)
+        cleared = _search_suffix_arrays(segments.where(~crowded), matching.length)
+        folded = _folded(segments.where(crowded))
+        # Stored together, both halves read the same shuffle of the texts.
+        outcome = store(cleared.unionByName(folded, allowMissingColumns=True))
+        yield outcome.where("windows IS NOT NULL").select("doc", "start", "windows")
+
+        left = outcome.where("windows IS NULL").withColumnRenamed("start", "origin")
+        if left.count() == 0:
+            return
+        matching = matching.finer()
+        pieces = left.select("doc", "origin", "n_rows", "data", _segments(matching)).withColumns(
+            {"data": _content(matching), "start": F.col("origin") + F.col("start")}
+        )
+        pieces = store(_folded(pieces, "anchor", "weight"))
+        segments = salted_lookup(pieces, _loads(pieces), "anchor", "data", size="load")
+
+
+def _loads(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("anchor").agg(F.sum("weight").alias("load"))
+
+
+def _folded(segments: DataFrame, *alike: str) -> DataFrame:
+    """One row for equal segments. Its place matters only if it stands for a single one."""
+    place, copies = F.min(F.struct("doc", "start")).alias("place"), F.sum("n_rows").alias("n_rows")
+    folded = segments.groupBy("data", *alike).agg(place, copies)
+    return folded.select("place.*", "n_rows", "data", *alike)
+
+
+def _content(matching: Matching) -> Column:
+    return F.substring("data", F.col("start") + 1, F.col("windows") + matching.length - 1)
+
+
+def _segments(matching: Matching) -> Column:
+    """One row for each segment of the column ``data``."""
+
+    @F.arrow_udf("array<struct<anchor: long, start: int, windows: int, weight: int>>")
+    def find(texts: pa.Array) -> pa.Array:
+        found, counts = [np.empty((4, 0), dtype=np.int64)], np.zeros(len(texts), dtype=np.int64)
+        for row, value in enumerate(texts):
             data = value.as_py()
             for offset in range(0, len(data) - matching.length + 1, _WINDOWS_PER_SCAN):
                 stretch = data[offset : offset + _WINDOWS_PER_SCAN + matching.length - 1]
-                anchors, starts, windows, weights = _segments_of(stretch, matching)
-                found.append((np.full(len(starts), row), anchors, starts + offset, windows, weights))
-        if found:
-            rows, anchors, *counts = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                [batch["doc"].take(rows), anchors.view(np.int64), *np.int32(counts)],
-                ["doc", "anchor", "start", "windows", "weight"],
-            )
+                found.append(_segments_of(stretch, offset, matching))
+                counts[row] += found[-1].shape[1]
+        anchors, *others = np.hstack(found)
+        fields = pa.StructArray.from_arrays([anchors, *np.int32(others)], _SEGMENT_FIELDS)
+        return arrays.list_array(counts, fields)
+
+    return F.inline(find("data"))
 
 
-def _segments_of(data: bytes, matching: Matching) -> tuple[np.ndarray, ...]:
+def _segments_of(data: bytes, offset: int, matching: Matching) -> np.ndarray:
     """The anchor, first window, number of windows and weight of each segment of some bytes.
 
     The weight is 1 unless the anchor occurs again inside the segment, which may then repeat itself.
@@ -138,17 +174,18 @@ def _segments_of(data: bytes, matching: Matching) -> tuple[np.ndarray, ...]:
     hashes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     for step in _doubling_steps(8, matching.anchor_length):
         hashes = arrays.scramble(hashes[:-step]) + hashes[step:]
-    lowest = hashes = arrays.scramble(hashes)
+    lowest = hashes = arrays.scramble(hashes).view(np.int64)
     for step in _doubling_steps(1, matching.choices):
         lowest = np.minimum(lowest[:-step], lowest[step:])
 
-    starts = arrays.run_starts(lowest)
+    # Windows that are their own anchors go singly, so that folding leaves one row per anchor.
+    starts = arrays.run_starts(lowest) if matching.choices > 1 else np.arange(len(lowest))
     windows = np.diff(starts, append=len(lowest))
     # The anchor has slid out of the window, and yet the next window has the same one.
     recurs = hashes[: len(lowest)] == lowest
     recurs[starts + windows - 1] = False
     weights = -(-windows // matching.choices) + np.logical_or.reduceat(recurs, starts)
-    return lowest[starts], starts, windows, weights
+    return np.array([lowest[starts], starts + offset, windows, weights])
 
 
 def _doubling_steps(width: int, target: int) -> Iterator[int]:
@@ -159,20 +196,17 @@ def _doubling_steps(width: int, target: int) -> Iterator[int]:
         width += step
 
 
-def _sorted_repeats(segments: DataFrame, matching: Matching) -> DataFrame:
-    """Mark the runs of windows that the suffix arrays show to repeat."""
-
+def _search_suffix_arrays(segments: DataFrame, length: int) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks_of_whole_anchors(batches):
-            yield _repeats_in_block(block, matching.length)
+            yield _single_windows(block, length)
 
     return (
         segments.select("anchor", "doc", "start", "n_rows", "data")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .withColumn("data", F.concat("data", F.lit(_SEPARATOR)))
-        .mapInArrow(search, f"{_DOC}, start long, windows long")
-        .withColumn("sign", F.lit(1))
+        .mapInArrow(search, "doc struct<doc_id: long, variant: long>, start int, windows int")
     )
 
 
@@ -189,68 +223,48 @@ def _blocks_of_whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     yield from unfinished
 
 
-def _repeats_in_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _single_windows(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The runs of windows that a block has only once."""
     data, bounds = arrays.string_bytes(block["data"])
     text = np.concatenate([data, np.zeros(length, dtype=np.uint8)])
     firsts, windows = bounds[:-1], np.diff(bounds) - len(_SEPARATOR) - length + 1
-    is_window = np.zeros(len(data), dtype=bool)
-    is_window[arrays.ranges(firsts, windows)] = True
+    single = np.zeros(len(data), dtype=bool)
+    single[arrays.ranges(firsts, windows)] = True
 
-    order = suffix_array.sort_suffixes(text, is_window, length)
+    order = suffix_array.sort_suffixes(text, single, length)
     same = suffix_array.adjacent_common_prefixes(text, order, length) == length
-    repeats = np.zeros(len(data), dtype=bool)
-    repeats[order[:-1][same]] = repeats[order[1:][same]] = True
-    copied = block["n_rows"].to_numpy() > 1
-    repeats[arrays.ranges(firsts[copied], windows[copied])] = True
+    single[order[:-1][same]] = single[order[1:][same]] = False
+    folded = block["n_rows"].to_numpy() > 1
+    single[arrays.ranges(firsts[folded], windows[folded])] = False
 
-    starts, ends = arrays.true_runs(repeats)
+    starts, ends = arrays.true_runs(single)
     rows = np.searchsorted(firsts, starts, side="right") - 1
     in_document = block["start"].to_numpy()[rows] + starts - firsts[rows]
-    columns = [block["doc"].take(rows), in_document, ends - starts]
+    columns = [block["doc"].take(rows), *np.int32([in_document, ends - starts])]
     return pa.record_batch(columns, ["doc", "start", "windows"])
 
 
-def _single_windows(segments: DataFrame, matching: Matching) -> DataFrame:
-    """Unmark the windows that occur once. Each has one place, so no hot key is joined back."""
-    tally = [
-        F.sum("n_rows").alias("n_rows"),
-        *[F.min(name).alias(name) for name in ("doc_id", "variant", "start")],
-    ]
-    window = F.substring("data", F.col("shift").cast("int") + 1, F.lit(matching.length))
-    return (
-        segments.select("doc.*", "start", "n_rows", "data")
-        .groupBy("data")
-        .agg(*tally)
-        .withColumn("shift", each_below(F.length("data") - matching.length + 1))
-        .withColumn("start", F.col("start") + F.col("shift"))
-        .groupBy(F.xxhash64(window), F.xxhash64(F.lit(1), window))
-        .agg(*tally)
-        .where("n_rows = 1")
-        .selectExpr("struct(doc_id, variant) AS doc", "start", "1 AS windows", "-1 AS sign")
-    )
-
-
 def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["data"]).to_numpy()
         for part in arrays.slices_by_weight(sizes, _BLOCK_BYTES):
-            yield _without_marked_windows(batch[part], length)
+            yield _without_repeats(batch[part], length)
 
 
-def _without_marked_windows(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _without_repeats(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, bounds = arrays.string_bytes(batch["data"])
-    starts, windows, signs = (field.to_numpy() for field in batch["marks"].flatten().flatten())
-    starts = starts + np.repeat(bounds[:-1], batch["marks"].value_lengths().fill_null(0))
     repeats = np.zeros(len(data), dtype=bool)
-    repeats[arrays.ranges(starts[signs > 0], windows[signs > 0])] = True
-    repeats[starts[signs < 0]] = False
+    for runs, verdict in ((batch["suspected"], True), (batch["cleared"], False)):
+        starts, windows = (field.to_numpy() for field in runs.flatten().flatten())
+        origins = np.repeat(bounds[:-1], runs.value_lengths().fill_null(0))
+        repeats[arrays.ranges(origins + starts, windows)] = verdict
 
     starts, ends = arrays.true_runs(repeats)
     ends, rows = ends + length - 1, np.searchsorted(bounds, starts, side="right") - 1
     joined = np.flatnonzero((starts[1:] <= ends[:-1]) & (rows[1:] == rows[:-1]))
-    starts, ends, rows = np.delete(starts, joined + 1), np.delete(ends, joined), np.delete(rows, joined)
+    (starts, rows), ends = np.delete([starts, rows], joined + 1, axis=1), np.delete(ends, joined)
 
-    spans = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
+    places = [starts - bounds[rows], ends - bounds[rows]]
     n_spans = np.bincount(rows, minlength=len(batch))
     kept_bounds = bounds - arrays.offsets(ends - starts)[arrays.offsets(n_spans)]
     kept = np.delete(data, arrays.ranges(starts, ends - starts))
@@ -260,7 +274,9 @@ def _without_marked_windows(batch: pa.RecordBatch, length: int) -> pa.RecordBatc
             "doc_id": batch["doc_id"],
             "n_rows": batch["n_rows"],
             "n_bytes": np.diff(bounds),
-            "removed": arrays.list_array(n_spans, spans),
+            "removed": arrays.list_array(
+                n_spans, pa.StructArray.from_arrays(places, ["start", "end"])
+            ),
             "kept": pa.Array.from_buffers(pa.binary(), len(batch), buffers),
         }
     )

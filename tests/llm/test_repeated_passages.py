@@ -54,7 +54,7 @@ def test_two_stage_sorting_equals_direct_sorting(alphabet, depth):
 @pytest.mark.parametrize("matching", [Matching(14, 8), Matching(14, 8, crowd=3), Matching(14, 14)])
 def test_dense_repeats_are_found_however_anchors_are_split(spark, matching, many_partitions):
     draw = random.Random(0)
-    rows = [(n, "".join(draw.choices("aab" + "é" * (n % 2), k=draw.randrange(90)))) for n in range(150)]
+    rows = [(n, "".join(draw.choices("aab" + "é" * (n % 2), k=n % 90))) for n in range(150)]
     rows += [(200 + n, (prose(n, 9)[:n] * 30)[: 13 + n + n % 2]) for n in range(1, 30)]
     assert_removes_plainly(documents(spark, rows), rows, matching)
 
@@ -88,7 +88,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_the_job_is_exact_and_shuffles_the_texts_once(spark, sample_dir):
+def test_the_job_is_exact_and_cuts_the_texts_in_one_scan(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
