@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -24,6 +24,8 @@ def text_batches(
     for batch in batches:
         for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+            # A worker outlives its task, and Arrow's allocator would keep its peak for good.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from hydroprofile.llm.frames import in_fold
 from hydroprofile.llm.language_model import fit_language_model
 from hydroprofile.llm.near_duplicates import near_duplicate_classes
 from hydroprofile.llm.neighbours import build_index
-from hydroprofile.llm.packing import ids_crc32, pack_documents
+from hydroprofile.llm.packing import pack_documents
 from hydroprofile.llm.personal_data import KINDS, with_personal_data
 from hydroprofile.llm.quality_classifier import fit_rule_ensemble
 from hydroprofile.llm.repeated_passages import remove_repeated_passages
@@ -27,7 +27,7 @@ EMBEDDINGS = "embeddings"
 
 
 def secret_findings(docs: DataFrame, labelled_findings: DataFrame) -> DataFrame:
-    """The secrets in all documents, with a digest in place of each so that the report leaks none."""
+    """Where the secrets of all documents are, with a digest in place of each."""
     found = fit_secret_filter(labelled_findings, common_words(docs)).scan(docs)
     digest = F.sha2("candidate", 256).alias("secret_sha256")
     return found.select("doc_id", "path", "start", "end", "score", digest)
@@ -35,9 +35,9 @@ def secret_findings(docs: DataFrame, labelled_findings: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    pieces = pack_documents(read_table(spark, data_dir, DOCUMENTS))
-    checksum = ids_crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pack_documents(read_table(spark, data_dir, DOCUMENTS)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

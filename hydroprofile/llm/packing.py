@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +32,7 @@ _PIECES = pa.schema(
         "length": pa.int64(),
         "sequence_id": pa.int64(),
         "offset": pa.int64(),
+        "ids_crc32": pa.int64(),
         "ids": pa.list_(pa.int32()),
     }
 )
@@ -130,7 +131,8 @@ def pack_documents(
 
     Gives one row per piece: its document (``doc_id``, ``row_id``, ``doc_tokens``), its place there
     (``start``, ``length``), its place in a sequence (``sequence_id``, ``offset``, gapless from 0)
-    and its ``ids``. Every id is in exactly one piece.
+    and its ``ids``, with their CRC-32 as little-endian 32-bit numbers in ``ids_crc32`` for loaders
+    to verify. Every id is in exactly one piece.
 
     The rule cuts only documents longer than a window. At the end of a partition, or when
     ``max_open`` windows are open, the open ones are closed, and gaps of at least ``shortest_cut``
@@ -167,17 +169,6 @@ def pack_documents(
     return docs.select(doc_id(), whole_text()).mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of token ids, written as little-endian 32-bit numbers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
-
-    return checksum(ids)
-
-
 def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = END_ID) -> DataFrame:
     """One row per sequence: ``ids`` padded to ``capacity``, ``n_tokens`` and ``piece_offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
@@ -199,7 +190,8 @@ def _as_rows(windows: list[Window], first_id: int) -> pa.RecordBatch:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0
         for piece in window:
-            rows.append((*piece.document, piece.start, len(piece.ids), sequence_id, offset))
+            places = piece.start, len(piece.ids), sequence_id, offset
+            rows.append((*piece.document, *places, zlib.crc32(piece.ids.astype("<u4"))))
             ids.append(piece.ids)
             offset += len(piece.ids)
     lists = arrays.list_array(np.fromiter(map(len, ids), np.int64), np.concatenate(ids))

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 
 _CACHE_BYTES = 32 * 2**20
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**12
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -71,8 +72,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
         data, text_bounds = arrays.string_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._begins_word[data[1:]]
+        is_cut = self._cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -89,18 +89,43 @@ class Encoder:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        parts = arrays.slices_by_weight(pc.binary_length(unseen).to_numpy(), _BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._tokenize(unseen[part]) for part in parts)])
-        self._words = pa.concat_arrays([self._words, unseen])
+        data, bounds = arrays.string_bytes(words)
+        after_cut = self._cuts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        for kind, tokenize in ((after_cut, self._in_bulk), (~after_cut, self._one_by_one)):
+            unseen = np.flatnonzero(kind & (places < 0))
+            places[unseen] = len(self._words) + np.arange(len(unseen))
+            self._ids = pa.concat_arrays([self._ids, tokenize(words.take(unseen))])
+            self._words = pa.concat_arrays([self._words, words.take(unseen)])
         return pa.array(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return arrays.list_array(lengths, np.fromiter(chain.from_iterable(ids), np.int32))
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place between bytes, whether it is sure that no token reaches across it."""
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._begins_word[data[1:]]
+        return is_cut
+
+    def _in_bulk(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize words that begin at a cut as running text, and part the ids by their bytes."""
+        data, bounds = arrays.string_bytes(words)
+        parts = arrays.slices_by_weight(np.diff(bounds), _BYTES_PER_CALL)
+        texts = (data[bounds[part.start] : bounds[part.stop]].tobytes().decode() for part in parts)
+        ids = np.fromiter(chain.from_iterable(map(self._tokenize, texts)), np.int32)
+        firsts = np.searchsorted(arrays.offsets(self._token_bytes[ids]), bounds)
+        return arrays.list_array(np.diff(firsts), ids)
+
+    def _one_by_one(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._tokenize, words.to_pylist()), pa.list_(pa.int32()))
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character, except in added tokens."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
@@ -114,7 +139,9 @@ def _bytes_that_begin_words(tokenizer: Tokenizer) -> np.ndarray:
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
-        and not any(" " in token.content or token.rstrip for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not splitter.add_prefix_space
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
     )
     begins = np.full(256, cuts_at_spaces)
     begins[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
