@@ -81,7 +81,10 @@ def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of a session with other settings, so that those of the caller's stay as they are."""
-    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    # PySpark ties ``RDD.toDF`` to the session that it wrapped last, which must be the caller's.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return copy
 
 
 def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:

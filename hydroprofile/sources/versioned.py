@@ -192,8 +192,15 @@ def _point_readers_at_newest(table: VersionedTable) -> None:
         {"path": uri, "size": size, "modificationTime": modified, **added}
         for uri, size, modified in filesystem.data_files(table.spark, table.folder())
     ]
-    entry = f"{table.path}/_spark_metadata/{10 * table.latest() - 1}.compact"
-    filesystem.write_text(table.spark, entry, "\n".join(["v1", *map(json.dumps, files)]))
+
+    def entry(number: int) -> str:
+        return f"{table.path}/_spark_metadata/{10 * number - 1}.compact"
+
+    # The log may have no gaps, though a run that was stopped can have left a version without entry.
+    number = table.latest()
+    while number > 1 and not filesystem.exists(table.spark, entry(number - 1)):
+        number -= 1
+    filesystem.write_text(table.spark, entry(number), "\n".join(["v1", *map(json.dumps, files)]))
 
 
 def _new_name(prefix: str, version: int) -> str:

@@ -13,6 +13,7 @@ from hydroprofile.plans.charts import export_chart_tables
 from hydroprofile.sources import versioned
 from hydroprofile.sources.versioned import AppendedTable, VersionedTable
 from tests.comparison import rows_of
+from tests.faults import crash_after
 
 
 def ids(df):
@@ -57,6 +58,21 @@ def test_plain_spark_reads_only_the_newest_run_of_each_chart(spark, awkward_dir,
             assert (len(counts), sum(counts)) == (n_rows, n_readings)
 
 
+def test_publishing_recovers_from_a_run_that_stopped_after_its_write(spark, tmp_path):
+    versioned.publish(str(tmp_path), {"table": spark.range(1)})
+    with crash_after(VersionedTable, "write"):
+        versioned.publish(str(tmp_path), {"table": spark.range(2)})
+    versioned.publish(str(tmp_path), {"table": spark.range(7, 8)})
+    assert ids(spark.read.parquet(f"{tmp_path}/table")) == [7]
+
+
+def test_a_session_with_other_settings_leaves_the_callers_alone(spark):
+    key = "spark.sql.shuffle.partitions"
+    assert runtime.with_settings(spark.range(1), {key: "77"}).sparkSession.conf.get(key) == "77"
+    converted = spark.sparkContext.emptyRDD().toDF("id long").sparkSession
+    assert spark.conf.get(key) == converted.conf.get(key) != "77"
+
+
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(spark.range(1))
