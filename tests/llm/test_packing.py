@@ -31,7 +31,7 @@ def test_the_word_cache_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 40_000)
     tokenizer, draw = load(name), random.Random(0)
     encoder = tokenizing.Encoder(tokenizer.to_str())
-    parts = [*"   \n\t\xa0 　\x85\x00é中😀<7.", "'s", "the", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0\u2003\u3000\x85\x00é中😀<7.", "'s", "the", "<|endoftext|>"]
     for _ in range(6):
         texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(300)]
         ids, lengths = encoder.encode(pa.array(["skipped", *texts])[1:])

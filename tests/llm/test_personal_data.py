@@ -50,7 +50,7 @@ def match_plainly(text):
         ("email", "jane(at)example.org"),
         ("email", "jane.77 at example.org"),
         ("email", "jаnе＠ехample．org"),
-        ("email", "ja​ne@exam­ple.org"),
+        ("email", "ja\u200bne@exam\u00adple.org"),
         ("email", "oﬃce@example.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
@@ -67,7 +67,7 @@ def match_plainly(text):
     ],
 )
 def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, written):
-    before = "İ😀 ﬁrst​ (dot) x one two three; write: "
+    before = "İ😀 ﬁrst\u200b (dot) x one two three; write: "
     text = f"{before}{written}; thanks"
     assert (kind, len(before), len(before + written)) in [span[:3] for span in find_spans(text)]
     assert mask(text) == f"{before}[{kind.upper()}]; thanks"
