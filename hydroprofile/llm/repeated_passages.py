@@ -9,7 +9,7 @@ fit anywhere, so they are dealt out such that equal windows always meet:
 3. The other segments are shuffled by anchor. Each task sorts their suffixes block by block, and a
    window is cleared if it has no common prefix of ``length`` with a neighbour in the suffix array.
 4. Under an anchor too crowded for a block, such as that of a licence line, equal segments are
-   folded into one. What remains is dealt out again by longer anchors, until nothing is crowded.
+   folded into one. They then go through the same steps as texts of their own, with longer anchors.
 
 Hashes only decide where windows meet, so the result is exact. And since a window that is cleared
 has just one place, nothing is ever joined back to the many copies of a passage.
@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.llm import arrays, suffix_array
-from hydroprofile.llm.frames import doc_id
 from hydroprofile.llm.workspace import Store, workspace
 from hydroprofile.operators.skew import salted_lookup
 from hydroprofile.runtime import checkpointed
@@ -76,75 +75,72 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     ids like any other, further columns are ignored, and an empty table gives an empty result.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    doc = F.struct(doc_id(), F.xxhash64(data).alias("variant"))
+    # The key gets the very type that it has when stored, or each join would shuffle the texts anew.
+    doc = F.struct("doc_id", F.xxhash64(data)).cast("struct<doc_id: long, variant: long>")
     rows = docs.select(doc.alias("doc"), data.alias("data"))
     texts = rows.groupBy("doc").agg(F.first("data").alias("data"), F.count("*").alias("n_rows"))
 
     with workspace(docs.sparkSession, "passages") as store:
-        suspects = store(_suspect_segments(rows, matching, store))
-        segments = (
-            texts.join(suspects, "doc")
-            .select("doc", "n_rows", "data", F.inline("segments"))
-            .withColumn("data", _content(matching))
-        )
-        cleared = reduce(DataFrame.union, _cleared_windows(segments, matching, store))
-        listed = F.collect_list(F.struct("start", "windows")).alias("cleared")
-        places = F.expr("transform(segments, s -> struct(s.start, s.windows)) AS suspected")
-        by_document = cleared.groupBy("doc").agg(listed)
-        verdicts = checkpointed(suspects.select("doc", places).join(by_document, "doc", "left"))
-
-    marked = texts.join(verdicts, "doc", "left")
-    return marked.select("doc.doc_id", "n_rows", "data", "suspected", "cleared").mapInArrow(
+        marks = reduce(DataFrame.union, _marks(rows, texts, matching, store))
+        listed = F.flatten(F.collect_list("marks")).alias("marks")
+        by_document = checkpointed(marks.groupBy("doc").agg(listed))
+
+    marked = texts.join(by_document, "doc", "left")
+    return marked.select("doc.doc_id", "n_rows", "data", "marks").mapInArrow(
         partial(_cut_out, matching.length),
         "doc_id long, n_rows long, n_bytes long, "
         "removed array<struct<start: long, end: long>>, kept binary",
     )
 
 
-def _suspect_segments(rows: DataFrame, matching: Matching, store: Store) -> DataFrame:
-    """For each document, the places of its segments whose anchor occurs more than once."""
-    segments = store(rows.select("doc", _segments(matching)))
-    shared = store(_loads(segments).where("load > 1"))
-    place = F.struct("doc", "start")
-    found = salted_lookup(segments.drop("weight"), shared, "anchor", place, size="load")
-    listed = F.collect_set(F.struct("anchor", "start", "windows", "load"))
-    return found.groupBy("doc").agg(listed.alias("segments"))
+def _marks(
+    rows: DataFrame, texts: DataFrame, matching: Matching, store: Store
+) -> Iterator[DataFrame]:
+    """Tables of signed runs of windows. A window repeats if the signs of its runs add up above 0.
 
+    ``texts`` has each of the ``rows`` once, with the number ``n_rows`` that it stands for.
+    """
+    suspects = store(_suspect_segments(rows, matching, store))
+    yield suspects.select("doc", F.transform("segments", lambda run: _mark(run, 1)).alias("marks"))
 
-def _cleared_windows(segments: DataFrame, matching: Matching, store: Store) -> Iterator[DataFrame]:
-    """Tables of the runs of windows that occur just once, one for each length of anchor."""
-    while True:
-        crowded = (F.col("load") > matching.crowd) & F.lit(matching.choices > 1)
-        cleared = _search_suffix_arrays(segments.where(~crowded), matching.length)
-        folded = _folded(segments.where(crowded))
-        # Stored together, both halves read the same shuffle of the texts.
-        outcome = store(cleared.unionByName(folded, allowMissingColumns=True))
-        yield outcome.where("windows IS NOT NULL").select("doc", "start", "windows")
+    content = F.substring("data", F.col("start") + 1, F.col("windows") + matching.length - 1)
+    segments = texts.join(suspects, "doc").select("doc", "n_rows", "data", F.inline("segments"))
+    segments = segments.withColumn("data", content)
+    crowded = (F.col("load") > matching.crowd) & F.lit(matching.choices > 1)
+    cleared = _search_suffix_arrays(segments.where(~crowded), matching.length)
+    # Stored together, both halves read the same shuffle of the texts.
+    outcome = store(cleared.unionByName(_folded(segments.where(crowded)), allowMissingColumns=True))
+    # A crowded segment without copies starts with a clean sheet too, and is then judged anew.
+    unmarked = outcome.where("n_rows IS NULL OR n_rows = 1")
+    yield unmarked.select("doc", F.array(_mark(F.struct("start", "windows"), -1)).alias("marks"))
 
-        left = outcome.where("windows IS NULL").withColumnRenamed("start", "origin")
-        if left.count() == 0:
-            return
-        matching = matching.finer()
-        pieces = left.select("doc", "origin", "n_rows", "data", _segments(matching)).withColumns(
-            {"data": _content(matching), "start": F.col("origin") + F.col("start")}
-        )
-        pieces = store(_folded(pieces, "anchor", "weight"))
-        segments = salted_lookup(pieces, _loads(pieces), "anchor", "data", size="load")
+    pieces = outcome.where("n_rows > 0").selectExpr("struct(doc, start) AS doc", "data", "n_rows")
+    if pieces.count():
+        for found in _marks(pieces, pieces, matching.finer(), store):
+            moved = F.transform("marks", lambda run: _mark(run, run.sign, F.col("doc.start")))
+            yield found.withColumn("marks", moved).select("doc.doc", "marks")
 
 
-def _loads(segments: DataFrame) -> DataFrame:
-    return segments.groupBy("anchor").agg(F.sum("weight").alias("load"))
+def _mark(run: Column, sign: Column | int, origin: Column | int = 0) -> Column:
+    start = (run.start + origin).alias("start")
+    return F.struct(start, run.windows.alias("windows"), F.lit(sign).alias("sign"))
 
 
-def _folded(segments: DataFrame, *alike: str) -> DataFrame:
-    """One row for equal segments. Its place matters only if it stands for a single one."""
-    place, copies = F.min(F.struct("doc", "start")).alias("place"), F.sum("n_rows").alias("n_rows")
-    folded = segments.groupBy("data", *alike).agg(place, copies)
-    return folded.select("place.*", "n_rows", "data", *alike)
+def _suspect_segments(rows: DataFrame, matching: Matching, store: Store) -> DataFrame:
+    """For each text, the places of its segments whose anchor occurs more than once."""
+    segments = store(rows.select("doc", _segments(matching)))
+    shared = store(segments.groupBy("anchor").agg(F.sum("weight").alias("load")).where("load > 1"))
+    place = F.struct("doc", "start")
+    found = salted_lookup(segments.drop("weight"), shared, "anchor", place, size="load")
+    listed = F.collect_set(F.struct("anchor", "start", "windows", "load"))
+    return found.groupBy("doc").agg(listed.alias("segments"))
 
 
-def _content(matching: Matching) -> Column:
-    return F.substring("data", F.col("start") + 1, F.col("windows") + matching.length - 1)
+def _folded(segments: DataFrame) -> DataFrame:
+    """One row for equal segments, with the place of one of them."""
+    place = F.min(F.struct("doc", "start", "windows")).alias("place")
+    folded = segments.groupBy("data").agg(place, F.sum("n_rows").alias("n_rows"))
+    return folded.select("place.*", "n_rows", "data")
 
 
 def _segments(matching: Matching) -> Column:
@@ -206,7 +202,7 @@ def _search_suffix_arrays(segments: DataFrame, length: int) -> DataFrame:
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .withColumn("data", F.concat("data", F.lit(_SEPARATOR)))
-        .mapInArrow(search, "doc struct<doc_id: long, variant: long>, start int, windows int")
+        .mapInArrow(search, segments.select("doc", "start", "windows").schema)
     )
 
 
@@ -253,13 +249,12 @@ def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _without_repeats(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, bounds = arrays.string_bytes(batch["data"])
-    repeats = np.zeros(len(data), dtype=bool)
-    for runs, verdict in ((batch["suspected"], True), (batch["cleared"], False)):
-        starts, windows = (field.to_numpy() for field in runs.flatten().flatten())
-        origins = np.repeat(bounds[:-1], runs.value_lengths().fill_null(0))
-        repeats[arrays.ranges(origins + starts, windows)] = verdict
+    starts, windows, signs = (field.to_numpy() for field in batch["marks"].flatten().flatten())
+    starts = starts + np.repeat(bounds[:-1], batch["marks"].value_lengths().fill_null(0))
+    changes = np.zeros(len(data), dtype=np.int32)
+    np.add.at(changes, np.append(starts, starts + windows), np.append(signs, -signs))
 
-    starts, ends = arrays.true_runs(repeats)
+    starts, ends = arrays.true_runs(changes.cumsum(dtype=np.int32) > 0)
     ends, rows = ends + length - 1, np.searchsorted(bounds, starts, side="right") - 1
     joined = np.flatnonzero((starts[1:] <= ends[:-1]) & (rows[1:] == rows[:-1]))
     (starts, rows), ends = np.delete([starts, rows], joined + 1, axis=1), np.delete(ends, joined)

@@ -13,6 +13,7 @@ import pytest
 from hydroprofile.llm import jobs
 from hydroprofile.llm.repeated_passages import Matching, remove_repeated_passages
 from hydroprofile.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
+from hydroprofile.runtime import setting
 from tests.comparison import plan_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -88,12 +89,15 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_the_job_is_exact_and_cuts_the_texts_in_one_scan(spark, sample_dir):
+def test_the_job_is_exact_and_cuts_the_texts_after_one_shuffle(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in remove_plainly(zip(*table.to_pydict().values()), 200)
     ]
-    report = jobs.repeated_passage_report(spark, sample_dir)
-    assert sorted(map(tuple, report.collect())) == sorted(expected)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        report = jobs.repeated_passage_report(spark, sample_dir)
+        # One shuffle is that of the marks.
+        assert plan_of(report).count("Exchange (") == 2
+        assert sorted(map(tuple, report.collect())) == sorted(expected)
     assert plan_of(report).partition("Initial Plan")[0].count("Scan parquet") == 1
