@@ -14,10 +14,12 @@ def to_number(column: str) -> Column:
 
     Spark's cast would take the F of ``54.5F`` for Java's type suffix, and so let a unit pass.
     """
-    value, text = F.col(column), F.col(column).cast("string")
-    # Nearly all text ends in a digit and is spared the pattern.
-    plain = (F.typeof(value) != "string") | F.ascii(F.substring(text, -1, 1)).between(48, 57)
-    return F.when(plain | ~text.rlike("[0-9.][dDfF]"), value).try_cast("double")
+    value = "`" + column.replace("`", "``") + "`"
+    # Looking for the letters allocates nothing, and spares nearly all text the pattern.
+    has_letter = " OR ".join(f"contains(string({value}), '{letter}')" for letter in "dDfF")
+    has_suffix = f"({has_letter}) AND string({value}) RLIKE '[0-9.][dDfF]'"
+    usable = f"if(typeof({value}) = 'string' AND {has_suffix}, NULL, {value})"
+    return F.expr(usable).try_cast("double")
 
 
 def is_missing(column: str) -> Column:
