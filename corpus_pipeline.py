@@ -18,6 +18,7 @@ from hydroprofile.llm.packing import pack_documents
 from hydroprofile.llm.personal_data import mask_personal_data
 from hydroprofile.llm.quality_classifier import fit_rule_ensemble
 from hydroprofile.llm.tokenizing import token_count
+from hydroprofile.llm.workspace import in_small_batches
 from hydroprofile.runtime import scratch_folder
 from hydroprofile.session import build_session
 from hydroprofile.sources.tables import read_table
@@ -35,19 +36,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count ``n_chars`` anew. Null texts stay null."""
-    masked = mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    masked = mask_personal_data(in_small_batches(docs))
+    masked = masked.withColumn("n_chars", F.length("text").cast("long"))
     return masked if "n_chars" in docs.columns else masked.drop("n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones. A repeated document keeps its id."""
-    sizes = mixing.document_sizes(docs, token_count(spark))
+    sizes = mixing.document_sizes(in_small_batches(docs), token_count(spark))
     return mixing.apply_schedule(docs, mixing.schedule_mixture(sizes))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats and null texts included, into pieces of 1,024-token sequences."""
-    return pack_documents(docs)
+    return pack_documents(in_small_batches(docs))
 
 
 STAGES = [

@@ -17,15 +17,22 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def text_batches(
-    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches, which Spark sizes by rows, to about ``limit`` bytes of whole texts."""
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of any size to a few megabytes of whole texts."""
     for batch in batches:
-        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             yield batch[part]
-            # A worker outlives its task, and Arrow's allocator would keep its peak for good.
+            # A worker outlives its task, and the allocators would keep its peak for good.
             pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+
+def places_in(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of some distinct words is in a longer list, or -1. Only the former is hashed."""
+    matches = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

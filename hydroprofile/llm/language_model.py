@@ -30,7 +30,7 @@ from hydroprofile.llm import arrays
 from hydroprofile.llm.frames import doc_id, whole_text
 from hydroprofile.llm.maxent import END_SLOT, MaxEnt
 from hydroprofile.llm.sharing import Shared
-from hydroprofile.llm.workspace import workspace
+from hydroprofile.llm.workspace import in_small_batches, workspace
 from hydroprofile.operators.skew import salted_lookup
 from hydroprofile.runtime import checkpointed
 from hydroprofile.schema import SEED
@@ -83,8 +83,8 @@ class Lexicon:
     own_slots: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each word, and its count or -1 if the lexicon does not hold it."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        """The slot of each distinct word, and its count or -1 if the lexicon does not hold it."""
+        places = arrays.places_in(words, self.words)
         counts = np.where(places < 0, -1, self.counts[places])
         has_own = (places == END_SLOT) | ((counts > 0) & (places < self.own_slots))
         return np.where(has_own, places, _shared_slots(words, self.own_slots)), counts
@@ -160,7 +160,7 @@ class LanguageModel:
 
 def fit_language_model(train: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count all words of the column ``text``, then train the weights on all its tokens."""
-    spark, texts = train.sparkSession, train.select(whole_text())
+    spark, texts = train.sparkSession, in_small_batches(train.select(whole_text()))
     with workspace(spark, "vocabulary") as store:
         counted = store(_count_words(texts, settings.own_slots))
         tally = F.count("*").alias("types"), F.sum("n").alias("tokens")
@@ -204,7 +204,7 @@ def _shared_slots(words: pa.Array, own_slots: int) -> np.ndarray:
 
 def _count_words(texts: DataFrame, own_slots: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, 2 * arrays.BATCH_BYTES):
+        for batch in arrays.text_batches(batches):
             words, places, _ = tokenize(batch["text"])
             columns = [words, _shared_slots(words, own_slots), np.bincount(places)]
             yield pa.record_batch(columns, ["word", "slot", "n"])

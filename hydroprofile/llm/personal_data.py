@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from hydroprofile.llm import arrays
 from hydroprofile.llm.deobfuscation import normalise
 from hydroprofile.llm.frames import whole_text
 
@@ -67,8 +68,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace every span of ``text``, disguise and all, by a placeholder such as ``[EMAIL]``."""
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([mask(text.as_py()) for text in texts], pa.string())
+    def masked(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in arrays.text_batches(pa.record_batch([texts], ["text"]) for texts in columns):
+            yield pa.array([mask(text.as_py()) for text in batch["text"]], pa.string())
 
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked(whole_text())))
 

@@ -8,7 +8,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +87,7 @@ class Encoder:
         """The places of distinct words in the cache, which first learns those that it lacks."""
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        places = arrays.places_in(words, self._words)
         data, bounds = arrays.string_bytes(words)
         after_cut = self._cuts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
         for kind, tokenize in ((after_cut, self._in_bulk), (~after_cut, self._one_by_one)):

@@ -7,12 +7,22 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroprofile import filesystem
+from hydroprofile.llm.arrays import BATCH_BYTES
 from hydroprofile.runtime import shared_folder, with_settings
 
 Store = Callable[[DataFrame], DataFrame]
 
 # Nothing reads a step's shuffle files again once its table is written.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same table in a copy of its session that hands Python a few megabytes at a time.
+
+    Spark's default batch of texts is tens of megabytes, of which a task holds several copies.
+    """
+    return with_settings(df, _SMALL_BATCHES)
 
 
 @contextmanager
@@ -26,7 +36,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
         def store(df: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with_settings(df, _RELEASE_SHUFFLES).write.parquet(path)
+            with_settings(df, _RELEASE_SHUFFLES | _SMALL_BATCHES).write.parquet(path)
             return spark.read.schema(df.schema).parquet(filesystem.escape_glob(path))
 
         yield store
