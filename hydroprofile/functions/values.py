@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 def to_number(column: str) -> Column:
     """The column as a double. Text that is not a number gives null, whatever the ANSI mode.
 
-    Spark's cast would take the F of ``54.5F`` for Java's type suffix, and so let a unit pass.
+    Spark's cast alone also reads Java's literals, so the unit of ``54.5F`` would pass for a type
+    suffix and ``0x1p3`` for 8.
     """
     value = "`" + column.replace("`", "``") + "`"
-    # Looking for the letters allocates nothing, and spares nearly all text the pattern.
-    has_letter = " OR ".join(f"contains(string({value}), '{letter}')" for letter in "dDfF")
-    has_suffix = f"({has_letter}) AND string({value}) RLIKE '[0-9.][dDfF]'"
-    usable = f"if(typeof({value}) = 'string' AND {has_suffix}, NULL, {value})"
-    return F.expr(usable).try_cast("double")
+    is_java_literal = f"typeof({value}) = 'string' AND string({value}) RLIKE '[0-9.][dDfFxX]'"
+    return F.expr(f"if({is_java_literal}, NULL, {value})").try_cast("double")
 
 
 def is_missing(column: str) -> Column:

@@ -100,6 +100,11 @@ def test_a_letter_after_a_number_is_a_unit_and_no_type_suffix(spark):
     assert dict(rows_of(texts.select("text", to_number("text")))) == cases
 
 
+def test_hexadecimal_text_is_no_number(spark):
+    texts = small_table(spark, zip(["0x1p3", " -0X.8P1", "0x10"]), "text string")
+    assert rows_of(texts.select(to_number("text"))) == [(None,)] * 3
+
+
 @pytest.fixture(scope="module")
 def crowded_month(spark):
     """90,000 readings of 30,000 profiles. A third are at 30,000 degrees, the rest at their id."""
