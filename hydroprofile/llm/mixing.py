@@ -41,6 +41,12 @@ class Mixture:
     block_tokens: int = 2**16
     seed: int = SEED
 
+    def __post_init__(self):
+        if not 0 <= self.target_entropy <= 1:
+            raise ValueError("target_entropy is a share of the largest entropy, from 0 to 1")
+        if not (self.max_epochs > 0 and self.block_tokens > 0 and (self.token_budget or 0) >= 0):
+            raise ValueError("max_epochs and block_tokens must be positive, token_budget 0 or more")
+
 
 def document_sizes(docs: DataFrame, tokens: Column) -> DataFrame:
     """Count ``tokens`` once, into a checkpointed table of ``doc_id, source, n_tokens``."""

@@ -78,3 +78,11 @@ def test_odd_rows_are_scheduled_once_per_epoch_and_keep_their_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "a", 0), (2, "a", None)]])
 def test_without_tokens_nothing_is_scheduled(spark, rows):
     assert mixing.schedule_mixture(small_table(spark, rows, SIZES)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "wish", [{"target_entropy": 2.3}, {"max_epochs": 0}, {"block_tokens": 0}, {"token_budget": -1}]
+)
+def test_an_impossible_mixture_is_refused_before_any_work(wish):
+    with pytest.raises(ValueError, match=next(iter(wish))):
+        Mixture(**wish)
