@@ -17,19 +17,20 @@ empty table gives an empty result. Weights, unlike counts, depend a little on pa
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.llm import arrays
 from hydroprofile.llm.frames import doc_id, whole_text
 from hydroprofile.llm.maxent import END_SLOT, MaxEnt
 from hydroprofile.llm.sharing import Shared
+from hydroprofile.llm.stored_models import parameter_table, parameters_of, read_model, write_model
 from hydroprofile.llm.workspace import in_small_batches, workspace
 from hydroprofile.operators.skew import salted_lookup
 from hydroprofile.runtime import checkpointed
@@ -128,6 +129,32 @@ class LanguageModel:
                 )
             )
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder, so that later jobs can score without training."""
+        spark, lexicon = self.vocabulary.sparkSession, self.lexicon.value
+        tables = {
+            "vocabulary": self.vocabulary,
+            "lexicon": parameter_table(spark, words=lexicon.words, counts=lexicon.counts),
+            "weights": parameter_table(spark, weights=self.network.weights),
+        }
+        values = {
+            "train_tokens": self.train_tokens,
+            "train_types": self.train_types,
+            "own_slots": lexicon.own_slots,
+            "slot_mass": self.slot_mass.tolist(),
+        }
+        write_model(folder, tables, values)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model stored by :meth:`save`. Its vocabulary stays in the folder."""
+        tables, values = read_model(spark, folder)
+        lexicon = Lexicon(**parameters_of(tables["lexicon"]), own_slots=values.pop("own_slots"))
+        weights = parameters_of(tables["weights"])["weights"]
+        mass, (rows, classes) = np.array(values.pop("slot_mass")), weights.shape
+        network = replace(MaxEnt.unigram(mass, classes, rows), weights=weights)
+        return cls(tables["vocabulary"], Shared(spark, lexicon), mass, network, **values)
+
     def _score_frequent(self, docs: DataFrame) -> DataFrame:
         """All parts of the scores but the counts of rare words, which are listed instead."""
         lexicon, log_mass = self.lexicon, np.log10(np.maximum(self.slot_mass, 1))

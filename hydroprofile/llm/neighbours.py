@@ -16,18 +16,20 @@ vectors the result is empty.
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroprofile.llm import arrays
 from hydroprofile.llm.centroid_graph import CentroidGraph, unit
 from hydroprofile.llm.frames import bounded_sample
 from hydroprofile.llm.sharing import Shared
+from hydroprofile.llm.stored_models import parameter_table, parameters_of, read_model, write_model
 from hydroprofile.llm.vector_scan import (
     HIT_LISTS,
     Hits,
@@ -111,6 +113,19 @@ class PostingIndex:
         logger.info("Ratio %.3f gives a recall of %.3f", ratio, np.mean(np.less(needed, ratio)))
         return ratio
 
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder, so that later jobs can search without building it."""
+        graph = parameter_table(self.postings.sparkSession, **vars(self.graph.value))
+        values = {"dimension": self.dimension, "indexing": asdict(self.indexing)}
+        write_model(folder, {"postings": self.postings, "graph": graph}, values)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read an index stored by :meth:`save`. Its postings stay in the folder."""
+        tables, values = read_model(spark, folder)
+        graph = Shared(spark, CentroidGraph(**parameters_of(tables["graph"])))
+        return cls(tables["postings"], graph, values["dimension"], Indexing(**values["indexing"]))
+
     def _lists_that_hold(self, n_vectors: int) -> int:
         """How many lists are sure to hold that many different vectors, or else all of them."""
         counted = self.postings.select(F.explode("lists").alias("list")).groupBy("list").count()

@@ -13,11 +13,13 @@ are ignored, and an empty table gives no findings.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hydroprofile import filesystem
 from hydroprofile.llm.frames import bounded_sample, evaluated_once, whole_text
 from hydroprofile.llm.trees import Tree, grow_forest
 from hydroprofile.runtime import checkpointed
@@ -78,6 +80,16 @@ class SecretFilter:
         """The candidates of :func:`find_candidates` that score at least the threshold."""
         return self.score(find_candidates(docs, path)).where(F.col("score") >= threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees and the dictionary as a new JSON file. No finding is stored."""
+        filesystem.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a filter written by :meth:`save`."""
+        stored = filesystem.read_json(spark, path)
+        return cls([Tree.from_dict(tree) for tree in stored["trees"]], stored["dictionary"])
+
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every possible secret: ``doc_id, path, start, end, candidate, before, after``.

@@ -36,6 +36,12 @@ class Tree:
     low: Self | None = None
     high: Self | None = None
 
+    @classmethod
+    def from_dict(cls, node: dict) -> Self:
+        """The tree that ``dataclasses.asdict`` turned into nested dictionaries."""
+        children = [cls.from_dict(node[side]) for side in ("low", "high") if node[side]]
+        return cls(node["value"], node["feature"], *children)
+
     def sql(self) -> str:
         """The value of the leaf that a row reaches."""
         if self.feature is None:

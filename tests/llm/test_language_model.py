@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from hydroprofile.llm import jobs, language_model
-from hydroprofile.llm.language_model import Settings, fit_language_model
+from hydroprofile.llm.language_model import LanguageModel, Settings, fit_language_model
 from hydroprofile.llm.maxent import MaxEnt
-from tests.comparison import rows_of
+from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 SMALL = Settings(classes=6, weight_rows=2**13, broadcast_words=40, averaging_steps=2)
@@ -87,3 +87,16 @@ def test_without_training_texts_nothing_is_known(spark):
     assert (model.train_tokens, n_tokens, n_known, base_score) == (0, 3, 0, 0)
     assert score == pytest.approx(3 * math.log10(1 / 19))
     assert model.score(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("n_texts", [0, 30])
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path, n_texts):
+    folder = str(tmp_path / "model [1]")
+    model = fit_language_model(documents(spark, [(n, prose(n, 80)) for n in range(n_texts)]), SMALL)
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, folder)
+    model.save(folder)
+    docs = documents(spark, [(1, prose(1, 80)), (2, None), (3, prose(99, 200))])
+    assert_same_table(LanguageModel.load(spark, folder).score(docs), model.score(docs))
+    with pytest.raises(FileExistsError):
+        model.save(folder)

@@ -9,7 +9,7 @@ import pytest
 
 from hydroprofile.llm import jobs
 from hydroprofile.llm.centroid_graph import CentroidGraph, unit
-from hydroprofile.llm.neighbours import Indexing, build_index
+from hydroprofile.llm.neighbours import Indexing, PostingIndex, build_index
 from hydroprofile.runtime import small_table
 from tests.comparison import rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -87,3 +87,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
 def test_nothing_is_found_without_vectors_or_queries(spark, indexed, asking):
     index = build_index(small_table(spark, indexed, SCHEMA))
     assert index.search(small_table(spark, asking, SCHEMA)).collect() == []
+
+
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    vectors = small_table(spark, enumerate(clustered(400).tolist()), SCHEMA)
+    index = build_index(vectors, Indexing(list_size=20))
+    index.save(str(tmp_path))
+    loaded, queries = PostingIndex.load(spark, str(tmp_path)), vectors.where("vec_id % 20 = 0")
+    before, after = (sorted(rows_of(one.search(queries, 5, ratio=1.3))) for one in (index, loaded))
+    assert len(before) == 100 and after == before and loaded.indexing == index.indexing

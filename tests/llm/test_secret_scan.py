@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from hydroprofile.llm import secret_scan
-from hydroprofile.llm.secret_scan import Training, find_candidates, fit_secret_filter
+from hydroprofile.llm.secret_scan import SecretFilter, Training, find_candidates, fit_secret_filter
 from hydroprofile.runtime import small_table
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -91,3 +91,11 @@ def test_the_dictionary_holds_the_words_of_most_documents(spark):
 def test_without_findings_every_candidate_is_kept(spark):
     untrained = fit_secret_filter(small_table(spark, [], FINDINGS), [])
     assert [row.score for row in untrained.scan(documents(spark, [(1, "x" * 30)])).collect()] == [1]
+
+
+def test_a_saved_filter_is_read_back_exactly_and_holds_no_secret(spark, trained, tmp_path):
+    path = tmp_path / "filter.json"
+    trained.save(spark, str(path))
+    assert SecretFilter.load(spark, str(path)) == trained
+    stored = path.read_text()
+    assert not any(value in stored for value, *_, is_secret in made_up_findings(0, 80) if is_secret)
