@@ -1,9 +1,10 @@
 """Scoring texts with a maximum-entropy language model trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. A token's probability is that of its class and its slot in context (see :mod:`maxent`), times
-its add-one share of the slot. The most frequent words have slots of their own, and the others share
-slots by their last letters. So the softmax has a fixed size while every word keeps its exact count.
+text. A token's probability is that of its class, its slot and the word within the slot, each given
+the words before it (see :mod:`maxent`). The most frequent words have slots of their own, and the
+others share slots by their last letters. Every training word is an outcome and a context of its
+own; a shared slot has one more outcome, for words never seen. Training starts from add-one counts.
 
 Training reads every training text once, in several steps. In each, tasks run AdaGrad on their own
 texts from the same weights, and their updates are averaged through a shuffle. The vocabulary stays
@@ -23,24 +24,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydroprofile.llm import arrays
 from hydroprofile.llm.frames import doc_id, whole_text
-from hydroprofile.llm.maxent import END_SLOT, MaxEnt
+from hydroprofile.llm.maxent import END_SLOT, MaxEnt, Runs
 from hydroprofile.llm.sharing import Shared
 from hydroprofile.llm.stored_models import parameter_table, parameters_of, read_model, write_model
-from hydroprofile.llm.workspace import in_small_batches, workspace
+from hydroprofile.llm.workspace import Store, in_small_batches, workspace
 from hydroprofile.operators.skew import salted_lookup
-from hydroprofile.runtime import checkpointed
+from hydroprofile.runtime import checkpointed, small_table
 from hydroprofile.schema import SEED
 
 # No word is empty, so the empty string can stand for the end token.
 END = ""
 
 _LONGEST_BROADCAST_WORD = 64
-_WEIGHT_BLOCKS = 64
+_WEIGHT_BLOCKS = 256
 _UPDATES_PER_MERGE = 256
 _UPDATE = "block long, task long, tokens long, change binary"
 
@@ -50,7 +51,7 @@ class Settings:
     """The size of the model, which has ``classes`` squared slots, and how it is trained."""
 
     classes: int = 32
-    weight_rows: int = 2**17
+    weight_rows: int = 2**19
     broadcast_words: int = 500_000
     averaging_steps: int = 3
     learning_rate: float = 0.5
@@ -77,71 +78,79 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words with their training counts. Those with a slot come first, in its order."""
+    """The frequent words with their training counts and their codes."""
 
     words: pa.Array
     counts: np.ndarray
+    codes: np.ndarray
     own_slots: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each distinct word, and its count or -1 if the lexicon does not hold it."""
-        places = arrays.places_in(words, self.words)
-        counts = np.where(places < 0, -1, self.counts[places])
-        has_own = (places == END_SLOT) | ((counts > 0) & (places < self.own_slots))
-        return np.where(has_own, places, _shared_slots(words, self.own_slots)), counts
+        """The slot of each distinct word, and its entry or -1 if the lexicon does not hold it."""
+        entries = arrays.places_in(words, self.words)
+        slots = self.codes[entries] % (2 * self.own_slots)
+        return np.where(entries < 0, _shared_slots(words, self.own_slots), slots), entries
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` holds every training ``word`` with its count ``n``."""
+    """A trained model. ``vocabulary`` has every training ``word``, its count ``n`` and ``code``."""
 
     vocabulary: DataFrame
     lexicon: Shared[Lexicon]
-    slot_mass: np.ndarray
+    runs: Runs
     network: MaxEnt
     train_tokens: int
     train_types: int
 
+    @property
+    def slot_mass(self) -> np.ndarray:
+        """Each slot's add-one counts. A shared slot has one more, for words never seen."""
+        return _slot_mass(self.runs, self.network.weights.shape[1])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per text: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
         ``score`` is the model's, and ``base_score`` that of add-one unigram counts.
         """
-        with workspace(docs.sparkSession, "scoring") as store:
-            # Rows are numbered as they are stored, so the numbers hold when a later task is rerun.
-            number = F.monotonically_increasing_id()
-            partly = store(self._score_frequent(docs).withColumn("row", number))
-            rare = partly.select("row", F.explode("rare_words").alias("word"))
-            found = store(
-                salted_lookup(rare, self.vocabulary, "word", "row")
-                .groupBy("row")
-                .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare"))
-            )
-            log_counts = F.col("log_counts") + F.coalesce("rare", F.lit(0))
-            log_total = math.log10(self.train_tokens + self.train_types + 1)
-            return checkpointed(
-                partly.join(found, "row", "left").select(
-                    "doc_id",
-                    "n_tokens",
-                    (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-                    (log_counts + F.col("log_slots")).alias("score"),
+        lexicon, network = self.lexicon, Shared(docs.sparkSession, self.network)
+        log_total = math.log10(self.train_tokens + self.train_types + 1)
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.text_batches(batches):
+                scores = network.value.log10_probabilities(_codes(batch, lexicon.value))
+                lengths = batch["n_tokens"].to_numpy()
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["key"],
+                        "n_tokens": lengths,
+                        "n_known": batch["n_known"],
+                        "base_score": batch["log_counts"].to_numpy() - lengths * log_total,
+                        "score": np.add.reduceat(scores, arrays.offsets(lengths)[:-1]),
+                    }
                 )
-            )
+
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        with workspace(docs.sparkSession, "scoring") as store:
+            texts = docs.select(doc_id().alias("key"), whole_text())
+            encoded = _encode(texts, lexicon, self.vocabulary, store)
+            return checkpointed(store(encoded.mapInArrow(score, schema)))
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder, so that later jobs can score without training."""
         spark, lexicon = self.vocabulary.sparkSession, self.lexicon.value
         tables = {
             "vocabulary": self.vocabulary,
-            "lexicon": parameter_table(spark, words=lexicon.words, counts=lexicon.counts),
+            "lexicon": parameter_table(
+                spark, words=lexicon.words, counts=lexicon.counts, codes=lexicon.codes
+            ),
+            "runs": parameter_table(spark, **self.runs._asdict()),
             "weights": parameter_table(spark, weights=self.network.weights),
         }
         values = {
             "train_tokens": self.train_tokens,
             "train_types": self.train_types,
             "own_slots": lexicon.own_slots,
-            "slot_mass": self.slot_mass.tolist(),
         }
         write_model(folder, tables, values)
 
@@ -149,40 +158,14 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model stored by :meth:`save`. Its vocabulary stays in the folder."""
         tables, values = read_model(spark, folder)
+        if "runs" not in tables:
+            raise ValueError(f"{folder} holds a model without word codes; fit it again")
         lexicon = Lexicon(**parameters_of(tables["lexicon"]), own_slots=values.pop("own_slots"))
         weights = parameters_of(tables["weights"])["weights"]
-        mass, (rows, classes) = np.array(values.pop("slot_mass")), weights.shape
-        network = replace(MaxEnt.unigram(mass, classes, rows), weights=weights)
-        return cls(tables["vocabulary"], Shared(spark, lexicon), mass, network, **values)
-
-    def _score_frequent(self, docs: DataFrame) -> DataFrame:
-        """All parts of the scores but the counts of rare words, which are listed instead."""
-        lexicon, log_mass = self.lexicon, np.log10(np.maximum(self.slot_mass, 1))
-        network = Shared(docs.sparkSession, self.network)
-
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in arrays.text_batches(batches):
-                words, places, lengths = tokenize(batch["text"])
-                slots, counts = (found[places] for found in lexicon.value.look_up(words))
-                log_slots = network.value.log10_probabilities(slots) - log_mass[slots]
-                firsts = arrays.offsets(lengths)[:-1]
-                n_rare = np.add.reduceat(counts < 0, firsts, dtype=np.int64)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "n_tokens": lengths,
-                        "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-                        "log_counts": np.add.reduceat(np.log10(np.maximum(counts, 0) + 1), firsts),
-                        "log_slots": np.add.reduceat(log_slots, firsts),
-                        "rare_words": arrays.list_array(n_rare, words.take(places[counts < 0])),
-                    }
-                )
-
-        return docs.select(doc_id(), whole_text()).mapInArrow(
-            score,
-            "doc_id long, n_tokens long, n_known long, log_counts double, log_slots double, "
-            "rare_words array<string>",
-        )
+        runs, (rows, classes) = Runs(**parameters_of(tables["runs"])), weights.shape
+        unigram = MaxEnt.unigram(_slot_mass(runs, classes), classes, rows, runs)
+        network = replace(unigram, weights=weights)
+        return cls(tables["vocabulary"], Shared(spark, lexicon), runs, network, **values)
 
 
 def fit_language_model(train: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -190,22 +173,25 @@ def fit_language_model(train: DataFrame, settings: Settings = Settings()) -> Lan
     spark, texts = train.sparkSession, in_small_batches(train.select(whole_text()))
     with workspace(spark, "vocabulary") as store:
         counted = store(_count_words(texts, settings.own_slots))
-        tally = F.count("*").alias("types"), F.sum("n").alias("tokens")
-        summary = counted.groupBy("slot", _level().alias("level")).agg(*tally).toArrow()
-        slots, levels, types, tokens = (column.to_numpy() for column in summary.columns)
-        lexicon = _frequent_words(counted, np.bincount(levels, types), settings)
-        vocabulary = checkpointed(counted.select("word", "n"))
-
-    mass = _slot_mass(np.bincount(slots, types + tokens, settings.classes**2), lexicon)
-    network = MaxEnt.unigram(mass, settings.classes, settings.weight_rows)
-    shared = Shared(spark, lexicon)
+        coded = checkpointed(_with_codes(_with_own_slots(counted, settings), settings, store))
+    summary = coded.groupBy("slot", "n", _level().alias("level")).count().toArrow()
+    slots, counts, levels, types = (column.to_numpy() for column in summary.columns)
+    lexicon = Shared(spark, _frequent_words(coded, np.bincount(levels, types), settings))
+    vocabulary = coded.select("word", "n", "code")
+
+    runs, classes = _runs(slots, counts, types, settings), settings.classes
+    network = MaxEnt.unigram(_slot_mass(runs, classes), classes, settings.weight_rows, runs)
     steps = settings.averaging_steps
     # A step reads a part of the texts, so a task takes that many partitions for one update.
     tasks = max(texts.rdd.getNumPartitions() // steps, spark.sparkContext.defaultParallelism)
-    for step in range(steps):
-        part = texts.where(F.pmod(F.xxhash64(F.lit(settings.seed), "text"), steps) == step)
-        network = _train_step(part.coalesce(tasks), shared, network, settings)
-    return LanguageModel(vocabulary, shared, mass, network, int(tokens.sum()), int(types.sum()))
+    with workspace(spark, "training") as store:
+        by_step = texts.withColumn("key", F.pmod(F.xxhash64(F.lit(settings.seed), "text"), steps))
+        with workspace(spark, "encoding") as store_briefly:
+            encoded = in_small_batches(store(_encode(by_step, lexicon, vocabulary, store_briefly)))
+        for step in range(steps):
+            part = encoded.where(F.col("key") == step)
+            _train_step(part.coalesce(tasks), lexicon, network, settings, store)
+    return LanguageModel(vocabulary, lexicon, runs, network, int(counts @ types), int(types.sum()))
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -240,67 +226,165 @@ def _count_words(texts: DataFrame, own_slots: int) -> DataFrame:
     return counts.groupBy("word", "slot").agg(F.sum("n").alias("n"))
 
 
+def _with_own_slots(counted: DataFrame, settings: Settings) -> DataFrame:
+    """Move the end token and the most frequent short words into slots of their own."""
+    short = counted.where(F.octet_length("word").between(1, _LONGEST_BROADCAST_WORD))
+    top = short.orderBy(F.desc("n"), "word").limit(settings.own_slots - 1).collect()
+    rows = list(enumerate([END, *(row.word for row in top)], start=END_SLOT))
+    own = small_table(counted.sparkSession, rows, "own int, word string")
+    return counted.join(F.broadcast(own), "word", "left").select(
+        "word", "n", F.coalesce("own", "slot").alias("slot")
+    )
+
+
+def _with_codes(counted: DataFrame, settings: Settings, store: Store) -> DataFrame:
+    """Rank each slot's words by count. In a shared slot, rank 0 is left for words never seen."""
+    # A sort by ranges spreads a crowded slot over many tasks, where a window would take one.
+    numbers = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    ordered = store(counted.orderBy("slot", F.desc("n"), "word").withColumns(numbers))
+    parts = ordered.groupBy("slot", "part").agg(
+        F.count("*").alias("size"), F.min("number").alias("first")
+    )
+    before = F.sum("size").over(Window.partitionBy("slot").orderBy("part")) - F.col("size")
+    shifts = parts.select("slot", "part", (before - F.col("first")).alias("shift"))
+    rank = F.col("number") + F.col("shift") + (F.col("slot") >= settings.own_slots).cast("long")
+    return ordered.join(F.broadcast(shifts), ["slot", "part"]).select(
+        "word", "n", "slot", (rank * settings.classes**2 + F.col("slot")).alias("code")
+    )
+
+
 def _level() -> Column:
     """A word's count on a logarithmic scale of a few hundred levels."""
     return F.floor(8 * F.log2("n"))
 
 
-def _frequent_words(counted: DataFrame, types_by_level: np.ndarray, settings: Settings) -> Lexicon:
-    """The end token and the short words of as many top levels as hold ``broadcast_words``."""
+def _frequent_words(coded: DataFrame, types_by_level: np.ndarray, settings: Settings) -> Lexicon:
+    """Words with own slots, and short words of as many top levels as hold ``broadcast_words``."""
     lowest = int((types_by_level[::-1].cumsum() > settings.broadcast_words).sum())
     frequent = (_level() >= lowest) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    top = counted.where(frequent | (F.col("word") == END)).select("word", "n").toArrow()
+    top = coded.where(frequent | (F.col("slot") < settings.own_slots)).drop("slot").toArrow()
     is_end = pc.equal(top["word"], END)
     words = top.filter(pc.invert(is_end)).sort_by([("n", "descending"), ("word", "ascending")])
     return Lexicon(
         pa.concat_arrays([pa.array([END]), words["word"].combine_chunks().cast(pa.string())]),
         np.append(top.filter(is_end)["n"].to_numpy().sum(), words["n"].to_numpy()),
+        np.append(END_SLOT, words["code"].to_numpy()),
         settings.own_slots,
     )
 
 
-def _slot_mass(by_ending: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    """Each slot's add-one counts. A shared slot has one more, for words never seen."""
-    words, counts = lexicon.words[: lexicon.own_slots], lexicon.counts[: lexicon.own_slots]
-    mass = by_ending.astype(float)
-    np.subtract.at(mass, _shared_slots(words, lexicon.own_slots), counts + (counts > 0))
-    mass[: len(counts)] = counts + 1
-    mass[lexicon.own_slots :] += 1
-    return mass
+def _runs(slots: np.ndarray, counts: np.ndarray, types: np.ndarray, settings: Settings) -> Runs:
+    """The add-one counts of all outcomes, from how many words of each slot have each count."""
+    unseen = np.arange(settings.own_slots, settings.classes**2)
+    if END_SLOT not in slots:
+        unseen = np.append(END_SLOT, unseen)
+    slots, ones = np.append(unseen, slots), np.ones_like(unseen)
+    sizes, mass = np.append(ones, types), np.append(ones, counts + 1)
+    order = np.lexsort((-mass, mass > 1, slots))
+    return Runs(slots[order], sizes[order], mass[order])
+
+
+def _slot_mass(runs: Runs, classes: int) -> np.ndarray:
+    return np.bincount(runs.slots, runs.sizes * runs.mass, classes**2)
+
+
+def _encode(texts: DataFrame, lexicon: Shared, vocabulary: DataFrame, store: Store) -> DataFrame:
+    """Look up all tokens of each ``text``, sum their counts, and pass its ``key`` on.
+
+    ``text`` becomes 32-bit numbers: a word's entry in the lexicon, or else minus its slot. ``rare``
+    lists the place and code of those others that the vocabulary holds.
+    """
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_batches(batches):
+            words, places, lengths = tokenize(batch["text"])
+            slots, entries = lexicon.value.look_up(words)
+            counts = np.where(entries < 0, 0, lexicon.value.counts[entries])[places]
+            entries = np.where(entries < 0, -slots, entries).astype(np.int32)[places]
+            firsts, rare = arrays.offsets(lengths)[:-1], np.flatnonzero(entries < 0)
+            n_rare = np.add.reduceat(entries < 0, firsts, dtype=np.int64)
+            missing = pa.StructArray.from_arrays(
+                [rare - firsts.repeat(n_rare), words.take(places[rare])], ["place", "word"]
+            )
+            yield pa.record_batch(
+                {
+                    "key": batch["key"],
+                    "text": [text.tobytes() for text in np.split(entries, firsts[1:])],
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
+                    "log_counts": np.add.reduceat(np.log10(counts + 1), firsts),
+                    "missing": arrays.list_array(n_rare, missing),
+                }
+            )
+
+    schema = (
+        "key long, text binary, n_tokens long, n_known long, log_counts double, "
+        "missing array<struct<place long, word string>>"
+    )
+    # Rows are numbered as they are stored, so the numbers hold when a later task is rerun.
+    number = F.monotonically_increasing_id()
+    partly = store(texts.mapInArrow(encode, schema).withColumn("row", number))
+    found = store(
+        salted_lookup(partly.select("row", F.inline("missing")), vocabulary, "word", "row")
+        .groupBy("row")
+        .agg(
+            F.collect_list(F.struct("place", "code")).alias("rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("log_rare"),
+        )
+    )
+    return partly.join(found, "row", "left").select(
+        "key",
+        "text",
+        "rare",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce(F.array_size("rare"), F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + F.coalesce("log_rare", F.lit(0))).alias("log_counts"),
+    )
+
+
+def _codes(encoded: pa.RecordBatch, lexicon: Lexicon) -> np.ndarray:
+    """The codes of texts from :func:`_encode`, end to end. That of an unseen word is its slot."""
+    entries = arrays.string_bytes(encoded["text"])[0].view(np.int32)
+    codes = np.where(entries < 0, -entries, lexicon.codes.take(entries, mode="clip"))
+    firsts, rare = arrays.offsets(encoded["n_tokens"].to_numpy())[:-1], encoded["rare"]
+    places, rare_codes = (field.to_numpy() for field in rare.flatten().flatten())
+    codes[firsts.repeat(rare.value_lengths().fill_null(0).to_numpy()) + places] = rare_codes
+    return codes
 
 
-def _train_step(texts: DataFrame, lexicon: Shared, start: MaxEnt, settings: Settings) -> MaxEnt:
+def _train_step(
+    texts: DataFrame, lexicon: Shared, model: MaxEnt, settings: Settings, store: Store
+) -> None:
     """Let every task learn from its texts, and add the mean of their changes to the weights."""
-    shared = Shared(texts.sparkSession, start)
+    shared = Shared(texts.sparkSession, model)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = replace(shared.value, weights=shared.value.weights.copy()), 0
         squares = np.full(settings.weight_rows, settings.damping, dtype=np.float32)
         for batch in arrays.text_batches(batches):
-            words, places, _ = tokenize(batch["text"])
-            network.learn(lexicon.value.look_up(words)[0][places], squares, settings.learning_rate)
-            tokens += len(places)
+            codes = _codes(batch, lexicon.value)
+            network.learn(codes, squares, settings.learning_rate)
+            tokens += len(codes)
         if tokens:
-            change = (network.weights - shared.value.weights).astype(np.float16)
-            task = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"block": block, "task": task, "tokens": tokens, "change": rows.tobytes()}
-                    for block, rows in enumerate(np.array_split(change, _WEIGHT_BLOCKS))
-                ]
-            )
+            update = {"task": TaskContext.get().partitionId(), "tokens": tokens}
+            # Changes leave block by block, so a task makes no further copy of the whole table.
+            for block, (new, old) in enumerate(zip(_blocks(network), _blocks(shared.value))):
+                change = (new - old).astype(np.float16).tobytes()
+                yield pa.RecordBatch.from_pylist([{"block": block, **update, "change": change}])
 
     updates, tasks = texts.mapInArrow(learn, _UPDATE), texts.rdd.getNumPartitions()
     while tasks > 1:
         merging = updates.withColumn("task", F.floor(F.col("task") / _UPDATES_PER_MERGE))
         updates = merging.groupBy("block", "task").applyInArrow(_average, _UPDATE)
         tasks = math.ceil(tasks / _UPDATES_PER_MERGE)
-    blocks = updates.toArrow().sort_by("block")["change"].to_pylist()
+    merged, blocks = store(updates).toArrow(), _blocks(model)
     shared.destroy()
-    if not blocks:
-        return start
-    change = np.frombuffer(b"".join(blocks), np.float16).reshape(start.weights.shape)
-    return replace(start, weights=start.weights + change)
+    for block, change in zip(merged["block"].to_pylist(), merged["change"]):
+        blocks[block] += np.frombuffer(change.as_py(), np.float16).reshape(blocks[block].shape)
+
+
+def _blocks(network: MaxEnt) -> list[np.ndarray]:
+    return np.array_split(network.weights, _WEIGHT_BLOCKS)
 
 
 def _average(updates: pa.Table) -> pa.Table:

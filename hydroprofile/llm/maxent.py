@@ -1,63 +1,103 @@
 """A hashed maximum-entropy model with a class-factored softmax, for NumPy batches inside tasks.
 
-It predicts a token's *slot* as a class and then a member of that class (Goodman, 2001). Features
-are n-grams and skip-grams of the preceding slots, hashed into one table (Mikolov and others, 2011).
+It predicts a word's *slot* as a class and then a member of that class (Goodman, 2001), and then the
+word itself down a tree over all words of the slot, which is as deep as they need. Features are
+n-grams and skip-grams of the preceding words, hashed into one table (Mikolov and others, 2011).
 A feature selects one row of weights per decision, so a token touches a few short rows only.
+
+A word is given by its *code*: its slot, plus its rank in the slot times the number of slots.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from hydroprofile.llm import arrays
 
 # How far back each feature looks: bigram, trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-# The slot of the end token, which also stands for whatever lies before a text.
+# The slot and code of the end token, which also stands for whatever lies before a text.
 END_SLOT = 0
 
 _TOKENS_PER_STEP = 1024
+_NODES_PER_STEP = 1024
 _MAX_LOGIT = 60
 
 
+class Runs(NamedTuple):
+    """All words by slot and rank, as runs of ``sizes`` words that each have the same ``mass``."""
+
+    slots: np.ndarray
+    sizes: np.ndarray
+    mass: np.ndarray
+
+
+class _Paths(NamedTuple):
+    """The decisions that lead to some tokens' words: ``depths`` of them from ``starts`` on."""
+
+    starts: np.ndarray
+    depths: np.ndarray
+    row_shifts: np.ndarray
+    outcomes: np.ndarray
+    prior_rows: np.ndarray
+    prior: np.ndarray
+
+
 @dataclass
 class MaxEnt:
     """Weights on top of fixed unigram log-probabilities.
 
-    ``prior`` has a row for the members of each class and a last one for the classes.
+    ``prior`` has a row for the members of each class and a last one for the classes. Within slots
+    it is worked out from the words laid end to end: where each slot and each run starts among
+    them, and the mass before each run. So no task holds the vocabulary.
     """
 
     prior: np.ndarray
     weights: np.ndarray
+    slot_starts: np.ndarray
+    run_starts: np.ndarray
+    mass_before: np.ndarray
 
     @classmethod
-    def unigram(cls, slot_mass: np.ndarray, classes: int, rows: int) -> "MaxEnt":
-        """The model that ignores context and predicts slots in proportion to their mass."""
+    def unigram(
+        cls, slot_mass: np.ndarray, classes: int, rows: int, runs: Runs | None = None
+    ) -> "MaxEnt":
+        """The model that predicts words by their mass alone. By default a slot is one word."""
+        if runs is None:
+            runs = Runs(np.arange(classes**2), np.ones(classes**2, dtype=np.int64), slot_mass)
         members = slot_mass.reshape(classes, classes)
-        mass = np.vstack([members, members.sum(axis=1)])
-        with np.errstate(divide="ignore"):
-            prior = np.log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1))
-        return cls(prior.astype(np.float32), np.zeros((rows, classes), dtype=np.float32))
-
-    def log10_probabilities(self, slots: np.ndarray) -> np.ndarray:
-        """Of each slot given those before it, for texts laid end to end."""
-        result = np.empty(len(slots))
-        for start in range(0, len(slots), _TOKENS_PER_STEP):
-            places = np.arange(start, min(start + _TOKENS_PER_STEP, len(slots)))
-            _, outcomes, predicted = self._predict(slots, places)
+        return cls(
+            _log_shares(np.vstack([members, members.sum(axis=1)])),
+            np.zeros((rows, classes), dtype=np.float32),
+            arrays.offsets(np.bincount(runs.slots, runs.sizes, classes**2)),
+            arrays.offsets(runs.sizes),
+            np.append(0.0, np.cumsum(runs.sizes * runs.mass)),
+        )
+
+    def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
+        """Of each word given those before it, for texts laid end to end."""
+        result, paths = np.empty(len(codes)), self._paths(codes)
+        for start in range(0, len(codes), _TOKENS_PER_STEP):
+            places = np.arange(start, min(start + _TOKENS_PER_STEP, len(codes)))
+            _, outcomes, predicted = self._predict(codes, paths, places)
             chosen = np.maximum(predicted[np.arange(len(outcomes)), outcomes], 1e-37)
-            result[places] = np.log10(chosen, dtype=float).reshape(2, -1).sum(axis=0)
+            firsts = arrays.offsets(paths.depths[places])[:-1]
+            result[places] = np.add.reduceat(np.log10(chosen, dtype=float), firsts)
         return result
 
-    def learn(self, slots: np.ndarray, squares: np.ndarray, rate: float) -> None:
+    def learn(self, codes: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """Take AdaGrad steps over all tokens; ``squares`` sums each row's squared gradients."""
-        steps, width = -(-len(slots) // _TOKENS_PER_STEP), self.weights.shape[1]
+        steps, width = -(-len(codes) // _TOKENS_PER_STEP), self.weights.shape[1]
+        paths = self._paths(codes)
         # Two weights are added at a time, as one complex number, which halves the scattering.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(width // 2)
         for step in range(steps):
             # Strided steps mix many texts, where consecutive tokens would all pull one way.
-            rows, outcomes, gradient = self._predict(slots, np.arange(step, len(slots), steps))
+            places = np.arange(step, len(codes), steps)
+            rows, outcomes, gradient = self._predict(codes, paths, places)
             gradient[np.arange(len(outcomes)), outcomes] -= 1
             size = np.einsum("ij,ij->i", gradient, gradient)
             for row in rows:
@@ -67,28 +107,82 @@ class MaxEnt:
                 np.add.at(pairs, cells.ravel(), change.view(np.complex64).ravel())
 
     def _predict(
-        self, slots: np.ndarray, places: np.ndarray
+        self, codes: np.ndarray, paths: _Paths, places: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Weight rows, outcomes and distributions: of the class decisions, then the others."""
-        n_rows, classes = self.weights.shape
-        of_class, member = np.divmod(slots[places], classes)
-        decisions = np.concatenate([np.full(len(places), classes), of_class])
-        logits = self.prior.take(decisions, axis=0)
-        rows = []
-        for context in _contexts(slots, places):
-            first = (context % np.uint64(n_rows - classes)).astype(np.int64)
-            rows.append(np.concatenate([first, first]) + decisions)
+        """Weight rows, outcomes and distributions of all decisions, token after token."""
+        n_rows, depths = len(self.weights), paths.depths[places]
+        decisions = arrays.ranges(paths.starts[places], depths)
+        logits = paths.prior.take(paths.prior_rows[decisions], axis=0)
+        rows, shifts = [], paths.row_shifts[decisions]
+        for context in _contexts(codes, places):
+            first = (context % np.uint64(n_rows)).astype(np.int64)
+            rows.append((first.repeat(depths) + shifts) % n_rows)
             logits += self.weights.take(rows[-1], axis=0)
         predicted = np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
         predicted *= (1 / np.einsum("ij->i", predicted))[:, None]
-        return rows, np.concatenate([of_class, member]), predicted
+        return rows, paths.outcomes[decisions], predicted
 
-
-def _contexts(slots: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    def _paths(self, codes: np.ndarray) -> _Paths:
+        """Find the class, the member and the branches within the slot once per distinct word."""
+        n_rows, classes = self.weights.shape
+        distinct = pa.array(codes, pa.int64()).dictionary_encode()
+        ranks, slots = np.divmod(distinct.dictionary.to_numpy(), classes**2)
+        of_class, member = np.divmod(slots, classes)
+        words, nodes = np.arange(len(slots)), self._inner_nodes(slots) + ranks
+        levels = [(words, np.full(len(words), classes), of_class), (words, of_class, member)]
+        while nodes.any():
+            words = words[nodes > 0]
+            nodes, branches = np.divmod(nodes[nodes > 0] - 1, classes)
+            levels.append((words, len(self.prior) + nodes * classes**2 + slots[words], branches))
+
+        words, decisions, outcomes = map(np.concatenate, zip(*levels))
+        order, depths = np.argsort(words, kind="stable"), np.bincount(words)
+        kinds, prior_rows = np.unique(decisions[order], return_inverse=True)
+        above, within = np.split(kinds, [np.searchsorted(kinds, len(self.prior))])
+        parts = np.array_split(within - len(self.prior), len(within) // _NODES_PER_STEP + 1)
+        prior = np.vstack([self.prior[above], *map(self._prior_within, parts)])
+        shifts = (arrays.scramble(kinds.astype(np.uint64)) % np.uint64(n_rows)).astype(np.int64)
+        tokens = distinct.indices.to_numpy()
+        starts = arrays.offsets(depths)[tokens]
+        return _Paths(
+            starts, depths[tokens], shifts[prior_rows], outcomes[order], prior_rows, prior
+        )
+
+    def _inner_nodes(self, slots: np.ndarray) -> np.ndarray:
+        """How many nodes of each slot's tree are no words.
+
+        Nodes are numbered as in a heap with ``classes`` branches. The words come last, by rank.
+        """
+        n_words = np.diff(self.slot_starts)[slots]
+        return -(-(n_words - 1) // (self.weights.shape[1] - 1))
+
+    def _prior_within(self, node_codes: np.ndarray) -> np.ndarray:
+        """The log-probability of each branch of these inner nodes, by the mass of its words."""
+        classes = self.weights.shape[1]
+        nodes, slots = np.divmod(node_codes[:, None], classes**2)
+        mass, rows = np.zeros((len(nodes), classes)), np.arange(len(nodes))
+        edges = nodes * classes + 1 + np.arange(classes + 1)
+        # At every depth, the nodes below one branch have consecutive numbers.
+        while len(rows):
+            first, inner = self.slot_starts[slots], self._inner_nodes(slots)
+            words = np.clip(edges + (first - inner), first, self.slot_starts[slots + 1])
+            mass[rows] += np.diff(np.interp(words, self.run_starts, self.mass_before))
+            deeper = edges[:, 0] < inner[:, 0]
+            rows, slots = rows[deeper], slots[deeper]
+            edges = np.minimum(edges[deeper], inner[deeper]) * classes + 1
+        return _log_shares(mass)
+
+
+def _log_shares(mass: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def _contexts(codes: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
     """The hash of each feature at these places. No feature looks past the end of a text."""
     history, in_text = {}, np.ones(len(places), dtype=bool)
     for back in range(1, max(map(max, FEATURES)) + 1):
-        earlier = slots.take(places - back, mode="clip")
+        earlier = codes.take(places - back, mode="clip")
         in_text &= (places >= back) & (earlier != END_SLOT)
         history[back] = np.where(in_text, earlier, END_SLOT).astype(np.uint64)
 

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -81,6 +82,40 @@ def test_tasks_together_learn_what_only_a_skip_feature_shows(spark, monkeypatch)
     assert totals.base_score / totals.n_tokens < -1 and totals.score / totals.n_tokens > -0.3
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 1000])
+def test_words_with_one_ending_are_told_apart_as_context_and_as_outcome(spark, broadcast_words):
+    # Made-up words: the fillers take all slots of their own, so the pairs share a single slot.
+    fillers = " ".join(f"filler{n}" for n in range(SMALL.own_slots))
+    pairs = [(f"lead{n}ing", f"{'long' * 5 * n}follow{n}ing") for n in range(6)]
+    draw = random.Random(0)
+    texts = [" ".join(map(" ".join, draw.choices(pairs, k=4))) for _ in range(1000)]
+    texts = [f"{text} {fillers}" for text in texts]
+    settings = replace(SMALL, broadcast_words=broadcast_words)
+    model = fit_language_model(documents(spark, enumerate(texts)), settings)
+    mixed = [f"{first} {second} {fillers}" for first, _ in pairs for _, second in pairs]
+    rows = sorted(model.score(documents(spark, enumerate(mixed))).collect())
+    scores = np.reshape([row.score for row in rows], (6, 6))
+    assert scores.diagonal().min() > scores[~np.eye(6, dtype=bool)].max() + 1
+
+
+def test_the_softmax_covers_every_word_and_starts_from_its_count(spark, many_partitions):
+    train = documents(spark, [(n, prose(n, 100)) for n in range(8)])
+    model = fit_language_model(train, SMALL)
+    known, unseen = model.vocabulary.toPandas(), np.arange(18, 36)
+    codes, mass = np.append(known.code, unseen), np.append(known.n + 1, np.ones(18))
+    assert len(set(codes)) == model.train_types + 18 > 400
+    texts = np.column_stack([np.tile(codes[[50, 150, 250]], (len(codes), 1)), codes]).ravel()
+    trained = 10 ** model.network.log10_probabilities(texts)[3::4]
+    assert trained.sum() == pytest.approx(1, abs=1e-5)
+    untrained = replace(model.network, weights=np.zeros_like(model.network.weights))
+    np.testing.assert_allclose(10 ** untrained.log10_probabilities(codes), mass / mass.sum(), 1e-5)
+
+    code_of = {word.encode() or None: code for word, code in zip(known.word, known.code)}
+    for row in model.score(train).collect():
+        text = np.array([code_of[token] for token in tokens_of(prose(row.doc_id, 100))])
+        assert row.score == pytest.approx(model.network.log10_probabilities(text).sum())
+
+
 def test_without_training_texts_nothing_is_known(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     _, n_tokens, n_known, base_score, score = model.score(documents(spark, [(1, "a b")])).first()
