@@ -1,8 +1,9 @@
 """The readings within a distance and a pressure difference of given points.
 
 Positions become vectors in space, where the date line and the poles are nothing special, and meet
-through a grid of cubes and pressure layers. Both sides are first reduced to their distinct places,
-and crowded grid cells are salted, so even a mooring that everyone asks about is no hot spot.
+through a grid of cubes and pressure layers. Both sides are reduced to their distinct places, and
+crowded grid cells are split into tiles, so even a mooring that everyone asks about is no hot spot.
+The readings are scanned twice, shuffled once and never stored; vectors are made after the shuffle.
 """
 
 import math
@@ -11,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import is_finite
-from hydroprofile.operators.skew import salted_lookup
+from hydroprofile.operators.skew import in_tiles, salted_lookup
 from hydroprofile.runtime import checkpointed
 from hydroprofile.schema import LATITUDE, LONGITUDE, PRESSURE, TEMPERATURE
 
 EARTH_RADIUS_KM = 6371.0
 
 _PLACE = (LATITUDE, LONGITUDE, PRESSURE)
+_TILE = ("cell", "tile")
 _OUTERMOST_CELL = 1e12
 
 
@@ -35,32 +37,36 @@ def readings_near(
     reach = {"x": chord, "y": chord, "z": chord, "p": max_dbar}
     valid = (F.abs(LATITUDE) <= 90) & (F.abs(LONGITUDE) <= 360) & is_finite(PRESSURE)
 
+    # Cells that share a hash only add candidates, which the exact test below rejects.
+    cell = F.xxhash64(*[_cell(_in_space()[axis], by) for axis, by in reach.items()])
+    measured = readings.where(valid).select(cell.alias("cell"), *_PLACE, TEMPERATURE)
+    asked = points.where(valid).select("point_id", *_PLACE, F.struct(*_PLACE).alias("place"))
+    wanted = asked.select(*_PLACE).distinct().withColumn("around", _in_space())
+    for axis, by in reach.items():
+        first, last = (_cell(F.col("around")[axis] + side * by, by) for side in (-1.001, 1.001))
+        wanted = wanted.withColumn(axis, F.sequence(first, last))
+    wanted = wanted.select(F.explode(F.array_distinct(_hashes(*reach))).alias("cell"), *_PLACE)
+
+    measured, wanted = (side.repartition(*_TILE) for side in in_tiles(measured, wanted, "cell"))
     measured = (
-        readings.where(valid)
-        .groupBy(*_PLACE)
+        measured.groupBy(*_TILE, *_PLACE)
         .agg(
             F.count("*").alias("n"),
             F.sum(TEMPERATURE).alias("total"),
             F.min(TEMPERATURE).alias("low"),
             F.max(TEMPERATURE).alias("high"),
         )
-        .withColumn("at", _in_space())
-        .withColumn("cell", F.array(*[_cell(F.col("at")[axis], by) for axis, by in reach.items()]))
+        .withColumns({f"at_{axis}": _in_space()[axis] for axis in reach})
         .drop(*_PLACE)
     )
-    asked = points.where(valid).select("point_id", *_PLACE, F.struct(*_PLACE).alias("place"))
-    wanted = asked.select("place", _in_space().alias("around")).distinct()
-    for axis, by in reach.items():
-        first, last = (_cell(F.col("around")[axis] + side * by, by) for side in (-1.001, 1.001))
-        wanted = wanted.withColumn(axis, F.explode(F.sequence(first, last)))
-    wanted = wanted.select("place", "around", F.array(*reach).alias("cell"))
+    wanted = wanted.withColumns({axis: _in_space()[axis] for axis in reach})
 
-    x, y, z, p = (F.col("at")[axis] - F.col("around")[axis] for axis in reach)
+    x, y, z, p = (F.col(f"at_{axis}") - F.col(axis) for axis in reach)
     squared = x * x + y * y + z * z
     found = checkpointed(
-        salted_lookup(checkpointed(measured), wanted, "cell", "at")
+        measured.join(wanted.hint("merge"), list(_TILE))
         .where((F.abs(p) <= max_dbar) & (squared <= chord**2))
-        .groupBy("place")
+        .groupBy(*_PLACE)
         .agg(
             F.sum("n").alias("n_readings"),
             (F.sum("total") / F.sum("n")).alias("avg_temp"),
@@ -69,6 +75,7 @@ def readings_near(
             (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.min(squared)) / 2)).alias("nearest_km"),
         )
     )
+    found = found.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
     answers = asked.select("place").distinct().join(found, "place", "left")
     answered = salted_lookup(asked.select("point_id", "place"), answers, "place", "point_id")
     invalid = points.where(~valid.eqNullSafe(True)).select("point_id")
@@ -91,3 +98,10 @@ def _cell(value: Column, reach: float) -> Column:
     """Cells are twice the reach wide, so a point nearly always looks into two along each axis."""
     limit = F.lit(_OUTERMOST_CELL)
     return F.floor(F.greatest(F.least(value / (2 * reach), limit), -limit))
+
+
+def _hashes(axis: str, *others: str, chosen: tuple[Column, ...] = ()) -> Column:
+    """The hashes of all cells that take one number from the list of each axis."""
+    if not others:
+        return F.transform(axis, lambda number: F.xxhash64(*chosen, number))
+    return F.flatten(F.transform(axis, lambda number: _hashes(*others, chosen=(*chosen, number))))

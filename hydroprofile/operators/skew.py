@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydroprofile.runtime import checkpointed
+
 # Only so many keys are broadcast and split. Any other holds under 1/20,000 of the rows.
 HOT_KEYS = 20_000
 ROWS_PER_PART = 100
@@ -35,6 +37,34 @@ def salted_lookup(
     return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_part"]).drop("_part")
 
 
+def in_tiles(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a many-to-many join a ``tile``, to be joined on along with ``key``.
+
+    Two rows with one key share exactly one tile. A key is split only where a side holds much of a
+    task's share of all rows, so the number of parts follows the partitions and not the input.
+    Both sides are read once here, to be counted.
+    """
+    keys = left.select(key, F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
+    counts = [F.count_if("left").alias("_down"), F.count_if(~F.col("left")).alias("_across")]
+    sizes = checkpointed(keys.groupBy(key).agg(*counts))
+    total = sizes.agg(F.sum(F.col("_down") + F.col("_across"))).first()[0] or 0
+    share = max(total // min(4 * shuffle_partitions(left.sparkSession), HOT_KEYS), ROWS_PER_PART)
+    hot = F.broadcast(sizes.where(F.greatest("_down", "_across") > share))
+    down, across = (F.greatest(F.ceil(F.col(n) / share), F.lit(1)) for n in ("_down", "_across"))
+
+    def tiled(side: DataFrame, parts: Column, copies: Column, tile: Column) -> DataFrame:
+        # The partition tells apart rows that are equal in every column.
+        own = F.pmod(F.xxhash64(*side.columns, F.spark_partition_id()), parts)
+        dealt = side.join(hot, key, "left").withColumn("_own", own)
+        copied = dealt.withColumn("_copy", each_below(copies))
+        return copied.select(*side.columns, tile.alias("tile"))
+
+    return (
+        tiled(left, down, across, F.col("_own") * across + F.col("_copy")),
+        tiled(right, across, down, F.col("_copy") * across + F.col("_own")),
+    )
+
+
 def each_below(count: Column) -> Column:
     """One row for each number from 0 to just below a positive ``count``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1))

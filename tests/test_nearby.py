@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from hydroprofile.operators import skew
 from hydroprofile.operators.nearby import readings_near
 from hydroprofile.runtime import small_table
 from tests.builders import readings
@@ -33,3 +34,29 @@ def test_matches_cross_the_date_line_and_the_pole_and_count_every_copy(spark):
     found = readings_near(points, readings(spark, [*date_line, *others, *mooring]))
     expected = [pytest.approx((n, *cases[place]), abs=1e-6) for n, place in enumerate(places)]
     assert sorted(rows_of(found)) == expected
+
+
+def test_what_is_stored_does_not_grow_with_the_readings(spark, monkeypatch):
+    points = small_table(spark, [(1, 40, 40, 105)], POINTS)
+    checkpoint, stored = type(points).checkpoint, []
+
+    def recorded(df):
+        stored.append(checkpoint(df))
+        return stored[-1]
+
+    monkeypatch.setattr(type(points), "checkpoint", recorded)
+    mooring = readings(spark, [(40, 40, 100 + n / 1000, 5) for n in range(5000)])
+    assert readings_near(points, mooring).first().n_readings == 5000
+    assert sum(table.count() for table in stored) < 100
+
+
+def test_tiles_pair_all_rows_once_and_split_either_side_into_few_parts(spark):
+    # Key 0 is crowded on the left, key 1 on the right and key 2 on both sides.
+    left = spark.range(40_000).selectExpr("if(id < 5, 1, if(id < 3005, 2, 0)) AS key")
+    right = spark.range(8_000).selectExpr("if(id < 7, 0, if(id < 2007, 2, 1)) AS key", "id")
+    left, right = skew.in_tiles(left, right, "key")
+    sizes = left.groupBy("key", "tile").count()
+    partners = sizes.join(right, ["key", "tile"]).groupBy("id").sum("count")
+    assert sorted(rows_of(partners)) == list(enumerate([36_995] * 7 + [3000] * 2000 + [5] * 5993))
+    assert 4 < sizes.where("key = 0").count() <= 4 * skew.shuffle_partitions(spark)
+    assert max(row["count"] for row in right.groupBy("key", "tile").count().collect()) < 2000
