@@ -8,7 +8,9 @@ A feature selects one row of weights per decision, so a token touches a few shor
 A word is given by its *code*: its slot, plus its rank in the slot times the number of slots.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +25,11 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 END_SLOT = 0
 
 _TOKENS_PER_STEP = 1024
+_TOKENS_PER_LOOKUP = 8 * _TOKENS_PER_STEP
+_DECISIONS_PER_STEP = 4096
 _NODES_PER_STEP = 1024
 _MAX_LOGIT = 60
+_ALIGNMENT = 128
 
 
 class Runs(NamedTuple):
@@ -36,14 +41,25 @@ class Runs(NamedTuple):
 
 
 class _Paths(NamedTuple):
-    """The decisions that lead to some tokens' words: ``depths`` of them from ``starts`` on."""
+    """Tokens as numbers of distinct ``words``, and the ``depths`` decisions that lead to each.
 
-    starts: np.ndarray
+    A decision is one of the ``cells`` of ``prior``: its row is the node, its column the outcome.
+    """
+
+    words: np.ndarray
     depths: np.ndarray
+    cells: np.ndarray
+    prior: np.ndarray
     row_shifts: np.ndarray
+
+
+class _Decisions(NamedTuple):
+    """Some tokens' decisions, between their ``bounds``. ``rows`` has a line for each feature."""
+
+    bounds: np.ndarray
+    rows: np.ndarray
     outcomes: np.ndarray
     prior_rows: np.ndarray
-    prior: np.ndarray
 
 
 @dataclass
@@ -77,76 +93,106 @@ class MaxEnt:
             np.append(0.0, np.cumsum(runs.sizes * runs.mass)),
         )
 
+    def copy(self) -> "MaxEnt":
+        """The same model with a table of its own, from :func:`empty_weights`."""
+        weights = empty_weights(self.weights.shape)
+        weights[:] = self.weights
+        return replace(self, weights=weights)
+
     def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Of each word given those before it, for texts laid end to end."""
         result, paths = np.empty(len(codes)), self._paths(codes)
-        for start in range(0, len(codes), _TOKENS_PER_STEP):
-            places = np.arange(start, min(start + _TOKENS_PER_STEP, len(codes)))
-            _, outcomes, predicted = self._predict(codes, paths, places)
-            chosen = np.maximum(predicted[np.arange(len(outcomes)), outcomes], 1e-37)
-            firsts = arrays.offsets(paths.depths[places])[:-1]
-            result[places] = np.add.reduceat(np.log10(chosen, dtype=float), firsts)
+        room = np.empty((_DECISIONS_PER_STEP, self.weights.shape[1]), dtype=np.float32)
+        for part in _slices(len(codes), _TOKENS_PER_LOOKUP):
+            places = np.arange(part.start, part.stop)
+            bounds, rows, outcomes, prior_rows = self._decisions(codes, paths, places)
+            chosen = np.empty(len(outcomes), dtype=np.float32)
+            for step in _slices(len(outcomes), _DECISIONS_PER_STEP):
+                odds = paths.prior.take(prior_rows[step], axis=0)
+                shares = _weigh(odds, (self._read(row, room) for row in rows[:, step]))
+                chosen[step] = odds.take(_cells(odds, outcomes[step])) * shares
+            logs = np.log10(np.maximum(chosen, 1e-37), dtype=float)
+            result[part] = np.add.reduceat(logs, bounds[:-1])
         return result
 
     def learn(self, codes: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """Take AdaGrad steps over all tokens; ``squares`` sums each row's squared gradients."""
-        steps, width = -(-len(codes) // _TOKENS_PER_STEP), self.weights.shape[1]
-        paths = self._paths(codes)
-        # Two weights are added at a time, as one complex number, which halves the scattering.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(width // 2)
-        for step in range(steps):
+        paths, (n_rows, width) = self._paths(codes), self.weights.shape
+        most = _TOKENS_PER_STEP * paths.cells.shape[1]
+        *rooms, spare = np.empty((len(FEATURES) + 1, most, width), dtype=np.float32)
+        numbers = np.arange(len(FEATURES) * most, dtype=np.min_scalar_type(len(FEATURES) * most))
+        writers = np.empty(n_rows, dtype=numbers.dtype)
+        table, changed = _whole_rows(self.weights), _whole_rows(spare)
+        for rows, outcomes, prior_rows in self._steps(codes, paths):
+            gradient, count = paths.prior.take(prior_rows, axis=0), len(outcomes)
+            gradient *= _weigh(gradient, map(self._read, rows, rooms))[:, None]
+            gradient.ravel()[_cells(gradient, outcomes)] -= 1
+            rates = -rate / np.sqrt(_grown_squares(squares, rows, gradient))
+
+            # Writing rows whole is several times faster than adding cell by cell. They are written
+            # backwards, so a row that decisions share keeps its first change; the rest are added.
+            for row, before, scale in zip(rows[::-1], rooms[::-1], rates[::-1]):
+                change = np.multiply(gradient, scale[:, None], out=spare[:count])
+                change += before[:count]
+                table[row[::-1]] = changed[:count][::-1]
+            writers[rows.ravel()[::-1]] = numbers[: rows.size][::-1]
+            rest = np.flatnonzero(writers.take(rows.ravel()) != numbers[: rows.size])
+            changes = gradient.take(rest % count, axis=0) * rates.take(rest)[:, None]
+            _add_rows(self.weights, rows.take(rest), changes)
+
+    def _read(self, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Copy rows of weights to the start of a buffer."""
+        return self.weights.take(rows, axis=0, out=room[: len(rows)], mode="clip")
+
+    def _steps(self, codes: np.ndarray, paths: _Paths) -> Iterator[tuple[np.ndarray, ...]]:
+        """The weight rows, outcomes and prior rows of each training step's decisions."""
+        steps = -(-len(codes) // _TOKENS_PER_STEP)
+        for part in _slices(steps, _TOKENS_PER_LOOKUP // _TOKENS_PER_STEP):
             # Strided steps mix many texts, where consecutive tokens would all pull one way.
-            places = np.arange(step, len(codes), steps)
-            rows, outcomes, gradient = self._predict(codes, paths, places)
-            gradient[np.arange(len(outcomes)), outcomes] -= 1
-            size = np.einsum("ij,ij->i", gradient, gradient)
-            for row in rows:
-                np.add.at(squares, row, size)
-                change = gradient * (-rate / np.sqrt(squares[row]))[:, None]
-                cells = (row * len(columns))[:, None] + columns
-                np.add.at(pairs, cells.ravel(), change.view(np.complex64).ravel())
-
-    def _predict(
-        self, codes: np.ndarray, paths: _Paths, places: np.ndarray
-    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Weight rows, outcomes and distributions of all decisions, token after token."""
-        n_rows, depths = len(self.weights), paths.depths[places]
-        decisions = arrays.ranges(paths.starts[places], depths)
-        logits = paths.prior.take(paths.prior_rows[decisions], axis=0)
-        rows, shifts = [], paths.row_shifts[decisions]
-        for context in _contexts(codes, places):
-            first = (context % np.uint64(n_rows)).astype(np.int64)
-            rows.append((first.repeat(depths) + shifts) % n_rows)
-            logits += self.weights.take(rows[-1], axis=0)
-        predicted = np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
-        predicted *= (1 / np.einsum("ij->i", predicted))[:, None]
-        return rows, paths.outcomes[decisions], predicted
+            places = [np.arange(step, len(codes), steps) for step in range(steps)[part]]
+            bounds, *decisions = self._decisions(codes, paths, np.concatenate(places))
+            for start, stop in pairwise(bounds[arrays.offsets(list(map(len, places)))].tolist()):
+                yield tuple(np.ascontiguousarray(column[..., start:stop]) for column in decisions)
+
+    def _decisions(self, codes: np.ndarray, paths: _Paths, places: np.ndarray) -> _Decisions:
+        """All decisions of the tokens at these places, token after token."""
+        (n_rows, classes), words = self.weights.shape, paths.words.take(places).astype(np.int64)
+        depths, longest = paths.depths.take(words), paths.cells.shape[1]
+        bounds, tokens = arrays.offsets(depths), np.arange(len(places)).repeat(depths)
+        decisions = (words * longest - bounds[:-1]).take(tokens) + np.arange(len(tokens))
+        prior_rows, outcomes = _divided(paths.cells.take(decisions), classes)
+        shifts = paths.row_shifts.take(prior_rows)
+        rows = np.empty((len(FEATURES), len(tokens)), dtype=np.int64)
+        for row, context in zip(rows, _contexts(codes, places)):
+            shifted = _divided(context, n_rows)[1].astype(shifts.dtype).take(tokens) + shifts
+            # Unsigned numbers wrap below 0, so the lesser of the two is the remainder.
+            row[:] = np.minimum(shifted, shifted - n_rows)
+        return _Decisions(bounds, rows, outcomes, prior_rows)
 
     def _paths(self, codes: np.ndarray) -> _Paths:
         """Find the class, the member and the branches within the slot once per distinct word."""
         n_rows, classes = self.weights.shape
-        distinct = pa.array(codes, pa.int64()).dictionary_encode()
-        ranks, slots = np.divmod(distinct.dictionary.to_numpy(), classes**2)
-        of_class, member = np.divmod(slots, classes)
+        distinct, tokens = _numbered(codes)
+        ranks, slots = _divided(distinct, classes**2)
         words, nodes = np.arange(len(slots)), self._inner_nodes(slots) + ranks
-        levels = [(words, np.full(len(words), classes), of_class), (words, of_class, member)]
+        levels = [(words, classes**2 + slots // classes), (words, slots)]
+        within = np.empty(0, dtype=np.int64)
         while nodes.any():
             words = words[nodes > 0]
-            nodes, branches = np.divmod(nodes[nodes > 0] - 1, classes)
-            levels.append((words, len(self.prior) + nodes * classes**2 + slots[words], branches))
-
-        words, decisions, outcomes = map(np.concatenate, zip(*levels))
-        order, depths = np.argsort(words, kind="stable"), np.bincount(words)
-        kinds, prior_rows = np.unique(decisions[order], return_inverse=True)
-        above, within = np.split(kinds, [np.searchsorted(kinds, len(self.prior))])
-        parts = np.array_split(within - len(self.prior), len(within) // _NODES_PER_STEP + 1)
-        prior = np.vstack([self.prior[above], *map(self._prior_within, parts)])
-        shifts = (arrays.scramble(kinds.astype(np.uint64)) % np.uint64(n_rows)).astype(np.int64)
-        tokens = distinct.indices.to_numpy()
-        starts = arrays.offsets(depths)[tokens]
-        return _Paths(
-            starts, depths[tokens], shifts[prior_rows], outcomes[order], prior_rows, prior
-        )
+            nodes, branches = _divided(nodes[nodes > 0] - 1, classes)
+            found, numbers = _numbered(nodes * classes**2 + slots[words])
+            levels.append((words, (len(self.prior) + len(within) + numbers) * classes + branches))
+            within = np.append(within, found)
+
+        parts = np.array_split(within, len(within) // _NODES_PER_STEP + 1)
+        prior = np.vstack([self.prior, *map(self._prior_within, parts)])
+        cells = np.zeros((len(slots), len(levels)), dtype=np.min_scalar_type(prior.size))
+        depths = np.zeros(len(slots), dtype=np.uint8)
+        for level, (words, chosen) in enumerate(levels):
+            cells[words, level], depths[words] = chosen, level + 1
+        kinds = np.append(np.arange(len(self.prior)), len(self.prior) + within).astype(np.uint64)
+        shifts = _divided(arrays.scramble(kinds), n_rows)[1].astype(np.min_scalar_type(2 * n_rows))
+        return _Paths(tokens, depths, cells, prior, shifts)
 
     def _inner_nodes(self, slots: np.ndarray) -> np.ndarray:
         """How many nodes of each slot's tree are no words.
@@ -173,6 +219,67 @@ class MaxEnt:
         return _log_shares(mass)
 
 
+def empty_weights(shape: tuple[int, int]) -> np.ndarray:
+    """An unfilled table that starts on a cache line, so that a row lies on as few as it can."""
+    size = shape[0] * shape[1] * np.float32().itemsize
+    memory = np.empty(size + _ALIGNMENT, dtype=np.uint8)
+    return memory[-memory.ctypes.data % _ALIGNMENT :][:size].view(np.float32).reshape(shape)
+
+
+def _slices(length: int, most: int) -> list[slice]:
+    """Cut a sequence into stretches of about equal length, up to ``most``."""
+    count = -(-length // most)
+    return [slice(length * n // count, length * (n + 1) // count) for n in range(count)]
+
+
+def _divided(values: np.ndarray, by: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders. NumPy vectorises ``//``, but neither ``%`` nor ``divmod``."""
+    quotients = values // by
+    return quotients, values - quotients * by
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the place of each value among them."""
+    encoded = pa.array(values, pa.int64()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat places of one column in each row."""
+    return np.arange(0, table.size, table.shape[1]) + columns
+
+
+def _weigh(logits: np.ndarray, weights: Iterable[np.ndarray]) -> np.ndarray:
+    """Turn prior logits into odds under all features, in place. Return 1 over each row's sum."""
+    for of_feature in weights:
+        logits += of_feature
+    if logits.max() > _MAX_LOGIT:
+        np.minimum(logits, _MAX_LOGIT, out=logits)
+    return 1 / np.einsum("ij->i", np.exp(logits, out=logits))
+
+
+def _grown_squares(squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Add the squared gradients to their rows' sums, and give those after each feature."""
+    size, sums = np.einsum("ij,ij->i", gradient, gradient), np.empty(rows.shape, squares.dtype)
+    for row, of_feature in zip(rows, sums):
+        np.add.at(squares, row, size)
+        squares.take(row, out=of_feature, mode="clip")
+    return sums
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A flat view in which each row is a single item."""
+    return table.view(np.dtype((np.void, table.strides[0]))).ravel()
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Add changes to rows that may repeat."""
+    # Two weights are added at a time, as one complex number, which halves the scattering.
+    pairs = table.view(np.complex64)
+    cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
+    np.add.at(pairs.ravel(), cells.ravel(), changes.view(np.complex64).ravel())
+
+
 def _log_shares(mass: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         return np.log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -11,9 +12,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hydroprofile.llm import jobs, language_model
+from hydroprofile.llm import arrays, jobs, language_model, maxent
 from hydroprofile.llm.language_model import LanguageModel, Settings, fit_language_model
 from hydroprofile.llm.maxent import MaxEnt
+from hydroprofile.runtime import setting
 from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -135,3 +137,50 @@ def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path, n_
     assert_same_table(LanguageModel.load(spark, folder).score(docs), model.score(docs))
     with pytest.raises(FileExistsError):
         model.save(folder)
+
+
+@pytest.mark.parametrize("n_rows", [7, 128, 70_001])
+def test_a_step_loses_no_change_to_rows_that_decisions_share(n_rows):
+    codes = np.random.default_rng(0).integers(16, size=1000)
+    network = MaxEnt.unigram(np.ones(16), classes=4, rows=n_rows).copy()
+    network.learn(codes, np.ones(n_rows, dtype=np.float32), rate=0.5)
+
+    nodes = np.append(np.full(1000, 4), codes // 4).astype(np.uint64)
+    gradient = 0.25 - np.eye(4)[np.append(codes // 4, codes % 4)]
+    expected, squares = np.zeros((n_rows, 4)), np.ones(n_rows)
+    for context in maxent._contexts(codes, np.arange(1000)):
+        rows = (np.tile(context, 2) % n_rows + arrays.scramble(nodes) % n_rows) % n_rows
+        np.add.at(squares, rows, (gradient**2).sum(axis=1))
+        np.add.at(expected, rows, -0.5 * gradient / np.sqrt(squares[rows, None]))
+    np.testing.assert_allclose(network.weights, expected, atol=1e-5)
+
+
+def test_training_tasks_fill_all_cores_with_even_shares(spark, monkeypatch, many_partitions):
+    cores, shares = spark.sparkContext.defaultParallelism, []
+
+    def count_texts(texts, *_):
+        shares.append(texts.rdd.glom().map(len).collect())
+
+    monkeypatch.setattr(language_model, "_train_step", count_texts)
+    train = spark.range(300 * cores, numPartitions=3 * cores).selectExpr("string(id % 9) AS text")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        fit_language_model(train, SMALL)
+    assert np.sum(shares, axis=0).tolist() == pytest.approx([300] * cores, rel=0.2)
+    assert np.sum(shares) == 300 * cores
+
+
+def test_merged_changes_are_never_collected_whole(spark, monkeypatch):
+    train_step, peaks = language_model._train_step, []
+
+    def traced(*arguments):
+        tracemalloc.start()
+        try:
+            train_step(*arguments)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(language_model, "_train_step", traced)
+    train = documents(spark, [(1, prose(1, 200))])
+    weights = fit_language_model(train, Settings(averaging_steps=1)).network.weights
+    assert weights.any() and max(peaks) < weights.nbytes / 3
