@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -26,6 +27,9 @@ _BYTES_PER_CALL = 2**12
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# Kinds of bytes. Those above ``_SPACE`` begin neither white space nor an added token.
+_UNSURE, _SPACE, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(5)
+
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors. The default one is in ``$TOKENIZER_DIR``.
@@ -54,8 +58,9 @@ def token_count(spark: SparkSession, vocabulary: str | None = None) -> Column:
 class Encoder:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never merges across the space that begins a word, so texts can be cut
-    there. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer begins anew at the space or line break before a word and at the
+    punctuation after it, so texts can be cut there, and a word is the same whatever follows it.
+    Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID):
@@ -65,20 +70,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._begins_word = _bytes_that_begin_words(self._tokenizer)
+        self._byte_kinds = _byte_kinds(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
         data, text_bounds = arrays.string_bytes(texts)
-        is_cut = self._cuts(data)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
 
         known = self._look_up(words.dictionary)
-        per_word = self._ids.take(known.take(words.indices))
+        per_word = self._ids.take(known).take(words.indices)
         bounds = per_word.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(per_word.flatten().to_numpy(), bounds[1:], self._end_id)
         return ids, np.diff(bounds).astype(np.int64) + 1
@@ -89,22 +92,27 @@ class Encoder:
             self._forget()
         places = arrays.places_in(words, self._words)
         data, bounds = arrays.string_bytes(words)
-        after_cut = self._cuts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
-        for kind, tokenize in ((after_cut, self._in_bulk), (~after_cut, self._one_by_one)):
+        spaced = _spaces_before_words(self._kinds(data), bounds)[bounds[:-1]]
+        for kind, tokenize in ((spaced, self._in_bulk), (~spaced, self._one_by_one)):
             unseen = np.flatnonzero(kind & (places < 0))
             places[unseen] = len(self._words) + np.arange(len(unseen))
             self._ids = pa.concat_arrays([self._ids, tokenize(words.take(unseen))])
             self._words = pa.concat_arrays([self._words, words.take(unseen)])
         return pa.array(places)
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each place between bytes, whether it is sure that no token reaches across it."""
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._begins_word[data[1:]]
-        return is_cut
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The places between bytes where it is sure that no token reaches across."""
+        kinds = self._kinds(data)
+        is_cut = _spaces_before_words(kinds, text_bounds)
+        is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _kinds(self, data: np.ndarray) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
 
     def _in_bulk(self, words: pa.Array) -> pa.ListArray:
-        """Tokenize words that begin at a cut as running text, and part the ids by their bytes."""
+        """Tokenize words led by white space as running text, and part the ids by their bytes."""
         data, bounds = arrays.string_bytes(words)
         parts = arrays.slices_by_weight(np.diff(bounds), _BYTES_PER_CALL)
         texts = (data[bounds[part.start] : bounds[part.stop]].tobytes().decode() for part in parts)
@@ -131,17 +139,34 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
 
-def _bytes_that_begin_words(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that it follows."""
+def _spaces_before_words(kinds: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether one white space and then a word of its text follow."""
+    found = np.zeros(len(kinds) + 1, dtype=bool)
+    found[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] > _SPACE)
+    found[text_bounds - 1] = False
+    return found
+
+
+def _byte_kinds(tokenizer: Tokenizer) -> bytes:
+    """The kind of each of the 256 bytes. No cut falls before a byte that an added token holds."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    cuts_at_spaces = (
+    can_cut = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
-    begins = np.full(256, cuts_at_spaces)
-    begins[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return begins
+    if not can_cut:
+        return bytes([_UNSURE] * 256)
+    held = set("".join(token.content for token in added).encode())
+    if any(token.single_word for token in added):
+        # To such a token, an underscore carries on the word.
+        held.add(ord("_"))
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+    kinds[list(set(string.punctuation.encode()) - held)] = _PUNCTUATION
+    kinds[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = _UNSURE
+    kinds[list(set(b" \t\n\r") - held)] = _SPACE
+    return kinds.tobytes()

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from hydroprofile.llm import jobs, tokenizing
 from hydroprofile.llm.packing import SumOfSquaresPacker, pack_documents, padded_sequences
@@ -26,6 +26,11 @@ def ids_of(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def encoded(encoder, texts):
+    ids, lengths = encoder.encode(pa.array(texts))
+    return [part.tolist() for part in np.split(ids, lengths.cumsum()[:-1])]
+
+
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_the_word_cache_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 40_000)
@@ -40,6 +45,40 @@ def test_the_word_cache_changes_no_id(name, monkeypatch):
     assert encoder.encode(pa.array(["", ""]))[0].tolist() == [0, 0]
 
 
+def test_a_word_is_tokenized_once_whatever_follows_it(monkeypatch):
+    tokenizer, asked = load(), []
+    encoder = tokenizing.Encoder(tokenizer.to_str())
+    tokenize = encoder._tokenize
+    monkeypatch.setattr(encoder, "_tokenize", lambda text: asked.append(text) or tokenize(text))
+    for ending in ["", ",", ".", "'s", "?!", "-bound", "\nNext", ".\n\nNext", "\tcell"]:
+        texts = [f"A harbour{ending}", f"The harbour{ending} again"]
+        assert encoded(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
+    assert ["".join(asked).count(word) for word in ("harbour", "Next")] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    "added",
+    [
+        [],
+        ["a.b", "7-", "!a"],
+        ["\na", "b\t"],
+        ["a b", "  "],
+        [AddedToken("the", single_word=True), AddedToken("-a", single_word=True)],
+        [AddedToken("the", lstrip=True, rstrip=True)],
+    ],
+)
+def test_cuts_at_punctuation_and_line_breaks_change_no_id(added):
+    tokenizer, draw = load(), random.Random(2)
+    tokenizer.add_tokens(added)
+    encoder = tokenizing.Encoder(tokenizer.to_str())
+    # Jumbled text, made up for the test.
+    parts = [*"  \n\n\r\t\x0b\x1c\xa0\u2028é’aabs7.,!-_'<|", "'ll", "the", "<|endoftext|>"]
+    for _ in range(3):
+        texts = ["end\n\n", "", "next", "\n", "."]
+        texts += ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1000)]
+        assert encoded(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_each_item_goes_where_the_sum_of_squares_is_least():
     draw, capacity = random.Random(1), 24
     packer, levels = SumOfSquaresPacker(capacity, capacity), []
