@@ -102,6 +102,7 @@ class MaxEnt:
     def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Of each word given those before it, for texts laid end to end."""
         result, paths = np.empty(len(codes)), self._paths(codes)
+        arrays.release_memory()
         room = np.empty((_DECISIONS_PER_STEP, self.weights.shape[1]), dtype=np.float32)
         for part in _slices(len(codes), _TOKENS_PER_LOOKUP):
             places = np.arange(part.start, part.stop)
@@ -118,6 +119,7 @@ class MaxEnt:
     def learn(self, codes: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """Take AdaGrad steps over all tokens; ``squares`` sums each row's squared gradients."""
         paths, (n_rows, width) = self._paths(codes), self.weights.shape
+        arrays.release_memory()
         most = _TOKENS_PER_STEP * paths.cells.shape[1]
         *rooms, spare = np.empty((len(FEATURES) + 1, most, width), dtype=np.float32)
         numbers = np.arange(len(FEATURES) * most, dtype=np.min_scalar_type(len(FEATURES) * most))
@@ -134,7 +136,7 @@ class MaxEnt:
             for row, before, scale in zip(rows[::-1], rooms[::-1], rates[::-1]):
                 change = np.multiply(gradient, scale[:, None], out=spare[:count])
                 change += before[:count]
-                table[row[::-1]] = changed[:count][::-1]
+                table.put(row[::-1], changed[:count][::-1], mode="clip")
             writers[rows.ravel()[::-1]] = numbers[: rows.size][::-1]
             rest = np.flatnonzero(writers.take(rows.ravel()) != numbers[: rows.size])
             changes = gradient.take(rest % count, axis=0) * rates.take(rest)[:, None]

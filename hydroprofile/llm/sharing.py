@@ -1,9 +1,15 @@
 """Sending models of a fixed size to the executors."""
 
+from collections.abc import Iterator, Sequence
 from typing import Generic, TypeVar
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from hydroprofile.llm import arrays
+
 Model = TypeVar("Model")
 
 
@@ -20,3 +26,36 @@ class Shared(Generic[Model]):
 
     def destroy(self) -> None:
         self._fields.destroy()
+
+
+class SharedBlocks:
+    """Broadcast arrays that tasks read a few megabytes at a time, and that no worker keeps."""
+
+    def __init__(self, spark: SparkSession, blocks: Sequence[np.ndarray]):
+        sizes = np.array([block.nbytes for block in blocks])
+        # Every executor keeps a broadcast as a plain file, so the blocks travel compressed.
+        self._parts = [
+            spark.sparkContext.broadcast(list(map(_packed, blocks[part])))
+            for part in arrays.slices_by_weight(sizes, arrays.BATCH_BYTES)
+        ]
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        for part in self._parts:
+            for packed, size, dtype, shape in _uncached_value(part):
+                yield np.frombuffer(pa.decompress(packed, size, "zstd"), dtype).reshape(shape)
+
+    def destroy(self) -> None:
+        for part in self._parts:
+            part.destroy()
+
+
+def _packed(block: np.ndarray) -> tuple:
+    packed = pa.compress(block.tobytes(), "zstd", asbytes=True)
+    return packed, block.nbytes, block.dtype, block.shape
+
+
+def _uncached_value(broadcast: Broadcast) -> list:
+    """Read a broadcast in a task. Its ``value`` would stay in the worker, even after the task."""
+    # With I/O encryption there is no file to read, and Spark has already loaded the value.
+    path = getattr(broadcast, "_path", None)
+    return broadcast.load_from_path(path) if path else broadcast.value

@@ -11,6 +11,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from hydroprofile.llm import arrays, jobs, language_model, maxent
 from hydroprofile.llm.language_model import LanguageModel, Settings, fit_language_model
@@ -184,3 +185,36 @@ def test_merged_changes_are_never_collected_whole(spark, monkeypatch):
     train = documents(spark, [(1, prose(1, 200))])
     weights = fit_language_model(train, Settings(averaging_steps=1)).network.weights
     assert weights.any() and max(peaks) < weights.nbytes / 3
+
+
+@pytest.mark.parametrize("work", ["training", "scoring"])
+def test_a_task_holds_the_weights_once_and_leaves_none_behind(spark, monkeypatch, work):
+    docs, settings = documents(spark, [(1, prose(1, 200))]), Settings(averaging_steps=1)
+    held = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    train_step, map_in_arrow = language_model._train_step, type(docs).mapInArrow
+
+    def map_traced(df, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                held.add([tracemalloc.get_traced_memory()])
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(df, traced, schema)
+
+    def from_full_table(texts, lexicon, network, settings):
+        # As after a large corpus, no weight is 0, so the table hardly compresses.
+        np.random.default_rng(0).random(dtype=np.float32, out=network.weights)
+        if work == "training":
+            monkeypatch.setattr(type(docs), "mapInArrow", map_traced)
+        train_step(texts, lexicon, network, settings)
+
+    monkeypatch.setattr(language_model, "_train_step", from_full_table)
+    model = fit_language_model(docs, settings)
+    if work == "scoring":
+        monkeypatch.setattr(type(docs), "mapInArrow", map_traced)
+        model.score(docs)
+    left, peak = np.max(held.value, axis=0) / model.network.weights.nbytes
+    assert 1 <= peak < 1.5 and left < 0.25
