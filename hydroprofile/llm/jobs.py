@@ -101,8 +101,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of six sevenths of the corpus."""
     docs, held_out = read_table(spark, data_dir, DOCUMENTS), in_fold(7, 2)
-    model = fit_language_model(docs.where(~held_out))
-    return model.score(docs).select(
+    model = fit_language_model(docs.where(~held_out), with_scores=True)
+    return model.train_scores.unionByName(model.score(docs.where(held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -10,7 +10,6 @@ A word is given by its *code*: its slot, plus its rank in the slot times the num
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +26,7 @@ END_SLOT = 0
 _TOKENS_PER_STEP = 1024
 _TOKENS_PER_LOOKUP = 8 * _TOKENS_PER_STEP
 _DECISIONS_PER_STEP = 4096
+_DECISIONS_IN_CACHE = 640
 _NODES_PER_STEP = 1024
 _MAX_LOGIT = 60
 _ALIGNMENT = 128
@@ -62,6 +62,15 @@ class _Decisions(NamedTuple):
     prior_rows: np.ndarray
 
 
+class _Step(NamedTuple):
+    """Decisions that learn from the same weights. ``alone`` marks the rows that occur only once."""
+
+    rows: np.ndarray
+    outcomes: np.ndarray
+    prior_rows: np.ndarray
+    alone: np.ndarray
+
+
 @dataclass
 class MaxEnt:
     """Weights on top of fixed unigram log-probabilities.
@@ -118,43 +127,48 @@ class MaxEnt:
 
     def learn(self, codes: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """Take AdaGrad steps over all tokens; ``squares`` sums each row's squared gradients."""
-        paths, (n_rows, width) = self._paths(codes), self.weights.shape
+        paths, width = self._paths(codes), self.weights.shape[1]
         arrays.release_memory()
-        most = _TOKENS_PER_STEP * paths.cells.shape[1]
-        *rooms, spare = np.empty((len(FEATURES) + 1, most, width), dtype=np.float32)
-        numbers = np.arange(len(FEATURES) * most, dtype=np.min_scalar_type(len(FEATURES) * most))
-        writers = np.empty(n_rows, dtype=numbers.dtype)
+        gradients = empty_weights((_TOKENS_PER_STEP * paths.cells.shape[1], width))
+        sizes = np.empty(len(gradients), dtype=np.float32)
+        spare = empty_weights((_DECISIONS_IN_CACHE, width))
+        rooms = [empty_weights(spare.shape) for _ in FEATURES]
         table, changed = _whole_rows(self.weights), _whole_rows(spare)
-        for rows, outcomes, prior_rows in self._steps(codes, paths):
-            gradient, count = paths.prior.take(prior_rows, axis=0), len(outcomes)
-            gradient *= _weigh(gradient, map(self._read, rows, rooms))[:, None]
-            gradient.ravel()[_cells(gradient, outcomes)] -= 1
-            rates = -rate / np.sqrt(_grown_squares(squares, rows, gradient))
-
-            # Writing rows whole is several times faster than adding cell by cell. They are written
-            # backwards, so a row that decisions share keeps its first change; the rest are added.
-            for row, before, scale in zip(rows[::-1], rooms[::-1], rates[::-1]):
-                change = np.multiply(gradient, scale[:, None], out=spare[:count])
-                change += before[:count]
-                table.put(row[::-1], changed[:count][::-1], mode="clip")
-            writers[rows.ravel()[::-1]] = numbers[: rows.size][::-1]
-            rest = np.flatnonzero(writers.take(rows.ravel()) != numbers[: rows.size])
-            changes = gradient.take(rest % count, axis=0) * rates.take(rest)[:, None]
-            _add_rows(self.weights, rows.take(rest), changes)
+        for step in self._steps(codes, paths):
+            # A step's rows overflow the CPU's cache, so a few at a time are read and written back.
+            # Rows that decisions share stay as they are until all of those have read them.
+            for part in _slices(len(step.outcomes), _DECISIONS_IN_CACHE):
+                rows, alone = np.int64(step.rows[:, part]), np.float32(step.alone[:, part])
+                sums, gradient = squares.take(rows, mode="clip"), gradients[part]
+                paths.prior.take(step.prior_rows[part], axis=0, out=gradient, mode="clip")
+                _scale(gradient, _weigh(gradient, map(self._read, rows, rooms)), gradient)
+                gradient.ravel()[_cells(gradient, step.outcomes[part])] -= 1
+                sums += np.einsum("ij,ij->i", gradient, gradient, out=sizes[part]) * alone
+                squares[rows], change = sums, spare[: len(gradient)]
+                for row, before, scale in zip(rows, rooms, -rate * alone / np.sqrt(sums)):
+                    _scale(gradient, scale, change)
+                    change += before[: len(row)]
+                    table.put(row, changed[: len(row)])
+            _add_rows(self.weights, *_shared_changes(step, gradients, sizes, squares, rate))
 
     def _read(self, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
         """Copy rows of weights to the start of a buffer."""
         return self.weights.take(rows, axis=0, out=room[: len(rows)], mode="clip")
 
-    def _steps(self, codes: np.ndarray, paths: _Paths) -> Iterator[tuple[np.ndarray, ...]]:
-        """The weight rows, outcomes and prior rows of each training step's decisions."""
+    def _steps(self, codes: np.ndarray, paths: _Paths) -> Iterator[_Step]:
+        """The decisions of each training step."""
         steps = -(-len(codes) // _TOKENS_PER_STEP)
+        most_rows = len(FEATURES) * _TOKENS_PER_STEP * paths.cells.shape[1]
+        users = np.empty(len(self.weights), dtype=np.min_scalar_type(most_rows))
         for part in _slices(steps, _TOKENS_PER_LOOKUP // _TOKENS_PER_STEP):
             # Strided steps mix many texts, where consecutive tokens would all pull one way.
             places = [np.arange(step, len(codes), steps) for step in range(steps)[part]]
-            bounds, *decisions = self._decisions(codes, paths, np.concatenate(places))
-            for start, stop in pairwise(bounds[arrays.offsets(list(map(len, places)))].tolist()):
-                yield tuple(np.ascontiguousarray(column[..., start:stop]) for column in decisions)
+            bounds, rows, outcomes, priors = self._decisions(codes, paths, np.concatenate(places))
+            edges = bounds[arrays.offsets(list(map(len, places)))].tolist()
+            yield from [
+                _Step(rows[:, own], outcomes[own], priors[own], _occurs_once(rows[:, own], users))
+                for own in map(slice, edges, edges[1:])
+            ]
 
     def _decisions(self, codes: np.ndarray, paths: _Paths, places: np.ndarray) -> _Decisions:
         """All decisions of the tokens at these places, token after token."""
@@ -164,11 +178,11 @@ class MaxEnt:
         decisions = (words * longest - bounds[:-1]).take(tokens) + np.arange(len(tokens))
         prior_rows, outcomes = _divided(paths.cells.take(decisions), classes)
         shifts = paths.row_shifts.take(prior_rows)
-        rows = np.empty((len(FEATURES), len(tokens)), dtype=np.int64)
+        rows = np.empty((len(FEATURES), len(tokens)), dtype=shifts.dtype)
         for row, context in zip(rows, _contexts(codes, places)):
             shifted = _divided(context, n_rows)[1].astype(shifts.dtype).take(tokens) + shifts
             # Unsigned numbers wrap below 0, so the lesser of the two is the remainder.
-            row[:] = np.minimum(shifted, shifted - n_rows)
+            np.minimum(shifted, shifted - n_rows, out=row)
         return _Decisions(bounds, rows, outcomes, prior_rows)
 
     def _paths(self, codes: np.ndarray) -> _Paths:
@@ -260,13 +274,33 @@ def _weigh(logits: np.ndarray, weights: Iterable[np.ndarray]) -> np.ndarray:
     return 1 / np.einsum("ij->i", np.exp(logits, out=logits))
 
 
-def _grown_squares(squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Add the squared gradients to their rows' sums, and give those after each feature."""
-    size, sums = np.einsum("ij,ij->i", gradient, gradient), np.empty(rows.shape, squares.dtype)
-    for row, of_feature in zip(rows, sums):
-        np.add.at(squares, row, size)
-        squares.take(row, out=of_feature, mode="clip")
-    return sums
+def _scale(table: np.ndarray, factors: np.ndarray, out: np.ndarray) -> None:
+    """Multiply each row by its factor. Broadcasting is slower than repeating on such short rows."""
+    np.multiply(table, factors.repeat(table.shape[1]).reshape(table.shape), out=out)
+
+
+def _occurs_once(rows: np.ndarray, users: np.ndarray) -> np.ndarray:
+    """Which row numbers differ from all others. ``users`` is room for a number per table row."""
+    flat, numbers = np.int64(rows).ravel(), np.arange(rows.size, dtype=users.dtype)
+    users[flat] = numbers
+    kept = users.take(flat, mode="clip")
+    once = kept == numbers
+    once[kept.compress(~once)] = False
+    return once.reshape(rows.shape)
+
+
+def _shared_changes(
+    step: _Step, gradients: np.ndarray, sizes: np.ndarray, squares: np.ndarray, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that a step repeats and their changes. Their ``squares`` grow by ``sizes``."""
+    users, rows, sums = [np.flatnonzero(shared) for shared in ~step.alone], [], []
+    for of_feature, decisions in zip(step.rows, users):
+        rows.append(np.int64(of_feature.take(decisions)))
+        np.add.at(squares, rows[-1], sizes.take(decisions))
+        sums.append(squares.take(rows[-1]))
+    changes = gradients.take(np.concatenate(users), axis=0)
+    _scale(changes, -rate / np.sqrt(np.concatenate(sums)), changes)
+    return np.concatenate(rows), changes
 
 
 def _whole_rows(table: np.ndarray) -> np.ndarray:

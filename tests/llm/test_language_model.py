@@ -7,8 +7,10 @@ import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
@@ -218,3 +220,47 @@ def test_a_task_holds_the_weights_once_and_leaves_none_behind(spark, monkeypatch
         model.score(docs)
     left, peak = np.max(held.value, axis=0) / model.network.weights.nbytes
     assert 1 <= peak < 1.5 and left < 0.25
+
+
+def test_the_job_looks_up_the_words_of_each_text_once(spark, monkeypatch, tmp_path):
+    rows = [*((n, prose(n, 30)) for n in range(30)), (None, "no id"), (3, None), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    encode, encoded = language_model._encode, []
+
+    def counting(texts, *arguments, **options):
+        encoded.append(texts.count())
+        return encode(texts, *arguments, **options)
+
+    monkeypatch.setattr(language_model, "_encode", counting)
+    monkeypatch.setattr(jobs, "fit_language_model", partial(fit_language_model, settings=SMALL))
+    scores = jobs.language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in scores) == Counter(n for n, _ in rows)
+    assert {row.held_out for row in scores} == {False, True}
+    assert sum(encoded) == len(rows)
+
+
+def test_scores_from_the_fit_equal_those_of_scoring_later(spark):
+    rows = [*((n, prose(n, 80)) for n in range(30)), (None, "z" * 99), (3, None), (3, None)]
+    train = with_clashing_columns(documents(spark, rows), "step", "row")
+    model = fit_language_model(train, SMALL, with_scores=True)
+    assert_same_table(model.train_scores, model.score(train))
+
+
+@pytest.mark.parametrize("n_rows", [128, 70_001])
+def test_a_step_learns_the_same_in_pieces_as_whole(monkeypatch, n_rows):
+    codes, learnt = np.random.default_rng(0).integers(64, size=5000), []
+    for at_once in (7, 10_000):
+        monkeypatch.setattr(maxent, "_DECISIONS_IN_CACHE", at_once)
+        network = MaxEnt.unigram(np.arange(1.0, 65.0), classes=8, rows=n_rows)
+        squares = np.ones(n_rows, dtype=np.float32)
+        network.learn(codes, squares, rate=0.5)
+        learnt.append(np.column_stack([network.weights, squares]))
+    np.testing.assert_array_equal(*learnt)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2048])
+def test_changes_travel_compressed_and_lose_no_bit(n_rows):
+    change = np.random.default_rng(0).normal(size=(n_rows, 32)).astype(np.float16)
+    packed = language_model._packed(change)
+    assert language_model._unpacked(pa.py_buffer(packed)).tobytes() == change.tobytes()
+    assert len(packed) < 0.9 * change.nbytes + 32
