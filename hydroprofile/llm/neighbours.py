nearest_neighbours (op4): shortlist k vectors a tile, not k a list

Symptom: Scanning the posting lists was the search's costliest stage, and nearly all of it was Python.
Evidence: A query's score floor came from one list at a time, so most lists added their own k pairs to be summed exactly and sorted. On 0.02 GB the stage took 8 task seconds and the query 667 Python CPU s/GB.
Fix: A query that reads several lists of a tile first gets a floor from all of them by matrix products, with each id counted once. The same lists are read, and neighbours and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 279 -> 247 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7793 -> 4443 s, shuffle 7.24 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 174 -> 156 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 257 -> 189 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -37,6 +37,7 @@ from hydroprofile.llm.vector_scan import (
     exact_neighbours,
     merge_hits,
     scan,
+    score_floors,
     usable_vectors,
 )
 from hydroprofile.operators.skew import each_below, shuffle_partitions
@@ -215,11 +216,15 @@ def _scan_lists(asking: pa.Table, posted: pa.Table, dimension: int, k: int) -> I
     """Scan each list of a tile for the queries that chose it."""
     queries, vectors = Vectors.of(asking, dimension), Vectors.of(posted, dimension)
     readers, members = _rows_by_list(asking), _rows_by_list(posted)
-    needed, floors = _first_copies(vectors, k + 1), np.full(len(queries.ids), -np.inf)
-    for number in readers.keys() & members.keys():
-        rows, listed = readers[number], members[number]
+    needed = _first_copies(vectors, k + 1)
+    lists = [(readers[n], members[n][needed[members[n]]]) for n in readers.keys() & members.keys()]
+    # A query with several lists gets a floor from them all, or it would shortlist k in each.
+    several = pc.list_value_length(asking["lists"]).to_numpy() > 1
+    shared = ((rows[several[rows]], listed) for rows, listed in lists)
+    floors = score_floors(queries, vectors, shared, k)
+    for rows, listed in lists:
         raised = floors[rows]
-        yield from scan(queries.take(rows), vectors.take(listed[needed[listed]]), k, raised)
+        yield from scan(queries.take(rows), vectors.take(listed), k, raised)
         floors[rows] = raised
 
 

@@ -79,31 +79,50 @@ class Hits(NamedTuple):
 def scan(queries: Vectors, vectors: Vectors, k: int, floors: np.ndarray) -> Iterator[Hits]:
     """Hits that include each query's ``k`` best, but none with its own id or below its floor.
 
-    The floors are raised in place to each query's k-th best score here. A matrix product rounds
-    differently from place to place, so it only draws up a shortlist with a margin. Those pairs are
-    then summed in a fixed order, which gives equal vectors equal scores.
+    Floors that let more through are raised in place to the k-th best score here. A matrix product
+    rounds differently from place to place, so it only draws up a shortlist with a margin. Those
+    pairs are then summed in a fixed order, which gives equal vectors equal scores.
     """
-    if len(vectors.ids) == 0:
-        return
     # Rows that share an id count once, so the shortlist is longer by their number.
     enough = k + len(vectors.ids) - len(np.unique(vectors.ids))
-    error = 4 * np.finfo(float).eps * vectors.matrix.shape[1] * np.abs(vectors.matrix).max()
-    step = max(_SCORES_AT_ONCE // len(vectors.ids), 1)
-    for start in range(0, len(queries.ids), step):
-        ids, matrix = queries.take(slice(start, start + step))
-        rough, floor = matrix @ vectors.matrix.T, floors[start : start + step]
-        other = ids[:, None] != vectors.ids
-        margin = error * np.abs(matrix).sum(axis=1)
-        if len(vectors.ids) >= enough:
-            kth = np.partition(np.where(other, rough, -np.inf), -enough, axis=1)[:, -enough]
-            np.maximum(floor, kth - margin, out=floor)
-        rows, columns = np.nonzero(other & (rough >= (floor - margin)[:, None]))
+    for part, rough, margin in _rough_scores(queries, vectors):
+        (ids, matrix), floor = queries.take(part), floors[part]
+        passing = (ids[:, None] != vectors.ids) & (rough >= (floor - margin)[:, None])
+        low = np.flatnonzero(passing.sum(axis=1) > enough)
+        if len(low):
+            sure = _highest(np.where(passing[low], rough[low], -np.inf), enough)[:, 0] - margin[low]
+            floor[low] = np.maximum(floor[low], sure)
+            passing[low] &= rough[low] >= (floor - margin)[low, None]
+        rows, columns = np.divmod(np.flatnonzero(passing), len(vectors.ids))
         scores = np.zeros(len(rows))
         for left, right in zip(matrix.T, vectors.matrix.T):
             scores += left[rows] * right[columns]
         yield Hits.best([Hits(ids[rows], vectors.ids[columns], scores)], k)
 
 
+def score_floors(
+    queries: Vectors, vectors: Vectors, lists: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+) -> np.ndarray:
+    """For each query, a score that ``k`` other ids in its lists are sure to reach, or else -inf.
+
+    A list is the rows of the queries that read it and those of its vectors. An id counts in only
+    one list, so that its copies cannot pass for different neighbours.
+    """
+    leading = np.full((len(queries.ids), k), -np.inf)
+    uncounted = np.zeros(len(vectors.ids), dtype=bool)
+    uncounted[np.unique(vectors.ids, return_index=True)[1]] = True
+    for readers, members in lists:
+        counted = vectors.take(members[uncounted[members]])
+        uncounted[members] = False
+        for part, rough, margin in _rough_scores(queries.take(readers), counted):
+            rows = readers[part]
+            rough -= margin[:, None]
+            rough[queries.ids[rows, None] == counted.ids] = -np.inf
+            leading[rows] = _highest(np.hstack([leading[rows], rough]), k)
+    # Products that overflow leave NaN, which promises nothing.
+    return np.fmax(leading.min(axis=1), -np.inf)
+
+
 def merge_hits(lists: DataFrame, k: int) -> DataFrame:
     """Rank each query's ``k`` best from its lists of hits, holding one batch at a time."""
 
@@ -137,3 +156,23 @@ def exact_neighbours(queries: Vectors, vectors: DataFrame, k: int) -> DataFrame:
         yield best.as_lists()
 
     return merge_hits(vectors.select("vec_id", "embedding").mapInArrow(search, HIT_LISTS), k)
+
+
+def _rough_scores(
+    queries: Vectors, vectors: Vectors
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Some queries at a time: their rows, their products with all vectors and their margins."""
+    if len(vectors.ids) == 0:
+        return
+    error = 4 * np.finfo(float).eps * vectors.matrix.shape[1] * np.abs(vectors.matrix).max()
+    step = max(_SCORES_AT_ONCE // len(vectors.ids), 1)
+    for start in range(0, len(queries.ids), step):
+        part = slice(start, start + step)
+        matrix = queries.matrix[part]
+        yield part, matrix @ vectors.matrix.T, error * np.abs(matrix).sum(axis=1)
+
+
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` highest of each row, with the least of them first. Reorders ``scores``."""
+    scores.partition(-n, axis=1)
+    return scores[:, -n:]

@@ -4,12 +4,14 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hydroprofile.llm import jobs
 from hydroprofile.llm.centroid_graph import CentroidGraph, unit
-from hydroprofile.llm.neighbours import Indexing, PostingIndex, build_index
+from hydroprofile.llm.neighbours import Indexing, PostingIndex, _scan_lists, build_index
+from hydroprofile.llm.vector_scan import Hits
 from hydroprofile.runtime import small_table
 from tests.comparison import rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -39,6 +41,29 @@ def clustered(n, seed=0):
     return centres[random.integers(40, size=n)] + random.normal(0, 0.3, (n, 12))
 
 
+def tile_side(ids, matrix, n_lists, each, seed=0):
+    """Rows of a tile that are in ``each`` of its lists."""
+    random = np.random.default_rng(seed)
+    lists = [np.sort(random.permutation(n_lists)[:each]) for _ in ids]
+    return pa.table({"vec_id": ids, "embedding": list(matrix), "lists": lists})
+
+
+def best_in_shared_lists(asking, posted, k):
+    """Each query's ``k`` best other ids, from all pairs of rows that have a list in common."""
+    scores, vectors = defaultdict(dict), posted.to_pylist()
+    for query in asking.to_pylist():
+        found = scores[query["vec_id"]]
+        for vector in vectors:
+            if vector["vec_id"] != query["vec_id"] and set(query["lists"]) & set(vector["lists"]):
+                score = np.cumsum(np.multiply(query["embedding"], vector["embedding"]))[-1]
+                found[vector["vec_id"]] = max(score, found.get(vector["vec_id"], score))
+    return [
+        (query, *hit)
+        for query in sorted(scores)
+        for hit in sorted(scores[query].items(), key=lambda hit: (-hit[1], hit[0]))[:k]
+    ]
+
+
 def test_the_job_reaches_its_recall(spark, data_root):
     table = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(table["embedding"].to_pylist())
@@ -71,6 +96,29 @@ def test_lists_are_balanced_and_the_graph_visits_few_centroids():
     assert (probed == (graph.ratios(points) <= 1.5)).all(axis=1).mean() > 0.98
 
 
+def test_a_query_that_reads_many_lists_still_shortlists_about_k_vectors():
+    matrix = np.random.default_rng(0).normal(size=(3000, 16))
+    asking = tile_side(range(100), matrix[:100], n_lists=30, each=30)
+    posted = tile_side(range(3000), matrix, n_lists=30, each=1)
+    assert sum(len(hits.scores) for hits in _scan_lists(asking, posted, 16, 10)) < 100 * 12
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("k", [1, 7, 500])
+@pytest.mark.parametrize("scales", [[1], [0.1], [1e-200, 1, 1e30], [1, 1e150]])
+def test_a_tile_is_searched_exactly_despite_ties_repeated_ids_and_extreme_lengths(scales, k):
+    random = np.random.default_rng(0)
+    ids = random.integers(150, size=300)
+    matrix = random.integers(1, 4, (300, 3)) * random.choice(scales, (300, 1)).astype(float)
+    asking, posted = tile_side(ids[:40], matrix[:40], 8, 2, seed=1), tile_side(ids, matrix, 8, 3)
+    # Equal vectors are posted to the same lists, and some rows come twice.
+    _, firsts, kinds = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
+    posted = posted.set_column(2, "lists", posted["lists"].take(firsts[kinds.ravel()]))
+    posted = pa.concat_tables([posted, posted[:50]])
+    found = Hits.best(_scan_lists(asking, posted, 3, k), k)
+    assert list(zip(*found)) == best_in_shared_lists(asking, posted, k)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (4, [-1.0, 1.0])]
     broken = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
