@@ -54,34 +54,43 @@ class CentroidGraph:
         """Flag the lists within ``ratio`` of the least distance, but at least ``fewest``."""
         for part in _parts(points, len(self.centroids)):
             distances = self.search(part, ratio, max(fewest, _BEAM))
-            yield distances <= _reach(distances, ratio, fewest)
+            yield distances <= _reach(distances.copy(), ratio, fewest)
 
     def search(self, points: np.ndarray, ratio: float, beam: int = _BEAM) -> np.ndarray:
         """Walk the graph for all points at once; centroids never visited are infinitely far.
 
         A walk goes on from its ``beam`` nearest centroids and any within ``ratio`` of the nearest.
+        That reach only shrinks, so a centroid is judged once, in the step that visits it.
         """
-        distances = np.full((len(points), len(self.centroids)), np.inf)
-        expanded, visiting = np.zeros((2, *distances.shape), dtype=bool)
-        visiting[:, :: max(len(self.centroids) // _BEAM, 1)] = True
+        # With a row per centroid, all the walks that leave one follow its links together.
+        distances = np.full((len(self.centroids), len(points)), np.inf)
+        seen, visiting = np.zeros((2, *distances.shape), dtype=bool)
+        visiting[:: max(len(self.centroids) // _BEAM, 1)] = True
+        reach = np.full(len(points), np.inf)
         while visiting.any():
-            for centroid in np.flatnonzero(visiting.any(axis=0)):
-                rows = np.flatnonzero(visiting[:, centroid])
-                distances[rows, centroid] = points[rows] @ self.centroids[centroid]
-            distances[visiting] = _distance(distances[visiting])
-            unseen = np.isinf(distances)
-            frontier = ~expanded & ~unseen & (distances <= _reach(distances, ratio, beam))
-            expanded |= frontier
-            rows, nodes = np.nonzero(frontier)
-            visiting[rows[:, None], self.neighbours[nodes]] = True
-            visiting &= unseen
-        return distances
+            distances[visiting] = _distance(self._cosines(points, visiting))
+            seen |= visiting
+            nearer = (visiting & (distances < reach)).any(axis=0)
+            reach[nearer] = _reach(distances.T[nearer], ratio, beam)[:, 0]
+            frontier = visiting & (distances <= reach)
+            for centroid in np.flatnonzero(frontier.any(axis=1)):
+                visiting[self.neighbours[centroid]] |= frontier[centroid]
+            visiting &= ~seen
+        return distances.T
 
     def ratios(self, points: np.ndarray) -> np.ndarray:
         """Each point's distance to every centroid, as a multiple of that to the nearest."""
         distances = _distance(points @ self.centroids.T)
         return distances / distances.min(axis=1, keepdims=True)
 
+    def _cosines(self, points: np.ndarray, visiting: np.ndarray) -> np.ndarray:
+        """The products of each centroid with the points that visit it, end to end."""
+        products = [
+            points.compress(visiting[centroid], axis=0) @ self.centroids[centroid]
+            for centroid in np.flatnonzero(visiting.any(axis=1))
+        ]
+        return np.concatenate(products)
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Scale vectors to length 1 without overflow; zero vectors stay as they are."""
@@ -95,8 +104,10 @@ def _distance(cosines: np.ndarray) -> np.ndarray:
 
 
 def _reach(distances: np.ndarray, ratio: float, fewest: int) -> np.ndarray:
+    """How far each row's ``fewest`` nearest and all within ``ratio`` lie. Reorders each row."""
     last = min(fewest, distances.shape[1]) - 1
-    nearest = np.partition(distances, last, axis=1)[:, : last + 1]
+    distances.partition(last, axis=1)
+    nearest = distances[:, : last + 1]
     return np.maximum(nearest[:, -1:], ratio * nearest.min(axis=1, keepdims=True))
 
 

@@ -1,6 +1,7 @@
 """Posting-list search against brute force."""
 
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -64,6 +65,18 @@ def best_in_shared_lists(asking, posted, k):
     ]
 
 
+def walked_alone(graph, point, ratio, beam):
+    """One point's distances to the centroids that its walk visits, from 24 evenly spaced starts."""
+    distances = np.sqrt(np.maximum(2 - 2 * graph.centroids @ point, 1e-12))
+    seen, new = set(), set(range(0, len(distances), max(len(distances) // 24, 1)))
+    while new:
+        seen |= new
+        nearest = sorted(distances[list(seen)])[:beam]
+        onward = [node for node in seen if distances[node] <= max(nearest[-1], ratio * nearest[0])]
+        new = set(graph.neighbours[onward].ravel()) - seen
+    return [distance if node in seen else np.inf for node, distance in enumerate(distances)]
+
+
 def test_the_job_reaches_its_recall(spark, data_root):
     table = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(table["embedding"].to_pylist())
@@ -96,6 +109,27 @@ def test_lists_are_balanced_and_the_graph_visits_few_centroids():
     assert (probed == (graph.ratios(points) <= 1.5)).all(axis=1).mean() > 0.98
 
 
+@pytest.mark.parametrize("n_centroids", [1, 10, 300])
+@pytest.mark.parametrize("ratio, beam", [(1.0, 1), (1.0, 24), (1.5, 3), (1.0, 400)])
+def test_points_that_walk_together_visit_what_each_would_alone(n_centroids, ratio, beam):
+    sample = unit(clustered(3000))
+    graph, points = CentroidGraph.fit(sample, n_centroids, seed=0), sample[[*range(40), 0, 0]]
+    alone = [walked_alone(graph, point, ratio, beam) for point in points]
+    np.testing.assert_allclose(graph.search(points, ratio, beam), alone)
+    assert graph.search(points[:0], ratio, beam).shape == (0, n_centroids)
+
+
+def test_a_wide_walk_does_not_list_every_link_of_every_point():
+    points = unit(np.random.default_rng(0).normal(size=(1000, 32)))
+    graph = CentroidGraph.fit(points, 200, seed=0)
+    tracemalloc.start()
+    try:
+        distances = graph.search(points, ratio=10.0)
+        assert tracemalloc.get_traced_memory()[1] < 6 * distances.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_query_that_reads_many_lists_still_shortlists_about_k_vectors():
     matrix = np.random.default_rng(0).normal(size=(3000, 16))
     asking = tile_side(range(100), matrix[:100], n_lists=30, each=30)
