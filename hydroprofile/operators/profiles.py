ocean_heat_content: shuffle a profile's readings once, in one piece

Symptom: The job shuffled 637 MB for 0.08 GB of readings.
Evidence: Every profile was integrated in pressure blocks, which only a very large one needs. That took four shuffles of 147, 211, 135 and 138 MB, with the profile's time and position on every row.
Fix: Profiles are counted first. Those of up to 10,000 readings are shuffled once by profile and sorted once. Larger ones are still combined by pressure and integrated in blocks, so a stuck clock does not land in one task.
Effect: at 1 GB of input CPU 888 -> 517 s, shuffle 7.49 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 570 -> 76 MB; at 6 GB of input CPU 3723 -> 2144 s, shuffle 46.04 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 3.83 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 570 -> 269 MB; with hot keys, at 1 GB of input CPU 761 -> 575 s, shuffle 6.50 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.62 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 537 -> 76 MB.

@@ -1,16 +1,18 @@
 """Vertical profiles: the readings that share a time and a position.
 
 Nothing limits the size of a profile: a mooring with a stuck clock makes one of all its readings. So
-no window runs over a whole profile's readings, only over a block of them or a bounded summary.
+a window runs only over a block of a profile's readings, over a bounded summary of them, or over a
+profile that has been counted and found small.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hydroprofile.functions.values import sql_double
-from hydroprofile.schema import ID, LATITUDE, LONGITUDE, PRESSURE, PROFILE, TEMPERATURE, TIME
+from hydroprofile.operators.skew import HOT_KEYS, shuffle_partitions
+from hydroprofile.schema import CORE, ID, LATITUDE, LONGITUDE, PRESSURE, PROFILE, TEMPERATURE, TIME
 
 # The pressures in dbar at which profiles are customarily compared.
 STANDARD_LEVELS = (10, 20, 30, 50, 75, 100, 150, 200, 300, 400, 500, 750, 1000, 1500, 2000)
@@ -25,6 +27,9 @@ UPPER_OCEAN = 500.0
 BLOCK_DBAR = 50.0
 SEA_PRESSURES = (0.0, 12_000.0)
 
+# A profile of up to this many readings takes about a megabyte, and is integrated without blocks.
+WHOLE_READINGS = 10_000
+
 # With a number first, Spark can sort these keys by prefix instead of comparing whole times.
 _GROUPING = (LATITUDE, LONGITUDE, TIME)
 
@@ -132,42 +137,74 @@ def temperature_spikes(readings: DataFrame, block_dbar: float = BLOCK_DBAR) -> D
 
 
 def temperature_integrals(
-    readings: DataFrame, top: float, bottom: float, block_dbar: float = BLOCK_DBAR
+    readings: DataFrame,
+    top: float,
+    bottom: float,
+    block_dbar: float = BLOCK_DBAR,
+    whole_readings: int = WHOLE_READINGS,
 ) -> DataFrame:
     """The ``integral`` of temperature over pressure between two levels that a profile spans.
 
     Readings at equal pressure are averaged, and temperature is linear across any gap.
-    """
-    point = F.struct(F.min(PRESSURE).alias("p"), F.avg(TEMPERATURE).alias("t"))
 
-    def between(upper: Column, lower: Column) -> Column:
-        start, end = F.greatest(upper.p, F.lit(top)), F.least(lower.p, F.lit(bottom))
-        share = ((start + end) / 2 - upper.p) / (lower.p - upper.p)
-        return F.when(start < end, (end - start) * (upper.t + share * (lower.t - upper.t)))
+    The call counts each profile's readings. One of up to ``whole_readings`` is then shuffled once,
+    in one piece. A larger one is first integrated block by block, and goes on as the two ends of
+    each block, of which the deeper carries the integral ``within`` it.
+    """
 
+    def with_steps(points: DataFrame, order: WindowSpec) -> DataFrame:
+        """Add the point above as ``p0`` and ``t0``, and the integral from there as ``step``."""
+        p0, t0, p1, t1 = map(F.col, ("p0", "t0", PRESSURE, TEMPERATURE))
+        start, end = F.greatest(p0, F.lit(top)), F.least(p1, F.lit(bottom))
+        share = ((start + end) / 2 - p0) / (p1 - p0)
+        step = F.when(start < end, (end - start) * (t0 + share * (t1 - t0)))
+        above = {"p0": F.lag(p1).over(order), "t0": F.lag(t1).over(order)}
+        return points.withColumns(above).withColumn("step", F.zeroifnull(step))
+
+    large, others = _split_off_large(readings.select(*CORE), whole_readings)
+    levels = _levels(large, F.avg(TEMPERATURE), block_dbar).withColumnRenamed("level", TEMPERATURE)
     in_block = Window.partitionBy(*_GROUPING, "block").orderBy(PRESSURE)
-    across = Window.partitionBy(*_GROUPING).orderBy("block")
-    within, gaps = F.sum("within"), F.sum(between(F.col("last"), F.col("next")))
+    block_ends = (
+        with_steps(levels, in_block)
+        .withColumn("within", F.when(F.col("p0").isNotNull(), F.sum("step").over(in_block)))
+        .withColumn("next", F.lead(PRESSURE).over(in_block))
+        .where(F.col("p0").isNull() | F.col("next").isNull())
+        .select(*CORE, "within")
+    )
+
+    # Whole profiles compress so well that partitions merged by their bytes would be large to sort.
+    points = (
+        others.unionByName(block_ends, allowMissingColumns=True)
+        .withColumn("profile_hash", F.hash(*_GROUPING))
+        .repartition(shuffle_partitions(readings.sparkSession), "profile_hash")
+    )
+    downward = Window.partitionBy("profile_hash", *_GROUPING).orderBy(PRESSURE)
+    same_pressure = downward.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        _levels(readings, point, block_dbar)
-        .withColumn("next", F.lead("level").over(in_block))
-        .groupBy(*_GROUPING, "block")
-        .agg(
-            F.min("level").alias("first"),
-            F.max("level").alias("last"),
-            F.sum(between(F.col("level"), F.col("next"))).alias("within"),
-        )
-        .withColumn("next", F.lead("first").over(across))
+        with_steps(points.withColumn(TEMPERATURE, F.avg(TEMPERATURE).over(same_pressure)), downward)
         .groupBy(*_GROUPING)
         .agg(
-            ((F.min("first.p") <= top) & (F.max("last.p") >= bottom)).alias("spans"),
-            (F.zeroifnull(within) + F.zeroifnull(gaps)).alias("integral"),
+            ((F.min(PRESSURE) <= top) & (F.max(PRESSURE) >= bottom)).alias("spans"),
+            F.sum(F.coalesce("within", "step")).alias("integral"),
         )
         .where("spans")
         .select(*PROFILE, "integral")
     )
 
 
+def _split_off_large(readings: DataFrame, most_readings: int) -> tuple[DataFrame, DataFrame]:
+    """The readings at the times of the largest profiles over a size, and all the others.
+
+    The readings are read once here, to be counted. The time alone decides a reading's side, so
+    that each side skips the other's readings before their numbers are parsed.
+    """
+    time_hash = F.xxhash64(TIME)
+    sizes = readings.groupBy(time_hash.alias("time_hash"), F.hash(LATITUDE, LONGITUDE)).count()
+    largest = sizes.where(F.col("count") > most_readings).orderBy(F.desc("count")).take(HOT_KEYS)
+    is_large = time_hash.isin([profile.time_hash for profile in largest])
+    return readings.where(is_large), readings.where(~is_large)
+
+
 def _levels(readings: DataFrame, summary: Column, block_dbar: float) -> DataFrame:
     """One row per profile and pressure, with the summary as ``level`` and its ``block``."""
     lowest, highest = map(F.lit, SEA_PRESSURES)

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from hydroprofile.operators import heat, profiles
@@ -72,6 +73,42 @@ def test_the_integral_is_cut_at_both_levels_and_averages_equal_pressures(spark,
     assert profiles.temperature_integrals(table, 10, 951, block_dbar).isEmpty()
 
 
+@pytest.mark.parametrize("whole_readings, block_dbar", [(0, 10), (0, 5000), (50, 50), (1000, 50)])
+def test_integrals_are_the_same_whole_and_in_blocks(spark, whole_readings, block_dbar):
+    draw = np.random.default_rng(0)
+    repeated = draw.integers(-2, 90, 300) * 10.0
+    dives = {
+        ("2020-01", 0.0): repeated,
+        ("2020-01", 1.0): [10, 10, 700, 700, 700],
+        ("2020-02", 1.0): [-1e4, 3, 3, 2e4, 2e4, 1e300],
+        ("2020-03", 1.0): [9.99, 10.01, 699.99, 700.01],
+        (None, 1.0): repeated,
+        ("", 1.0): [0, 350, 900],
+        ("too shallow", 1.0): [0, 699],
+        ("too deep", 1.0): repeated + 50,
+        ("one level", 1.0): [10] * 60,
+    }
+    measures, times, expected = [], [], {}
+    for (time, latitude), pressures in dives.items():
+        degrees = draw.uniform(-2, 30, len(pressures))
+        # The longitude is zero with either sign, which is one place.
+        measures += [(latitude, math.copysign(0, t - 14), p, t) for p, t in zip(pressures, degrees)]
+        times += [time] * len(pressures)
+        levels = np.unique(pressures)
+        if levels[0] <= 10 and levels[-1] >= 700:
+            means, cuts = [degrees[pressures == p].mean() for p in levels], levels.clip(10, 700)
+            at_cuts = np.interp(cuts, levels, means)
+            expected[time, latitude, 0] = np.diff(cuts) @ (at_cuts[1:] + at_cuts[:-1]) / 2
+    table = readings(spark, measures, times)
+    twice = table.union(table).repartition(3)
+    found = rows_of(profiles.temperature_integrals(twice, 10, 700, block_dbar, whole_readings))
+    assert len(found) == 6 and {row[:3]: row[3] for row in found} == pytest.approx(expected, 1e-12)
+
+
+def test_no_readings_have_no_integral(spark):
+    assert profiles.temperature_integrals(readings(spark, []), 10, 700).isEmpty()
+
+
 def test_heat_is_averaged_by_profile_then_by_cell_area(spark):
     dives = [("2020-01", 1, 8), ("2020-02", 2, 12), ("2021-01", 1, 14), ("2021-01", 61, 4)]
     dives += [("undated", 1, 99), ("2021-01", 90, 99)]
