read_csv_exports: pick each value from its line once

Symptom: Reading 1.5 million CSV records took 35 JVM CPU seconds, most of the job's cost.
Evidence: The tests for empty and quoted values each looked the field up again, six times per column and record. That also made the stage's generated method larger than the 8,000 bytes that the JVM compiles.
Fix: Each wanted field is picked into a column once and unquoted from there. The records are unchanged.
Effect: at 1 GB of input CPU 783 -> 517 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3652 -> 2000 s, shuffle 2.85 -> 2.85 GB, spill 4.30 -> 4.36 GB, read 21.96 -> 21.96 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 709 -> 459 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -109,13 +109,15 @@ class CsvExports:
         # Only the start of a line is split, unless quotes there may hide commas.
         quoted = F.col("start").contains('"')
         fields = F.when(quoted, split_fields(F.col("line"))).otherwise(F.split("start", ","))
-        values = [F.get("fields", F.col(place).cast("int") - 1) for place in places]
-        texts = [F.when(~value.isin("", '""'), unquoted(value)) for value in values]
+        # Unquoting uses a value several times, so it is picked into a column first.
+        values = {f"at_{place}": F.get("fields", F.col(place).cast("int") - 1) for place in places}
+        texts = [F.when(~value.isin("", '""'), unquoted(value)) for value in map(F.col, values)]
         return (
             read_records(self.spark, self.location)
             .withColumn("start", F.substring_index("line", ",", width))
             .withColumns({"fields": fields, "slice": F.floor(F.col("split_start") / SLICE_BYTES)})
             .join(lookup, ["path", "slice"])
+            .withColumns(values)
             .select(FILE_ID, *[text.alias(name) for text, name in zip(texts, columns)], "has_flags")
         )
 

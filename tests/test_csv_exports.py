@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -98,6 +99,24 @@ def test_any_column_can_be_asked_for(exports):
     assert set(found) == {('Ström, "Q"', None), ("back\\slash\\", None), (None, None)}
 
 
+def test_records_take_one_scan_and_each_value_is_picked_from_its_line_once(exports):
+    plan = plan_of(exports.records(["time", "latitude", "temp_adjusted"]))
+    assert len(re.findall(r"^\(\d+\) Scan csv", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"fields#\d+\[", plan)) == 3
+
+
+def test_empty_absent_and_oddly_quoted_values_and_repeated_records(spark, tmp_path):
+    lines = ["a,b", ",", '"",""', "x", "x", '" ",""""', 'x"y,"z', '"']
+    records = CsvExports(spark, write(tmp_path, {"odd.csv": lines})).records(["a", "b", "c"])
+    assert Counter(rows_of(records.drop("file_id"))) == {
+        (None, None, None): 2,
+        ("x", None, None): 2,
+        (" ", '"', None): 1,
+        ('x"y', '"z', None): 1,
+        ("", None, None): 1,
+    }
+
+
 def test_validation_describes_every_file(exports):
     assert sorted(rows_of(exports.validate())) == [
         ("blank", 0, 0, CORE_HEADER, False, False),
